@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.functions.identifiers import is_recording_file
+from noctispec.functions.spectra import from_text
 from noctispec.jobs import extraction
 from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
 from noctispec.operators import quality, recordings
-from noctispec.operators.spectra import valid_spectra
 from noctispec.plans.workspace import fresh_folder
 from noctispec.queries.common import by_bin, by_position, files, new_output, validated_files
 from noctispec.sources import csv_files, edf_body
@@ -62,7 +62,8 @@ def signal_quality(spark: SparkSession, study: str) -> DataFrame:
 def extract_features(spark: SparkSession, study: str) -> DataFrame:
     """The feature job run on the restored input folder: its CSV, read back value by value."""
     run = extraction.extract_features(spark, _restored_folder(spark, study), fresh_folder(spark, "features"))
-    delivered = valid_spectra(csv_files.read_spectrum_lines(spark, run.csv_folder))
+    lines = csv_files.read_spectrum_lines(spark, run.csv_folder)
+    delivered = lines.selectExpr("coalesce(id, '') AS id", "channel", f"{from_text('value')} AS spectrum")
     return by_position(delivered, "id", "channel", "pos", "log_power")
 
 
