@@ -25,11 +25,13 @@ class Lottery:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], seed: int, stratum: str = "0", n_strata: int = 1):
         columns = ", ".join(keys)
-        leading, tiebreak = f"xxhash64({seed}L, {columns})", f"xxhash64({columns}, {seed}L)"
+        # Without a sign, tickets sort in the same order as the buckets of their leading bits.
+        leading = f"shiftrightunsigned(xxhash64({seed}L, {columns}), 1)"
+        tiebreak = f"xxhash64({columns}, {seed}L)"
         bits = min(_MAX_BUCKET_BITS, (16 * parallelism(rows.sparkSession)).bit_length())
         self._rows = rows
         self._ticket = f"named_struct('stratum', bigint({stratum}), 'leading', {leading}, 'tiebreak', {tiebreak})"
-        self._bucket = f"int(shiftleft({stratum}, {bits}) + shiftrightunsigned({leading}, {64 - bits}))"
+        self._bucket = f"int(shiftleft({stratum}, {bits}) + shiftright({leading}, {63 - bits}))"
 
         counted = rows.groupBy(F.expr(f"{self._bucket} AS bucket")).count().toArrow()
         sizes = np.zeros(n_strata << bits, dtype=np.int64)
