@@ -4,8 +4,8 @@ Spark's casts accept more than these formats allow (``1d``, ``inf``, tabs), so a
 what counts as a number before the cast does.
 """
 
-INTEGER_PATTERN = "[+-]?+[0-9]++"
-DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+INTEGER_PATTERN = "[+-]?[0-9]+"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def _parse(text: str, pattern: str, sql_type: str) -> str:

@@ -1,25 +1,5 @@
 """Expressions over spectra held as arrays. Each function maps SQL text to SQL text."""
 
-from noctispec.functions.numbers import DECIMAL_PATTERN
-
-_NUMBER_PATTERN = f"(?:{DECIMAL_PATTERN}|NaN|-?Infinity)"
-
-
-def is_spectrum_text(text: str) -> str:
-    """Whether a cell is one or more numbers joined by single commas, without white space."""
-    # Possessive repetition keeps the regex engine's stack flat on spectra of any length.
-    return rf"({text} RLIKE r'\A{_NUMBER_PATTERN}(?:,{_NUMBER_PATTERN})*+\z')"
-
-
-def from_text(text: str) -> str:
-    """The numbers in a cell that passed ``is_spectrum_text``."""
-    return f"cast(split({text}, ',') AS array<double>)"
-
-
-def to_text(spectrum: str) -> str:
-    """The numbers joined by commas, with enough digits to read back exactly."""
-    return f"array_join(cast({spectrum} AS array<string>), ',')"
-
 
 def log_power(re: str, im: str) -> str:
     """Natural log of the squared magnitude at each bin; zero power gives ``-Infinity``, not null."""

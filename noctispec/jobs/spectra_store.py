@@ -98,12 +98,17 @@ def merge_line_batches(lines: DataFrame, table: KeyedTable) -> DataFrame:
 def _accepted(offered: DataFrame, table: KeyedTable) -> DataFrame:
     if not table.exists():
         return offered.selectExpr("*", "true AS inserted")
-    stored = table.read(columns=[]).withColumnRenamed("line_no", "stored_line")
-    return (
-        offered.join(stored, ["id", "channel"], "left")
-        .where("stored_line IS NULL OR line_no > stored_line")
-        .selectExpr(*offered.columns, "stored_line IS NULL AS inserted")
+    stored = table.unmerged().selectExpr("id", "channel", "line_no AS stored_line")
+    compared = (
+        offered.unionByName(stored, allowMissingColumns=True)
+        .groupBy("id", "channel")
+        .agg(
+            F.expr("max(stored_line) AS stored_line"),
+            *[F.first(name, ignorenulls=True).alias(name) for name in ("batch_no", "line_no", "spectrum")],
+        )
     )
+    newer = compared.where("line_no > stored_line OR stored_line IS NULL")
+    return newer.selectExpr(*offered.columns, "stored_line IS NULL AS inserted")
 
 
 def _report(batches: list[Row], table: KeyedTable) -> list[tuple[int, ...]]:

@@ -1,22 +1,27 @@
-"""From uploaded blocks of digital values to runs of samples in physical units.
+"""From uploaded blocks of digital values to signals in physical units.
 
-A block is one delivery of one record of one signal. Samples stay packed in arrays throughout, and
-are calibrated only after repeated deliveries have been resolved.
+A block is one delivery of one record of one signal. Samples stay packed and digital, a quarter of
+their physical size, through every shuffle. A *digital run* is a run of them together with its
+signal's calibration bounds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noctispec.functions.frames import Tile, tile_with_holes
 from noctispec.functions.numbers import is_finite
 from noctispec.operators.channels import with_nominal_rate
-from noctispec.operators.signals import unpack_runs
+from noctispec.operators.signals import SERIES_KEYS, TILE_SAMPLES, SampledSignals, unpack_runs
+from noctispec.plans.arrow import Rows
 from noctispec.plans.partitioning import lookup_join
 
 RECORD_KEYS = ("id", "channel_idx", "record_no")
 
 _BOUNDS = ("phys_min", "phys_max", "dig_min", "dig_max")
+_PHYSICAL = "(value - dig_min) / (dig_max - dig_min) * (phys_max - phys_min) + phys_min"
 _RECORDS_PER_STRIPE = 16_384
 _RATE_TOLERANCE = 1e-9
 
@@ -31,7 +36,7 @@ def check_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
         "id",
         "channel_idx",
         "channel",
-        *_BOUNDS,
+        *[f"double({bound}) AS {bound}" for bound in _BOUNDS],
         "samples_per_record",
         "record_seconds",
         f"""coalesce({is_finite("phys_min")} AND {is_finite("phys_max")}
@@ -52,39 +57,66 @@ def intact_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def to_physical(intact: DataFrame) -> DataFrame:
-    """Replace ``digital`` by ``values``, mapped linearly and without clipping, and add their ``start``."""
+    """Intact blocks as runs in physical units, for storing or streaming them."""
     return intact.selectExpr(
         f"* EXCEPT (digital, {', '.join(_BOUNDS)})",
         "record_no * samples_per_record AS start",
-        """transform(digital, d -> (double(d) - dig_min) / (double(dig_max) - dig_min) * (phys_max - phys_min)
-                                   + phys_min) AS values""",
+        f"transform(cast(digital AS array<double>), value -> {_PHYSICAL}) AS values",
     )
 
 
-def calibrate(blocks: DataFrame, headers: DataFrame) -> DataFrame:
-    """One run per record: its latest intact delivery in physical units. A damaged resend replaces nothing."""
-    intact = intact_blocks(blocks, headers)
+def latest_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
+    """One digital run per record: its latest intact delivery. A damaged resend replaces nothing."""
+    intact = intact_blocks(blocks, headers).selectExpr(
+        "* EXCEPT (digital)", "record_no * samples_per_record AS start", "digital AS values"
+    )
     others = ", ".join(name for name in intact.columns if name not in RECORD_KEYS)
     latest = intact.groupBy(*RECORD_KEYS).agg(F.expr(f"max_by(struct({others}), block_no) AS block"))
-    return to_physical(latest.select(*RECORD_KEYS, "block.*"))
+    return latest.select(*RECORD_KEYS, "block.*")
+
 
+def calibrate(digital_runs: DataFrame, keys: Sequence[str] = ("id", "channel_idx")) -> DataFrame:
+    """One row per sample (``keys``, ``t``, ``value``), mapped linearly to physical units without clipping."""
+    return unpack_runs(digital_runs, [*keys, *_BOUNDS]).selectExpr(*keys, "t", f"{_PHYSICAL} AS value")
 
-def downsample(runs: DataFrame, rates: DataFrame, keys: Sequence[str] = ("id", "channel_idx")) -> DataFrame:
-    """Average neighbouring samples of the calibrated signals recorded at a multiple of their nominal rate.
 
-    Returns runs with ``keys`` and ``factor``. All other signals have factor 1 and pass unshuffled.
+def downsample(digital_runs: DataFrame, rates: DataFrame, keys: Sequence[str] = ("id", "channel_idx")) -> DataFrame:
+    """Average neighbouring samples of the signals recorded at a whole multiple of their nominal rate.
+
+    Returns digital runs with ``keys`` and ``factor``. All other signals have factor 1 and pass
+    unshuffled. Calibration is linear, so it may follow the averaging.
     """
-    rated = with_nominal_rate(runs, rates).selectExpr(*keys, "start", "values", "header_hz / nominal_hz AS ratio")
+    rated = with_nominal_rate(digital_runs, rates).selectExpr("*", "header_hz / nominal_hz AS ratio")
     factored = rated.selectExpr(
         *keys,
+        *_BOUNDS,
         f"""coalesce(if(rint(ratio) >= 2 AND abs(ratio - rint(ratio)) <= {_RATE_TOLERANCE},
                         try_cast(rint(ratio) AS int), NULL), 1) AS factor""",
         "start",
-        "values",
+        "cast(values AS array<double>) AS values",
     )
+    signal = [*keys, *_BOUNDS, "factor"]
     averaged = (
-        unpack_runs(factored.where("factor > 1"), [*keys, "factor"])
-        .groupBy(*keys, "factor", F.expr("t DIV factor AS start"))
+        unpack_runs(factored.where("factor > 1"), signal)
+        .groupBy(*signal, F.expr("t DIV factor AS start"))
         .agg(F.expr("array(avg(value)) AS values"))
     )
     return factored.where("factor = 1").unionByName(averaged)
+
+
+@dataclass(frozen=True)
+class DigitalSignals:
+    """Digital runs as input to the spectral operators, which see each tile calibrated."""
+
+    digital_runs: DataFrame
+    keys: tuple[str, ...] = SERIES_KEYS
+    tile_samples: int = TILE_SAMPLES
+
+    def map_tiles(self, derive: Callable[[Tile], Iterable[Rows]], schema: str, reach: int) -> DataFrame:
+        def calibrated(tile: Tile) -> Iterable[Rows]:
+            phys_min, phys_max, dig_min, dig_max = (tile.series[bound] for bound in _BOUNDS)
+            physical = (tile.values - dig_min) / (dig_max - dig_min) * (phys_max - phys_min) + phys_min
+            return derive(tile_with_holes(tile.series, tile.start, tile.stop, physical, tile.continues, tile.present))
+
+        digital = SampledSignals(self.digital_runs, (*self.keys, *_BOUNDS), self.tile_samples)
+        return digital.map_tiles(calibrated, schema, reach).drop(*_BOUNDS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 from noctispec.functions.spectra import picked_bin
 from noctispec.operators.cohort import MEMBER_KEYS
 from noctispec.operators.quantiles import approx_percentiles
@@ -14,7 +15,7 @@ from noctispec.settings import CHANNELS, FRAMING, RATE_HZ, RESOLUTION, Framing
 
 
 def _values(members: DataFrame) -> DataFrame:
-    return members.selectExpr("label", "posexplode(features) AS (pos, value)")
+    return members.selectExpr("label", elements("features", "pos", "value"))
 
 
 def _channel(channels: Sequence[str], resolution: int) -> str:
@@ -62,7 +63,7 @@ def duplicate_features(members: DataFrame, keys: Sequence[str] = MEMBER_KEYS) ->
     names = ", ".join(keys)
     tagged = members.selectExpr(f"xxhash64(1, {names}) AS tag_a", f"xxhash64(2, {names}) AS tag_b", "features")
     fingerprints = (
-        tagged.selectExpr("tag_a", "tag_b", "posexplode(features) AS (pos, value)")
+        tagged.selectExpr("tag_a", "tag_b", elements("features", "pos", "value"))
         .groupBy("pos")
         .agg(F.expr("bit_xor(xxhash64(tag_a, value)) AS a"), F.expr("bit_xor(xxhash64(tag_b, value)) AS b"))
     )

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 from noctispec.functions.frames import Tile, cut, frame_numbers, transform, tukey_weights
 from noctispec.operators.signals import Signals
 from noctispec.plans.arrow import Rows
@@ -34,7 +35,7 @@ def frame_signals(signals: Signals, framing: Framing = FRAMING) -> DataFrame:
 def tukey_taper(frames: DataFrame, framing: Framing = FRAMING) -> DataFrame:
     """One row per sample ``i`` of each frame, with its ``weight`` and ``tapered`` value."""
     return (
-        frames.selectExpr("* EXCEPT (samples)", "posexplode(samples) AS (i, sample)")
+        frames.selectExpr("* EXCEPT (samples)", elements("samples", "i", "sample"))
         .selectExpr("*", f"{literals.doubles(tukey_weights(framing))}[i] AS weight")
         .selectExpr("* EXCEPT (sample)", "sample * weight AS tapered")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 
 
 def approx_percentiles(
@@ -16,6 +17,6 @@ def approx_percentiles(
     sketched = rows.groupBy(*keys).agg(
         F.expr("count(value) AS n"), F.expr(f"percentile_approx(value, {shares}, {round(1 / rank_error)}) AS values")
     )
-    return sketched.selectExpr(*keys, "n", "posexplode(values) AS (i, value)").selectExpr(
+    return sketched.selectExpr(*keys, "n", elements("values", "i", "value")).selectExpr(
         *keys, f"int({literals.longs(percents)}[i]) AS pct", "n", "value"
     )

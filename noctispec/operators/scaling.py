@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 from noctispec.plans.partitioning import collect_at_most
 
 MAX_FEATURES = 100_000
@@ -15,7 +16,7 @@ MAX_FEATURES = 100_000
 def fit_scaler(rows: DataFrame) -> DataFrame:
     """Per feature ``pos``: the count ``n``, ``mean`` and ``scale``. A constant feature has scale 1."""
     return (
-        rows.selectExpr("posexplode(features) AS (pos, x)")
+        rows.selectExpr(elements("features", "pos", "x"))
         .groupBy("pos")
         .agg(
             F.expr("count(*) AS n"),

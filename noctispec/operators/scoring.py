@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 from noctispec.functions.numbers import all_finite
 from noctispec.plans.arrow import from_matrix, to_matrix
 from noctispec.plans.partitioning import parallelism
@@ -59,7 +60,8 @@ class Scorer:
 
         return (
             rows.withColumn("features", margins("features"))
-            .selectExpr("* EXCEPT (features)", "posexplode(features) AS (model_no, raw_margin)")
+            .selectExpr("* EXCEPT (features)", elements("features", "model_no", "raw_margin"))
+            .where("model_no IS NOT NULL")
             .selectExpr(
                 "* EXCEPT (model_no, raw_margin)",
                 f"{literals.longs(self._model_ids)}[model_no] AS model_id",

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noctispec.functions.arrays import elements
 from noctispec.functions.frames import Tile, tile_with_holes
 from noctispec.plans.arrow import Rows, expand_rows
 
@@ -58,7 +59,7 @@ def pack_samples(samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
 
 def unpack_runs(runs: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per delivered sample: ``keys``, ``t`` and ``value``."""
-    exploded = runs.selectExpr(*keys, "start", "posexplode(values) AS (i, value)")
+    exploded = runs.selectExpr(*keys, "start", elements("values", "i", "value"))
     return exploded.where("value IS NOT NULL").selectExpr(*keys, "start + i AS t", "value")
 
 

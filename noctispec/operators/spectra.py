@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers, literals
-from noctispec.functions.spectra import from_text, is_spectrum_text
-from noctispec.plans.partitioning import with_computed_once
 from noctispec.plans.workspace import materialize
 from noctispec.settings import CHANNELS, RESOLUTION
+from noctispec.sources.spectrum_text import from_text
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -17,32 +16,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Keys are never trimmed or case-folded; an empty one becomes null.
     """
-    checked = with_computed_once(
-        lines,
-        status=f"""CASE WHEN NOT coalesce(id <> '' AND channel <> '', false) THEN 'no_key'
-                        WHEN {is_spectrum_text("value")} THEN 'ok'
-                        ELSE 'bad_value' END""",
+    keyed = from_text(lines).selectExpr(
+        "* EXCEPT (id, channel)", "nullif(id, '') AS id", "nullif(channel, '') AS channel"
     )
-    return checked.selectExpr(
-        "* EXCEPT (id, channel)",
-        "nullif(id, '') AS id",
-        "nullif(channel, '') AS channel",
-        f"if(status = 'ok', {from_text('value')}, NULL) AS spectrum",
+    return keyed.selectExpr(
+        "* EXCEPT (spectrum)",
+        """CASE WHEN id IS NULL OR channel IS NULL THEN 'no_key'
+                WHEN spectrum IS NULL THEN 'bad_value'
+                ELSE 'ok' END AS status""",
+        "if(id IS NULL OR channel IS NULL, NULL, spectrum) AS spectrum",
     )
 
 
 def valid_spectra(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` calls ok, with ``spectrum`` in place of ``value``."""
-    return lines.where(f"id <> '' AND channel <> '' AND {is_spectrum_text('value')}").selectExpr(
-        "* EXCEPT (value)", f"{from_text('value')} AS spectrum"
-    )
+    return from_text(lines.where("id <> '' AND channel <> ''")).where("spectrum IS NOT NULL").drop("value")
 
 
 def latest_spectra(spectra: DataFrame) -> DataFrame:
-    """Per recording and channel, the spectrum with the highest ``line_no``, out of ``n_lines`` since ``first_line``."""
+    """Per recording and channel, the spectrum with the highest ``line_no`` out of its ``n_lines``."""
     return spectra.groupBy("id", "channel").agg(
         F.expr("max(line_no) AS line_no"),
-        F.expr("min(line_no) AS first_line"),
         F.expr("count(*) AS n_lines"),
         F.expr("max_by(spectrum, line_no) AS spectrum"),
     )

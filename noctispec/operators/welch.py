@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
+from noctispec.functions.arrays import elements
 from noctispec.functions.frames import Tile, cut, frame_numbers, power, power_summary, transform, tukey_weights
 from noctispec.operators.signals import Signals
 from noctispec.plans.arrow import Rows
@@ -99,7 +100,7 @@ def coherent_power_loss(signals: Signals, framing: Framing = FRAMING) -> DataFra
 
     partial = signals.map_tiles(summarise, f"{POWER_SCHEMA}, re array<double>, im array<double>", framing.reach)
     sums = sum_vectors(partial, signals.keys, ["power", "re", "im"], ["n_frames"])
-    return sums.selectExpr("* EXCEPT (power)", "posexplode(power) AS (bin, total)").selectExpr(
+    return sums.selectExpr("* EXCEPT (power)", elements("power", "bin", "total")).selectExpr(
         *signals.keys,
         "bin",
         "n_frames",
@@ -125,7 +126,7 @@ def band_power(
     )
     return (
         densities.selectExpr(*keys, f"array({powers}) AS bands")
-        .selectExpr(*keys, "aggregate(bands.band_power, 0D, (a, b) -> a + b) AS total", "inline(bands)")
+        .selectExpr(*keys, "aggregate(bands.band_power, 0D, (a, b) -> a + b) AS total", "inline_outer(bands)")
         .selectExpr(*keys, "band", "band_power", "try_divide(band_power, total) AS relative_power")
     )
 

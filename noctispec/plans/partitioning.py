@@ -9,6 +9,21 @@ BROADCAST_BYTES = 8 << 20
 
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 _STREAM_STRIPES = 32
+_SMALLEST_TASK = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+
+def allow_small_tasks(spark: SparkSession) -> None:
+    """Lower Spark's two floors on a task's input size, unless the session sets them.
+
+    Signals compress to under three bytes a sample, so with the default floors a modest study gives
+    one task millions of samples while the other cores idle. Large inputs never reach the floors.
+    """
+    for name, value in _SMALLEST_TASK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:

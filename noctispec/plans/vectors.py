@@ -15,18 +15,20 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vectors: Sequence[str], co
     the aggregation buffers fixed in size and combines rows before the shuffle, so a key with
     millions of rows costs no more memory than a key with one.
     """
-    lanes = rows.selectExpr(
-        *keys, *counts, *vectors, f"explode(sequence(0, size({vectors[0]}) - 1, {_LANE})) AS lane"
-    ).selectExpr(*keys, *counts, "lane", *[f"slice({name}, lane + 1, {_LANE}) AS {name}" for name in vectors])
+    lanes = (
+        rows.selectExpr(*keys, *counts, *vectors, f"size({vectors[0]}) AS width")
+        .selectExpr("*", f"explode(sequence(0, width - 1, {_LANE})) AS lane")
+        .selectExpr(*keys, *counts, "width", "lane", *[f"slice({v}, lane + 1, {_LANE}) AS {v}" for v in vectors])
+    )
 
     def lane_sum(name: str) -> str:
         return f"array({', '.join(f'sum(get({name}, {i}))' for i in range(_LANE))}) AS {name}"
 
-    summed = lanes.groupBy(*keys, "lane").agg(
+    summed = lanes.groupBy(*keys, "width", "lane").agg(
         *[F.expr(f"sum({name}) AS {name}") for name in counts], *[F.expr(lane_sum(name)) for name in vectors]
     )
-    joined = summed.groupBy(*keys).agg(
+    joined = summed.groupBy(*keys, "width").agg(
         *[F.expr(f"max({name}) AS {name}") for name in counts],
         F.expr(f"sort_array(collect_list(struct(lane, {', '.join(vectors)}))) AS lanes"),
     )
-    return joined.selectExpr(*keys, *counts, *[f"array_compact(flatten(lanes.{name})) AS {name}" for name in vectors])
+    return joined.selectExpr(*keys, *counts, *[f"slice(flatten(lanes.{v}), 1, width) AS {v}" for v in vectors])

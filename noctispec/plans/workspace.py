@@ -34,6 +34,8 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    # Gathering each partition's rows first keeps the files few; a large partition is still split.
+    gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+    gathered.write.parquet(folder, partitionBy=partition_by)
     Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

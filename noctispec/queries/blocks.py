@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.operators import calibration, channels
 from noctispec.operators.periodogram import periodogram
-from noctispec.operators.signals import SERIES_KEYS, SampledSignals, unpack_runs
+from noctispec.operators.signals import SERIES_KEYS
 from noctispec.queries.common import by_position
 from noctispec.settings import RESOLUTION
 from noctispec.sources.study import read_table
 
 
-def _calibrated(spark: SparkSession, study: str) -> DataFrame:
-    return calibration.calibrate(read_table(spark, study, "signal_blocks"), read_table(spark, study, "channel_headers"))
+def _all_runs(spark: SparkSession, study: str) -> DataFrame:
+    headers = read_table(spark, study, "channel_headers")
+    return calibration.latest_blocks(read_table(spark, study, "signal_blocks"), headers)
 
 
-def _calibrated_feature_channels(spark: SparkSession, study: str) -> DataFrame:
+def _feature_channel_runs(spark: SparkSession, study: str) -> DataFrame:
     chosen = channels.chosen_headers(read_table(spark, study, "channel_headers"))
-    return calibration.calibrate(read_table(spark, study, "signal_blocks"), chosen)
+    return calibration.latest_blocks(read_table(spark, study, "signal_blocks"), chosen)
 
 
 def select_channels(spark: SparkSession, study: str) -> DataFrame:
@@ -34,24 +35,25 @@ def with_nominal_rate(spark: SparkSession, study: str) -> DataFrame:
 
 def calibrate(spark: SparkSession, study: str) -> DataFrame:
     """Every sample in physical units, from each record's latest intact delivery."""
-    return unpack_runs(_calibrated(spark, study), ["id", "channel_idx"])
+    return calibration.calibrate(_all_runs(spark, study))
 
 
 def downsample(spark: SparkSession, study: str) -> DataFrame:
     """Every sample after bringing over-sampled signals down to their nominal rate."""
-    lowered = calibration.downsample(_calibrated(spark, study), read_table(spark, study, "nominal_rates"))
-    return unpack_runs(lowered, ["id", "channel_idx", "factor"]).select("id", "channel_idx", "t", "factor", "value")
+    lowered = calibration.downsample(_all_runs(spark, study), read_table(spark, study, "nominal_rates"))
+    samples = calibration.calibrate(lowered, ["id", "channel_idx", "factor"])
+    return samples.select("id", "channel_idx", "t", "factor", "value")
 
 
 def periodogram_from_blocks(spark: SparkSession, study: str) -> DataFrame:
     """The standard log spectra of the uploaded EEG, ECG and EMG signals."""
-    signals = SampledSignals(_calibrated_feature_channels(spark, study))
+    signals = calibration.DigitalSignals(_feature_channel_runs(spark, study))
     return by_position(periodogram(signals, resolution=RESOLUTION), "id", "channel", "pos", "log_power")
 
 
 def downsampled_periodogram(spark: SparkSession, study: str) -> DataFrame:
     """Log spectra after downsampling, so that a position means the same frequency for every recorder."""
     rates = read_table(spark, study, "nominal_rates")
-    lowered = calibration.downsample(_calibrated_feature_channels(spark, study), rates, SERIES_KEYS)
-    spectra = periodogram(SampledSignals(lowered, (*SERIES_KEYS, "factor")), resolution=RESOLUTION)
+    lowered = calibration.downsample(_feature_channel_runs(spark, study), rates, SERIES_KEYS)
+    spectra = periodogram(calibration.DigitalSignals(lowered, (*SERIES_KEYS, "factor")), resolution=RESOLUTION)
     return by_position(spectra, "id", "channel", "pos", "factor", "log_power")

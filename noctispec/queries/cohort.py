@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noctispec.functions.arrays import elements
 from noctispec.jobs import cohort as cohort_job
 from noctispec.operators import class_weights as weights
 from noctispec.operators import cohort, feature_stats, scaling, splits
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import fresh_folder, materialize
-from noctispec.queries.common import features, members, new_output, outcomes, spectrum_lines
+from noctispec.queries.common import features, members, new_output, outcomes, restored_spectra_csv, spectrum_lines
 from noctispec.sources import csv_files
 from noctispec.sources.study import read_table
 
@@ -45,14 +46,11 @@ def excluded_recordings(spark: SparkSession, study: str) -> DataFrame:
 
 def build_cohort(spark: SparkSession, study: str) -> DataFrame:
     """The cohort job run on the restored CSV files: every stored member's standardised features."""
-    spectra_folder = fresh_folder(spark, "spectra-csv")
-    outcomes_folder, _ = side_by_side(
-        spark,
-        lambda: _restored_outcomes(spark, study),
-        lambda: csv_files.write_spectrum_lines(spectrum_lines(spark, study), spectra_folder),
+    spectra_folder, outcomes_folder = side_by_side(
+        spark, lambda: restored_spectra_csv(spark, study), lambda: _restored_outcomes(spark, study)
     )
     built = cohort_job.build_cohort(spark, spectra_folder, outcomes_folder, fresh_folder(spark, "cohort"))
-    values = built.members.selectExpr("*", "posexplode(standardized) AS (pos, z)")
+    values = built.members.selectExpr("*", elements("standardized", "pos", "z"))
     return values.select("id", "outcome_line", "pos", "subject_id", "label", "split", "z")
 
 
@@ -64,7 +62,7 @@ def fit_scaler(spark: SparkSession, study: str) -> DataFrame:
 def standardize_train_only(spark: SparkSession, study: str) -> DataFrame:
     """Every member's features, standardised with the training set's statistics alone."""
     prepared = cohort_job.prepare_cohort(members(spark, study), train_only=True)
-    values = scaling.standardize(prepared.members, prepared.scaler).selectExpr("*", "posexplode(features) AS (pos, x)")
+    values = scaling.standardize(prepared.members, prepared.scaler).selectExpr("*", elements("features", "pos", "x"))
     return values.selectExpr("id", "outcome_line", "pos", "split", "x", "standardized[pos] AS z")
 
 

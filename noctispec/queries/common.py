@@ -4,12 +4,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noctispec.functions.arrays import elements
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.cohort import join_outcomes, parse_outcomes
 from noctispec.operators.recordings import validate_recordings
 from noctispec.operators.spectra import assemble_features, valid_spectra
 from noctispec.plans.partitioning import spread
 from noctispec.plans.workspace import fresh_folder
+from noctispec.sources.csv_files import write_spectrum_lines
 from noctispec.sources.recording_files import read_archive
 from noctispec.sources.study import read_table
 
@@ -30,8 +32,15 @@ def validated_files(spark: SparkSession, study: str) -> DataFrame:
 
 
 def spectrum_lines(spark: SparkSession, study: str) -> DataFrame:
-    """The lines of the study's spectra CSV, spread for parsing."""
-    return spread(read_table(spark, study, "spectrum_lines"), "id")
+    """The lines of the study's spectra CSV."""
+    return read_table(spark, study, "spectrum_lines")
+
+
+def restored_spectra_csv(spark: SparkSession, study: str) -> str:
+    """A fresh folder with those lines as several CSV files."""
+    folder = fresh_folder(spark, "spectra-csv")
+    write_spectrum_lines(spread(spectrum_lines(spark, study), "line_no"), folder)
+    return folder
 
 
 def features(spark: SparkSession, study: str) -> DataFrame:
@@ -51,12 +60,12 @@ def members(spark: SparkSession, study: str) -> DataFrame:
 
 def by_position(spectra: DataFrame, *columns: str) -> DataFrame:
     """The given columns, after exploding each ``spectrum`` into ``pos`` and ``log_power``."""
-    return spectra.selectExpr("*", "posexplode(spectrum) AS (pos, log_power)").select(*columns)
+    return spectra.selectExpr("*", elements("spectrum", "pos", "log_power")).select(*columns)
 
 
 def by_bin(densities: DataFrame) -> DataFrame:
     """Explode each ``psd`` into one row per ``bin``."""
-    return densities.selectExpr("* EXCEPT (psd)", "posexplode(psd) AS (bin, psd)")
+    return densities.selectExpr("* EXCEPT (psd)", elements("psd", "bin", "psd"))
 
 
 def plain_sql(name: str) -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.functions.identifiers import is_recording_file
-from noctispec.functions.spectra import from_text
 from noctispec.jobs import extraction
 from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
 from noctispec.operators import quality, recordings
@@ -12,6 +11,7 @@ from noctispec.queries.common import by_bin, by_position, files, new_output, val
 from noctispec.sources import csv_files, edf_body
 from noctispec.sources.edf_header import parse_headers
 from noctispec.sources.recording_files import list_folder, unpack_archive
+from noctispec.sources.spectrum_text import from_text
 from noctispec.sources.study import read_table
 
 
@@ -62,8 +62,7 @@ def signal_quality(spark: SparkSession, study: str) -> DataFrame:
 def extract_features(spark: SparkSession, study: str) -> DataFrame:
     """The feature job run on the restored input folder: its CSV, read back value by value."""
     run = extraction.extract_features(spark, _restored_folder(spark, study), fresh_folder(spark, "features"))
-    lines = csv_files.read_spectrum_lines(spark, run.csv_folder)
-    delivered = lines.selectExpr("coalesce(id, '') AS id", "channel", f"{from_text('value')} AS spectrum")
+    delivered = from_text(csv_files.read_spectrum_lines(spark, run.csv_folder)).fillna("", ["id"])
     return by_position(delivered, "id", "channel", "pos", "log_power")
 
 

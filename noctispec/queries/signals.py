@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noctispec.functions.arrays import elements
 from noctispec.functions.spectra import picked_bin
 from noctispec.operators import framing, interpolation, quality, welch
 from noctispec.operators import periodogram as coherent
@@ -23,7 +24,7 @@ def _log_spectra(spark: SparkSession, study: str, channels: Sequence[str] | None
 
 
 def _complex_by_bin(spectra: DataFrame) -> DataFrame:
-    exploded = spectra.selectExpr("* EXCEPT (re)", "posexplode(re) AS (bin, re)")
+    exploded = spectra.selectExpr("* EXCEPT (re)", elements("re", "bin", "re"))
     return exploded.selectExpr("* EXCEPT (im)", "im[bin] AS im")
 
 

@@ -7,7 +7,7 @@ Spark split large files that are known to have none.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noctispec.functions import spectra
+from noctispec.sources.spectrum_text import to_text
 
 _EXACT_CELLS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LINE_NO = "coalesce(try_cast(line_no AS bigint), monotonically_increasing_id()) AS line_no"
@@ -23,8 +23,7 @@ def write_cells(cells: DataFrame, folder: str, mode: str = "errorifexists", sing
 
 def write_spectra(rows: DataFrame, folder: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write ``id``, ``channel`` and ``spectrum`` as the hand-over CSV ``Channel,value,id``, losing no digit."""
-    cells = rows.selectExpr("channel AS Channel", f"{spectra.to_text('spectrum')} AS value", "id")
-    write_cells(cells, folder, mode, single_file)
+    write_cells(to_text(rows).selectExpr("channel AS Channel", "value", "id"), folder, mode, single_file)
 
 
 def write_spectrum_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:

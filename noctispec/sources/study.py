@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noctispec.plans.partitioning import allow_small_tasks
+
 SCHEMAS = {
     "edf_files": "path string, modified_at timestamp, content binary",
     "signal_samples": "id string, channel string, t bigint, value double",
@@ -27,14 +29,8 @@ SCHEMAS = {
     ),
 }
 
-# Signals compress to under three bytes a sample, so Spark's smallest default split, 4 MB, would
-# give one task millions of rows while the other cores idle.
-_MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
-_MIN_SPLIT_BYTES = 512 << 10
-
 
 def read_table(spark: SparkSession, study: str, name: str) -> DataFrame:
-    """One table of a study, with its declared schema. Lowers the smallest scan split unless it is set."""
-    if spark.conf.get(_MIN_SPLIT_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLIT_SETTING, _MIN_SPLIT_BYTES)
+    """One table of a study, with its declared schema, in a session that ``allow_small_tasks``."""
+    allow_small_tasks(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{study}/{name}.parquet")
