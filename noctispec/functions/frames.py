@@ -45,9 +45,12 @@ def tukey_weights(framing: Framing) -> np.ndarray:
 
 
 def cut(tile: Tile, framing: Framing, numbers: np.ndarray, samples: np.ndarray) -> np.ndarray:
-    """One zero-padded row per frame number, from an array laid out like ``tile.values``."""
+    """One zero-padded row per frame number, from an array laid out like ``tile.values``. May be a view."""
     padded = np.concatenate([samples, np.zeros(framing.length, samples.dtype)])
-    return sliding_window_view(padded, framing.length)[numbers * framing.hop - tile.start]
+    windows, offsets = sliding_window_view(padded, framing.length), numbers * framing.hop - tile.start
+    if len(numbers) > 1 and (np.diff(numbers) == 1).all():
+        return windows[offsets[0] : offsets[-1] + 1 : framing.hop]
+    return windows[offsets]
 
 
 def frame_numbers(tile: Tile, framing: Framing) -> np.ndarray:

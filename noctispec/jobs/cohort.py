@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.cohort import (
+    MEMBER_KEYS,
     excluded_recordings,
     gather_all_recordings,
     join_outcomes,
@@ -42,6 +44,11 @@ class Cohort:
         """The members over which statistics are taken."""
         return self.train if self.train_only else self.members
 
+    def features_and_label(self, set_name: str) -> DataFrame:
+        """One set's standardised ``features`` as vectors, with their ``label``, ready for any MLlib estimator."""
+        chosen = standardize(select_split(self.members, set_name), self.scaler)
+        return chosen.select(*MEMBER_KEYS, array_to_vector("standardized").alias("features"), "label")
+
 
 def prepare_cohort(members: DataFrame, by_subject: bool = False, train_only: bool = False) -> Cohort:
     """Split and scale the rows of ``join_outcomes``. They are stored first, as training reads them repeatedly."""

@@ -9,7 +9,7 @@ from noctispec.jobs.output import JobOutput
 from noctispec.operators.periodogram import periodogram
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
 from noctispec.operators.scoring import predict
-from noctispec.operators.spectra import assemble_features
+from noctispec.operators.spectra import assemble_features, count_and_preview
 from noctispec.operators.welch import welch_psd
 from noctispec.plans.concurrency import side_by_side
 from noctispec.settings import FEATURES, FeatureSpec
@@ -17,8 +17,6 @@ from noctispec.sources import csv_files
 from noctispec.sources.edf_body import EdfSignals
 from noctispec.sources.recording_files import read_folder
 
-PREVIEW_ROWS = 20
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -78,14 +76,14 @@ def extract_validated(
         at_once=2,
     )
     staged = spark.read.schema(batches[0].schema).parquet(*map(output.path, batch_names))
-    preview = staged.selectExpr("id", "channel", "slice(spectrum, 1, 4) AS first_values").orderBy("id", "channel")
-    csv_folder, n_rows, first_rows = side_by_side(
+    abridged = staged.selectExpr("id", "channel", "slice(spectrum, 1, 4) AS first_values")
+    csv_folder, shown = side_by_side(
         spark,
         lambda: output.step("spectra_csv", partial(csv_files.write_spectra, staged, single_file=single_file)),
-        staged.count,
-        lambda: preview.take(PREVIEW_ROWS),
+        lambda: count_and_preview(abridged).collect(),
     )
-    output.report("summary", {"n_rows": n_rows, "preview": [row.asDict() for row in first_rows]})
+    n_rows = shown[0].n_rows if shown else 0
+    output.report("summary", {"n_rows": n_rows, "preview": [dict(zip(abridged.columns, row)) for row in shown]})
     return Extraction(staged, quarantine, csv_folder, n_rows)
 
 

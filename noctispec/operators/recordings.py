@@ -54,34 +54,31 @@ def validate_recordings(
     digital bounds) and ``ok``. ``channels`` names the labels at fault, and ``chosen`` holds the
     index of the first signal with each requested label.
     """
-    wanted = literals.texts(channels)
+    labels = [literals.text(channel) for channel in channels]
+
+    def labels_where(condition: str) -> str:
+        named = ", ".join(f"if({condition.format(f'chosen[{i}]')}, {label}, NULL)" for i, label in enumerate(labels))
+        return f"concat_ws(',', {named})"
+
     is_recording = " OR ".join(identifiers.is_recording_file("path", subfolder) for subfolder in subfolders)
-    located = with_computed_once(
-        parse_headers(files), chosen=f"transform({wanted}, label -> int(array_position(signals.channel, label)) - 1)"
-    )
+    positions = ", ".join(f"int(array_position(signals.channel, {label})) - 1" for label in labels)
     checked = with_computed_once(
-        located,
-        missing=f"filter({wanted}, (label, i) -> chosen[i] < 0)",
-        uncalibrated=f"""filter({wanted},
-                                (label, i) -> get(signals, chosen[i]).dig_min = get(signals, chosen[i]).dig_max)""",
+        with_computed_once(parse_headers(files), chosen=f"array({positions})"),
+        missing=labels_where("{0} < 0"),
+        uncalibrated=labels_where("get(signals, {0}).dig_min = get(signals, {0}).dig_max"),
     )
-    return (
-        checked.selectExpr(
-            "*",
-            f"{identifiers.recording_id('path')} AS id",
-            f"""CASE WHEN NOT ({is_recording}) THEN 'ignored'
-                     WHEN state <> 'readable' THEN state
-                     WHEN n_records = 0 THEN 'no_records'
-                     WHEN size(missing) > 0 THEN 'missing_channel'
-                     WHEN size(uncalibrated) > 0 THEN 'bad_calibration'
-                     ELSE 'ok' END AS status""",
-        )
-        .selectExpr(
-            "*",
-            """array_join(CASE status WHEN 'missing_channel' THEN missing
-                                      WHEN 'bad_calibration' THEN uncalibrated END, ',') AS channels""",
-        )
-        .drop("missing", "uncalibrated")
+    return checked.selectExpr(
+        "*",
+        f"{identifiers.recording_id('path')} AS id",
+        f"""CASE WHEN NOT ({is_recording}) THEN 'ignored'
+                 WHEN state <> 'readable' THEN state
+                 WHEN n_records = 0 THEN 'no_records'
+                 WHEN missing <> '' THEN 'missing_channel'
+                 WHEN uncalibrated <> '' THEN 'bad_calibration'
+                 ELSE 'ok' END AS status""",
+    ).selectExpr(
+        "* EXCEPT (missing, uncalibrated)",
+        "CASE status WHEN 'missing_channel' THEN missing WHEN 'bad_calibration' THEN uncalibrated END AS channels",
     )
 
 

@@ -43,4 +43,5 @@ class Scaler:
 def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Add ``standardized``, the features as z-scores; an empty scaler gives nulls."""
     means, scales = literals.doubles(scaler.means), literals.doubles(scaler.scales)
-    return rows.selectExpr("*", f"transform(features, (x, i) -> (x - get({means}, i)) / get({scales}, i)) AS standardized")
+    z_scores = f"transform(features, (x, i) -> (x - get({means}, i)) / get({scales}, i))"
+    return rows.withColumn("standardized", F.expr(z_scores))

@@ -9,7 +9,7 @@ from noctispec.functions import literals
 from noctispec.functions.arrays import elements
 from noctispec.functions.numbers import all_finite
 from noctispec.plans.arrow import from_matrix, to_matrix
-from noctispec.plans.partitioning import parallelism
+from noctispec.plans.session import parallelism
 
 MODEL_SCHEMA = """model_id bigint, weighting string, intercept double,
                   coefficients array<double>, means array<double>, scales array<double>"""

@@ -24,7 +24,7 @@ from noctispec.plans.arrow import Rows, expand_rows
 SERIES_KEYS = ("id", "channel")
 TILE_SAMPLES = 30_000
 
-_RUN_SAMPLES = 16
+_RUN_SAMPLES = 32
 
 
 class Signals(Protocol):

@@ -42,6 +42,11 @@ def latest_spectra(spectra: DataFrame) -> DataFrame:
     )
 
 
+def count_and_preview(spectra: DataFrame, n_shown: int = 20) -> DataFrame:
+    """The first stored spectra by recording and channel, each with ``n_rows``, the count of them all."""
+    return spectra.orderBy("id", "channel").limit(n_shown).selectExpr("*", f"{spectra.count()}L AS n_rows")
+
+
 def feature_layout(spectra: DataFrame) -> DataFrame:
     """How many recordings have each channel at each ``resolution``, and whether the first one does."""
     shapes = spectra.groupBy("id", "channel").agg(

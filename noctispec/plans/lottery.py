@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import literals
-from noctispec.plans.partitioning import parallelism
+from noctispec.plans.session import parallelism
 
 _MAX_BUCKET_BITS = 16
 

@@ -5,30 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 8 << 20
+from noctispec.plans.session import parallelism
+
+BROADCAST_BYTES = 4 << 20
 
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 _STREAM_STRIPES = 32
-_SMALLEST_TASK = {
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
-
-def allow_small_tasks(spark: SparkSession) -> None:
-    """Lower Spark's two floors on a task's input size, unless the session sets them.
-
-    Signals compress to under three bytes a sample, so with the default floors a modest study gives
-    one task millions of samples while the other cores idle. Large inputs never reach the floors.
-    """
-    for name, value in _SMALLEST_TASK.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage should have: the configured shuffle width, or one per core if more."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -55,6 +37,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def hash_stripe(spark: SparkSession, columns: Sequence[str] = ("*",)) -> str:
+    """An expression that deals rows repeatably into one stripe per task."""
+    return f"pmod(xxhash64({', '.join(columns)}), {parallelism(spark)})"
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stripe: str, how: str = "inner") -> DataFrame:
     """Attach the one ``lookup`` row of each key to facts among which a single key may dominate.
 

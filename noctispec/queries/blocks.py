@@ -33,6 +33,13 @@ def with_nominal_rate(spark: SparkSession, study: str) -> DataFrame:
     return rated.select("id", "channel_idx", "channel", "header_hz", "nominal_hz", "rate_hz")
 
 
+def damaged_blocks(spark: SparkSession, study: str) -> DataFrame:
+    """The uploads that calibration sets aside, with their fault, so that they can be requested again."""
+    headers = read_table(spark, study, "channel_headers")
+    checked = calibration.check_blocks(read_table(spark, study, "signal_blocks"), headers)
+    return checked.where("fault IS NOT NULL").select("block_no", *calibration.RECORD_KEYS, "fault")
+
+
 def calibrate(spark: SparkSession, study: str) -> DataFrame:
     """Every sample in physical units, from each record's latest intact delivery."""
     return calibration.calibrate(_all_runs(spark, study))

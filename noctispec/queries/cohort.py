@@ -6,6 +6,7 @@ from noctispec.functions.arrays import elements
 from noctispec.jobs import cohort as cohort_job
 from noctispec.operators import class_weights as weights
 from noctispec.operators import cohort, feature_stats, scaling, splits
+from noctispec.operators.spectra import feature_columns
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import fresh_folder, materialize
 from noctispec.queries.common import features, members, new_output, outcomes, restored_spectra_csv, spectrum_lines
@@ -33,6 +34,11 @@ def join_outcomes(spark: SparkSession, study: str) -> DataFrame:
     return members(spark, study)
 
 
+def feature_matrix(spark: SparkSession, study: str) -> DataFrame:
+    """The cohort's members with one column per raw feature, ``x0`` to ``x749``."""
+    return feature_columns(members(spark, study))
+
+
 def unlabelled_subjects(spark: SparkSession, study: str) -> DataFrame:
     """Recorded subjects whose diagnosis is missing or who have no outcome line."""
     return cohort.unlabelled_subjects(features(spark, study), outcomes(spark, study))

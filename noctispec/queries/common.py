@@ -63,6 +63,11 @@ def by_position(spectra: DataFrame, *columns: str) -> DataFrame:
     return spectra.selectExpr("*", elements("spectrum", "pos", "log_power")).select(*columns)
 
 
+def by_setting(swept: DataFrame) -> DataFrame:
+    """A periodogram sweep as one row per setting, signal and position, with the bin shown there."""
+    return by_position(swept, "*").selectExpr("setting_id", "id", "channel", "pos", "bins[pos] AS bin", "log_power")
+
+
 def by_bin(densities: DataFrame) -> DataFrame:
     """Explode each ``psd`` into one row per ``bin``."""
     return densities.selectExpr("* EXCEPT (psd)", elements("psd", "bin", "psd"))

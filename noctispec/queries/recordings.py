@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from noctispec.functions.identifiers import is_recording_file
 from noctispec.jobs import extraction
 from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
-from noctispec.operators import quality, recordings
-from noctispec.plans.workspace import fresh_folder
-from noctispec.queries.common import by_bin, by_position, files, new_output, validated_files
+from noctispec.operators import periodogram, quality, recordings, welch
+from noctispec.operators.spectra import count_and_preview
+from noctispec.plans.workspace import fresh_folder, materialize
+from noctispec.queries.common import by_bin, by_position, by_setting, files, new_output, validated_files
 from noctispec.sources import csv_files, edf_body
 from noctispec.sources.edf_header import parse_headers
 from noctispec.sources.recording_files import list_folder, unpack_archive
@@ -66,6 +67,23 @@ def extract_features(spark: SparkSession, study: str) -> DataFrame:
     return by_position(delivered, "id", "channel", "pos", "log_power")
 
 
+def spectra_preview(spark: SparkSession, study: str) -> DataFrame:
+    """The first twenty extracted spectra and how many there are, to inspect by eye."""
+    return count_and_preview(materialize(extraction.spectra_of(validated_files(spark, study)), "spectra"))
+
+
+def recording_periodogram_sweep(spark: SparkSession, study: str) -> DataFrame:
+    """The raw recordings' EEG, ECG and EMG log spectra under every window setting, from one decoding."""
+    settings = periodogram.read_settings(read_table(spark, study, "window_settings"))
+    return by_setting(periodogram.periodogram_sweep(edf_body.EdfSignals(validated_files(spark, study)), settings))
+
+
+def recording_epoch_band_power(spark: SparkSession, study: str) -> DataFrame:
+    """The EEG power in each sleep band, per 30-second epoch of every raw recording that has a usable EEG."""
+    eeg = edf_body.EdfSignals(recordings.validate_recordings(files(spark, study), ["EEG"]))
+    return welch.band_power(welch.epoch_spectrogram(eeg), ["id", "epoch"])
+
+
 def extract_welch_features(spark: SparkSession, study: str) -> DataFrame:
     """Each recording's stored Welch densities, an alternative to the standard features."""
     densities = extraction.extract_welch_features(validated_files(spark, study), new_output(spark, "welch-features"))

@@ -10,7 +10,7 @@ from noctispec.operators import framing, interpolation, quality, welch
 from noctispec.operators import periodogram as coherent
 from noctispec.operators.channels import join_rates
 from noctispec.operators.signals import SERIES_KEYS, SampledSignals
-from noctispec.queries.common import by_bin, by_position
+from noctispec.queries.common import by_bin, by_position, by_setting
 from noctispec.settings import CHANNELS, FRAMING
 from noctispec.sources.study import read_table
 
@@ -66,9 +66,7 @@ def periodogram_sweep(spark: SparkSession, study: str) -> DataFrame:
     """Log spectra under all of the study's window settings at once."""
     settings = coherent.read_settings(read_table(spark, study, "window_settings"))
     signals = _signals(spark, study, sorted({setting.channel for setting in settings}))
-    return by_position(coherent.periodogram_sweep(signals, settings), "*").selectExpr(
-        "setting_id", "id", "channel", "pos", "bins[pos] AS bin", "log_power"
-    )
+    return by_setting(coherent.periodogram_sweep(signals, settings))
 
 
 def interpolate_spectrum_linear(spark: SparkSession, study: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """EDF bodies, decoded a few megabytes at a time.
 
-A body is a series of records, each holding some 16-bit samples of every signal in turn. Files are
-cut into chunks of whole records, so no step holds a whole night's signal. Chunks of files in a
-folder are dealt over the cluster as byte ranges; chunks of an archive stay where the scan read
-them. Either way no sample is shuffled.
+A body is a series of records, each holding some 16-bit samples of every signal in turn. It is
+decoded in chunks of whole records, so no step holds a whole night's signal. Files in a folder are
+dealt over the cluster in stretches of a few chunks, which each task reads for itself. A file in an
+archive stays where the scan read it. Either way no sample is shuffled.
 """
 
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -17,10 +18,13 @@ from pyspark.sql import DataFrame
 
 from noctispec.functions.frames import Tile
 from noctispec.plans.arrow import Rows, expand_rows
-from noctispec.plans.partitioning import parallelism
+from noctispec.plans.session import parallelism
 from noctispec.sources.recording_files import open_root
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+
+_CHUNKS_PER_STRETCH = 8
+_LAYOUT = ("signals", "chosen", "body_offset", "record_bytes", "n_records")
 
 
 class SignalChunk(NamedTuple):
@@ -67,66 +71,65 @@ def map_chunks(
     keep = list(keep)
 
     def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
-        described = batch.select([name for name in batch.column_names if name != "body"]).to_pylist()
-        for index, (chunk, body) in enumerate(zip(described, _bodies(batch, described))):
-            records = np.frombuffer(body, "<i2").reshape(chunk["n_read"], -1)
-            edges = np.cumsum([0] + [signal["samples_per_record"] for signal in chunk["signals"]])
-            for position in chunk["chosen"]:
-                signal = SignalChunk(
-                    recording={name: chunk[name] for name in keep},
-                    header=chunk["signals"][position],
-                    first_record=chunk["first_record"],
-                    n_owned=chunk["n_owned"],
-                    digital=records[:, edges[position] : edges[position + 1]],
-                    continues=chunk["continues"],
-                )
-                for rows in derive(signal):
-                    yield index, {"channel": signal.header["channel"], **rows}
-
-    return expand_rows(_chunks(recordings, keep, look_ahead, chunk_bytes), keep, expand, f"channel string, {schema}")
-
-
-def _chunks(recordings: DataFrame, keep: list[str], look_ahead: int, chunk_bytes: int) -> DataFrame:
-    slowest = "array_min(transform(chosen, c -> signals[c].samples_per_record))"
-    chunks = (
+        stretches = batch.select([name for name in batch.column_names if name != "content"]).to_pylist()
+        for index, (stretch, file) in enumerate(zip(stretches, _open_files(batch))):
+            with file:
+                for chunk in _read_chunks(file, stretch, keep, look_ahead, chunk_bytes):
+                    for rows in derive(chunk):
+                        yield index, {"channel": chunk.header["channel"], **rows}
+
+    return expand_rows(_stretches(recordings, keep, chunk_bytes), keep, expand, f"channel string, {schema}")
+
+
+def _stretches(recordings: DataFrame, keep: list[str], chunk_bytes: int) -> DataFrame:
+    """The units of work: the records from ``first_record`` up to ``end_record`` of one file."""
+    if "content" in recordings.columns:
+        return recordings.selectExpr(*keep, *_LAYOUT, "0L AS first_record", "n_records AS end_record", "content")
+    per_stretch = f"{_CHUNKS_PER_STRETCH} * greatest(1, {chunk_bytes} DIV record_bytes)"
+    return (
         recordings.where("n_records > 0")
         .selectExpr(
-            "*",
-            f"greatest(1, {chunk_bytes} DIV record_bytes) AS per_chunk",
-            f"ceil({look_ahead} / {slowest}) AS ahead",
+            *keep,
+            *_LAYOUT,
+            "struct(root, path) AS file",
+            f"explode(sequence(0L, n_records - 1, {per_stretch})) AS first_record",
         )
-        .selectExpr("*", "explode(sequence(0L, n_records - 1, per_chunk)) AS first_record")
-        .selectExpr("*", "least(per_chunk + ahead, n_records - first_record) AS n_read")
+        .selectExpr("*", f"least(first_record + {per_stretch}, n_records) AS end_record")
+        .repartition(parallelism(recordings.sparkSession), "file", "first_record")
     )
-    described = [
-        *keep,
-        "signals",
-        "chosen",
-        "first_record",
-        "n_read",
-        "least(per_chunk, n_read) AS n_owned",
-        "first_record + n_read < n_records AS continues",
-    ]
-    offset, length = "body_offset + first_record * record_bytes", "n_read * record_bytes"
-    if "content" in recordings.columns:
-        return chunks.selectExpr(*described, f"substring(content, int({offset}) + 1, int({length})) AS body")
-    ranges = chunks.selectExpr(*described, f"struct(root, path, {offset} AS offset, {length} AS length) AS byte_range")
-    return ranges.repartition(parallelism(recordings.sparkSession), "byte_range")
 
 
-def _bodies(batch: pa.RecordBatch, chunks: list[dict[str, Any]]) -> Iterator[pa.Buffer | bytes]:
-    if "body" in batch.column_names:
-        yield from (body.as_buffer() for body in batch["body"])
+def _open_files(batch: pa.RecordBatch) -> Iterator[pa.NativeFile]:
+    if "content" in batch.column_names:
+        yield from (pa.BufferReader(content.as_buffer()) for content in batch["content"])
         return
-    ranges = [chunk["byte_range"] for chunk in chunks]
-    roots = {root: open_root(root) for root in {wanted["root"] for wanted in ranges}}
-    for wanted in ranges:
-        files, base = roots[wanted["root"]]
-        with files.open_input_file(posixpath.join(base, wanted["path"])) as file:
-            body = file.read_at(wanted["length"], wanted["offset"])
-        if len(body) != wanted["length"]:
-            raise OSError(f"{wanted['path']} has shrunk since it was listed")
-        yield body
+    roots = {root: open_root(root) for root in batch["file"].field("root").unique().to_pylist()}
+    for file in batch["file"].to_pylist():
+        files, base = roots[file["root"]]
+        yield files.open_input_file(posixpath.join(base, file["path"]))
+
+
+def _read_chunks(
+    file: pa.NativeFile, stretch: dict[str, Any], keep: list[str], look_ahead: int, chunk_bytes: int
+) -> Iterator[SignalChunk]:
+    signals, chosen, body_offset, record_bytes, n_records = (stretch[name] for name in _LAYOUT)
+    recording = {name: stretch[name] for name in keep}
+    widths = [signal["samples_per_record"] for signal in signals]
+    edges = [0, *accumulate(widths)]
+    per_chunk = max(1, chunk_bytes // record_bytes)
+    ahead = -(-look_ahead // min(widths[position] for position in chosen))
+
+    for first in range(stretch["first_record"], stretch["end_record"], per_chunk):
+        n_read = min(per_chunk + ahead, n_records - first)
+        file.seek(body_offset + first * record_bytes)
+        body = file.read_buffer(n_read * record_bytes)
+        if body.size != n_read * record_bytes:
+            raise OSError(f"the file of {recording} has shrunk since its header was read")
+        records = np.frombuffer(body, "<i2").reshape(n_read, -1)
+        for position in chosen:
+            digital = records[:, edges[position] : edges[position + 1]]
+            continues = first + n_read < n_records
+            yield SignalChunk(recording, signals[position], first, min(per_chunk, n_read), digital, continues)
 
 
 def decode_signals(recordings: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -42,11 +42,18 @@ def file_field(head: str, name: str) -> str:
 
 
 def _signal_headers() -> str:
+    """A generator of one row: the ``signals``, and their ``record_bytes`` if all of their fields are sound."""
     fields = ", ".join(
         f"'{name}', " + _field("head", name, f"{BLOCK_BYTES} + {ahead} * n_signals + {width} * c", width)
         for name, (ahead, width) in SIGNAL_FIELDS.items()
     )
-    return f"transform(sequence(0, n_signals - 1), c -> named_struct('channel_idx', c, {fields}))"
+    signals = f"""if(declared_records >= -1 AND n_signals >= 1 AND n_bytes >= body_offset,
+                     transform(sequence(0, n_signals - 1), c -> named_struct('channel_idx', c, {fields})), NULL)"""
+    sound = """s.phys_min IS NOT NULL AND s.phys_max IS NOT NULL AND s.dig_min IS NOT NULL
+               AND s.dig_max IS NOT NULL AND s.samples_per_record >= 1"""
+    size = f"aggregate(parsed, 0L, (total, s) -> total + if({sound}, {SAMPLE_BYTES}L * s.samples_per_record, NULL))"
+    # Every step with a lambda copies its row, which may hold a whole file, so there is only one.
+    return f"inline(transform(array({signals}), parsed -> named_struct('signals', parsed, 'record_bytes', {size})))"
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -60,18 +67,7 @@ def parse_headers(files: DataFrame) -> DataFrame:
     described = with_computed_once(
         files, **{name: f"if(n_bytes >= {BLOCK_BYTES}, {file_field('head', name)}, NULL)" for name in FILE_FIELDS}
     ).selectExpr("*", f"{BLOCK_BYTES}L * (1 + n_signals) AS body_offset")
-    described = with_computed_once(
-        described, signals=f"if(n_signals >= 1 AND n_bytes >= body_offset, {_signal_headers()}, NULL)"
-    ).drop("head")
-
-    sound_signal = """s.phys_min IS NOT NULL AND s.phys_max IS NOT NULL AND s.dig_min IS NOT NULL
-                      AND s.dig_max IS NOT NULL AND s.samples_per_record >= 1"""
-    measured = with_computed_once(
-        described,
-        record_bytes=f"""if(declared_records >= -1 AND forall(signals, s -> {sound_signal}),
-                            aggregate(signals, 0L, (total, s) -> total + {SAMPLE_BYTES}L * s.samples_per_record),
-                            NULL)""",
-    )
+    measured = described.selectExpr("* EXCEPT (head)", _signal_headers())
     whole_records = "(n_bytes - body_offset) DIV record_bytes"
     return measured.selectExpr(
         "*",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from noctispec.plans.partitioning import hash_stripe, lookup_join
 from noctispec.sources.storage import Location
 
 _SCHEMA_FILE = "_schema.json"
@@ -75,7 +76,9 @@ class KeyedTable:
     def unmerged(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows together with some superseded ones. This saves a shuffle where those do no harm."""
         rows = self._scan(_since_snapshot(self._folders()))
-        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is None:
+            return rows
+        return lookup_join(rows, matching.distinct(), matching.columns, hash_stripe(self._spark, self._keys))
 
     def history(self) -> DataFrame:
         """Every row ever delivered, superseded or not."""

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from noctispec.plans.partitioning import parallelism, with_computed_once
+from noctispec.plans.partitioning import with_computed_once
+from noctispec.plans.session import parallelism
 from noctispec.sources.edf_header import BLOCK_BYTES, FILE_FIELDS, file_field
 from noctispec.sources.storage import Location
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noctispec.plans.partitioning import allow_small_tasks
+from noctispec.plans.session import SMALL_TASKS, set_defaults
 
 SCHEMAS = {
     "edf_files": "path string, modified_at timestamp, content binary",
@@ -31,6 +31,6 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, study: str, name: str) -> DataFrame:
-    """One table of a study, with its declared schema, in a session that ``allow_small_tasks``."""
-    allow_small_tasks(spark)
+    """One table of a study, with its declared schema. Gives the session the ``SMALL_TASKS`` defaults."""
+    set_defaults(spark, SMALL_TASKS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{study}/{name}.parquet")

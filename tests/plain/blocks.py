@@ -8,25 +8,24 @@ from tests.plain.study import CHANNELS, grouped, near, rows_of
 from tests.plain.transforms import is_finite
 
 
+@cache
 def _headers(study):
     return {(row.id, row.channel_idx): row for row in rows_of(study, "channel_headers")}
 
 
-def intact(study):
-    usable = {
-        key: h.samples_per_record
-        for key, h in _headers(study).items()
-        if all(map(is_finite, (h.phys_min, h.phys_max, h.dig_min, h.dig_max))) and h.dig_min != h.dig_max
-    }
-    return [
-        block
-        for block in rows_of(study, "signal_blocks")
-        if block.digital and len(block.digital) == usable.get((block.id, block.channel_idx))
-    ]
+def _fault(study, block):
+    h = _headers(study).get((block.id, block.channel_idx))
+    if h is None:
+        return "no_header"
+    numbers = (h.phys_min, h.phys_max, h.dig_min, h.dig_max, h.samples_per_record)
+    if not all(map(is_finite, numbers)) or h.dig_min == h.dig_max or h.samples_per_record <= 0:
+        return "bad_header"
+    return None if len(block.digital or []) == h.samples_per_record else "wrong_length"
 
 
 def _kept(study):
-    latest = {(b.id, b.channel_idx, b.record_no): b for b in sorted(intact(study), key=lambda b: b.block_no)}
+    in_order = sorted(rows_of(study, "signal_blocks"), key=lambda block: block.block_no)
+    latest = {(b.id, b.channel_idx, b.record_no): b for b in in_order if not _fault(study, b)}
     return grouped(latest.values(), lambda block: (block.id, block.channel_idx))
 
 
@@ -78,6 +77,12 @@ def with_nominal_rate(study):
         yield *key, h.channel, header_hz, nominal.get(h.channel), nominal.get(h.channel, header_hz)
 
 
+def damaged_blocks(study):
+    for block in rows_of(study, "signal_blocks"):
+        if fault := _fault(study, block):
+            yield block.block_no, block.id, block.channel_idx, block.record_no, fault
+
+
 def calibrate(study):
     return [(*key, t, near(value, 1e-9)) for key, x in _calibrated(study).items() for t, value in x.items()]
 

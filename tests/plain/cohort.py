@@ -138,6 +138,10 @@ def join_outcomes(study):
     return pair(study, _features(study))
 
 
+def feature_matrix(study):
+    return [(*member[:4], *member[4]) for member in join_outcomes(study)]
+
+
 def unlabelled_subjects(study):
     for subject_id, n_recordings in Counter(map(subject, _features(study))).items():
         labels = [row[2] for row in _outcomes(study).get(subject_id, [])]

@@ -66,11 +66,8 @@ def periodogram(study):
 
 def periodogram_sweep(study):
     for setting in rows_of(study, "window_settings"):
-        step = (setting.frame_length // 2 - 1) / (setting.resolution - 1)
         for key, x in series(study, (setting.channel,)).items():
-            logs = transforms.allowed(transforms.log_power(x, setting.frame_length, setting.hop, setting.taper_ratio))
-            for pos in range(setting.resolution):
-                yield setting.setting_id, *key, pos, int(step * pos), logs[int(step * pos)]
+            yield from ((setting.setting_id, *key, *row) for row in transforms.swept(x, setting))
 
 
 def stream_periodogram(study):
@@ -129,12 +126,8 @@ def epoch_spectrogram(study):
 
 
 def eeg_band_power(study):
-    bins = {"delta": (1, 8), "theta": (8, 16), "alpha": (16, 24), "sigma": (24, 30), "beta": (30, 60)}
     for (name, _), x in series(study, ("EEG",)).items():
-        psd = transforms.density(transforms.spectra(x).values())
-        for band, (low, high) in bins.items():
-            power, total = psd[low:high].sum() / 2, psd[1:60].sum() / 2
-            yield name, band, near(power, 1e-12 * total), near(power / total, 1e-12) if total else None
+        yield from ((name, *row) for row in transforms.band_powers(transforms.spectra(x).values()))
 
 
 def series_gaps(study):

@@ -57,3 +57,17 @@ def allowed_density(frame_spectra, rate=125):
     psd = density(frame_spectra, rate)
     slack = 1e-12 * psd.max()
     return [near(value, slack) for value in psd.tolist()]
+
+
+def swept(series, setting):
+    step = (setting.frame_length // 2 - 1) / (setting.resolution - 1)
+    logs = allowed(log_power(series, setting.frame_length, setting.hop, setting.taper_ratio))
+    return [(pos, int(step * pos), logs[int(step * pos)]) for pos in range(setting.resolution)]
+
+
+def band_powers(frame_spectra):
+    bins = {"delta": (1, 8), "theta": (8, 16), "alpha": (16, 24), "sigma": (24, 30), "beta": (30, 60)}
+    psd = density(frame_spectra)
+    for band, (low, high) in bins.items():
+        power, total = psd[low:high].sum() / 2, psd[1:60].sum() / 2
+        yield band, near(power, 1e-12 * total), near(power / total, 1e-12) if total else None

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from noctispec.jobs.cohort import prepare_cohort
 from noctispec.operators import splits
 from noctispec.operators.class_weights import class_weights, weight_pairs
 from noctispec.operators.feature_stats import duplicate_features
@@ -118,3 +119,11 @@ def test_unknown_names_are_rejected(spark):
             splits.select_split(members, name)
     with pytest.raises(ValueError, match="at least 2 folds"):
         splits.stratified_folds(members, 1)
+
+
+def test_a_set_is_handed_to_mllib_standardised(spark):
+    members = roster(spark, 20).selectExpr("*", "array(double(outcome_line), 7D) AS features")
+    prepared = prepare_cohort(members, train_only=True)
+    vectors = np.array([row.features.toArray() for row in prepared.features_and_label("Train").collect()])
+    assert vectors.shape == (15, 2)
+    assert [*vectors.mean(axis=0), *vectors.std(axis=0)] == pytest.approx([0, 0, 1, 0])

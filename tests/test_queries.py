@@ -20,11 +20,14 @@ CASES = [
     (recordings.decode_signals, plain_recordings.decode_signals, 3),
     (recordings.signal_quality, plain_recordings.signal_quality, 2),
     (recordings.extract_features, plain_recordings.extract_features, 3),
+    (recordings.recording_periodogram_sweep, plain_recordings.recording_periodogram_sweep, 4),
+    (recordings.recording_epoch_band_power, plain_recordings.recording_epoch_band_power, 3),
     (recordings.extract_welch_features, plain_recordings.extract_welch_features, 3),
     (recordings.merge_resent_recordings, plain_recordings.merge_resent_recordings, 3),
     (recordings.score_new_recordings, plain_recordings.score_new_recordings, 2),
     (blocks.select_channels, plain_blocks.select_channels, 2),
     (blocks.with_nominal_rate, plain_blocks.with_nominal_rate, 2),
+    (blocks.damaged_blocks, plain_blocks.damaged_blocks, 1),
     (blocks.calibrate, plain_blocks.calibrate, 3),
     (blocks.downsample, plain_blocks.downsample, 3),
     (blocks.periodogram_from_blocks, plain_blocks.periodogram_from_blocks, 3),
@@ -54,6 +57,7 @@ CASES = [
     (spectra.assemble_features, plain_cohort.assemble_features, 1),
     (cohort.read_outcomes, plain_cohort.read_outcomes, 1),
     (cohort.join_outcomes, plain_cohort.join_outcomes, 2),
+    (cohort.feature_matrix, plain_cohort.feature_matrix, 2),
     (cohort.unlabelled_subjects, plain_cohort.unlabelled_subjects, 1),
     (cohort.excluded_recordings, plain_cohort.excluded_recordings, 1),
     (cohort.fit_scaler, plain_cohort.fit_scaler, 1),
@@ -87,3 +91,9 @@ def test_query_agrees_with_its_plain_version(spark, study, query, plain, n_keys)
     result = query(spark, study.folder).toArrow()
     assert result.num_rows
     assert_rows(result, plain(study), n_keys)
+
+
+def test_the_preview_shows_the_first_spectra_and_counts_them_all(spark, study):
+    everything = sorted({row[:2] for row in plain_recordings.extract_features(study)})
+    shown = recordings.spectra_preview(spark, study.folder).selectExpr("id", "channel", "size(spectrum)", "n_rows")
+    assert shown.collect() == [(*key, 250, len(everything)) for key in everything[:20]]
