@@ -83,7 +83,7 @@ def store_cohort(
     """The steps of ``build_cohort`` after reading.
 
     Writes ``members`` (with both ``features`` and ``standardized``), ``scaler``,
-    ``unlabelled_subjects`` and ``excluded_recordings``.
+    ``unlabelled_subjects``, ``excluded_recordings`` and a summary of their sizes.
     """
     spark = output.spark
     gathered, outcomes = side_by_side(
@@ -92,7 +92,7 @@ def store_cohort(
         lambda: materialize(parse_outcomes(outcome_lines), "outcomes"),
     )
     features = complete_features(gathered, spec.resolution)
-    members, _, _ = side_by_side(
+    members, _, excluded = side_by_side(
         spark,
         lambda: materialize(join_outcomes(features, outcomes), "members"),
         lambda: output.table("unlabelled_subjects", unlabelled_subjects(features, outcomes)),
@@ -100,12 +100,21 @@ def store_cohort(
             "excluded_recordings", excluded_recordings(gathered, outcomes, spec.channels, spec.resolution)
         ),
     )
-    divided, scaler = side_by_side(
-        spark, lambda: holdout_split(members), lambda: Scaler.from_table(output.table("scaler", fit_scaler(members)))
+    divided, scaler, _ = side_by_side(
+        spark,
+        lambda: holdout_split(members),
+        lambda: Scaler.from_table(output.table("scaler", fit_scaler(members))),
+        lambda: output.report("summary", _head_count(members, excluded)),
     )
     return Cohort(output.table("members", standardize(divided, scaler)), scaler)
 
 
+def _head_count(members: DataFrame, excluded: DataFrame) -> dict[str, int]:
+    """The number of members, and of recordings left out for each reason."""
+    fates = members.selectExpr("'members' AS reason").unionByName(excluded.select("reason"))
+    return {"members": 0, **dict(sorted(fates.groupBy("reason").count().collect()))}
+
+
 def load_cohort(spark: SparkSession, folder: str) -> Cohort:
     """The cohort that ``build_cohort`` stored in ``folder``."""
     return Cohort(spark.read.parquet(f"{folder}/members"), Scaler.from_table(spark.read.parquet(f"{folder}/scaler")))

@@ -22,7 +22,8 @@ from noctispec.sources.keyed_table import KeyedTable
 DELIVERY_FOLDERS = ("data", "data/resent")
 
 _MAX_BATCHES = 100_000
-_BATCH_REPORT = "batch_no bigint, n_inserted bigint, n_updated bigint, n_stale bigint, n_rejected bigint, n_stored bigint"
+_BATCH_REPORT = """batch_no bigint, n_inserted bigint, n_updated bigint, n_stale bigint,
+                   n_rejected bigint, n_stored bigint"""
 
 
 class RecordingSpectra:
@@ -80,7 +81,9 @@ def merge_line_batches(lines: DataFrame, table: KeyedTable) -> DataFrame:
         "spectrum",
     )
     offers = parsed.groupBy("batch_no", "id", "channel").agg(
-        F.expr("count(*) AS n_lines"), F.expr("max(line_no) AS line_no"), F.expr("max_by(spectrum, line_no) AS spectrum")
+        F.expr("count(*) AS n_lines"),
+        F.expr("max(line_no) AS line_no"),
+        F.expr("max_by(spectrum, line_no) AS spectrum"),
     )
     offers = materialize(offers, "spectrum-offers", partition_by="batch_no")
     sizes = offers.groupBy("batch_no").agg(

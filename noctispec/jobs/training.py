@@ -64,9 +64,12 @@ def train_by_channel(
     def validate_channel(first: int) -> list[CrossValidation]:
         own = slice(first, first + width)
         train = cohort.train.withColumn("features", F.slice("features", first + 1, width))
-        validations = cross_validate(train, Scaler(cohort.scaler.means[own], cohort.scaler.scales[own]), n_folds=n_folds)
-        gaps = np.repeat([1, 1 + width], [first, n_features - own.stop])
-        return [replace(each, coefficients=np.insert(each.coefficients, gaps, 0, axis=-1)) for each in validations]
+        scaler = Scaler(cohort.scaler.means[own], cohort.scaler.scales[own])
+        other_features = np.repeat([1, 1 + width], [first, n_features - own.stop])
+        return [
+            replace(each, coefficients=np.insert(each.coefficients, other_features, 0, axis=-1))
+            for each in cross_validate(train, scaler, n_folds=n_folds)
+        ]
 
     def validate() -> list[CrossValidation]:
         jobs = [partial(validate_channel, number * width) for number in range(len(channels))]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers, literals
-from noctispec.operators.channels import HEADER_HZ
 from noctispec.plans.partitioning import with_computed_once
 from noctispec.settings import CHANNELS
 from noctispec.sources.edf_header import parse_headers
@@ -33,13 +32,15 @@ def channel_catalog(recordings: DataFrame) -> DataFrame:
 
 def channel_census(recordings: DataFrame, rates: DataFrame) -> DataFrame:
     """Per label: how many signals, recordings and samples carry it, and at which rates."""
-    signals = recordings.selectExpr("id", "n_records", "record_seconds", "inline(signals)")
+    signals = recordings.selectExpr("id", "n_records", "record_seconds", "inline(signals)").selectExpr(
+        "*", "if(record_seconds > 0, samples_per_record / record_seconds, NULL) AS header_hz"
+    )
     census = signals.groupBy("channel").agg(
         F.expr("count(*) AS n_signals"),
         F.expr("count(DISTINCT id) AS n_recordings"),
         F.expr("sum(n_records * samples_per_record) AS n_samples"),
-        F.expr(f"min({HEADER_HZ}) AS min_hz"),
-        F.expr(f"max({HEADER_HZ}) AS max_hz"),
+        F.expr("min(header_hz) AS min_hz"),
+        F.expr("max(header_hz) AS max_hz"),
     )
     return census.join(rates.selectExpr("channel", "rate_hz AS nominal_hz"), "channel", "left")
 

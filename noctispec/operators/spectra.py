@@ -88,7 +88,9 @@ def complete_features(gathered: DataFrame, resolution: int = RESOLUTION) -> Data
     )
 
 
-def assemble_features(spectra: DataFrame, channels: Sequence[str] = CHANNELS, resolution: int = RESOLUTION) -> DataFrame:
+def assemble_features(
+    spectra: DataFrame, channels: Sequence[str] = CHANNELS, resolution: int = RESOLUTION
+) -> DataFrame:
     """One row per recording whose latest spectra are complete, concatenated in the order of ``channels``."""
     return complete_features(gather_channels(spectra.where(F.col("channel").isin(*channels)), channels), resolution)
 

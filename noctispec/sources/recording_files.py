@@ -20,6 +20,9 @@ from noctispec.sources.storage import Location
 
 _LISTING_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, root string"
 
+# Copies often keep their original timestamp, and Spark would by default skip those over a week old.
+_ANY_AGE = "36500d"
+
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind an address, for use inside a task."""
@@ -82,6 +85,23 @@ def read_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The ``.edf`` files that appear anywhere under ``folder``, as a stream of archive rows.
+
+    This is Spark's ``binaryFile`` source. Each path is read once, so files must be moved into place
+    whole. It skips empty files and names that start with ``_`` or ``.``, and stops at 2 GB a file.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.edf", maxFilesPerTrigger=files_per_batch)
+        .option("maxFileAge", _ANY_AGE)
+        .load(folder)
+    )
+    prefix = f"{Location(spark, folder).qualified()}/"
+    return files.selectExpr(f"substring(path, {len(prefix) + 1}) AS path", "modificationTime AS modified_at", "content")
+
+
 def unpack_archive(archive: DataFrame, folder: str, subfolder: str = "data") -> None:
     """Restore an archive table as files under a new ``folder``, written by the executors."""
     target = Location(archive.sparkSession, folder)

@@ -22,8 +22,12 @@ class Location:
         child._path = self._new_path(child.path)
         return child
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources show it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The absolute address, with its scheme."""
+        """The same, with special characters escaped."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

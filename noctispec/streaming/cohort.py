@@ -45,10 +45,12 @@ class LiveScores:
 
     def writer(self, spectrum_lines: DataFrame, models: DataFrame) -> DataStreamWriter:
         score = Scorer(models)
-        updates = feature_updates(spectrum_lines, self._spec).selectExpr("id", "features", "isnull(features) AS removed")
-        return for_each_batch(
-            updates, self._folder, lambda batch, batch_id: upsert_stateful(self.table, score(batch), batch_id)
-        )
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            changed = batch.selectExpr("id", "features", "isnull(features) AS removed", VERSION)
+            upsert_stateful(self.table, score(changed), batch_id)
+
+        return for_each_batch(feature_updates(spectrum_lines, self._spec), self._folder, store)
 
 
 class LiveCohort:

@@ -14,7 +14,7 @@ from noctispec.streaming.runtime import for_each_batch
 
 
 class LiveRecordingSpectra(RecordingSpectra):
-    """``RecordingSpectra`` fed by a stream of files with ``path``, ``modified_at`` and ``content``."""
+    """``RecordingSpectra`` fed by a stream of archive rows, such as that of ``watch_folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = FEATURES):
         super().__init__(spark, folder, spec)

@@ -93,7 +93,7 @@ class LiveSpectra:
 
         So a tile needs no revisit when later samples extend its signal.
         """
-        span, framing, summarise = self._span, self._framing, self._summarise
+        span, framing, summarise, vectors = self._span, self._framing, self._summarise, self._vectors
 
         def update(key: tuple, deliveries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             *signal, tile_no = key
@@ -103,10 +103,11 @@ class LiveSpectra:
             rows = []
             for continues in (False, True):
                 summary = summarise(tile_with_holes(series, start, start + span, values, continues, present), framing)
-                rows.append({**shared, "continues": continues, **{name: np.squeeze(x)[()] for name, x in summary.items()}})
+                sums = {name: summary[name][0] for name in vectors}
+                rows.append({**shared, "continues": continues, "n_frames": summary["n_frames"], **sums})
             yield pd.DataFrame(rows)
 
-        arrays = ", ".join(f"{name} array<double>" for name in self._vectors)
+        arrays = ", ".join(f"{name} array<double>" for name in vectors)
         return (
             deal_into_tiles(runs, span, framing.reach)
             .groupBy(*SERIES_KEYS, "tile")

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,6 +43,24 @@ def learnable_study(data_folder):
     return Study(f"{data_folder}/sf0.01")
 
 
+@pytest.fixture(scope="session")
+def run_all(spark):
+    """Runs queries side by side, since each is too small to fill the machine. Gives their finished futures."""
+
+    def run(queries, study):
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(lambda each: each(spark, study.folder).toArrow(), query) for query in queries}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def selected_queries(request):
+    """The ``query`` parameters of the module's tests that are about to run."""
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return [case.callspec.params["query"] for case in cases]
+
+
 @pytest.fixture
 def setting(spark):
     """Sets session options for one test."""

@@ -86,9 +86,14 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(run_all, selected_queries, study):
+    return run_all(selected_queries, study)
+
+
 @pytest.mark.parametrize(("query", "plain", "n_keys"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_query_agrees_with_its_plain_version(spark, study, query, plain, n_keys):
-    result = query(spark, study.folder).toArrow()
+def test_query_agrees_with_its_plain_version(results, study, query, plain, n_keys):
+    result = results[query].result()
     assert result.num_rows
     assert_rows(result, plain(study), n_keys)
 

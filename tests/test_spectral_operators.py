@@ -49,7 +49,7 @@ def test_impossible_framing_is_rejected(arguments):
         Framing(*arguments)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, database=None, max_examples=300, derandomize=True)
 @given(
     series=st.dictionaries(st.integers(0, 90), st.floats(-100, 100) | st.just(float("nan")), min_size=1),
     shape=st.builds(Framing, st.integers(2, 17), st.integers(1, 20), st.sampled_from([0, 0.25, 0.7, 1])),
@@ -158,4 +158,5 @@ def test_frames_are_drawn_repeatably_from_the_whole_signal(spark):
 
 
 def test_the_standard_rates_are_the_sample_study_s(spark, study):
-    assert dict(standard_rates(spark).collect()) == {row.channel: row.rate_hz for row in rows_of(study, "nominal_rates")}
+    listed = {row.channel: row.rate_hz for row in rows_of(study, "nominal_rates")}
+    assert dict(standard_rates(spark).collect()) == listed

@@ -1,10 +1,13 @@
 """Streaming jobs across restarts, fed in orders that force replacements and removals."""
 
+import shutil
+
 import numpy as np
 import pytest
 
 from noctispec.queries.common import by_bin, by_position
 from noctispec.settings import FeatureSpec
+from noctispec.sources.recording_files import watch_folder
 from noctispec.sources.study import SCHEMAS
 from noctispec.streaming.cohort import LiveCohort, LiveFeatures, LiveScores
 from noctispec.streaming.metrics import LiveConfusion
@@ -105,13 +108,16 @@ def test_a_corrected_block_is_undone_and_a_stale_one_ignored(spark, tmp_path, ru
 
 
 def test_a_resent_file_wins_a_tie_even_if_it_arrives_first(spark, tmp_path, run_with_a_stop):
-    inbox, live = Inbox(spark, tmp_path, "edf_files"), LiveRecordingSpectra(spark, str(tmp_path / "job"))
-    inbox.deliver(("data/resent/v-1.edf", NOON, edf_bytes(sleep_signals(2, 1))), ("data/v-2.edf", NOON, b""))
-    run_with_a_stop(live.writer(inbox.stream), live.spectra)
-    inbox.deliver(("data/v-1.edf", NOON, edf_bytes(sleep_signals(2, 2))))
-    run_until_idle(live.writer(inbox.stream))
+    watched, live = tmp_path / "sleep lab", LiveRecordingSpectra(spark, str(tmp_path / "job"))
+    (watched / "data/resent").mkdir(parents=True)
+    (watched / "data/resent/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 1)))
+    (watched / "data/v-2 (1).edf").write_bytes(b"not a recording")
+    run_with_a_stop(live.writer(watch_folder(spark, str(watched))), live.spectra)
+    (watched / "data/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 2)))
+    shutil.copystat(watched / "data/resent/v-1.edf", watched / "data/v-1.edf")
+    run_until_idle(live.writer(watch_folder(spark, str(watched))))
     assert live.spectra.read().select("path").collect() == [("data/resent/v-1.edf",)] * 3
-    assert live.quarantine.history().select("path", "reason").collect() == [("data/v-2.edf", "bad_header")]
+    assert live.quarantine.history().select("path", "reason").collect() == [("data/v-2 (1).edf", "bad_header")]
 
 
 def test_features_and_scores_are_withdrawn_when_a_spectrum_is_cut_short(spark, tmp_path, run_with_a_stop):

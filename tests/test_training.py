@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
+from noctispec.functions.logistic import Block, Fits, loss_sums, minimise, newton_steps
 from noctispec.jobs.cohort import prepare_cohort
 from noctispec.jobs.evaluation import evaluate_scores
 from noctispec.jobs.output import JobOutput
@@ -51,6 +54,53 @@ def sample(spark, learnable_study):
     return folds, np.array([member[4] for member in members]), folds.label.to_numpy()
 
 
+@pytest.fixture(scope="module")
+def result_of(run_all, learnable_study):
+    queries = [
+        models.train_and_evaluate_100_folds,
+        models.recordings_to_diagnosis,
+        models.train_on_welch_features,
+        models.train_classifier_weighted,
+        models.train_without_leakage,
+        models.train_by_channel,
+        models.train_classifier,
+        models.average_fold_models,
+        models.cross_validate,
+        models.regularization_path,
+        models.fit_logistic,
+    ]
+    results = run_all(queries, learnable_study)
+    return lambda query: results[query].result().to_pandas()
+
+
+@settings(deadline=None, database=None, max_examples=150, derandomize=True)
+@given(
+    seed=st.integers(0, 10**6),
+    n=st.integers(8, 150),
+    width=st.integers(1, 40),
+    noise=st.sampled_from([0, 0.3, 3]),
+    c=st.sampled_from(C_GRID),
+    weights=st.sampled_from([(1, 1), (0.25, 2.9)]),
+)
+def test_newton_steps_reach_the_minimum_from_zero(seed, n, width, noise, c, weights):
+    """Also where the classes are separable, features outnumber members, or twins carry opposite labels."""
+    rng = np.random.default_rng(seed)
+    x = rng.standard_t(3, (n, width))
+    labels = (x[:, 0] + noise * rng.normal(size=n) > 0.5).astype(int)
+    x[1], labels[:4] = x[0], [0, 1, 1, 0]
+    block = Block(np.c_[np.ones(n), standardized(x)], labels, np.arange(n) % 4)
+    start = Fits(np.full(4, c), np.arange(4), np.tile(weights, (4, 1)), np.zeros((4, width + 1)))
+
+    def assess(teams):
+        return np.vstack([newton_steps(loss_sums(block, team), team) for team in teams])
+
+    solution, n_unfinished = minimise(assess, start, np.zeros(4, int), 1e-13)
+    assert n_unfinished == 0
+    for fold, fit in enumerate(solution.coefficients):
+        kept = block.folds != fold
+        assert_minimal(block.design[kept, 1:], labels[kept], fit, c, weights, solution.objective[fold])
+
+
 def test_known_fits_under_each_weighting(spark):
     members = members_of(spark, np.c_[[-2, -1, -0.5, 0, 0.5, 1, 1.5, 2]], [0, 0, 0, 1, 0, 0, 1, 1])
     fits = fit_logistic(members, unscaled(1), [None, "balanced", "favor_CVD"]).collect()
@@ -88,26 +138,26 @@ def test_fits_converge_on_all_blocks_however_poor_the_pilot(spark, monkeypatch,
             assert n_correct == ((fit[0] + x[~kept] @ fit[1:] > 0) == labels[~kept]).sum()
 
 
-def test_whole_cohort_fits_are_minimal(spark, learnable_study, sample):
+def test_whole_cohort_fits_are_minimal(result_of, sample):
     _, x, labels = sample
     weights = {"None": (1, 1), "balanced": len(labels) / (2 * np.bincount(labels)), "favor_CVD": (0.25, 2.9)}
-    fits = models.fit_logistic(spark, learnable_study.folder).toPandas().sort_values("pos")
+    fits = result_of(models.fit_logistic).sort_values("pos")
     assert set(fits.weighting) == set(weights)
     for name, fit in fits.groupby("weighting"):
         assert list(fit.pos) == list(range(-1, 750))
         assert_minimal(standardized(x), labels, fit.coefficient.to_numpy(), 1, weights[name], fit.objective.max())
 
-    path = models.regularization_path(spark, learnable_study.folder).toPandas().sort_values("pos")
+    path = result_of(models.regularization_path).sort_values("pos")
     assert sorted(set(path.c)) == pytest.approx(np.logspace(-4, 4, 10))
     for c, fit in path.groupby("c"):
         assert_minimal(standardized(x), labels, fit.coefficient.to_numpy(), c, objective=fit.objective.max())
 
 
-def test_the_model_is_the_mean_of_the_fold_winners(spark, learnable_study, sample):
+def test_the_model_is_the_mean_of_the_fold_winners(result_of, sample):
     folds, x, labels = sample
     z = standardized(x)
-    grid = models.cross_validate(spark, learnable_study.folder).toPandas().sort_values("c")
-    coefficients = models.average_fold_models(spark, learnable_study.folder).toPandas().sort_values("pos")
+    grid = result_of(models.cross_validate).sort_values("c")
+    coefficients = result_of(models.average_fold_models).sort_values("pos")
     fits = {fold: (fit.c.max(), fit.coefficient.to_numpy()) for fold, fit in coefficients.groupby("fold")}
 
     for fold, tried in grid.groupby("fold"):
@@ -123,27 +173,27 @@ def test_the_model_is_the_mean_of_the_fold_winners(spark, learnable_study, sampl
     assert len(fits) == 10 and mean_c == pytest.approx(np.mean([c for c, _ in fits.values()]))
     assert model == pytest.approx(np.mean([fit for _, fit in fits.values()], axis=0))
 
-    scores = models.train_classifier(spark, learnable_study.folder).toPandas().sort_values(MEMBER)
+    scores = result_of(models.train_classifier).sort_values(MEMBER)
     assert list(scores.split) == list(folds.split)
     assert scores.probability.to_numpy() == pytest.approx(sigmoid(model[0] + z @ model[1:]), abs=1e-9)
     assert held_out_auc(scores) >= 0.75
 
 
-def test_weighted_models_find_more_positive_members(spark, learnable_study):
-    scores = models.train_classifier_weighted(spark, learnable_study.folder).toPandas()
+def test_weighted_models_find_more_positive_members(result_of):
+    scores = result_of(models.train_classifier_weighted)
     assert all(held_out_auc(one) >= 0.75 for _, one in scores.groupby("weighting"))
     flagged = scores.groupby("weighting").probability.mean()
     assert flagged["favor_CVD"] > scores.label.mean() and flagged["balanced"] > scores.label.mean()
 
 
-def test_each_channel_tells_something(spark, learnable_study):
-    scores = models.train_by_channel(spark, learnable_study.folder).toPandas()
+def test_each_channel_tells_something(result_of):
+    scores = result_of(models.train_by_channel)
     aucs = {channel: held_out_auc(one) for channel, one in scores.groupby("channel")}
     assert set(aucs) == {"EEG", "ECG", "EMG"} and min(aucs.values()) >= 0.65
 
 
-def test_hundred_folds_give_each_test_member_its_roc_point(spark, learnable_study):
-    scores = models.train_and_evaluate_100_folds(spark, learnable_study.folder).toPandas()
+def test_hundred_folds_give_each_test_member_its_roc_point(result_of):
+    scores = result_of(models.train_and_evaluate_100_folds)
     test = scores[scores.split == "test"]
     assert held_out_auc(scores) >= 0.75
     assert scores[scores.split == "train"][["fpr", "tpr"]].isna().all(axis=None)
@@ -151,8 +201,8 @@ def test_hundred_folds_give_each_test_member_its_roc_point(spark, learnable_stud
         assert [member.fpr, member.tpr] == list((test.probability >= member.probability).groupby(test.label).mean())
 
 
-def test_training_by_subject_learns(spark, learnable_study):
-    scores = models.train_without_leakage(spark, learnable_study.folder).toPandas()
+def test_training_by_subject_learns(result_of):
+    scores = result_of(models.train_without_leakage)
     assert scores.groupby("subject_id").split.nunique().max() == 1
     assert held_out_auc(scores) >= 0.75
 
@@ -174,10 +224,10 @@ def test_nothing_about_test_members_reaches_a_train_only_model(spark, tmp_path):
         assert second[name] == pytest.approx(first[name], rel=1e-9)
 
 
-def test_both_feature_sets_from_raw_recordings_share_their_split(spark, learnable_study):
+def test_both_feature_sets_from_raw_recordings_share_their_split(result_of, learnable_study):
     expected = sorted(member[:2] for member in plain.pair(learnable_study, plain_recordings.features(learnable_study)))
     standard, welch = (
-        query(spark, learnable_study.folder).toPandas().sort_values(MEMBER)
+        result_of(query).sort_values(MEMBER)
         for query in (models.recordings_to_diagnosis, models.train_on_welch_features)
     )
     for scores in (standard, welch):
