@@ -86,6 +86,8 @@ def store_cohort(
     ``unlabelled_subjects``, ``excluded_recordings`` and a summary of their sizes.
     """
     spark = output.spark
+    if output.is_finished("members"):
+        return load_cohort(spark, output.folder)
     gathered, outcomes = side_by_side(
         spark,
         lambda: materialize(gather_all_recordings(spectrum_lines, spec.channels), "recordings"),

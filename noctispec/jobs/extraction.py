@@ -4,7 +4,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from noctispec.functions.numbers import all_finite
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.periodogram import periodogram
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
@@ -17,6 +19,9 @@ from noctispec.sources import csv_files
 from noctispec.sources.edf_body import EdfSignals
 from noctispec.sources.recording_files import read_folder
 
+# What identifies a file, and says why it was rejected if it was.
+FILE_COLUMNS = ("id", "path", "status", "channels")
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -90,17 +95,19 @@ def extract_validated(
 def check_recordings(files: DataFrame, output: JobOutput, subfolder: str = "data") -> DataFrame:
     """Store every file's validation status, and a quarantine table of the rejected recordings."""
     validated = validate_recordings(files, subfolders=[subfolder])
-    statuses = output.table("statuses", validated.select("path", "id", "status", "channels"))
+    statuses = output.table("statuses", validated.select(*FILE_COLUMNS))
     output.table("quarantine", rejected_recordings(statuses))
     return statuses
 
 
 def extract_welch_features(validated: DataFrame, output: JobOutput) -> DataFrame:
     """Store each usable recording's Welch densities at the nominal rate, and quarantine the others."""
+    decoded = output.table("decoded", welch_psd(EdfSignals(validated, FILE_COLUMNS)))
+    usable = decoded.where("status = 'ok'").select("id", "channel", "n_frames", "psd")
     densities, _ = side_by_side(
         output.spark,
-        lambda: output.table("densities", welch_psd(EdfSignals(validated))),
-        lambda: output.table("quarantine", rejected_recordings(validated)),
+        lambda: output.table("densities", usable),
+        lambda: output.table("quarantine", rejected_recordings(decoded)),
     )
     return densities
 
@@ -109,17 +116,16 @@ def screen_recordings(
     validated: DataFrame, models: DataFrame, output: JobOutput, spec: FeatureSpec = FEATURES
 ) -> DataFrame:
     """Store every model's score for every usable recording, and the files left ``unscored`` with the reason."""
-    features = assemble_features(spectra_of(validated, spec), spec.channels, spec.resolution)
-    scores, statuses = side_by_side(
+    decoded = output.table("decoded", spectra_of(validated, spec, FILE_COLUMNS))
+    features = assemble_features(decoded, spec.channels, spec.resolution)
+    not_finite = (
+        decoded.where(f"status = 'ok' AND NOT {all_finite('spectrum')}")
+        .groupBy("path", "id")
+        .agg(F.expr("'not_finite' AS reason"), F.expr("array_join(sort_array(collect_list(channel)), ',') AS channels"))
+    )
+    scores, _ = side_by_side(
         output.spark,
         lambda: output.table("scores", lambda: predict(features, models)),
-        lambda: output.table("statuses", validated.select("path", "id", "status", "channels")),
-    )
-    not_finite = statuses.where("status = 'ok'").join(scores.where("margin IS NULL"), "id", "left_semi")
-    output.table(
-        "unscored",
-        rejected_recordings(statuses).unionByName(
-            not_finite.selectExpr("path", "id", "'not_finite' AS reason", "channels")
-        ),
+        lambda: output.table("unscored", rejected_recordings(decoded).unionByName(not_finite)),
     )
     return scores

@@ -52,8 +52,12 @@ class JobOutput:
         part._folder = self._folder / name
         return part
 
+    @property
+    def folder(self) -> str:
+        return self._folder.path
+
     def path(self, name: str) -> str:
-        return f"{self._folder.path}/{name}"
+        return f"{self.folder}/{name}"
 
     @property
     def _marker(self) -> str:

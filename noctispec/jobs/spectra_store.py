@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers
-from noctispec.jobs.extraction import spectra_of
+from noctispec.jobs.extraction import FILE_COLUMNS, spectra_of
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
 from noctispec.operators.spectra import parse_lines
@@ -51,12 +51,10 @@ class RecordingSpectra:
         validated = validate_recordings(files, self._spec.channels, self._subfolders).selectExpr(
             "*", f"array_position(array({in_subfolder}), true) AS precedence"
         )
-        spectra = spectra_of(validated, self._spec, carry=("id", "path", "modified_at", "precedence"))
-        side_by_side(
-            files.sparkSession,
-            lambda: self.spectra.upsert(spectra, delivery),
-            lambda: self.quarantine.upsert(rejected_recordings(validated, "modified_at"), delivery),
-        )
+        decoded = spectra_of(validated, self._spec, carry=(*FILE_COLUMNS, "modified_at", "precedence"))
+        # A rejected file's row has no channel, so hiding it hides no spectrum.
+        stored = self.spectra.upsert(decoded.selectExpr("*", "status <> 'ok' AS removed"), delivery)
+        self.quarantine.upsert(rejected_recordings(stored, "modified_at"), delivery)
 
 
 def spectrum_table(spark: SparkSession, folder: str) -> KeyedTable:

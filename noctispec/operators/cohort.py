@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from noctispec.functions import identifiers, literals
 from noctispec.functions.numbers import all_finite
 from noctispec.operators.spectra import gather_channels, parse_lines
-from noctispec.plans.partitioning import with_computed_once
+from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.workspace import materialize
 from noctispec.settings import CHANNELS, RESOLUTION
 from noctispec.sources.csv_files import DIAGNOSIS_COLUMN, SUBJECT_COLUMN
 
@@ -78,16 +79,15 @@ def excluded_recordings(
         "wrong_length": f"size(spectra[i]) <> {resolution}",
         "not_finite": f"NOT {all_finite('spectra[i]')}",
     }
-    checked = with_computed_once(
-        gathered,
-        **{
-            reason: f"nullif(array_join(filter({literals.texts(channels)}, (label, i) -> {test}), ','), '')"
-            for reason, test in faults.items()
-        },
-    )
+    at_fault = [
+        f"nullif(array_join(filter({literals.texts(channels)}, (label, i) -> {test}), ','), '') AS {reason}"
+        for reason, test in faults.items()
+    ]
     spectrum_cases = " ".join(f"WHEN {reason} IS NOT NULL THEN '{reason}'" for reason in faults)
+    checked = materialize(gathered.selectExpr("id", "subject_id", *at_fault), "recording-faults")
+    stripe = hash_stripe(gathered.sparkSession, ["id"])
     return (
-        checked.join(_lines_per_subject(outcomes), "subject_id", "left")
+        lookup_join(checked, _lines_per_subject(outcomes), ["subject_id"], stripe, "left")
         .selectExpr(
             "id",
             f"""CASE {spectrum_cases}

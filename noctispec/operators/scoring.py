@@ -26,16 +26,12 @@ class Scorer:
 
     def __init__(self, models: DataFrame, max_broadcast: int = MAX_BROADCAST_MODELS):
         self._models = models.select("model_id", "intercept", "coefficients", "means", "scales")
-        fetched = self._models.limit(max_broadcast + 1).toArrow().to_pylist()
-        self._model_ids = [model["model_id"] for model in fetched]
+        fetched = self._models.take(max_broadcast + 1)
+        self._model_ids = [model.model_id for model in fetched]
         self._broadcast = None
         if len(fetched) <= max_broadcast:
-            self._broadcast = models.sparkSession.sparkContext.broadcast(
-                [
-                    (model["intercept"], np.array(model["means"]), np.divide(model["coefficients"], model["scales"]))
-                    for model in fetched
-                ]
-            )
+            terms = [(m.intercept, np.array(m.means), np.divide(m.coefficients, m.scales)) for m in fetched]
+            self._broadcast = models.sparkSession.sparkContext.broadcast(terms)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``model_id``, ``margin``, ``probability`` and ``prediction``.

@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from noctispec.plans.session import parallelism
 
-BROADCAST_BYTES = 4 << 20
+BROADCAST_ROWS = 250_000
 
+_TOO_SMALL_TO_COUNT_BYTES = 128 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 _STREAM_STRIPES = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate, the same one that decides automatic broadcasts."""
+def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a narrow table may be broadcast. Compression hides rows, so all but tiny files are counted."""
+    return _estimated_bytes(lookup) <= _TOO_SMALL_TO_COUNT_BYTES or lookup.count() <= BROADCAST_ROWS
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. Fails rather than fetch a large one."""
-    fetched = rows.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} {what}")
-    return [Row(**record) for record in fetched.to_pylist()]
+    return fetched
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +37,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A small file has too few row groups to occupy the cluster. A large input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if _estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *keys)
 
@@ -51,7 +56,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stripe
     are not known in advance, so they wrap around a fixed number of copies.
     """
     keys = list(keys)
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         striped = facts.withColumn("_stripe", F.expr(f"pmod({stripe}, {_STREAM_STRIPES})"))

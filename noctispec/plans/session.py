@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Signals compress to under three bytes a sample. With Spark's usual floors on a task's input, a
 # modest study would give one task millions of samples while other cores idle. Large inputs never
@@ -15,7 +15,7 @@ SMALL_TASKS = {
 }
 
 # Streaming state grows with the study, so it belongs on disk rather than on the executors' heaps.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,5 +40,10 @@ def parallelism(spark: SparkSession) -> int:
 
     A local session that leaves the width at Spark's cluster-sized default gets one per core.
     """
-    width = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    width = spark.conf.get(_SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(_SHUFFLE_PARTITIONS)
     return max(int(width), spark.sparkContext.defaultParallelism)
+
+
+def streaming_defaults(spark: SparkSession) -> dict[str, str]:
+    """State on disk, in as many partitions as a stage should have. Streams cannot adapt that later."""
+    return {**_STATE_ON_DISK, _SHUFFLE_PARTITIONS: str(parallelism(spark))}

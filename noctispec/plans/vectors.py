@@ -13,11 +13,12 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vectors: Sequence[str], co
 
     The arrays are cut into short lanes whose elements become ordinary ``sum`` columns. That keeps
     the aggregation buffers fixed in size and combines rows before the shuffle, so a key with
-    millions of rows costs no more memory than a key with one.
+    millions of rows costs no more memory than a key with one. A key whose vectors are null keeps
+    its row.
     """
     lanes = (
         rows.selectExpr(*keys, *counts, *vectors, f"size({vectors[0]}) AS width")
-        .selectExpr("*", f"explode(sequence(0, width - 1, {_LANE})) AS lane")
+        .selectExpr("*", f"explode_outer(sequence(0, width - 1, {_LANE})) AS lane")
         .selectExpr(*keys, *counts, "width", "lane", *[f"slice({v}, lane + 1, {_LANE}) AS {v}" for v in vectors])
     )
 

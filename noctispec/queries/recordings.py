@@ -47,7 +47,8 @@ def channel_census(spark: SparkSession, study: str) -> DataFrame:
 
 def validate_recordings(spark: SparkSession, study: str) -> DataFrame:
     """Whether each delivered file can give EEG, ECG and EMG spectra. Those that cannot are quarantined."""
-    return extraction.check_recordings(files(spark, study), new_output(spark, "validation")).drop("id")
+    statuses = extraction.check_recordings(files(spark, study), new_output(spark, "validation"))
+    return statuses.select("path", "status", "channels")
 
 
 def decode_signals(spark: SparkSession, study: str) -> DataFrame:

@@ -9,12 +9,14 @@ archive stays where the scan read it. Either way no sample is shuffled.
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from noctispec.functions.frames import Tile
 from noctispec.plans.arrow import Rows, expand_rows
@@ -41,17 +43,17 @@ class SignalChunk(NamedTuple):
     digital: np.ndarray
     continues: bool
 
-    def physical(self) -> np.ndarray:
-        """The samples in physical units, with every step in single precision and nothing clipped."""
-        dig_min, dig_max, phys_min, phys_max = (
-            self.header[name] for name in ("dig_min", "dig_max", "phys_min", "phys_max")
-        )
+    def physical(self, precision: type[np.floating] = np.float32) -> np.ndarray:
+        """The samples in physical units, with every step rounded to ``precision`` and nothing clipped."""
         with np.errstate(all="ignore"):
-            values = self.digital.astype(np.float32)
-            values -= np.float32(dig_min)
-            values /= np.float32(dig_max) - np.float32(dig_min)
-            values *= np.float32(phys_max) - np.float32(phys_min)
-            values += np.float32(phys_min)
+            dig_min, dig_max, phys_min, phys_max = (
+                precision(self.header[name]) for name in ("dig_min", "dig_max", "phys_min", "phys_max")
+            )
+            values = self.digital.astype(precision)
+            values -= dig_min
+            values /= dig_max - dig_min
+            values *= phys_max - phys_min
+            values += phys_min
         return values
 
 
@@ -65,14 +67,24 @@ def map_chunks(
 ) -> DataFrame:
     """The rows that ``derive`` makes of each chunk of each chosen signal, after ``keep`` and ``channel``.
 
-    ``recordings`` are readable files with parsed headers and ``chosen``, the indexes of the signals
-    to decode. A chunk sees at least ``look_ahead`` samples of the next one.
+    ``recordings`` are files with parsed headers and ``chosen``, the indexes of the signals to
+    decode. A chunk sees at least ``look_ahead`` samples of the next one. A recording whose
+    ``n_records`` is null is not read, and gives one row with only its ``keep`` columns filled.
     """
     keep = list(keep)
 
     def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         stretches = batch.select([name for name in batch.column_names if name != "content"]).to_pylist()
-        for index, (stretch, file) in enumerate(zip(stretches, _open_files(batch))):
+        cached_root = cache(open_root)
+        for index, stretch in enumerate(stretches):
+            if stretch["n_records"] is None:
+                yield index, {}
+                continue
+            if "file" in stretch:
+                files, base = cached_root(stretch["file"]["root"])
+                file = files.open_input_file(posixpath.join(base, stretch["file"]["path"]))
+            else:
+                file = pa.BufferReader(batch["content"][index].as_buffer())
             with file:
                 for chunk in _read_chunks(file, stretch, keep, look_ahead, chunk_bytes):
                     for rows in derive(chunk):
@@ -87,28 +99,18 @@ def _stretches(recordings: DataFrame, keep: list[str], chunk_bytes: int) -> Data
         return recordings.selectExpr(*keep, *_LAYOUT, "0L AS first_record", "n_records AS end_record", "content")
     per_stretch = f"{_CHUNKS_PER_STRETCH} * greatest(1, {chunk_bytes} DIV record_bytes)"
     return (
-        recordings.where("n_records > 0")
+        recordings.where("NOT n_records <=> 0")
         .selectExpr(
             *keep,
             *_LAYOUT,
             "struct(root, path) AS file",
-            f"explode(sequence(0L, n_records - 1, {per_stretch})) AS first_record",
+            f"explode_outer(sequence(0L, n_records - 1, {per_stretch})) AS first_record",
         )
         .selectExpr("*", f"least(first_record + {per_stretch}, n_records) AS end_record")
         .repartition(parallelism(recordings.sparkSession), "file", "first_record")
     )
 
 
-def _open_files(batch: pa.RecordBatch) -> Iterator[pa.NativeFile]:
-    if "content" in batch.column_names:
-        yield from (pa.BufferReader(content.as_buffer()) for content in batch["content"])
-        return
-    roots = {root: open_root(root) for root in batch["file"].field("root").unique().to_pylist()}
-    for file in batch["file"].to_pylist():
-        files, base = roots[file["root"]]
-        yield files.open_input_file(posixpath.join(base, file["path"]))
-
-
 def _read_chunks(
     file: pa.NativeFile, stretch: dict[str, Any], keep: list[str], look_ahead: int, chunk_bytes: int
 ) -> Iterator[SignalChunk]:
@@ -163,11 +165,16 @@ def decode_signals(recordings: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
 class EdfSignals:
     """The chosen signals of validated recordings, as input to the spectral operators.
 
-    ``carry`` names the recording's columns that identify it in their results.
+    ``carry`` names the recording's columns that identify it in their results. If ``status`` is
+    among them, each rejected recording also gets a row, without a channel. A job can then fill both
+    its results and its quarantine from one scan of an archive.
+
+    Stored spectra and models assume calibration in single ``precision``.
     """
 
     recordings: DataFrame
     carry: tuple[str, ...] = ("id",)
+    precision: type[np.floating] = np.float32
     chunk_bytes: int = CHUNK_BYTES
 
     @property
@@ -175,11 +182,14 @@ class EdfSignals:
         return (*self.carry, "channel")
 
     def map_tiles(self, derive: Callable[[Tile], Iterable[Rows]], schema: str, reach: int) -> DataFrame:
+        precision = self.precision
+
         def as_tile(chunk: SignalChunk) -> Iterable[Rows]:
             width = chunk.header["samples_per_record"]
             series = {**chunk.recording, "channel": chunk.header["channel"]}
-            start = chunk.first_record * width
-            return derive(Tile(series, start, start + chunk.n_owned * width, chunk.physical().ravel(), chunk.continues))
+            start, values = chunk.first_record * width, chunk.physical(precision).ravel()
+            return derive(Tile(series, start, start + chunk.n_owned * width, values, chunk.continues))
 
-        usable = self.recordings.where("status = 'ok'")
-        return map_chunks(usable, self.carry, as_tile, schema, reach, self.chunk_bytes)
+        reported = self.recordings.where("status <> 'ignored'" if "status" in self.carry else "status = 'ok'")
+        readable = reported.withColumn("n_records", F.expr("if(status = 'ok', n_records, NULL)"))
+        return map_chunks(readable, self.carry, as_tile, schema, reach, self.chunk_bytes)

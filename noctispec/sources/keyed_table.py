@@ -36,6 +36,7 @@ class KeyedTable:
         self._version = list(version)
         self._snapshot_after = snapshot_after
         self._schema: StructType | None = None
+        self._known_folders: list[str] = []
 
     def exists(self) -> bool:
         """Whether anything has been delivered."""
@@ -60,36 +61,40 @@ class KeyedTable:
             folders.append(self._append(self._current(self._scan(_since_snapshot(folders))), _SNAPSHOT, folders))
         return self._scan([self._append(rows, label, folders)])
 
-    def read(self, columns: Sequence[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just their keys and ``columns``.
-
-        ``matching`` keeps the rows that agree with one of its rows, before any are merged. Its
-        columns must be ones that no later version changes.
-        """
-        rows = self.unmerged(matching)
-        removable = ["removed"] if "removed" in rows.columns else []
-        if columns is not None:
-            rows = rows.select(*dict.fromkeys([*self._keys, *columns, *self._version, *removable]))
-        current = self._current(rows)
-        return current.where("NOT removed").drop("removed") if removable else current
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``matching`` as in ``unmerged``."""
+        return self.merge(self.unmerged(matching))
 
     def unmerged(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows together with some superseded ones. This saves a shuffle where those do no harm."""
+        """The current rows together with some superseded ones. This saves a shuffle where those do no harm.
+
+        ``matching`` keeps the rows that agree with one of its rows. Its columns must be ones that
+        no later version changes.
+        """
         rows = self._scan(_since_snapshot(self._folders()))
         if matching is None:
             return rows
         return lookup_join(rows, matching.distinct(), matching.columns, hash_stripe(self._spark, self._keys))
 
+    def merge(self, unmerged: DataFrame) -> DataFrame:
+        """The current ones among ``unmerged`` rows."""
+        current = self._current(unmerged)
+        return current.where("NOT removed").drop("removed") if "removed" in current.columns else current
+
     def history(self) -> DataFrame:
         """Every row ever delivered, superseded or not."""
         return self._scan([name for name in self._folders() if _label(name) != _SNAPSHOT])
 
     def _folders(self) -> list[str]:
-        return [name for name in self._root.children() if name[0].isdigit()]
+        """The numbered folders in order. After the first listing, only their successors are looked for."""
+        folders = self._known_folders or [name for name in self._root.children() if name[0].isdigit()]
+        while folders and (successors := self._root.children(_next_prefix(folders))):
+            folders = folders + successors
+        self._known_folders = folders
+        return list(folders)
 
     def _append(self, rows: DataFrame, label: str, folders: list[str]) -> str:
-        sequence = int(folders[-1].partition("-")[0]) + 1 if folders else 0
-        name = f"{sequence:010d}-{label}"
+        name = _next_prefix(folders) + label
         self._root.publish(name, lambda attempt: rows.write.parquet(attempt.path))
         return name
 
@@ -106,6 +111,10 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
 
 
+def _next_prefix(folders: list[str]) -> str:
+    return f"{int(folders[-1].partition('-')[0]) + 1 if folders else 0:010d}-"
+
+
 def _label(folder: str) -> str:
     return folder.partition("-")[2]
 

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses."""
 
 import copy
+import re
 import uuid
 from collections.abc import Callable
 
@@ -33,11 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def children(self, prefix: str = "") -> list[str]:
+        """The names in this folder that start with ``prefix``, sorted; none if it does not exist."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{prefix}")
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._new_path(f"{literal}*")) or [])
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -48,13 +48,16 @@ class LiveBlockStore:
 
     def describe(self) -> DataFrame:
         """Per stored signal: its records, how many earlier ones are lost, the latest arrival and the mean sample."""
+        totals = self.blocks.unmerged().selectExpr(
+            "* EXCEPT (channel, start, values)", "aggregate(values, 0D, (a, b) -> a + b) AS total", "size(values) AS n"
+        )
         return (
-            self.blocks.read(["received_at", "values"])
+            self.blocks.merge(totals)
             .groupBy("id", "channel_idx")
             .agg(
                 F.expr("count(*) AS n_records"),
                 F.expr("max(record_no) + 1 - count(*) AS n_lost"),
                 F.expr("max(received_at) AS last_received_at"),
-                F.expr("sum(aggregate(values, 0D, (a, b) -> a + b)) / sum(size(values)) AS mean"),
+                F.expr("sum(total) / sum(n) AS mean"),
             )
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from noctispec.plans.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, parallelism, set_defaults
+from noctispec.plans.session import set_defaults, streaming_defaults
 from noctispec.sources.keyed_table import KeyedTable
 
 VERSION = "as_of_batch"
@@ -24,8 +24,7 @@ def for_each_batch(updates: DataFrame, folder: str, store: Callable[[DataFrame,
     The caller chooses a trigger and starts it, or passes it to ``run_until_idle``. The shuffle
     width at its first start fixes the number of state partitions for good.
     """
-    spark = updates.sparkSession
-    set_defaults(spark, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(parallelism(spark))})
+    set_defaults(updates.sparkSession, streaming_defaults(updates.sparkSession))
 
     def stamp_and_store(batch: DataFrame, batch_id: int) -> None:
         store(batch.withColumn(VERSION, F.expr(f"{batch_id}L")), batch_id)

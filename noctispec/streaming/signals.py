@@ -123,9 +123,10 @@ class LiveSpectra:
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         touched = upsert_stateful(self._tiles, batch, batch_id).select(*SERIES_KEYS)
-        tiles = self._tiles.read(matching=touched)
-        finals = final_tiles(self._tiles.unmerged(touched), SERIES_KEYS, "end_t", self._span, self._framing.reach)
-        applicable = tiles.join(finals, [*SERIES_KEYS, "tile"], "left").where("continues = isnull(is_final)")
+        stored = self._tiles.unmerged(touched)
+        finals = final_tiles(stored, SERIES_KEYS, "end_t", self._span, self._framing.reach)
+        tiles = self._tiles.merge(stored).join(finals, [*SERIES_KEYS, "tile"], "left")
+        applicable = tiles.where("continues = isnull(is_final)")
         sums = sum_vectors(applicable, SERIES_KEYS, self._vectors, ["n_samples", "n_frames"])
         self.table.upsert(self._finish(sums).selectExpr("*", f"{batch_id}L AS {VERSION}"), batch_id)
 

@@ -10,6 +10,7 @@ from noctispec.plans import partitioning, workspace
 from noctispec.plans.vectors import sum_vectors
 from noctispec.queries import blocks, cohort, models, recordings, scores, signals, streams
 from tests.plain import blocks as plain_blocks
+from tests.plain import cohort as plain_cohort
 from tests.plain import scores as plain_scores
 from tests.plain.study import assert_rows
 
@@ -28,7 +29,7 @@ def final_plan(rows):
         (signals.welch_psd, "signal_samples"),
         (signals.series_gaps, "signal_samples"),
         (blocks.downsampled_periodogram, "signal_blocks"),
-        (cohort.excluded_recordings, "spectrum_lines"),
+        (cohort.join_outcomes, "spectrum_lines"),
         (models.predict, "spectrum_lines"),
         (scores.roc_curve, "risk_scores"),
         (scores.roc_by_class, "risk_scores"),
@@ -83,12 +84,13 @@ def test_vectors_of_any_width_are_summed(spark):
     [
         (blocks.damaged_blocks, plain_blocks.damaged_blocks, 1),
         (blocks.downsample, plain_blocks.downsample, 3),
+        (cohort.excluded_recordings, plain_cohort.excluded_recordings, 1),
         (streams.stream_welch_psd, plain_blocks.stream_welch_psd, 3),
     ],
-    ids=["left join", "two lookups", "stream"],
+    ids=["left join", "two lookups", "null keys", "stream"],
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, study, setting, monkeypatch, query, plain, n_keys):
-    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(partitioning, "fits_broadcast", lambda lookup: False)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     result = query(spark, study.folder)
     assert "Broadcast" not in final_plan(result)
@@ -112,6 +114,11 @@ def test_bands_follow_crowded_scores(spark):
     assert len(set(cuts)) >= 15 and max(cuts) < 0.2501
 
 
+def test_only_a_bounded_number_of_rows_is_broadcast(spark):
+    limit = partitioning.BROADCAST_ROWS
+    assert [partitioning.fits_broadcast(spark.range(n)) for n in (1, limit, limit + 1)] == [True, True, False]
+
+
 def test_a_large_table_is_never_collected(spark):
     with pytest.raises(ValueError, match="at most 3 settings"):
         partitioning.collect_at_most(spark.range(10**12), 3, "settings")

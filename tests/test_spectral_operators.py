@@ -9,13 +9,15 @@ from noctispec.functions.frames import coherent_summary, power_summary, tile_wit
 from noctispec.functions.spectra import resample_bins
 from noctispec.operators import framing, periodogram, quality, welch
 from noctispec.operators.channels import standard_rates
-from noctispec.operators.recordings import readable_recordings
+from noctispec.operators.recordings import readable_recordings, validate_recordings
 from noctispec.operators.signals import SampledSignals
 from noctispec.queries import common, signals
 from noctispec.settings import CHANNELS, Framing
 from noctispec.sources.edf_body import EdfSignals, decode_signals
+from noctispec.sources.recording_files import read_archive
 from noctispec.sources.study import read_table
-from tests.builders import table
+from tests.awkward_study import NOON
+from tests.builders import Signal, edf_bytes, table
 from tests.plain import recordings as plain_recordings
 from tests.plain import signals as plain
 from tests.plain import transforms
@@ -83,6 +85,17 @@ def test_a_ramp(spark):
     assert density.psd == pytest.approx([103.136364, 52.132540, 5, 4.049279, 1.136364], abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("precision", "smallest", "next_up"),
+    [(np.float32, 0.0019073486328125, 0.0057220458984375), (np.float64, 0.0019073777370835, 0.0057221332112647)],
+)
+def test_calibration_at_either_precision(spark, precision, smallest, next_up):
+    content = edf_bytes([Signal("ECG", np.array([-32768, -1, 0, 1, 32767]), per_record=1)])
+    validated = validate_recordings(read_archive(table(spark, "edf_files", [("data/r.edf", NOON, content)])), ["ECG"])
+    (frame,) = framing.frame_signals(EdfSignals(validated, precision=precision), SHORT).collect()
+    assert frame.samples == pytest.approx([-125, -smallest, smallest, next_up, 125, 0, 0, 0], rel=0, abs=1e-15)
+
+
 def test_a_tone_out_of_step_with_the_hop_cancels_in_the_complex_sum(spark):
     seconds = np.arange(61 * 125) / 125
     tones = signals_of(spark, 1000, EEG=np.sin(2 * np.pi * 10 * seconds), ECG=np.sin(2 * np.pi * 10.5 * seconds))
