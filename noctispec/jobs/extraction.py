@@ -18,6 +18,7 @@ from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources import csv_files
 from noctispec.sources.edf_body import EdfSignals
 from noctispec.sources.recording_files import read_folder
+from noctispec.sources.storage import Location
 
 # What identifies a file, and says why it was rejected if it was.
 FILE_COLUMNS = ("id", "path", "status", "channels")
@@ -54,8 +55,8 @@ def extract_features(
     The recordings are dealt into ``n_batches`` by name. A resumed run keeps the finished batches,
     so choose enough that redoing one is cheap.
     """
-    output = JobOutput(spark, output_folder, mode, (input_folder, subfolder, spec, n_batches, single_file))
     validated = validate_recordings(read_folder(spark, input_folder, subfolder), spec.channels, [subfolder])
+    output = JobOutput(spark, output_folder, mode, (input_folder, subfolder, spec, n_batches, single_file))
     return extract_validated(validated, output, spec, n_batches, single_file)
 
 
@@ -69,7 +70,9 @@ def extract_validated(
     if "content" not in validated.columns:
         # Storing a folder's headers fixes the run's set of files, and spares each batch reading them.
         validated = output.table("catalog", validated)
-    batch_names = [f"staged/batch_no={batch_no}" for batch_no in range(n_batches)]
+    # When overwriting a run that had more batches, the surplus ones are staged again, empty.
+    n_folders = max(n_batches, len(Location(spark, output.path("staged")).children("batch_no=")))
+    batch_names = [f"staged/batch_no={batch_no}" for batch_no in range(n_folders)]
 
     def batch_spectra(batch_no: int) -> DataFrame:
         return spectra_of(validated.where(f"pmod(xxhash64(path), {n_batches}) = {batch_no}"), spec)

@@ -35,7 +35,10 @@ def list_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> Da
     Unlike Spark's ``binaryFile`` source, this keeps empty files and names that start with ``_`` or
     ``.``, which must be reported rather than skipped.
     """
-    root = Location(spark, folder).uri()
+    location = Location(spark, folder)
+    if not (location / subfolder).exists():
+        raise FileNotFoundError(f"there is no folder {posixpath.join(folder, subfolder)}")
+    root = location.uri()
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = open_root(root)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from noctispec.functions.frames import Tile, coherent_summary, power_summary, tile_with_holes
-from noctispec.operators.calibration import intact_blocks, to_physical
+from noctispec.operators.calibration import RECORD_KEYS, intact_blocks, to_physical
 from noctispec.operators.channels import chosen_headers
 from noctispec.operators.periodogram import log_spectra, resample_bins
 from noctispec.operators.signals import SERIES_KEYS, deal_into_tiles, final_tiles
@@ -54,8 +54,19 @@ def runs_from_samples(samples: DataFrame, channels: Sequence[str] = CHANNELS) ->
 
 
 def runs_from_blocks(blocks: DataFrame, headers: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """A stream of uploaded blocks as calibrated runs. A later delivery has a higher version."""
-    calibrated = to_physical(intact_blocks(blocks, chosen_headers(headers, channels)))
+    """A stream of uploaded blocks as calibrated runs. A later delivery has a higher version.
+
+    Deliveries that are superseded within one read are dropped there, so a record that is resent
+    endlessly does not flood the task that holds its tile.
+    """
+
+    def drop_superseded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            deliveries = batch.select([*RECORD_KEYS, "block_no"]).to_pandas()
+            yield batch.take(deliveries.groupby(list(RECORD_KEYS))["block_no"].idxmax().to_numpy())
+
+    intact = intact_blocks(blocks.drop("received_at"), chosen_headers(headers, channels))
+    calibrated = to_physical(intact.mapInArrow(drop_superseded, intact.schema))
     return calibrated.selectExpr(*SERIES_KEYS, "start", "values", "block_no AS version")
 
 

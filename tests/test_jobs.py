@@ -74,6 +74,15 @@ def test_a_stopped_extraction_resumes_after_its_finished_batches(spark, tmp_path
     assert (header, len(lines), summary["n_rows"], len(summary["preview"])) == ("Channel,value,id", 36, 36, 20)
 
 
+def test_overwriting_with_fewer_batches_leaves_no_stale_spectra(spark, tmp_path):
+    recordings, out = write_recordings(tmp_path / "in", 6), str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        extraction.extract_features(spark, recordings, out, subfolder="mistyped")
+    extraction.extract_features(spark, recordings, out, n_batches=2)
+    extraction.extract_features(spark, recordings, out, "overwrite", n_batches=1)
+    assert spark.read.parquet(f"{out}/staged").count() == 18
+
+
 def test_a_resumed_overwrite_does_not_keep_the_earlier_run_s_steps(spark, tmp_path):
     first = JobOutput(spark, str(tmp_path))
     for name in ("a", "b"):

@@ -9,6 +9,8 @@ from noctispec.operators.signals import SampledSignals, pack_samples
 from noctispec.plans import partitioning, workspace
 from noctispec.plans.vectors import sum_vectors
 from noctispec.queries import blocks, cohort, models, recordings, scores, signals, streams
+from noctispec.streaming.signals import runs_from_blocks, runs_from_samples
+from tests.builders import table
 from tests.plain import blocks as plain_blocks
 from tests.plain import cohort as plain_cohort
 from tests.plain import scores as plain_scores
@@ -71,6 +73,15 @@ def test_copies_of_one_sample_collapse_to_one_short_run(spark):
     assert pack_samples(copies).collect() == [("hot", "EEG", 0, [None, 2])]
 
 
+def test_streams_drop_copies_before_their_shuffle(spark):
+    copies = spark.range(0, 9000, 1, 1)
+    samples = copies.selectExpr("'hot' AS id", "'EEG' AS channel", "id % 2 AS t", "2D AS value")
+    assert runs_from_samples(samples).collect() == [("hot", "EEG", 0, [2, 2], 0)]
+    resends = copies.selectExpr("id AS block_no", "'hot' AS id", "0 channel_idx", "4L record_no", "array(3S) digital")
+    headers = table(spark, "channel_headers", [("hot", 0, "EEG", "uV", 0.0, 2.0, 0, 1, 1, 1.0)])
+    assert runs_from_blocks(resends, headers).collect() == [("hot", "EEG", 4, [6], 8999)]
+
+
 def test_vectors_of_any_width_are_summed(spark):
     rows = spark.range(3000).selectExpr("array(1, 14, 31)[id % 3] AS key", "1 AS n").selectExpr(
         "*", "cast(sequence(1, key) AS array<double>) AS v"
