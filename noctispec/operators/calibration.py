@@ -83,8 +83,8 @@ def calibrate(digital_runs: DataFrame, keys: Sequence[str] = ("id", "channel_idx
 def downsample(digital_runs: DataFrame, rates: DataFrame, keys: Sequence[str] = ("id", "channel_idx")) -> DataFrame:
     """Average neighbouring samples of the signals recorded at a whole multiple of their nominal rate.
 
-    Returns digital runs with ``keys`` and ``factor``. All other signals have factor 1 and pass
-    unshuffled. Calibration is linear, so it may follow the averaging.
+    Returns digital runs with ``keys`` and ``factor``. All other signals have factor 1. Samples are
+    shuffled only where an average straddles two records. Calibration is linear, so it may follow.
     """
     rated = with_nominal_rate(digital_runs, rates).selectExpr("*", "header_hz / nominal_hz AS ratio")
     factored = rated.selectExpr(
@@ -96,12 +96,17 @@ def downsample(digital_runs: DataFrame, rates: DataFrame, keys: Sequence[str] =
         "cast(values AS array<double>) AS values",
     )
     signal = [*keys, *_BOUNDS, "factor"]
-    averaged = (
-        unpack_runs(factored.where("factor > 1"), signal)
+    means = """transform(sequence(1, size(values), factor),
+                         first -> aggregate(slice(values, first, factor), 0D, (a, b) -> a + b) / factor)"""
+    self_contained = factored.where("size(values) % factor = 0").selectExpr(
+        *signal, "start DIV factor AS start", f"if(factor = 1, values, {means}) AS values"
+    )
+    straddling = (
+        unpack_runs(factored.where("size(values) % factor > 0"), signal)
         .groupBy(*signal, F.expr("t DIV factor AS start"))
         .agg(F.expr("array(avg(value)) AS values"))
     )
-    return factored.where("factor = 1").unionByName(averaged)
+    return self_contained.unionByName(straddling)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,8 @@
-"""Spectra as text: numbers joined by commas."""
+"""Spectra as text: numbers joined by commas.
+
+Converting them is most of the cost of reading or writing the CSV. Arrow's native kernels do it in
+about a tenth of the CPU time that ``rlike``, ``split`` and ``cast`` take.
+"""
 
 from collections.abc import Iterator
 
@@ -18,9 +22,6 @@ def from_text(lines: DataFrame) -> DataFrame:
 
     A well-formed value is one or more numbers joined by single commas, without white space. Only
     the others are kept in ``value``, and their spectrum is null.
-
-    Parsing is most of the cost of reading spectra, and Arrow's native kernels do it with less than
-    a tenth of the CPU time that ``rlike``, ``split`` and ``cast`` take.
     """
     others = lines.drop("value")
     kept = others.columns
@@ -37,4 +38,13 @@ def from_text(lines: DataFrame) -> DataFrame:
 
 def to_text(spectra: DataFrame) -> DataFrame:
     """Replace ``spectrum`` by ``value``, with enough digits to read back exactly."""
-    return spectra.selectExpr("* EXCEPT (spectrum)", "array_join(cast(spectrum AS array<string>), ',') AS value")
+    others = spectra.drop("spectrum")
+    kept = others.columns
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pc.binary_join(batch["spectrum"].cast(pa.list_(pa.string())), ",")
+            spelled = pc.replace_substring(pc.replace_substring(text, "inf", "Infinity"), "nan", "NaN")
+            yield batch.select(kept).append_column("value", spelled)
+
+    return spectra.mapInArrow(write, others.schema.add("value", StringType()))

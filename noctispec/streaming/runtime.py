@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from noctispec.plans.session import set_defaults, streaming_defaults
+from noctispec.plans.session import parallelism, set_defaults, streaming_defaults
 from noctispec.sources.keyed_table import KeyedTable
 
 VERSION = "as_of_batch"
@@ -48,10 +48,12 @@ def run_until_idle(writer: DataStreamWriter) -> None:
 def replay(rows: DataFrame, folder: str, instalments: int = 3) -> DataFrame:
     """A stored table as a stream of about ``instalments`` micro-batches, for backfilling a streaming job.
 
-    The rows are copied, unchanged and unshuffled, to files in the new ``folder``.
+    The rows are copied, unchanged and unshuffled, to the new ``folder``, in enough files for every
+    instalment to occupy the cluster.
     """
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (2 * instalments))).parquet(folder)
+    rows_per_file = math.ceil(rows.count() / (instalments * parallelism(spark)))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     per_batch = max(1, math.ceil(n_files / instalments))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)

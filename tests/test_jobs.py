@@ -172,6 +172,15 @@ def test_a_later_csv_line_wins_without_line_numbers(spark, tmp_path):
     assert [(row.id, row.spectrum) for row in sorted(lines.collect())] == [("rec-1", [9, 9]), ("rec-1", [1, 1e-5])]
 
 
+def test_any_double_survives_the_hand_over_csv(spark, tmp_path):
+    any_bits = np.random.default_rng(8).integers(-(2**63), 2**63, 5000).view(np.float64).tolist()
+    numbers = [*any_bits, 0.0, -0.0, 1e21, 1e-7, 100.0, 5e-324, np.inf, -np.inf, np.nan, -np.nan]
+    rows = local_table(spark, [("v-1", "EEG", numbers)], "id string, channel string, spectrum array<double>")
+    csv_files.write_spectra(rows, str(tmp_path / "csv"))
+    (back,) = valid_spectra(csv_files.read_spectrum_lines(spark, str(tmp_path / "csv"))).collect()
+    assert list(map(repr, back.spectrum)) == list(map(repr, numbers))
+
+
 def test_outcomes_without_the_diagnosis_column_fail_clearly(spark, tmp_path):
     (tmp_path / "outcomes.csv").write_text("nsrrid,other\n1,a\n")
     with pytest.raises(ValueError, match="no column named any_cvd"):
