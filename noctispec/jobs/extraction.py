@@ -67,20 +67,22 @@ def extract_validated(
     if n_batches < 1:
         raise ValueError(f"need at least one batch, got {n_batches}")
     spark = output.spark
-    if "content" not in validated.columns:
-        # Storing a folder's headers fixes the run's set of files, and spares each batch reading them.
-        validated = output.table("catalog", validated)
+    from_archive = "content" in validated.columns
+    # Storing a folder's headers fixes the run's set of files, and spares each batch reading them.
+    # An archive cannot be read file by file, so it is decoded in the one scan that catalogues it.
+    catalog = output.table("catalog", spectra_of(validated, spec, FILE_COLUMNS) if from_archive else validated)
     # When overwriting a run that had more batches, the surplus ones are staged again, empty.
     n_folders = max(n_batches, len(Location(spark, output.path("staged")).children("batch_no=")))
     batch_names = [f"staged/batch_no={batch_no}" for batch_no in range(n_folders)]
 
     def batch_spectra(batch_no: int) -> DataFrame:
-        return spectra_of(validated.where(f"pmod(xxhash64(path), {n_batches}) = {batch_no}"), spec)
+        usable = catalog.where(f"status = 'ok' AND pmod(xxhash64(path), {n_batches}) = {batch_no}")
+        return usable.select("id", "channel", "spectrum") if from_archive else spectra_of(usable, spec)
 
     *batches, quarantine = side_by_side(
         spark,
         *[partial(output.table, name, partial(batch_spectra, number)) for number, name in enumerate(batch_names)],
-        lambda: output.table("quarantine", rejected_recordings(validated)),
+        lambda: output.table("quarantine", rejected_recordings(catalog)),
         at_once=2,
     )
     staged = spark.read.schema(batches[0].schema).parquet(*map(output.path, batch_names))

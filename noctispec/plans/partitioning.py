@@ -14,13 +14,14 @@ _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 _STREAM_STRIPES = 32
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which for a stored table is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a narrow table may be broadcast. Compression hides rows, so all but tiny files are counted."""
-    return _estimated_bytes(lookup) <= _TOO_SMALL_TO_COUNT_BYTES or lookup.count() <= BROADCAST_ROWS
+    return estimated_bytes(lookup) <= _TOO_SMALL_TO_COUNT_BYTES or lookup.count() <= BROADCAST_ROWS
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -37,7 +38,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A small file has too few row groups to occupy the cluster. A large input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *keys)
 

@@ -3,17 +3,20 @@
 import json
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.partitioning import estimated_bytes, hash_stripe, lookup_join
 from noctispec.sources.storage import Location
 
 _SCHEMA_FILE = "_schema.json"
 _SNAPSHOT = "snapshot"
 _DELIVERY = "delivery-"
+_SEARCH_FIRST_BYTES = 1 << 30
+_MAX_NAMED_FILES = 100_000
 
 
 class KeyedTable:
@@ -23,8 +26,9 @@ class KeyedTable:
     grow with the table and a stop loses nothing. Deliveries are named, and repeating one changes
     nothing. If the rows have a boolean column ``removed``, a current row with it set hides its key.
 
-    After ``snapshot_after`` deliveries the current rows are written as a snapshot, and reading
-    starts there. Earlier folders are left for the owner's retention policy.
+    Now and then the current rows are written as a snapshot, where reading starts from then on:
+    after ``snapshot_after`` deliveries, or a quarter of all so far if that is more. Earlier folders
+    are left for the owner's retention policy.
     """
 
     def __init__(
@@ -57,8 +61,9 @@ class KeyedTable:
             return self._scan(stored)
         if not folders and not (self._root / _SCHEMA_FILE).exists():
             self._root.publish(_SCHEMA_FILE, lambda file: file.write_text(rows.schema.json()))
-        if len(_since_snapshot(folders)) >= self._snapshot_after:
-            folders.append(self._append(self._current(self._scan(_since_snapshot(folders))), _SNAPSHOT, folders))
+        recent = _since_snapshot(folders)
+        if len(recent) >= max(self._snapshot_after, _next_number(folders) // 4):
+            folders.append(self._append(self._current(self._scan(recent)).orderBy(*self._keys), _SNAPSHOT, folders))
         return self._scan([self._append(rows, label, folders)])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -69,12 +74,22 @@ class KeyedTable:
         """The current rows together with some superseded ones. This saves a shuffle where those do no harm.
 
         ``matching`` keeps the rows that agree with one of its rows. Its columns must be ones that
-        no later version changes.
+        no later version changes. In a large table only those columns are searched, and then only
+        the files with a match are read in full.
         """
         rows = self._scan(_since_snapshot(self._folders()))
         if matching is None:
             return rows
-        return lookup_join(rows, matching.distinct(), matching.columns, hash_stripe(self._spark, self._keys))
+
+        def matches(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, matching.distinct(), matching.columns, hash_stripe(self._spark, self._keys))
+
+        if estimated_bytes(rows) > _SEARCH_FIRST_BYTES:
+            located = matches(rows.withColumn("_file", F.col("_metadata.file_path")))
+            files = [unquote(file) for (file,) in located.select("_file").distinct().take(_MAX_NAMED_FILES + 1)]
+            if len(files) <= _MAX_NAMED_FILES:
+                rows = self._spark.read.schema(rows.schema).parquet(*files)
+        return matches(rows)
 
     def merge(self, unmerged: DataFrame) -> DataFrame:
         """The current ones among ``unmerged`` rows."""
@@ -111,8 +126,12 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
 
 
+def _next_number(folders: list[str]) -> int:
+    return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+
+
 def _next_prefix(folders: list[str]) -> str:
-    return f"{int(folders[-1].partition('-')[0]) + 1 if folders else 0:010d}-"
+    return f"{_next_number(folders):010d}-"
 
 
 def _label(folder: str) -> str:

@@ -9,6 +9,7 @@ from noctispec.operators.signals import SampledSignals, pack_samples
 from noctispec.plans import partitioning, workspace
 from noctispec.plans.vectors import sum_vectors
 from noctispec.queries import blocks, cohort, models, recordings, scores, signals, streams
+from noctispec.sources import keyed_table
 from noctispec.streaming.signals import runs_from_blocks, runs_from_samples
 from tests.builders import table
 from tests.plain import blocks as plain_blocks
@@ -130,6 +131,16 @@ def test_only_a_bounded_number_of_rows_is_broadcast(spark):
     assert [partitioning.fits_broadcast(spark.range(n)) for n in (1, limit, limit + 1)] == [True, True, False]
 
 
+def test_a_large_keyed_table_reads_only_the_files_that_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_SEARCH_FIRST_BYTES", 0)
+    stored = keyed_table.KeyedTable(spark, str(tmp_path / "two words"), ["id"], ["version"])
+    for version, ids in enumerate([range(0, 10), range(10, 20), range(5, 8)]):
+        stored.upsert(spark.range(ids.start, ids.stop, 1, 1).withColumn("version", F.lit(version)), version)
+    found = stored.read(matching=spark.range(4, 6))
+    assert sorted(found.collect()) == [(4, 0), (5, 2)] and len(found.inputFiles()) == 2
+    assert stored.read(matching=spark.range(90, 99)).isEmpty()
+
+
 def test_a_large_table_is_never_collected(spark):
     with pytest.raises(ValueError, match="at most 3 settings"):
         partitioning.collect_at_most(spark.range(10**12), 3, "settings")
