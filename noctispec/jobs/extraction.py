@@ -79,16 +79,13 @@ def extract_validated(
         usable = catalog.where(f"status = 'ok' AND pmod(xxhash64(path), {n_batches}) = {batch_no}")
         return usable.select("id", "channel", "spectrum") if from_archive else spectra_of(usable, spec)
 
-    *batches, quarantine = side_by_side(
-        spark,
-        *[partial(output.table, name, partial(batch_spectra, number)) for number, name in enumerate(batch_names)],
-        lambda: output.table("quarantine", rejected_recordings(catalog)),
-        at_once=2,
-    )
+    stagings = [partial(output.table, name, partial(batch_spectra, number)) for number, name in enumerate(batch_names)]
+    batches = side_by_side(spark, *stagings, at_once=2)
     staged = spark.read.schema(batches[0].schema).parquet(*map(output.path, batch_names))
     abridged = staged.selectExpr("id", "channel", "slice(spectrum, 1, 4) AS first_values")
-    csv_folder, shown = side_by_side(
+    quarantine, csv_folder, shown = side_by_side(
         spark,
+        lambda: output.table("quarantine", rejected_recordings(catalog)),
         lambda: output.step("spectra_csv", partial(csv_files.write_spectra, staged, single_file=single_file)),
         lambda: count_and_preview(abridged).collect(),
     )

@@ -34,7 +34,7 @@ class Training:
     fold_scores: DataFrame
     fold_winners: DataFrame
     scores: DataFrame
-    summary: list[dict]
+    summary: DataFrame
 
 
 def train_classifier(
@@ -102,10 +102,9 @@ def _store(
     stored = side_by_side(spark, *[partial(output.table, name, build) for name, build in tables.items()])
 
     counts = metrics.confusion_counts(stored[-1], ["model_id", "split"])
-    described = metrics.with_rates(metrics.with_accuracy(metrics.with_class_counts(counts)))
-    rows = sorted(collect_at_most(described, len(weightings) * len(SPLITS), "summary rows"))
-    summary = [{"weighting": weightings[row.model_id - 1], **row.asDict()} for row in rows]
-    output.report("summary", summary)
+    summary = metrics.with_rates(metrics.with_accuracy(metrics.with_class_counts(counts)))
+    rows = sorted(collect_at_most(summary, len(weightings) * len(SPLITS), "summary rows"))
+    output.report("summary", [{"weighting": weightings[row.model_id - 1], **row.asDict()} for row in rows])
     return Training(*stored, summary)
 
 

@@ -67,6 +67,11 @@ def train_classifier(spark: SparkSession, study: str) -> DataFrame:
     return trained.scores.select(*_SCORE_COLUMNS)
 
 
+def training_summary(spark: SparkSession, study: str) -> DataFrame:
+    """What that job reports for each set: class counts, accuracy, and confusion counts with their shares."""
+    return training.train_classifier(_cohort(spark, study), new_output(spark, "training")).summary.drop("model_id")
+
+
 def train_classifier_weighted(spark: SparkSession, study: str) -> DataFrame:
     """Every member's score from models that weigh positive subjects more heavily."""
     weightings = ("balanced", "favor_CVD")
@@ -116,11 +121,20 @@ def predict(spark: SparkSession, study: str) -> DataFrame:
     return scores.select("model_id", "id", "margin", "probability", "prediction")
 
 
-def evaluate_classifier(spark: SparkSession, study: str) -> DataFrame:
-    """Each saved model's confusion matrix and AUC on both sets. The ROC points are stored beside them."""
+def _evaluate_saved_models(spark: SparkSession, study: str) -> evaluation.Evaluation:
     divided = holdout_split(materialize(members(spark, study), "members"))
     models = read_table(spark, study, "saved_models")
-    tables = evaluation.evaluate_classifier(divided, models, new_output(spark, "evaluation"), SPLITS)
+    return evaluation.evaluate_classifier(divided, models, new_output(spark, "evaluation"), SPLITS)
+
+
+def saved_model_roc_curves(spark: SparkSession, study: str) -> DataFrame:
+    """The ROC curve of each saved model on both sets of the cohort, ready to plot."""
+    return _evaluate_saved_models(spark, study).roc
+
+
+def evaluate_classifier(spark: SparkSession, study: str) -> DataFrame:
+    """Each saved model's confusion matrix and AUC on both sets. The ROC points are stored beside them."""
+    tables = _evaluate_saved_models(spark, study)
     return tables.confusion.join(tables.auc.drop("n"), ["model_id", "split"], "left").selectExpr(
         "model_id",
         "split",

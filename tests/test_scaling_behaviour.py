@@ -151,6 +151,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert workspace.shared_folder(spark) == workspace.shared_folder(spark) == chosen[1]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

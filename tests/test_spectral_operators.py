@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from noctispec.functions.frames import coherent_summary, power_summary, tile_with_holes, tukey_weights
 from noctispec.functions.spectra import resample_bins
-from noctispec.operators import framing, periodogram, quality, welch
+from noctispec.operators import framing, interpolation, periodogram, quality, welch
 from noctispec.operators.channels import standard_rates
 from noctispec.operators.recordings import readable_recordings, validate_recordings
 from noctispec.operators.signals import SampledSignals
@@ -128,6 +128,20 @@ def test_each_channel_may_have_its_own_framing(spark):
         assert row.spectrum == pytest.approx(logs[np.linspace(0, shape.length // 2 - 1, 3).astype(int)])
 
 
+@pytest.mark.parametrize("interpolate", [interpolation.interpolate_linear, interpolation.interpolate_cubic])
+def test_interpolation_passes_through_the_bins_of_an_odd_frame_length(spark, interpolate):
+    logs = spark.sql("SELECT array(3D, 1D, 4D, 1D, 5D) AS spectrum")
+    on_grid = dict(interpolate(logs, 8, Framing(9, 4), rate_hz=9).select("hz", "log_power").collect())
+    assert len(on_grid) == 8 and [on_grid[hz] for hz in range(4)] == pytest.approx([3, 1, 4, 1])
+
+
+def test_a_density_integrates_to_the_signal_s_mean_square(spark):
+    x = np.random.default_rng(9).normal(size=72)
+    for length in (8, 9):
+        (density,) = welch.welch_psd(signals_of(spark, EEG=x), Framing(length, length, 0), rate_hz=50).collect()
+        assert sum(density.psd) * 50 / length == pytest.approx(np.mean(x**2))
+
+
 def test_results_do_not_depend_on_the_tile_size(spark, study):
     samples = read_table(spark, study.folder, "signal_samples")
     small = SampledSignals.from_samples(samples, tile_samples=251)
