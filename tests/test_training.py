@@ -1,6 +1,7 @@
 """Logistic fits, cross-validation and the training queries."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from noctispec.functions.logistic import Block, Fits, loss_sums, minimise, newton_steps
+from noctispec.functions.logistic import Block, Fits, assess_block, minimise
 from noctispec.jobs.cohort import prepare_cohort
 from noctispec.jobs.evaluation import evaluate_scores
 from noctispec.jobs.output import JobOutput
@@ -91,11 +92,7 @@ def test_newton_steps_reach_the_minimum_from_zero(seed, n, width, noise, c, weig
     x[1], labels[:4] = x[0], [0, 1, 1, 0]
     block = Block(np.c_[np.ones(n), standardized(x)], labels, np.arange(n) % 4)
     start = Fits(np.full(4, c), np.arange(4), np.tile(weights, (4, 1)), np.zeros((4, width + 1)))
-
-    def assess(teams):
-        return np.vstack([newton_steps(loss_sums(block, team), team) for team in teams])
-
-    solution, n_unfinished = minimise(assess, start, np.zeros(4, int), 1e-13)
+    solution, n_unfinished = minimise(partial(assess_block, block), start, np.zeros(4, int), 1e-13)
     assert n_unfinished == 0
     for fold, fit in enumerate(solution.coefficients):
         kept = block.folds != fold
