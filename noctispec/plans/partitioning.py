@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from noctispec.plans.session import parallelism
 
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 << 20
 
 _TOO_SMALL_TO_COUNT_BYTES = 128 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
@@ -20,8 +22,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a narrow table may be broadcast. Compression hides rows, so all but tiny files are counted."""
-    return estimated_bytes(lookup) <= _TOO_SMALL_TO_COUNT_BYTES or lookup.count() <= BROADCAST_ROWS
+    """Whether a table may be broadcast. Compression hides rows and their width, so all but tiny files are measured."""
+    if estimated_bytes(lookup) <= _TOO_SMALL_TO_COUNT_BYTES:
+        return True
+    if lookup.count() > BROADCAST_ROWS:
+        return False
+    if all(isinstance(field.dataType, (NumericType, BooleanType)) for field in lookup.schema):
+        return 8 * len(lookup.columns) * BROADCAST_ROWS <= BROADCAST_BYTES
+    return (lookup.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

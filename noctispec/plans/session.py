@@ -1,6 +1,7 @@
 """What the plans need to know about the session, and the few defaults they give it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,19 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply the settings that the session does not set itself."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
