@@ -81,10 +81,10 @@ def _recurring_phrases(texts: DataFrame, window: int, n_windows: int, sizing: Si
             yield from by_fingerprint.send(by_fingerprint.shard(entries[0]), entries).to_batches()
 
     def point_to_first(group: pa.Table) -> pa.Table:
-        key, doc_id, version, position = by_fingerprint.receive(group)
+        key, doc_id, strand, position = by_fingerprint.receive(group)
         repeat, first = _repeats(key, doc_id)
-        # Windows continue one another if they are of the same two texts, at the same shift.
-        track = mix(mix(version[repeat]) + version[first] + position[repeat] - position[first]) & 0xFFFFFFFF
+        # Windows continue one another if they are of the same two strands, at the same shift.
+        track = mix(mix(mix(strand[repeat]) + strand[first]) + position[repeat] - position[first]) & 0xFFFFFFFF
         hits = [doc_id[repeat], doc_id[first], track, position[first]]
         return by_document.send(by_document.shard(mix(hits[0])), hits)
 
@@ -105,21 +105,29 @@ def _recurring_phrases(texts: DataFrame, window: int, n_windows: int, sizing: Si
 
 
 def _fingerprints(block: pa.RecordBatch, window: int) -> list[np.ndarray]:
-    """The key, document, version and position of the windows of a block that is sorted by id.
+    """The key, document, strand and position of the windows of a sorted block's different rows.
 
     Only a block's first document with a window enters it under its fingerprint. The others meet that
     document under a key salted with the block, so the most common passage brings a group one entry per
-    block. The version tells apart rows with the same id.
+    block. A phrase stays within one strand, which differs between rows with the same id.
     """
+    block = block.filter(changes(block["doc_id"].to_numpy(), block["text"].dictionary_encode().indices.to_numpy()))
     words, ids = Words(block["text"]), block["doc_id"].to_numpy()
     salt = xxhash.xxh3_64_intdigest(words.data, xxhash.xxh3_64_intdigest(ids.tobytes())) >> 2
     row, word = words.windows(window)
     key = sequence_hashes(words.hashes(), window)[word]
 
-    # One entry per text is enough, as the automaton finds the other occurrences.
-    again, _ = _repeats(key + row, word)
-    key, row, word = (np.delete(column, again) for column in (key, row, word))
-    repeat, first = _repeats(key, row)
+    # One entry per text is enough, as the automaton finds the other occurrences. For that, no phrase
+    # may run past either end of a stretch that the text repeats, so the strand changes there.
+    again, before = _repeats(key + row, word)
+    starts, sizes = runs(changes(again - before, again - np.arange(len(again))))
+    breaks = np.zeros(len(key) + 1, bool)
+    breaks[before[starts]] = breaks[before[starts] + sizes] = True
+    version = np.arange(len(ids)) - np.searchsorted(ids, ids)
+    strand = salt + 2 * version[row] + np.cumsum(breaks[:-1]) % 2
+    key, row, word, strand = (np.delete(column, again) for column in (key, row, word, strand))
+
+    repeat, first = _repeats(key, ids[row])
     copies = np.ones(len(key), np.int64)
     copies[first] = 2
     entry = owners(copies)
@@ -127,8 +135,7 @@ def _fingerprints(block: pa.RecordBatch, window: int) -> list[np.ndarray]:
     salted[np.searchsorted(entry, repeat)] = True
     key, row, word = key[entry], row[entry], word[entry]
     key[salted] = mix(key[salted] + salt)
-    version = salt + np.arange(len(ids)) - np.searchsorted(ids, ids)
-    return [key, ids[row], version[row], word - words.bounds[row]]
+    return [key, ids[row], strand[entry], word - words.bounds[row]]
 
 
 def _repeats(key: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
