@@ -27,15 +27,15 @@ from noctispec.llm.scratch import broadcast_if_small, store
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？"], np.uint32)
 
-# The logit of a sentence without cues.
-_BIAS = -6.0
+# The logit of a sentence without cues. Much lower, and a weight that touches zero feels no gradient again.
+_BIAS = -1.5
 
 # A cue is considered if it makes a document at least this many times likelier to be toxic, with a
-# log-likelihood ratio (G) of at least this.
-_LEAST_LIFT, _LEAST_EVIDENCE = 2.0, 10.0
+# log-likelihood ratio (G) that is significant at 2.5%.
+_LEAST_LIFT, _LEAST_EVIDENCE = 2.0, 5.0
 
 # The L1 penalties that first choose among the cues and then fit those chosen.
-_PENALTIES = 1.5, 0.1
+_PENALTIES = 3.0, 0.3
 _STEPS, _STEP_SIZE = 300, 0.3
 
 
@@ -49,7 +49,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 96 << 20, max_cues: int = 2048
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 96 << 20, max_cues: int = 8192
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -71,7 +71,7 @@ def train_toxicity_model(
 
     schema = "sightings array<struct<sentence: int, cue: int>>"
     bags = _Bags.of(with_text_columns(sample, sightings, schema).drop("text").toArrow().sort_by("ticket"))
-    weights, leak_hazard = np.full(len(cues), -_BIAS / 2), 0.01
+    weights, leak_hazard = np.full(len(cues), 0.5), 0.01
     for penalty in _PENALTIES:
         weights, leak_hazard = _fit(bags.only(weights > 0), weights, leak_hazard, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], float(-np.expm1(-leak_hazard)))
