@@ -27,7 +27,7 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Training cuts texts into spans of this many subwords, so that the model also knows short texts.
 _SPAN_SIZES = 32, 2048
-_LEAST_STEPS, _MOST_EPOCHS = 40_000, 200
+_MOST_EPOCHS = 50
 _CALIBRATION_SHARE = 5
 
 
@@ -62,14 +62,17 @@ def train_language_model(
     max_rows: int = 20_000,
     max_bytes: int = 16 << 20,
     dimensions: int = 16,
+    steps: int = 20_000,
     learning_rate: float = 1.0,
     precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on a sample of at most ``max_rows`` texts and ``max_bytes``.
 
-    Four fifths of the sample train the model by stochastic gradient descent. The rest calibrates its
-    probabilities, and sets the lowest threshold at which the accepted texts have that ``precision``.
+    Four fifths of the sample train the model by stochastic gradient descent, in as many whole epochs as
+    ``steps`` updates take. The rest calibrates its probabilities, and sets the lowest threshold at which
+    the accepted texts have that ``precision``.
+
     Rows with a null are ignored and repeated rows count once. Without rows the model knows no language.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("label")).where(F.col("text").rlike(r"\p{L}"))
@@ -81,7 +84,8 @@ def train_language_model(
         held_back[np.flatnonzero(labels == label)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
 
     rng = np.random.default_rng(seed)
-    logits = _descend(texts.filter(~held_back), labels[~held_back], len(languages), dimensions, learning_rate, rng)
+    output = rng.standard_normal((len(languages), dimensions), np.float32)
+    logits = _descend(texts.filter(~held_back), labels[~held_back], output, steps, learning_rate, rng)
     model = LanguageModel(tuple(languages), logits)
     return _calibrated(model, texts.filter(held_back), labels[held_back], precision, rng) if held_back.any() else model
 
@@ -139,21 +143,21 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    texts: pa.Array, labels: np.ndarray, n_languages: int, dimensions: int, rate: float, rng: np.random.Generator
+    texts: pa.Array, labels: np.ndarray, output: np.ndarray, steps: int, rate: float, rng: np.random.Generator
 ) -> np.ndarray:
     """Stochastic gradient descent on the log loss, one span at a time, at a rate that falls to zero."""
     # Embeddings start at zero, so a subword that training never sees speaks for no language.
-    embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
-    output = rng.standard_normal((n_languages, dimensions), np.float32)
+    embeddings = np.zeros((1 << _BUCKET_BITS, output.shape[1]), np.float32)
     stretches = list(pieces(texts))
     spans_per_epoch = sum(len(_random_spans(_subwords(texts[piece])[1], rng)[1]) for piece in stretches)
-    n_epochs = min(math.ceil(_LEAST_STEPS / max(spans_per_epoch, 1)), _MOST_EPOCHS)
+    n_epochs = min(math.ceil(steps / max(spans_per_epoch, 1)), _MOST_EPOCHS)
     schedule = stretches * n_epochs
     for done, piece in enumerate(schedule):
         buckets, bounds = _subwords(texts[piece])
         cuts, text = _random_spans(bounds, rng)
-        step, truth = np.float32(rate * (1 - done / len(schedule))), labels[piece][text]
-        for span in rng.permutation(len(text)):
+        truth = labels[piece][text]
+        rates = rate * (1 - np.linspace(done, done + 1, len(text), False, dtype=np.float32) / len(schedule))
+        for span, step in zip(rng.permutation(len(text)), rates):
             subwords, counts = np.unique(buckets[cuts[span] : cuts[span + 1]], return_counts=True)
             shares, vectors = (counts / counts.sum()).astype(np.float32), embeddings[subwords]
             mean = shares @ vectors
