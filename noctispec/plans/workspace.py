@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from noctispec.sources.storage import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,5 +41,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     # Gathering each partition's rows first keeps the files few; a large partition is still split.
     gathered = rows.hint("rebalance", partition_by) if partition_by else rows
     gathered.write.parquet(folder, partitionBy=partition_by)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[table] = Location(spark, folder)
+    _scratch_folders[table].remove_at_exit()
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a scratch table that nothing will read again. Only a table that ``materialize`` returned is accepted."""
+    _scratch_folders.pop(table).remove()

@@ -69,3 +69,7 @@ class Location:
     def remove_at_exit(self) -> None:
         """Have scratch data that this application wrote removed when it ends."""
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove scratch data that this application wrote."""
+        self._fs.delete(self._path, True)
