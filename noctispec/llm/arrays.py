@@ -57,6 +57,14 @@ def runs(starts_run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(starts_run))
 
 
+def stable_order(codes: np.ndarray) -> np.ndarray:
+    """The stable sort order of non-negative integers. Small ones carry their places through a plain sort."""
+    place_bits = len(codes).bit_length()
+    if codes.max(initial=0) >> (63 - place_bits):
+        return np.argsort(codes, kind="stable")
+    return np.sort(codes << place_bits | np.arange(len(codes))) & ((1 << place_bits) - 1)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, in ascending order."""
     values = np.sort(values)

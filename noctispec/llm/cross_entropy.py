@@ -12,17 +12,19 @@ Neither model is ever in one place: each block of documents fetches the counts o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noctispec.llm.arrays import bounds_of, owners, part_sums, ranges, sequence_hashes
+from noctispec.llm.arrays import bounds_of, changes, mix, owners, part_sums, ranges, runs, stable_order
 from noctispec.llm.batches import text_batches
 from noctispec.llm.corpus_totals import BLOCKS, Block, block_row, store_blocks, with_corpus_totals
 from noctispec.llm.parcels import Sizing
 from noctispec.llm.words import Words
+from noctispec.plans.workspace import discard
 
 _SCORES = (
     "doc_id bigint, in_target boolean, n_words bigint, n_unknown bigint,"
@@ -92,14 +94,26 @@ def _in_shared_vocabulary(docs: DataFrame, order: int, min_count: int, sizing: S
 
     spelled = store_blocks(docs.mapInArrow(encode, BLOCKS), "words")
     schema = f"{BLOCKS}, n_new_words bigint, n_target_tokens bigint, n_tokens bigint"
-    return store_blocks(with_corpus_totals(spelled, tally, [np.add, np.minimum], recode, schema, sizing), "tokens")
+    coded = store_blocks(with_corpus_totals(spelled, tally, [np.add, np.minimum], recode, schema, sizing), "tokens")
+    discard(spelled)
+    return coded
 
 
 def _frequent_first(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A dictionary and the values' codes in it. Small codes for frequent values compress well."""
-    dictionary, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    return dictionary[order], np.argsort(order)[codes]
+    encoded = pa.array(values).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    order = stable_order(len(codes) - np.bincount(codes))
+    return encoded.dictionary.to_numpy()[order], stable_order(order)[codes]
+
+
+class _Ngrams(NamedTuple):
+    """A block's n-grams of one order. The occurrences of ``keys[i]`` lie from ``bounds[i]`` to the next bound."""
+
+    keys: np.ndarray
+    bounds: np.ndarray
+    doc: np.ndarray
+    last_token: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -110,49 +124,57 @@ class _Models:
     n_target_tokens: int
     n_tokens: int
 
-    def _ngrams(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per order, each n-gram's document, last token and hash. A document lies between two edges."""
+    def _ngrams(self, block: Block) -> Iterator[_Ngrams]:
+        """The n-grams of each order in turn. A document's tokens lie between two edges."""
         _, n_words, hashes, codes = block.arrays
-        starts = bounds_of(n_words + 2)
-        tokens = np.full(starts[-1], _EDGE)
-        tokens[ranges(starts[:-1] + 1, n_words)] = hashes[codes]
+        starts, doc, hashes = bounds_of(n_words + 2), owners(n_words + 2), np.append(hashes, _EDGE)
+        tokens = np.full(len(doc), len(hashes) - 1)
+        tokens[ranges(starts[:-1] + 1, n_words)] = codes
+        # An n-gram is a token after one of the shorter n-grams.
+        keys, ending_at = np.zeros(1, np.int64), np.zeros(len(doc), np.int64)
         for n in range(1, self.order + 1):
             lead = max(n - 1, 1)
-            counts = np.maximum(n_words + 2 - lead, 0) * (n_words > 0)
-            last = ranges(starts[:-1] + lead, counts)
-            yield owners(counts), last, sequence_hashes(tokens, n)[last - n + 1]
+            last = ranges(starts[:-1] + lead, np.maximum(n_words + 2 - lead, 0) * (n_words > 0))
+            pairs = ending_at[last - 1] * len(hashes) + tokens[last]
+            order = stable_order(pairs)
+            last, (firsts, counts) = last[order], runs(changes(pairs[order]))
+            keys = mix(keys[ending_at[last[firsts] - 1]] + hashes[tokens[last[firsts]]])
+            ending_at[last] = owners(counts)
+            ending_at[starts[:-1]] = ending_at[starts[1:] - 1]
+            yield _Ngrams(keys, bounds_of(counts), doc[last], last)
 
     def tally(self, block: Block) -> list[np.ndarray]:
-        """Each n-gram, with what it adds to the target's and to the background's count."""
-        doc, _, keys = zip(*self._ngrams(block))
-        in_target = block.arrays[0][np.concatenate(doc)]
-        return [np.concatenate(keys), in_target, np.ones_like(in_target)]
-
-    def score(self, block: Block, in_target_model: np.ndarray, in_background_model: np.ndarray) -> pa.RecordBatch:
-        in_target, n_words, _, codes = block.arrays
-        starts, n_tokens = bounds_of(n_words + 2), n_words + 1
-        # The first row of each matrix belongs to the target model, the second to the background.
-        scale = np.array([[1.0], [self.n_target_tokens / max(self.n_tokens, 1)]])
-        was_counted = np.stack([in_target > 0, np.ones(len(in_target), bool)])
-        corpus_tokens = np.array([[self.n_target_tokens], [self.n_tokens]])
-        probability, count = np.ones((2, starts[-1])), np.zeros((2, starts[-1]))
-        done = 0
-        for n, (doc, last, keys) in enumerate(self._ngrams(block), 1):
-            _, place, own = np.unique(keys + doc, return_inverse=True, return_counts=True)
-            total = np.stack([model[done : done + len(keys)] for model in (in_target_model, in_background_model)])
-            elsewhere = scale * (total - own[place] * was_counted[:, doc])
+        """Each n-gram, with what the block adds to the target's and to the background's count."""
+        in_target = block.arrays[0]
+        orders = [(g.keys, part_sums(in_target[g.doc], g.bounds), np.diff(g.bounds)) for g in self._ngrams(block)]
+        return [np.concatenate(column) for column in zip(*orders)]
+
+    def _mean_loss(
+        self, orders: list[_Ngrams], n_words: np.ndarray, counts: np.ndarray, n_counted: int, was_counted: np.ndarray
+    ) -> np.ndarray:
+        """Each document's bits per token under a model of ``n_counted`` tokens, less the document's own."""
+        starts, scale = bounds_of(n_words + 2), self.n_target_tokens / max(n_counted, 1)
+        probability, context_count = np.ones(starts[-1]), np.zeros(starts[-1])
+        for n, (keys, bounds, doc, last) in enumerate(orders, 1):
+            gram = owners(np.diff(bounds))
+            firsts, own = runs(changes(gram, doc))
+            elsewhere = np.repeat(scale * (counts[gram[firsts]] - own * was_counted[doc[firsts]]), own)
             if n == 1:
-                any_word = scale * (corpus_tokens - n_tokens * was_counted)
-                probability[:, last] = (elsewhere + 1) / (any_word + self.vocabulary_size)[:, doc]
+                any_word = scale * (n_counted - (n_words + 1) * was_counted)
+                probability[last] = (elsewhere + 1) / (any_word + self.vocabulary_size)[doc]
             else:
-                smoothed = elsewhere + self.prior * probability[:, last]
-                probability[:, last] = smoothed / (count[:, last - 1] + self.prior)
-            count[:, last] = elsewhere
+                probability[last] = (elsewhere + self.prior * probability[last]) / (context_count[last - 1] + self.prior)
+            context_count[last] = elsewhere
             # As many documents begin as end.
-            count[:, starts[:-1]] = count[:, starts[1:] - 1]
-            done += len(keys)
+            context_count[starts[:-1]] = context_count[starts[1:] - 1]
+            counts = counts[len(keys) :]
+        return part_sums(-np.log2(probability), starts, np.float64) / (n_words + 1)
 
-        target_bits, background_bits = (part_sums(-np.log2(row), starts, np.float64) / n_tokens for row in probability)
+    def score(self, block: Block, target_counts: np.ndarray, background_counts: np.ndarray) -> pa.RecordBatch:
+        in_target, n_words, _, codes = block.arrays
+        orders = list(self._ngrams(block))
+        target_bits = self._mean_loss(orders, n_words, target_counts, self.n_target_tokens, in_target)
+        background_bits = self._mean_loss(orders, n_words, background_counts, self.n_tokens, np.ones_like(in_target))
         return pa.record_batch(
             {
                 "doc_id": block.doc_ids,

@@ -60,7 +60,7 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     max_rows: int = 20_000,
-    max_bytes: int = 16 << 20,
+    max_bytes: int = 8 << 20,
     dimensions: int = 16,
     steps: int = 20_000,
     learning_rate: float = 1.0,

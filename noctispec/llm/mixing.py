@@ -21,7 +21,7 @@ from noctispec.plans.partitioning import hash_stripe, lookup_join
 from noctispec.plans.session import parallelism
 
 _POINTS_PER_CELL = 4096
-_STRIPES_PER_TASK = 8
+_STRIPES_PER_TASK = 4
 _TICKETS = 1 << 62
 
 

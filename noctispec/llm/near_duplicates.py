@@ -31,6 +31,7 @@ from noctispec.llm.parcels import Sizing
 from noctispec.llm.scratch import broadcast_if_small, store
 from noctispec.llm.sketches import Resemblance
 from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.workspace import discard
 
 # A member weighs at least this many shingles, which also bounds how many members a block has.
 _LEAST_WEIGHT = 1024
@@ -59,7 +60,7 @@ def near_duplicates(
     """
     rule = Resemblance.missing_at_most(miss_chance, shingle_words, threshold, sketch_size)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
-    indexed = store(_index(docs, rule, sizing), "indexed-documents")
+    indexed = _index(docs, rule, sizing)
     entered = indexed.selectExpr("explode(array_distinct(groups)) AS group", "doc_id", "n_shingles")
     members = store(_with_blocks(entered, block_shingles), "group-members")
     wanted = broadcast_if_small(members.select("doc_id").distinct())
@@ -134,7 +135,9 @@ def _index(docs: DataFrame, rule: Resemblance, sizing: Sizing) -> DataFrame:
 
     blocks = _sketches(docs, rule, rule.sketch_size, sizing)
     schema = "doc_id bigint, n_shingles bigint, original bigint, groups array<bigint>"
-    return with_corpus_totals(blocks, postings, [np.add, np.minimum], enter, schema, sizing)
+    indexed = store(with_corpus_totals(blocks, postings, [np.add, np.minimum], enter, schema, sizing), "indexed")
+    discard(blocks)
+    return indexed
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

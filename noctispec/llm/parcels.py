@@ -30,8 +30,8 @@ class Sizing:
 
 def pack(columns: np.ndarray) -> bytes:
     """Compress equally long columns of integers. Like bytes go together, as the high ones seldom vary."""
-    table = np.ascontiguousarray(np.atleast_2d(columns), "<i8")
-    return zstandard.compress(table[:, :, None].view(np.uint8).transpose(0, 2, 1).tobytes(), 1)
+    table = np.ascontiguousarray(np.atleast_2d(columns), "<i8")[:, :, None].view(np.uint8)
+    return zstandard.compress(np.stack(list(table.transpose(2, 0, 1)), axis=1).tobytes(), 1)
 
 
 def unpack(packed: bytes, width: int = 1) -> np.ndarray:
