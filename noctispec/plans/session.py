@@ -1,5 +1,7 @@
-"""What the plans need to know about the session, and the few defaults they give it."""
+"""What the plans need to know about the session, and the few defaults that suit them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,25 +25,30 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Apply the settings that the session does not set itself."""
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+_SCOPES_LOCK = threading.Lock()
+_open_scopes: Counter[tuple[SparkSession, str]] = Counter()
 
 
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply the settings that the session does not set itself."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+    """Within the block, apply the settings that the session does not set itself.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last one that needs it ends.
+    """
+    with _SCOPES_LOCK:
+        applied = [name for name in defaults if _open_scopes[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, defaults[name])
+            _open_scopes[spark, name] += 1
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _SCOPES_LOCK:
+            for name in applied:
+                _open_scopes[spark, name] -= 1
+                if not _open_scopes[spark, name]:
+                    del _open_scopes[spark, name]
+                    spark.conf.unset(name)
 
 
 def is_local(spark: SparkSession) -> bool:

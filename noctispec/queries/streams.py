@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import fresh_folder
 from noctispec.queries.common import by_bin, by_position
-from noctispec.sources.study import read_table
+from noctispec.sources.recording_files import read_archive
+from noctispec.sources.study import SCHEMAS, read_table, table_path
 from noctispec.streaming.cohort import LiveCohort, LiveFeatures, LiveScores
 from noctispec.streaming.metrics import LiveConfusion
 from noctispec.streaming.recordings import LiveBlockStore, LiveRecordingSpectra
@@ -14,13 +15,13 @@ from noctispec.streaming.signals import live_periodogram, live_welch_psd, runs_f
 
 
 def _stream(spark: SparkSession, study: str, table: str) -> DataFrame:
-    return replay(read_table(spark, study, table), fresh_folder(spark, "instalments"))
+    return replay(spark, table_path(study, table), SCHEMAS[table])
 
 
 def stream_extract_features(spark: SparkSession, study: str) -> DataFrame:
     """The spectra of each recording's newest usable file."""
     live = LiveRecordingSpectra(spark, fresh_folder(spark, "live-recordings"))
-    run_until_idle(live.writer(_stream(spark, study, "edf_files")))
+    run_until_idle(live.writer(read_archive(_stream(spark, study, "edf_files"))))
     return by_position(live.spectra.read(), "id", "channel", "pos", "path", "log_power")
 
 

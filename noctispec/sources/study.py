@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noctispec.plans.session import SMALL_TASKS, set_defaults
-
 SCHEMAS = {
     "edf_files": "path string, modified_at timestamp, content binary",
     "signal_samples": "id string, channel string, t bigint, value double",
@@ -30,7 +28,11 @@ SCHEMAS = {
 }
 
 
+def table_path(study: str, name: str) -> str:
+    """Where a study keeps one of its tables."""
+    return f"{study}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, study: str, name: str) -> DataFrame:
-    """One table of a study, with its declared schema. Gives the session the ``SMALL_TASKS`` defaults."""
-    set_defaults(spark, SMALL_TASKS)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{study}/{name}.parquet")
+    """One table of a study, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(study, name))

@@ -9,19 +9,18 @@ from noctispec.operators.calibration import RECORD_KEYS, check_blocks, to_physic
 from noctispec.plans.concurrency import side_by_side
 from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources.keyed_table import KeyedTable
-from noctispec.sources.recording_files import read_archive
 from noctispec.streaming.runtime import for_each_batch
 
 
 class LiveRecordingSpectra(RecordingSpectra):
-    """``RecordingSpectra`` fed by a stream of archive rows, such as that of ``watch_folder``."""
+    """``RecordingSpectra`` fed by a stream of files, from ``watch_folder`` or ``read_archive``."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = FEATURES):
         super().__init__(spark, folder, spec)
         self._folder = folder
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        return for_each_batch(files, self._folder, lambda batch, batch_id: self.merge(read_archive(batch), batch_id))
+        return for_each_batch(files, self._folder, self.merge)
 
 
 class LiveBlockStore:

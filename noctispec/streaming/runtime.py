@@ -8,11 +8,12 @@ No job sets a watermark: recordings and diagnoses may arrive months apart, and n
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from noctispec.plans.session import parallelism, set_defaults, streaming_defaults
+from noctispec.plans.session import parallelism, scoped_defaults, streaming_defaults
+from noctispec.plans.workspace import fresh_folder
 from noctispec.sources.keyed_table import KeyedTable
 
 VERSION = "as_of_batch"
@@ -21,10 +22,8 @@ VERSION = "as_of_batch"
 def for_each_batch(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch of changed rows, stamped with its number, to ``store``.
 
-    The caller chooses a trigger and starts it, or passes it to ``run_until_idle``. The shuffle
-    width at its first start fixes the number of state partitions for good.
+    The caller chooses a trigger and passes it to ``start``, or passes it to ``run_until_idle``.
     """
-    set_defaults(updates.sparkSession, streaming_defaults(updates.sparkSession))
 
     def stamp_and_store(batch: DataFrame, batch_id: int) -> None:
         store(batch.withColumn(VERSION, F.expr(f"{batch_id}L")), batch_id)
@@ -40,20 +39,30 @@ def upsert_stateful(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataF
     return table.upsert(batch, batch_id)
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state on disk, unless the session says otherwise. The session is left as it was.
+
+    The shuffle width at a job's first start fixes its number of state partitions for good.
+    """
+    with scoped_defaults(writer._spark, streaming_defaults(writer._spark)):
+        return writer.start()
+
+
 def run_until_idle(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()
 
 
-def replay(rows: DataFrame, folder: str, instalments: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``instalments`` micro-batches, for backfilling a streaming job.
+def replay(spark: SparkSession, path: str, schema: str, instalments: int = 3) -> DataFrame:
+    """A Parquet table as a stream of about ``instalments`` micro-batches, for backfilling a streaming job.
 
-    The rows are copied, unchanged and unshuffled, to the new ``folder``, in enough files for every
-    instalment to occupy the cluster.
+    A table of that many files is streamed where it lies. Any other is first copied, unchanged and
+    unshuffled, into enough files for every instalment to occupy the cluster.
     """
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / (instalments * parallelism(spark)))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    per_batch = max(1, math.ceil(n_files / instalments))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < instalments:
+        path, rows_per_file = fresh_folder(spark, "instalments"), rows.count() / (instalments * parallelism(spark))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    per_batch = max(1, math.ceil(len(rows.inputFiles()) / instalments))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
