@@ -1,13 +1,16 @@
 """Where recordings lie: as files in a folder, or as rows of an archive table.
 
 Both readers give one row per file with ``path``, ``modified_at``, ``n_bytes`` and ``head``, the
-bytes of its headers. An archive row also holds the file's ``content``. A folder row holds the
-``root`` it lies under instead, so tasks can later fetch just the byte range they work on.
+bytes of its headers. An archive row also holds the file's ``content`` and the table file that it is
+``stored_in``. A folder row holds the ``root`` it lies under instead, so tasks can later fetch just the
+byte range they work on.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,9 +22,10 @@ from noctispec.sources.edf_header import BLOCK_BYTES, FILE_FIELDS, file_field
 from noctispec.sources.storage import Location
 
 _LISTING_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, root string"
+FOLDER_SCHEMA = f"{_LISTING_SCHEMA}, head binary"
 
-# Copies often keep their original timestamp, and Spark would by default skip those over a week old.
-_ANY_AGE = "36500d"
+_NAMES_PER_BATCH = 10_000
+_HEADS_PER_BATCH = 256
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -29,45 +33,88 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
+def file_paths(root: str, subfolder: str = "", recursive: bool = False) -> Iterator[str]:
+    """The paths, relative to ``root``, of the files in a subfolder.
+
+    A mounted folder is read name by name. PyArrow lists a remote store one whole directory at a time.
+    """
+    files, base = open_root(root)
+    directory = posixpath.join(base, subfolder)
+    if isinstance(files, fs.LocalFileSystem):
+        entries = ((entry.name, entry.is_dir()) for entry in os.scandir(directory))
+    else:
+        entries = ((info.base_name, not info.is_file) for info in files.get_file_info(fs.FileSelector(directory)))
+    for name, is_directory in entries:
+        if not is_directory:
+            yield posixpath.join(subfolder, name)
+        elif recursive:
+            yield from file_paths(root, posixpath.join(subfolder, name), recursive)
+
+
+def describe_files(root: str, paths: list[str]) -> pa.RecordBatch:
+    """The time and size of those of the paths that are regular files."""
+    files, base = open_root(root)
+    infos = files.get_file_info([posixpath.join(base, path) for path in paths])
+    found = {path: info for path, info in zip(paths, infos) if info.is_file}
+    return pa.record_batch(
+        {
+            "path": pa.array(list(found), pa.string()),
+            "modified_at": pa.array([info.mtime_ns // 1000 for info in found.values()], pa.timestamp("us", "UTC")),
+            "n_bytes": pa.array([info.size for info in found.values()], pa.int64()),
+            "root": pa.array([root] * len(found), pa.string()),
+        }
+    )
+
+
+def with_heads(root: str, described: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Described files as rows of ``FOLDER_SCHEMA``."""
+    files, base = open_root(root)
+    for offset in range(0, len(described), _HEADS_PER_BATCH):
+        some = described.slice(offset, _HEADS_PER_BATCH)
+        heads = [_read_head(files, posixpath.join(base, path)) for path in some["path"].to_pylist()]
+        yield some.append_column("head", pa.array(heads, pa.binary()))
+
+
 def list_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> DataFrame:
     """The files directly in ``folder/subfolder``, with paths relative to ``folder``. Opens none.
 
     Unlike Spark's ``binaryFile`` source, this keeps empty files and names that start with ``_`` or
     ``.``, which must be reported rather than skipped.
     """
-    location = Location(spark, folder)
-    if not (location / subfolder).exists():
-        raise FileNotFoundError(f"there is no folder {posixpath.join(folder, subfolder)}")
-    root = location.uri()
+    root, paths = _dealt_paths(spark, folder, subfolder)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = open_root(root)
-        found = [info for info in files.get_file_info(fs.FileSelector(posixpath.join(base, subfolder))) if info.is_file]
-        yield from pa.table(
-            {
-                "path": pa.array([posixpath.join(subfolder, info.base_name) for info in found], pa.string()),
-                "modified_at": pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us", "UTC")),
-                "n_bytes": pa.array([info.size for info in found], pa.int64()),
-                "root": pa.array([root] * len(found), pa.string()),
-            }
-        ).to_batches(max_chunksize=10_000)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield describe_files(root, batch["path"].to_pylist())
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA)
+    return paths.mapInArrow(describe, _LISTING_SCHEMA)
 
 
 def read_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> DataFrame:
     """The files of ``list_folder`` with their headers. No body is read, so files may be of any size."""
+    root, paths = _dealt_paths(spark, folder, subfolder)
 
     def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files, base = open_root(batch["root"][0].as_py())
-            for offset in range(0, len(batch), 256):
-                some = batch.slice(offset, 256)
-                heads = [_read_head(files, posixpath.join(base, path)) for path in some["path"].to_pylist()]
-                yield some.append_column("head", pa.array(heads, pa.binary()))
+            yield from with_heads(root, describe_files(root, batch["path"].to_pylist()))
+
+    return paths.mapInArrow(read_heads, FOLDER_SCHEMA)
+
+
+def _dealt_paths(spark: SparkSession, folder: str, subfolder: str) -> tuple[str, DataFrame]:
+    """The folder's address and its files' paths. A directory has one reader, which only passes the names on."""
+    location = Location(spark, folder)
+    if not (location / subfolder).exists():
+        raise FileNotFoundError(f"there is no folder {posixpath.join(folder, subfolder)}")
+    root = location.uri()
+
+    def stream_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = file_paths(root, subfolder)
+        while some := list(islice(paths, _NAMES_PER_BATCH)):
+            yield pa.record_batch({"path": some})
 
-    listing = list_folder(spark, folder, subfolder).repartition(parallelism(spark), "path")
-    return listing.mapInArrow(read_heads, f"{_LISTING_SCHEMA}, head binary")
+    names = spark.range(1, numPartitions=1).mapInArrow(stream_names, "path string")
+    return root, names.repartition(parallelism(spark), "path")
 
 
 def _read_head(files: fs.FileSystem, path: str) -> bytes:
@@ -81,30 +128,15 @@ def _read_head(files: fs.FileSystem, path: str) -> bytes:
 def read_archive(archive: DataFrame) -> DataFrame:
     """The files of a table or stream with the columns ``path``, ``modified_at`` and ``content``."""
     n_signals = file_field("content", "n_signals")
+    is_stored = "_metadata#" in archive._jdf.queryExecution().analyzed().metadataOutput().toString()
+    stored_in = "_metadata.file_path" if is_stored else "path"
     return with_computed_once(
-        archive.select("path", "modified_at", "content"),
+        archive.selectExpr("path", "modified_at", "content", f"{stored_in} AS stored_in"),
         n_bytes="bigint(length(content))",
         head=f"substring(content, 1, {BLOCK_BYTES} * (1 + greatest({n_signals}, 0)))",
     )
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The ``.edf`` files that appear anywhere under ``folder``, as a stream of archive rows.
-
-    This is Spark's ``binaryFile`` source. Each path is read once, so files must be moved into place
-    whole. It skips empty files and names that start with ``_`` or ``.``, and stops at 2 GB a file.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.edf", maxFilesPerTrigger=files_per_batch)
-        .option("maxFileAge", _ANY_AGE)
-        .load(folder)
-    )
-    prefix = f"{Location(spark, folder).qualified()}/"
-    return files.selectExpr(f"substring(path, {len(prefix) + 1}) AS path", "modificationTime AS modified_at", "content")
-
-
 def unpack_archive(archive: DataFrame, folder: str, subfolder: str = "data") -> None:
     """Restore an archive table as files under a new ``folder``, written by the executors."""
     target = Location(archive.sparkSession, folder)
