@@ -1,16 +1,22 @@
 """The two CSV inputs of the classifier: spectra and outcomes.
 
-Cells are read and written exactly: nothing is trimmed, and quotes are doubled as in RFC 4180. A
-quoted cell may hold line breaks, which makes each file one task. Pass ``multiline=False`` to let
-Spark split large files that are known to have none.
+Cells are read and written exactly: nothing is trimmed, and quotes are doubled as in RFC 4180. Large
+files are split among tasks. Only a file in which a quoted cell holds a line break must be read by
+one task, and a first pass over the lines finds those files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from noctispec.plans.arrow import local_table
+from noctispec.plans.partitioning import collect_at_most, lookup_join
 from noctispec.sources.spectrum_text import to_text
 
 _EXACT_CELLS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_LINE_NO = "coalesce(try_cast(line_no AS bigint), monotonically_increasing_id()) AS line_no"
+
+# A line's place has its file's rank in the high bits, and in the low ones a number that rises through the file.
+_FILE_BITS, _OFFSET_BITS = 23, 40
+_ROW_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 
 SUBJECT_COLUMN = "nsrrid"
 DIAGNOSIS_COLUMN = "any_cvd"
@@ -31,28 +37,56 @@ def write_spectrum_lines(lines: DataFrame, folder: str, mode: str = "errorifexis
     write_cells(lines.selectExpr("channel AS Channel", "value", "id", "line_no"), folder, mode)
 
 
-def read_spectrum_lines(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_spectrum_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``channel``, ``value`` and ``id`` cells of every ``.csv`` file at ``path``, taken by position.
 
-    ``line_no`` is the fourth column if there is one. Otherwise it is a number that rises through
-    each file; such files have no order among themselves.
+    ``line_no`` is the fourth column if there is one. Otherwise it rises through the files in the
+    order of their names, and through each file.
     """
-    return (
-        spark.read.schema("channel string, value string, id string, line_no string")
-        .options(**_EXACT_CELLS, multiLine=multiline, pathGlobFilter="*.{csv,csv.gz}")
-        .csv(path)
-        .selectExpr(_LINE_NO, "id", "channel", "value")
-    )
+    schema = "channel string, value string, id string, line_no string"
+    cells, files = _read_cells(spark, path, schema, pathGlobFilter="*.{csv,csv.gz}")
+    placed = cells.selectExpr("*", f"_split_start + ({_ROW_IN_TASK}) AS _offset")
+    ranked = lookup_join(placed, local_table(spark, enumerate(files), "_rank bigint, _file string"), ["_file"], "_split_start")
+    line_no = f"coalesce(try_cast(line_no AS bigint), shiftleft(_rank, {_OFFSET_BITS}) + _offset) AS line_no"
+    return ranked.selectExpr(line_no, "id", "channel", "value")
 
 
-def read_outcome_lines(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_outcome_lines(spark: SparkSession, path: str) -> DataFrame:
     """The subject and diagnosis cells of the outcomes CSV, found by name among any other columns.
 
-    ``line_no`` is the column of that name if there is one, and otherwise rises through the file.
+    ``line_no`` is the column of that name if there is one. Otherwise it is a hash of the two cells
+    and of how many lines had them before. Splits and folds are drawn from it, so it must not depend
+    on how the files are read.
     """
-    cells = spark.read.options(**_EXACT_CELLS, multiLine=multiline, enforceSchema=False).csv(path)
-    absent = [name for name in (SUBJECT_COLUMN, DIAGNOSIS_COLUMN) if name not in cells.columns]
+    wanted = [SUBJECT_COLUMN, DIAGNOSIS_COLUMN]
+    cells, _ = _read_cells(spark, path, None, enforceSchema=False)
+    absent = [name for name in wanted if name not in cells.columns]
     if absent:
         raise ValueError(f"the outcomes at {path} have no column named {' or '.join(absent)}")
-    line_no = _LINE_NO if "line_no" in cells.columns else "monotonically_increasing_id() AS line_no"
-    return cells.selectExpr(line_no, SUBJECT_COLUMN, DIAGNOSIS_COLUMN)
+    given = "try_cast(line_no AS bigint)" if "line_no" in cells.columns else "bigint(NULL)"
+    return (
+        cells.groupBy(F.expr(f"{given} AS line_no"), *wanted)
+        .count()
+        .selectExpr("*", "explode(sequence(1L, count)) AS occurrence")
+        .selectExpr(f"coalesce(line_no, xxhash64({', '.join(wanted)}, occurrence)) AS line_no", *wanted)
+    )
+
+
+def _read_cells(spark: SparkSession, path: str, schema: str | None, **options: object) -> tuple[DataFrame, list[str]]:
+    """The cells with their ``_file`` and the ``_split_start`` of their task's share, and the files' sorted names."""
+    # A line with an odd number of quotes ends inside a cell.
+    unbalanced = F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""")
+    lines = spark.read.options(**options).text(path).selectExpr("_metadata.file_path", "value")
+    files = sorted(collect_at_most(lines.groupBy("file_path").agg(unbalanced), 1 << _FILE_BITS, "CSV files"))
+    whole = [name for name, has_line_breaks in files if has_line_breaks]
+
+    def reader(multiline: bool) -> DataFrameReader:
+        return spark.read.options(**_EXACT_CELLS, **options, multiLine=multiline)
+
+    declared = schema or reader(bool(whole)).csv(path).schema
+
+    def read(multiline: bool) -> DataFrame:
+        cells = reader(multiline).csv(path, declared).where(F.col("_metadata.file_path").isin(whole) == multiline)
+        return cells.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split_start")
+
+    return read(False).union(read(True)) if whole else read(False), [name for name, _ in files]
