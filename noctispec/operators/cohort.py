@@ -36,9 +36,14 @@ def labelled(outcomes: DataFrame) -> DataFrame:
     return usable.selectExpr("line_no AS outcome_line", "subject_id", "label")
 
 
+def pair_by_subject(recordings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each recording with each line of its subject. A subject's recordings are spread over the tasks."""
+    return lookup_join(recordings, lines, ["subject_id"], hash_stripe(recordings.sparkSession, ["id"]))
+
+
 def join_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The cohort's members with their raw features. A subject's recordings and lines multiply."""
-    paired = features.where(all_finite("features")).join(labelled(outcomes), "subject_id")
+    paired = pair_by_subject(features.where(all_finite("features")), labelled(outcomes))
     return paired.select(*MEMBER_KEYS, "subject_id", "label", "features")
 
 

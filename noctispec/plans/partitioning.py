@@ -13,6 +13,7 @@ BROADCAST_BYTES = 32 << 20
 
 _TOO_SMALL_TO_COUNT_BYTES = 128 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+_STRIPES_PER_TASK = 8
 _STREAM_STRIPES = 32
 
 
@@ -52,12 +53,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def hash_stripe(spark: SparkSession, columns: Sequence[str] = ("*",)) -> str:
-    """An expression that deals rows repeatably into one stripe per task."""
-    return f"pmod(xxhash64({', '.join(columns)}), {parallelism(spark)})"
+    """An expression that deals rows repeatably into stripes: several per task, since hashing places them unevenly."""
+    return f"pmod(xxhash64({', '.join(columns)}), {_STRIPES_PER_TASK * parallelism(spark)})"
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stripe: str, how: str = "inner") -> DataFrame:
-    """Attach the one ``lookup`` row of each key to facts among which a single key may dominate.
+    """Attach the ``lookup`` rows of each key to facts among which a single key may dominate.
 
     A lookup that is small enough is broadcast. Otherwise ``stripe``, an expression over the facts,
     salts the join: a lookup row is copied once for each stripe in which its key occurs, so a hot

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from noctispec.functions.numbers import all_finite
-from noctispec.operators.cohort import MEMBER_KEYS, labelled, parse_outcomes
+from noctispec.operators.cohort import MEMBER_KEYS, labelled, pair_by_subject, parse_outcomes
 from noctispec.operators.scoring import Scorer
 from noctispec.operators.spectra import gather_channels, valid_spectra, with_features
 from noctispec.plans.concurrency import side_by_side
@@ -92,7 +92,7 @@ class LiveCohort:
         unchanged = self._recordings.read(matching=new_outcomes.select("subject_id")).where(
             f"{VERSION} < {batch_id} AND features IS NOT NULL"
         )
-        changes = new_recordings.join(all_outcomes.drop(VERSION), "subject_id").unionByName(
-            unchanged.drop(VERSION).join(new_outcomes, "subject_id")
+        changes = pair_by_subject(new_recordings, all_outcomes.drop(VERSION)).unionByName(
+            pair_by_subject(unchanged.drop(VERSION), new_outcomes)
         )
         self.table.upsert(changes.selectExpr("*", "isnull(features) AS removed"), batch_id)
