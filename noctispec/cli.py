@@ -16,6 +16,7 @@ from noctispec.jobs.training import load_models, train_classifier
 from noctispec.operators.class_weights import WEIGHTINGS
 from noctispec.operators.recordings import validate_recordings
 from noctispec.operators.splits import SPLITS
+from noctispec.plans.session import SMALL_TASKS, scoped_defaults
 from noctispec.settings import FEATURES, FRAMING, FeatureSpec, Framing
 from noctispec.sources.csv_files import read_outcome_lines
 from noctispec.sources.recording_files import read_folder
@@ -53,7 +54,8 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join spectra with outcomes, standardise the features, and split into train and test."""
-    build_cohort(spark, args.spectra, args.outcomes, args.output, args.mode, spec=_spec(args))
+    inputs = args.spectra, args.outcomes
+    build_cohort(spark, *inputs, args.output, args.mode, spec=_spec(args), infer_resolution=args.infer_resolution)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--taper-ratio", type=float, default=FRAMING.taper_ratio, help="tapered share of a frame")
     features.add_argument("--resolution", type=int, default=FEATURES.resolution, help="values per spectrum")
     reading.add_argument("--subfolder", default="data", help="where the files lie; '' for the folder itself")
-    batching.add_argument("--batches", type=int, default=2, help="batches that a resumed run can keep")
+    batching.add_argument("--batches", type=int, help="batches that a resumed run can keep; by default, by size")
     fitting.add_argument("--weighting", choices=WEIGHTINGS, default=WEIGHTINGS[0], help="class weights")
     fitting.add_argument("--folds", type=int, default=10, help="cross-validation folds")
 
@@ -137,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
 
     extracting = add(extract, "recordings output", saving, features, reading, batching)
     extracting.add_argument("--single-file", action="store_true", help="deliver one CSV file")
-    add(cohort, "spectra outcomes output", saving, features)
+    joining = add(cohort, "spectra outcomes output", saving, features)
+    joining.add_argument("--infer-resolution", action="store_true", help="use the resolution that most spectra have")
     add(train, "cohort output", saving, fitting)
     evaluating = add(evaluate, "cohort training output", saving)
     evaluating.add_argument("--set", type=str.lower, choices=SPLITS, default="test", help="members to evaluate on")
@@ -153,4 +156,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName("noctispec").getOrCreate(), args)
+    spark = SparkSession.builder.appName("noctispec").getOrCreate()
+    with scoped_defaults(spark, SMALL_TASKS):
+        args.run(spark, args)

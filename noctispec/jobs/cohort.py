@@ -1,6 +1,6 @@
 """The cohort job: from spectra and outcomes to labelled, standardised members split into train and test."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from noctispec.operators.cohort import (
     unlabelled_subjects,
 )
 from noctispec.operators.scaling import Scaler, fit_scaler, standardize
-from noctispec.operators.spectra import complete_features
+from noctispec.operators.spectra import complete_features, usual_resolution
 from noctispec.operators.splits import holdout_split, holdout_split_by_subject, select_split
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import materialize
@@ -70,15 +70,27 @@ def build_cohort(
     mode: str = "errorifexists",
     *,
     spec: FeatureSpec = FEATURES,
+    infer_resolution: bool = False,
 ) -> Cohort:
-    """Build and store the cohort from the spectra and outcomes CSVs, with reports of who was left out."""
-    output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, spec))
-    lines = csv_files.read_spectrum_lines(spark, spectra_folder)
-    return store_cohort(lines, csv_files.read_outcome_lines(spark, outcomes_file), output, spec)
+    """Build and store the cohort from the spectra and outcomes CSVs, with reports of who was left out.
+
+    With ``infer_resolution``, spectra must have the resolution that most recordings have, not that of ``spec``.
+    """
+    output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, spec, infer_resolution))
+    lines = side_by_side(
+        spark,
+        lambda: csv_files.read_spectrum_lines(spark, spectra_folder),
+        lambda: csv_files.read_outcome_lines(spark, outcomes_file),
+    )
+    return store_cohort(*lines, output, spec, infer_resolution)
 
 
 def store_cohort(
-    spectrum_lines: DataFrame, outcome_lines: DataFrame, output: JobOutput, spec: FeatureSpec = FEATURES
+    spectrum_lines: DataFrame,
+    outcome_lines: DataFrame,
+    output: JobOutput,
+    spec: FeatureSpec = FEATURES,
+    infer_resolution: bool = False,
 ) -> Cohort:
     """The steps of ``build_cohort`` after reading.
 
@@ -93,6 +105,8 @@ def store_cohort(
         lambda: materialize(gather_all_recordings(spectrum_lines, spec.channels), "recordings"),
         lambda: materialize(parse_outcomes(outcome_lines), "outcomes"),
     )
+    if infer_resolution:
+        spec = replace(spec, resolution=usual_resolution(gathered) or spec.resolution)
     features = complete_features(gathered, spec.resolution)
     members, _, excluded = side_by_side(
         spark,

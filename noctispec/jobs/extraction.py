@@ -14,9 +14,10 @@ from noctispec.operators.scoring import predict
 from noctispec.operators.spectra import assemble_features, count_and_preview
 from noctispec.operators.welch import welch_psd
 from noctispec.plans.concurrency import side_by_side
+from noctispec.plans.session import parallelism
 from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources import csv_files
-from noctispec.sources.edf_body import EdfSignals
+from noctispec.sources.edf_body import TASK_BYTES, EdfSignals, body_bytes
 from noctispec.sources.recording_files import read_folder
 from noctispec.sources.storage import Location
 
@@ -47,13 +48,13 @@ def extract_features(
     *,
     subfolder: str = "data",
     spec: FeatureSpec = FEATURES,
-    n_batches: int = 2,
+    n_batches: int | None = None,
     single_file: bool = False,
 ) -> Extraction:
     """Turn the recordings in ``input_folder/subfolder`` into log spectra, staged as Parquet and delivered as CSV.
 
-    The recordings are dealt into ``n_batches`` by name. A resumed run keeps the finished batches,
-    so choose enough that redoing one is cheap.
+    The recordings are dealt into batches, which are decoded and stored in turn, and a resumed run keeps
+    the finished ones. Unless ``n_batches`` is given, a batch is one full task for each shuffle partition.
     """
     validated = validate_recordings(read_folder(spark, input_folder, subfolder), spec.channels, [subfolder])
     output = JobOutput(spark, output_folder, mode, (input_folder, subfolder, spec, n_batches, single_file))
@@ -61,26 +62,31 @@ def extract_features(
 
 
 def extract_validated(
-    validated: DataFrame, output: JobOutput, spec: FeatureSpec = FEATURES, n_batches: int = 1, single_file: bool = False
+    validated: DataFrame,
+    output: JobOutput,
+    spec: FeatureSpec = FEATURES,
+    n_batches: int | None = None,
+    single_file: bool = False,
 ) -> Extraction:
     """The steps of ``extract_features`` after validation, for recordings from any source."""
-    if n_batches < 1:
+    if n_batches is not None and n_batches < 1:
         raise ValueError(f"need at least one batch, got {n_batches}")
     spark = output.spark
-    from_archive = "content" in validated.columns
     # Storing a folder's headers fixes the run's set of files, and spares each batch reading them.
-    # An archive cannot be read file by file, so it is decoded in the one scan that catalogues it.
-    catalog = output.table("catalog", spectra_of(validated, spec, FILE_COLUMNS) if from_archive else validated)
+    catalog = output.table("catalog", validated.drop("content"))
+    n_batches = n_batches or _planned_batches(catalog, output)
+    source, unit = catalog, "path"
+    if "content" in validated.columns:
+        # An archive is dealt by the files that store it, if there are enough, so a batch reads only its own.
+        source, unit = validated, "stored_in" if len(validated.inputFiles()) >= n_batches else "path"
     # When overwriting a run that had more batches, the surplus ones are staged again, empty.
     n_folders = max(n_batches, len(Location(spark, output.path("staged")).children("batch_no=")))
     batch_names = [f"staged/batch_no={batch_no}" for batch_no in range(n_folders)]
 
     def batch_spectra(batch_no: int) -> DataFrame:
-        usable = catalog.where(f"status = 'ok' AND pmod(xxhash64(path), {n_batches}) = {batch_no}")
-        return usable.select("id", "channel", "spectrum") if from_archive else spectra_of(usable, spec)
+        return spectra_of(source.where(f"pmod(xxhash64({unit}), {n_batches}) = {batch_no}"), spec)
 
-    stagings = [partial(output.table, name, partial(batch_spectra, number)) for number, name in enumerate(batch_names)]
-    batches = side_by_side(spark, *stagings, at_once=2)
+    batches = [output.table(name, partial(batch_spectra, number)) for number, name in enumerate(batch_names)]
     staged = spark.read.schema(batches[0].schema).parquet(*map(output.path, batch_names))
     abridged = staged.selectExpr("id", "channel", "slice(spectrum, 1, 4) AS first_values")
     quarantine, csv_folder, shown = side_by_side(
@@ -94,6 +100,16 @@ def extract_validated(
     return Extraction(staged, quarantine, csv_folder, n_rows)
 
 
+def _planned_batches(catalog: DataFrame, output: JobOutput) -> int:
+    """How many batches the recordings fill. The number is stored, so a run may resume on another cluster."""
+
+    def plan(path: str, mode: str) -> None:
+        n_batches = body_bytes(catalog.where("status = 'ok'")) // (TASK_BYTES * parallelism(output.spark)) + 1
+        Location(output.spark, f"{path}/n_batches").write_text(str(n_batches), overwrite=mode == "overwrite")
+
+    return int(Location(output.spark, f"{output.step('plan', plan)}/n_batches").read_text())
+
+
 def check_recordings(files: DataFrame, output: JobOutput, subfolder: str = "data") -> DataFrame:
     """Store every file's validation status, and a quarantine table of the rejected recordings."""
     validated = validate_recordings(files, subfolders=[subfolder])

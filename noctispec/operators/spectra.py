@@ -75,6 +75,12 @@ def gather_channels(spectra: DataFrame, channels: Sequence[str] = CHANNELS) -> D
     return gathered.selectExpr("id", f"{identifiers.subject_id('id')} AS subject_id", "spectra")
 
 
+def usual_resolution(gathered: DataFrame) -> int | None:
+    """The resolution at which the most recordings have every channel; the higher one on a tie."""
+    complete = gathered.where("forall(spectra, s -> s IS NOT NULL AND size(s) = size(spectra[0]))")
+    return complete.agg(F.expr("-mode(-size(spectra[0]), true)")).first()[0]
+
+
 def with_features(gathered: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     """Replace ``spectra`` by ``n_ready``, how many have ``resolution`` values, and ``features`` if all do."""
     counted = gathered.selectExpr("*", f"size(filter(spectra, s -> size(s) = {resolution})) AS n_ready")

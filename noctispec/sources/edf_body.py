@@ -24,6 +24,7 @@ from noctispec.plans.session import parallelism
 from noctispec.sources.recording_files import open_root
 
 CHUNK_BYTES = 2 << 20
+TASK_BYTES = 128 << 20
 
 _CHUNKS_PER_STRETCH = 8
 _LAYOUT = ("signals", "chosen", "body_offset", "record_bytes", "n_records")
@@ -93,11 +94,17 @@ def map_chunks(
     return expand_rows(_stretches(recordings, keep, chunk_bytes), keep, expand, f"channel string, {schema}")
 
 
+def body_bytes(recordings: DataFrame) -> int:
+    """How much there is to decode in files with parsed headers."""
+    return recordings.agg(F.expr("sum(n_records * record_bytes)")).first()[0] or 0
+
+
 def _stretches(recordings: DataFrame, keep: list[str], chunk_bytes: int) -> DataFrame:
     """The units of work: the records from ``first_record`` up to ``end_record`` of one file."""
     if "content" in recordings.columns:
         return recordings.selectExpr(*keep, *_LAYOUT, "0L AS first_record", "n_records AS end_record", "content")
     per_stretch = f"{_CHUNKS_PER_STRETCH} * greatest(1, {chunk_bytes} DIV record_bytes)"
+    n_tasks = max(parallelism(recordings.sparkSession), -(-body_bytes(recordings) // TASK_BYTES))
     return (
         recordings.where("NOT n_records <=> 0")
         .selectExpr(
@@ -107,7 +114,7 @@ def _stretches(recordings: DataFrame, keep: list[str], chunk_bytes: int) -> Data
             f"explode_outer(sequence(0L, n_records - 1, {per_stretch})) AS first_record",
         )
         .selectExpr("*", f"least(first_record + {per_stretch}, n_records) AS end_record")
-        .repartition(parallelism(recordings.sparkSession), "file", "first_record")
+        .repartition(n_tasks, "file", "first_record")
     )
 
 
