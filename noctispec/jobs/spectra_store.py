@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers
@@ -11,9 +11,7 @@ from noctispec.jobs.extraction import FILE_COLUMNS, spectra_of
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
 from noctispec.operators.spectra import parse_lines
-from noctispec.plans.arrow import local_table
 from noctispec.plans.concurrency import side_by_side
-from noctispec.plans.partitioning import collect_at_most
 from noctispec.plans.workspace import materialize
 from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources import csv_files
@@ -21,10 +19,6 @@ from noctispec.sources.keyed_table import KeyedTable
 
 DELIVERY_FOLDERS = ("data", "data/resent")
 
-_MAX_BATCHES = 100_000
-_BATCH_REPORT = """batch_no bigint, n_inserted bigint, n_updated bigint, n_stale bigint,
-                   n_rejected bigint, n_stored bigint"""
-
 
 class RecordingSpectra:
     """The spectra of each recording's newest usable file, and a quarantine of the unusable ones.
@@ -87,53 +81,49 @@ def merge_line_batches(lines: DataFrame, table: KeyedTable) -> DataFrame:
     sizes = offers.groupBy("batch_no").agg(
         F.expr("count(id) AS n_offers"), F.expr("sum(if(id IS NULL, n_lines, 0)) AS n_rejected")
     )
-    batches = sorted(collect_at_most(sizes, _MAX_BATCHES, "batches"))
-
-    for batch in batches:
-        if not table.has(batch.batch_no):
-            offered = offers.where(f"batch_no = {batch.batch_no} AND id IS NOT NULL").drop("n_lines")
-            table.upsert(_accepted(offered, table), batch.batch_no)
-    return local_table(lines.sparkSession, _report(batches, table) if batches else [], _BATCH_REPORT)
+    for (batch_no,) in sizes.select("batch_no").orderBy("batch_no").toLocalIterator():
+        if not table.has(batch_no):
+            offered = offers.where(f"batch_no = {batch_no} AND id IS NOT NULL").drop("n_lines")
+            table.upsert(_accepted(offered, table), batch_no)
+    return _report(sizes, table.history() if table.exists() else _accepted(offers, table))
 
 
 def _accepted(offered: DataFrame, table: KeyedTable) -> DataFrame:
+    """The offers that are new or newer. Of the stored keys, only the offered ones leave the scan."""
     if not table.exists():
         return offered.selectExpr("*", "true AS inserted")
-    stored = table.unmerged().selectExpr("id", "channel", "line_no AS stored_line")
-    compared = (
-        offered.unionByName(stored, allowMissingColumns=True)
-        .groupBy("id", "channel")
-        .agg(
-            F.expr("max(stored_line) AS stored_line"),
-            *[F.first(name, ignorenulls=True).alias(name) for name in ("batch_no", "line_no", "spectrum")],
-        )
-    )
-    newer = compared.where("line_no > stored_line OR stored_line IS NULL")
+    keys = ["id", "channel"]
+    stored = table.unmerged(matching=offered.select(*keys)).groupBy(*keys).agg(F.expr("max(line_no) AS stored_line"))
+    newer = offered.join(stored, keys, "left").where("line_no > stored_line OR stored_line IS NULL")
     return newer.selectExpr(*offered.columns, "stored_line IS NULL AS inserted")
 
 
-def _report(batches: list[Row], table: KeyedTable) -> list[tuple[int, ...]]:
-    changes = (
-        table.history()
-        .groupBy("batch_no")
-        .agg(F.expr("count_if(inserted) AS n_inserted"), F.expr("count_if(NOT inserted) AS n_updated"))
+def _report(sizes: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per batch in ``sizes``. Batches that only ``accepted`` has were merged earlier."""
+    changes = accepted.groupBy("batch_no").agg(
+        F.expr("count_if(inserted) AS n_inserted"), F.expr("count_if(NOT inserted) AS n_updated")
+    )
+    return (
+        sizes.join(changes, "batch_no", "full")
+        .fillna(0, ["n_inserted", "n_updated"])
+        .selectExpr(
+            "batch_no",
+            "n_inserted",
+            "n_updated",
+            "n_offers - n_inserted - n_updated AS n_stale",
+            "n_rejected",
+            "sum(n_inserted) OVER (ORDER BY isnotnull(n_offers), batch_no) AS n_stored",
+        )
+        .where("n_stale IS NOT NULL")
     )
-    changed = {row.batch_no: row[1:] for row in collect_at_most(changes, _MAX_BATCHES, "batches")}
-    reported = {batch.batch_no for batch in batches}
-    n_stored = sum(n_inserted for batch_no, (n_inserted, _) in changed.items() if batch_no not in reported)
-    rows = []
-    for batch_no, n_offers, n_rejected in batches:
-        n_inserted, n_updated = changed.get(batch_no, (0, 0))
-        n_stored += n_inserted
-        rows.append((batch_no, n_inserted, n_updated, n_offers - n_inserted - n_updated, n_rejected, n_stored))
-    return rows
 
 
 def import_spectra_csv(path: str, output: JobOutput) -> DataFrame:
-    """Every line of the spectra CSV files, parsed. The malformed ones also go to a quarantine table."""
+    """Store every line of the spectra CSV files, parsed. The malformed ones also go to a quarantine table."""
     parsed = parse_lines(csv_files.read_spectrum_lines(output.spark, path))
-    output.table("quarantine", parsed.where("status <> 'ok'").drop("spectrum"))
-    return parsed.drop("value")
+    stored = output.table("lines", parsed.withColumn("value", F.expr("if(status = 'ok', NULL, value)")))
+    output.table("quarantine", stored.where("status <> 'ok'").drop("spectrum"))
+    return stored.drop("value")
 
 
 def append_spectra(archived: DataFrame, validated: DataFrame, output: JobOutput) -> DataFrame:

@@ -5,7 +5,7 @@ or blocks, and ``EdfSignals`` for files. A signal is never gathered in one place
 shuffled by position as well as by key, so one long recording spreads over the whole cluster.
 
 A *run* is a row with the signal's keys, ``start`` and ``values``: consecutive samples, in which
-null marks an index that was not delivered. Runs do not overlap, and never end in a null.
+null marks an index that was not delivered. Runs agree where they overlap, and never end in a null.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -57,6 +57,29 @@ def pack_samples(samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
     )
 
 
+def runs_as_read(samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Runs of the consecutive samples that are read together, without a shuffle. A null value becomes NaN.
+
+    Copies of a sample collapse if they are read together, and otherwise make runs overlap.
+    """
+    keys = list(keys)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [batch[key].dictionary_encode("encode").indices for key in keys]
+            places = np.column_stack([*codes, batch["t"]])
+            order = np.lexsort(places.T[::-1])
+            order = order[np.append(True, np.diff(places[order], axis=0).any(axis=1))]
+            continues = (np.diff(places[order], axis=0) == [0] * len(keys) + [1]).all(axis=1)
+            firsts = np.flatnonzero(np.append(True, ~continues))
+            offsets = pa.array(np.append(firsts, len(order)), pa.int32())
+            heads = batch.select([*keys, "t"]).take(order[firsts]).rename_columns([*keys, "start"])
+            yield heads.append_column("values", pa.ListArray.from_arrays(offsets, batch["value"].take(order)))
+
+    filled = samples.selectExpr(*keys, "bigint(t) AS t", "coalesce(value, double('NaN')) AS value")
+    return filled.mapInArrow(pack, filled.selectExpr(*keys, "t AS start", "array(value) AS values").schema.toNullable())
+
+
 def unpack_runs(runs: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per delivered sample: ``keys``, ``t`` and ``value``."""
     exploded = runs.selectExpr(*keys, "start", elements("values", "i", "value"))
@@ -80,10 +103,10 @@ def deal_into_tiles(runs: DataFrame, span: int, reach: int) -> DataFrame:
     )
 
 
-def final_tiles(rows: DataFrame, keys: Sequence[str], end: str, span: int, reach: int) -> DataFrame:
-    """The tiles that see each signal's last sample, given an expression for where each row's samples end."""
-    ends = rows.groupBy(*keys).agg(F.expr(f"max({end}) - 1 AS last_t"))
-    return ends.selectExpr(*keys, _tiles_that_see("last_t", "last_t", span, reach), "true AS is_final")
+def _final_tiles(runs: DataFrame, keys: Sequence[str], span: int, reach: int) -> DataFrame:
+    """The tiles that see the last sample of each ``signal``. Using every column lets it share the runs' shuffle."""
+    ends = runs.groupBy("signal", *keys).agg(F.expr("max(start + size(values)) - 1 AS last_t"))
+    return ends.selectExpr("signal", _tiles_that_see("last_t", "last_t", span, reach), "true AS is_final")
 
 
 @dataclass(frozen=True)
@@ -105,20 +128,22 @@ class SampledSignals:
         """Signals from one row per sample, of the given ``channels`` or of all."""
         if channels is not None:
             samples = samples.where(F.col("channel").isin(*channels))
-        return cls(pack_samples(samples, keys), keys, tile_samples)
+        return cls(runs_as_read(samples, keys), keys, tile_samples)
 
     def map_tiles(self, derive: Callable[[Tile], Iterable[Rows]], schema: str, reach: int) -> DataFrame:
         keys, span = list(self.keys), max(self.tile_samples, reach)
         runs = self.runs.select(*keys, "start", "values")
 
-        # The last frame depends on where the signal ends. That fact travels through the same
-        # shuffle as a marker row, since a join on the keys alone would gather a long signal.
-        pieces = deal_into_tiles(runs, span, reach).selectExpr(*keys, "tile", "struct(start, values) AS piece")
-        markers = final_tiles(runs, keys, "start + size(values)", span, reach)
+        # The last frame depends on where the signal ends. That is found from a second reading of the
+        # one shuffle, and sent to just the final tiles: a join on the keys would gather a long signal.
+        # The keys are spelled as text, as Spark would shuffle again for floating-point ones.
+        signal = F.array(*[F.col(key).cast("string") for key in keys])
+        dealt = deal_into_tiles(runs, span, reach).withColumn("signal", signal).repartition("signal", "tile")
         tiles = (
-            pieces.unionByName(markers, allowMissingColumns=True)
-            .groupBy(*keys, "tile")
-            .agg(F.expr("collect_list(piece) AS pieces"), F.expr("count(is_final) = 0 AS continues"))
+            dealt.groupBy("signal", "tile", *keys)
+            .agg(F.expr("collect_list(struct(start, values)) AS pieces"))
+            .join(_final_tiles(dealt, keys, span, reach).hint("shuffle_hash"), ["signal", "tile"], "left")
+            .selectExpr(*keys, "tile", "pieces", "is_final IS NULL AS continues")
         )
 
         def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:

@@ -1,11 +1,12 @@
 """Spectra that stay current while a signal's samples arrive late, twice or corrected.
 
 State is kept per one-minute tile, so it is bounded per key and a long recording spreads over the
-cluster. A micro-batch recomputes the summaries of the tiles it touches, which undoes whatever a
-correction replaces, and then adds up the stored summaries of the signals it touches.
+cluster. A micro-batch recomputes the summaries of the tiles it touches, and adds their change to
+each signal's stored total. So it costs what the new samples cost, however long a signal has run.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -20,37 +21,26 @@ from noctispec.functions.frames import Tile, coherent_summary, power_summary, ti
 from noctispec.operators.calibration import RECORD_KEYS, intact_blocks, to_physical
 from noctispec.operators.channels import chosen_headers
 from noctispec.operators.periodogram import log_spectra, resample_bins
-from noctispec.operators.signals import SERIES_KEYS, deal_into_tiles, final_tiles
+from noctispec.operators.signals import SERIES_KEYS, deal_into_tiles, runs_as_read
 from noctispec.operators.welch import to_density
-from noctispec.plans.vectors import sum_vectors
 from noctispec.settings import CHANNELS, FRAMING, RATE_HZ, RESOLUTION, Framing
 from noctispec.sources.keyed_table import KeyedTable
-from noctispec.streaming.runtime import VERSION, for_each_batch, upsert_stateful
+from noctispec.streaming.runtime import VERSION, for_each_batch
 
 TILE_SAMPLES = 60 * RATE_HZ
 
 _NEVER_DELIVERED = np.iinfo(np.int64).min
 
+# A signal's sum has up to three parts, each a pair of vectors to add. One is the total over all tiles as
+# if the signal went on. The others, numbered by a tile's parity, amend it for the two tiles that can see
+# the end; they apply while their ``end_t`` is the signal's.
+_RUNNING_TOTAL = -1
+_PARTS = "id string, channel string, part bigint, end_t bigint, terms binary"
+
 
 def runs_from_samples(samples: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """A stream of single samples as runs of consecutive ones, packed before they are shuffled."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = np.column_stack([*(batch[key].dictionary_encode().indices for key in SERIES_KEYS), batch["t"]])
-            order = np.lexsort(places.T[::-1])
-            order = order[np.append(True, np.diff(places[order], axis=0).any(axis=1))]
-            firsts = np.flatnonzero(np.append(True, (np.diff(places[order], axis=0) != [0, 0, 1]).any(axis=1)))
-            offsets = pa.array(np.append(firsts, len(order)), pa.int32())
-            heads = batch.select([*SERIES_KEYS, "t"]).take(order[firsts]).rename_columns([*SERIES_KEYS, "start"])
-            yield heads.append_column("values", pa.ListArray.from_arrays(offsets, batch["value"].take(order)))
-
-    return (
-        samples.where(F.col("channel").isin(*channels))
-        .selectExpr(*SERIES_KEYS, "t", "coalesce(value, double('NaN')) AS value")
-        .mapInArrow(pack, "id string, channel string, start bigint, values array<double>")
-        .selectExpr("*", "0L AS version")
-    )
+    return runs_as_read(samples.where(F.col("channel").isin(*channels))).selectExpr("*", "0L AS version")
 
 
 def runs_from_blocks(blocks: DataFrame, headers: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -88,7 +78,7 @@ class LiveSpectra:
         tile_samples: int = TILE_SAMPLES,
     ):
         self.table = KeyedTable(spark, f"{folder}/spectra", SERIES_KEYS, [VERSION])
-        self._tiles = KeyedTable(spark, f"{folder}/tiles", [*SERIES_KEYS, "tile", "continues"], [VERSION])
+        self._sums = KeyedTable(spark, f"{folder}/sums", [*SERIES_KEYS, "part"], [VERSION])
         self._folder = folder
         self._framing = framing
         self._summarise = summarise
@@ -97,10 +87,10 @@ class LiveSpectra:
         self._span = max(tile_samples, framing.reach)
 
     def writer(self, runs: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self._tile_summaries(runs), self._folder, self._refresh)
+        return for_each_batch(self._tile_changes(runs), self._folder, self._refresh)
 
-    def _tile_summaries(self, runs: DataFrame) -> DataFrame:
-        """Two summaries of each touched tile: if the signal ends within it, and if it continues.
+    def _tile_changes(self, runs: DataFrame) -> DataFrame:
+        """For each touched tile, how it changes the running total, and its amendment should the signal end there.
 
         So a tile needs no revisit when later samples extend its signal.
         """
@@ -109,57 +99,104 @@ class LiveSpectra:
         def update(key: tuple, deliveries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             *signal, tile_no = key
             series, start = dict(zip(SERIES_KEYS, signal)), int(tile_no) * span
-            values, present = _overlay(state, deliveries, start, span + framing.reach)
-            shared = {**series, "tile": tile_no, "end_t": start + len(values), "n_samples": present[:span].sum()}
-            rows = []
-            for continues in (False, True):
+            *stored, summed_before = state.get if state.exists else (b"", b"", None)
+            values, versions = _overlay(*stored, deliveries, start, span + framing.reach)
+            present = versions != _NEVER_DELIVERED
+
+            def summed(continues: bool) -> np.ndarray:
                 summary = summarise(tile_with_holes(series, start, start + span, values, continues, present), framing)
-                sums = {name: summary[name][0] for name in vectors}
-                rows.append({**shared, "continues": continues, "n_frames": summary["n_frames"], **sums})
-            yield pd.DataFrame(rows)
-
-        arrays = ", ".join(f"{name} array<double>" for name in vectors)
-        return (
-            deal_into_tiles(runs, span, framing.reach)
-            .groupBy(*SERIES_KEYS, "tile")
-            .applyInPandasWithState(
-                update,
-                f"""id string, channel string, tile bigint, end_t bigint, n_samples bigint,
-                    continues boolean, n_frames bigint, {arrays}""",
-                "values binary, versions binary",
-                "update",
-                GroupStateTimeout.NoTimeout,
-            )
+                return np.concatenate([present[:span].sum(), summary["n_frames"], *map(summary.get, vectors)], None)
+
+            going_on, ending = summed(True), summed(False)
+            before = np.frombuffer(summed_before) if summed_before else np.zeros_like(going_on)
+            state.update((values.tobytes(), _stretches(versions).tobytes(), going_on.tobytes()))
+            terms = [np.append(going_on, -before).tobytes(), np.append(ending, -going_on).tobytes()]
+            parts = {"part": [_RUNNING_TOTAL, tile_no % 2], "end_t": start + len(values), "terms": terms}
+            yield pd.DataFrame(series | parts)
+
+        tiles = deal_into_tiles(runs, span, framing.reach).groupBy(*SERIES_KEYS, "tile")
+        state = "values binary, version_stretches binary, summed binary"
+        return tiles.applyInPandasWithState(update, _PARTS, state, "update", GroupStateTimeout.NoTimeout)
+
+    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
+        changes.persist()
+        try:
+            # A repeated batch must still run, since that is what advances the state.
+            changes.count()
+            parts = changes
+            if self._sums.exists():
+                parts = changes.unionByName(self._sums.read(changes.select(*SERIES_KEYS)).select(*changes.columns))
+            added = parts.groupBy(*SERIES_KEYS).applyInArrow(_add_up, f"{_PARTS}, sums array<double>")
+            stored = self._sums.upsert(added.selectExpr("*", f"{batch_id}L AS {VERSION}"), batch_id)
+        finally:
+            changes.unpersist()
+        bins = self._framing.bins
+        sums = stored.where(f"part = {_RUNNING_TOTAL}").selectExpr(
+            *SERIES_KEYS,
+            "bigint(sums[0]) AS n_samples",
+            "bigint(sums[1]) AS n_frames",
+            *[f"slice(sums, {3 + place * bins}, {bins}) AS {name}" for place, name in enumerate(self._vectors)],
         )
-
-    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_stateful(self._tiles, batch, batch_id).select(*SERIES_KEYS)
-        stored = self._tiles.unmerged(touched)
-        finals = final_tiles(stored, SERIES_KEYS, "end_t", self._span, self._framing.reach)
-        tiles = self._tiles.merge(stored).join(finals, [*SERIES_KEYS, "tile"], "left")
-        applicable = tiles.where("continues = isnull(is_final)")
-        sums = sum_vectors(applicable, SERIES_KEYS, self._vectors, ["n_samples", "n_frames"])
         self.table.upsert(self._finish(sums).selectExpr("*", f"{batch_id}L AS {VERSION}"), batch_id)
 
 
 def _overlay(
-    state: GroupState, deliveries: Iterable[pd.DataFrame], start: int, capacity: int
+    stored_values: bytes, stored_stretches: bytes, deliveries: Iterable[pd.DataFrame], start: int, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Write runs over a tile's stored samples wherever they are no older; return its samples and which exist."""
+    """A tile's samples and their versions, after writing runs over the stored ones wherever they are no older."""
     values, versions = np.zeros(capacity), np.full(capacity, _NEVER_DELIVERED)
-    if state.exists:
-        for array, stored in zip((values, versions), state.get):
-            known = np.frombuffer(stored, array.dtype)
-            array[: len(known)] = known
+    known = np.frombuffer(stored_values)
+    values[: len(known)] = known
+    versions[: len(known)] = np.repeat(*np.frombuffer(stored_stretches, np.int64).reshape(2, -1))
     for runs in deliveries:
-        for first, run, version in zip(runs["start"], runs["values"], runs["version"]):
-            covered = slice(first - start, first - start + len(run))
-            newer = versions[covered] <= version
-            values[covered][newer], versions[covered][newer] = run[newer], version
-    present = versions != _NEVER_DELIVERED
-    end = np.flatnonzero(present)[-1] + 1
-    state.update((values[:end].tobytes(), versions[:end].tobytes()))
-    return values[:end], present[:end]
+        lengths = runs["values"].str.len().to_numpy()
+        shifts = runs["start"].to_numpy() - start - (np.cumsum(lengths) - lengths)
+        places = np.repeat(shifts, lengths) + np.arange(lengths.sum())
+        offered = np.repeat(runs["version"].to_numpy(), lengths)
+        np.maximum.at(versions, places, offered)
+        newest = offered == versions[places]
+        values[places[newest]] = np.concatenate(runs["values"].to_numpy())[newest]
+    end = np.flatnonzero(versions != _NEVER_DELIVERED)[-1] + 1
+    return values[:end], versions[:end]
+
+
+def _stretches(versions: np.ndarray) -> np.ndarray:
+    """The version and the length of each stretch of samples that share one."""
+    firsts = np.flatnonzero(np.append(True, versions[1:] != versions[:-1]))
+    return np.stack([versions[firsts], np.diff(firsts, append=len(versions))])
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine a signal's stored and new parts. The running total's row also gets the ``sums`` of them all."""
+    total, amendments = (0.0, 0.0), {}
+    for batch in batches:
+        for part, *row in zip(*(batch[name].to_pylist() for name in ("part", "end_t", VERSION, "terms"))):
+            if part == _RUNNING_TOTAL:
+                total = _plus(total, row[-1])
+            else:
+                amendments[part] = max(row, amendments.get(part, row))
+    end_t = max(end for end, _, _ in amendments.values())
+    applicable = {part: terms for part, (end, _, terms) in amendments.items() if end == end_t}
+    n_rows = 1 + len(applicable)
+    yield pa.record_batch(
+        {
+            **{name: pa.repeat(value, n_rows) for name, value in zip(SERIES_KEYS, key)},
+            "part": [_RUNNING_TOTAL, *applicable],
+            "end_t": [end_t] * n_rows,
+            "terms": [np.append(*total).tobytes(), *applicable.values()],
+            "sums": [sum(reduce(_plus, applicable.values(), total)), *[None] * len(applicable)],
+        }
+    )
+
+
+def _plus(total: tuple, terms: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Add a pair of vectors to a sum that carries its rounding error, so undoing a loud block leaves no trace."""
+    rounded, error = total
+    for term in np.frombuffer(terms).reshape(2, -1):
+        before, rounded = rounded, rounded + term
+        taken = rounded - before
+        error = error + ((before - (rounded - taken)) + (term - taken))
+    return rounded, error
 
 
 def live_periodogram(

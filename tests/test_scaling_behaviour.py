@@ -1,15 +1,20 @@
 """The properties that let the plans grow: pruning, single scans, size checks and spread-out hot keys."""
 
+import re
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from noctispec.jobs import spectra_store
 from noctispec.operators import roc
+from noctispec.operators.cohort import join_outcomes
 from noctispec.operators.signals import SampledSignals, pack_samples
 from noctispec.plans import partitioning, workspace
 from noctispec.plans.vectors import sum_vectors
 from noctispec.queries import blocks, cohort, models, recordings, scores, signals, streams
-from noctispec.sources import keyed_table
+from noctispec.sources import keyed_table, recording_files
+from noctispec.sources.storage import Location
 from noctispec.streaming.signals import runs_from_blocks, runs_from_samples
 from tests.builders import table
 from tests.plain import blocks as plain_blocks
@@ -24,6 +29,12 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_with_sizes(rows):
+    """The same, with the number of rows that each shuffle carried."""
+    rows.toArrow()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [
@@ -59,6 +70,46 @@ def test_decoding_an_archive_shuffles_nothing(spark, study):
     assert "Exchange" not in final_plan(recordings.decode_signals(spark, study.folder))
 
 
+@pytest.mark.parametrize("query", [signals.periodogram, signals.welch_psd], ids=lambda query: query.__name__)
+def test_samples_are_shuffled_once(spark, study, query):
+    exchanges = re.findall(r"\bExchange hashpartitioning.*\n.*", final_plan(query(spark, study.folder)))
+    assert len([each for each in exchanges if re.search(r"(?<!size\()\b(values?|pieces?)#", each)]) == 1
+
+
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_a_hot_subject_is_shared_among_all_tasks(spark, setting, monkeypatch, fits_broadcast):
+    monkeypatch.setattr(partitioning, "fits_broadcast", lambda lookup: fits_broadcast)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    features = spark.range(0, 2000, 1, 8).selectExpr("string(id) AS id", "7L AS subject_id", "array(1D) AS features")
+    outcomes = spark.range(500).selectExpr("id AS line_no", "7L AS subject_id", "1 AS label")
+    members = join_outcomes(features, outcomes).selectExpr("id", "outcome_line", "spark_partition_id() AS task").toPandas()
+    assert len(members) == len(members.drop_duplicates(["id", "outcome_line"])) == 2000 * 500
+    assert members.task.value_counts(normalize=True).max() < 0.3
+
+
+def test_the_work_on_a_folder_s_files_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recording_files, "_NAMES_PER_BATCH", 7)
+    (tmp_path / "data/inner").mkdir(parents=True)
+    for number in range(100):
+        (tmp_path / f"data/_{number}.edf").write_bytes(b"x" * number)
+    listed = recording_files.list_folder(spark, str(tmp_path)).selectExpr("n_bytes", "spark_partition_id() AS task")
+    sizes, tasks = zip(*listed.collect())
+    assert sorted(sizes) == list(range(100)) and len(set(tasks)) >= 6
+
+
+def test_a_small_batch_shuffles_only_its_own_keys_of_a_large_store(spark, tmp_path):
+    def offers(n, line_no):
+        return spark.range(n).selectExpr("string(id) AS id", "'EEG' AS channel", f"{line_no}L AS line_no")
+
+    stored = spectra_store.spectrum_table(spark, str(tmp_path))
+    stored.upsert(offers(50_000, 1), "first")
+    accepted = spectra_store._accepted(offers(3, 2), stored)
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\w.+]+)", plan_with_sizes(accepted))
+    assert shuffled and max(map(float, shuffled)) <= 3
+    assert [row.inserted for row in accepted.collect()] == [False] * 3
+
+
 def test_one_long_signal_is_shared_among_all_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     samples = spark.range(200_000).selectExpr("'hot' AS id", "'EEG' AS channel", "id AS t", "1D AS value")
@@ -129,6 +180,7 @@ def test_bands_follow_crowded_scores(spark):
 def test_only_a_bounded_number_of_rows_is_broadcast(spark):
     limit = partitioning.BROADCAST_ROWS
     assert [partitioning.fits_broadcast(spark.range(n)) for n in (1, limit, limit + 1)] == [True, True, False]
+    assert not partitioning.fits_broadcast(spark.range(20_000).selectExpr("repeat(string(id), 1000) AS wide"))
 
 
 def test_a_large_keyed_table_reads_only_the_files_that_match(spark, tmp_path, monkeypatch):
@@ -151,6 +203,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_scratch_tables_can_be_discarded(spark):
+    scratch = workspace.materialize(spark.range(3), "numbers")
+    (file, *_) = scratch.inputFiles()
+    with pytest.raises(KeyError):
+        workspace.discard(spark.read.parquet(file))
+    assert Location(spark, file).exists()
+    workspace.discard(scratch)
+    assert not Location(spark, file).exists()
+
+
 def test_a_local_session_without_a_shared_folder_gets_one(spark, monkeypatch):
     chosen = [None]
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)

@@ -7,8 +7,9 @@ import pytest
 
 from noctispec.queries.common import by_bin, by_position
 from noctispec.settings import FeatureSpec
-from noctispec.sources.recording_files import watch_folder
 from noctispec.sources.study import SCHEMAS
+from noctispec.sources.watched_folder import watch_folder
+from noctispec.streaming import signals
 from noctispec.streaming.cohort import LiveCohort, LiveFeatures, LiveScores
 from noctispec.streaming.metrics import LiveConfusion
 from noctispec.streaming.recordings import LiveBlockStore, LiveRecordingSpectra
@@ -83,6 +84,31 @@ def test_a_periodogram_follows_late_repeated_and_extending_samples(spark, tmp_pa
         assert_rows(by_position(live.table.read(), "pos", "n_samples", "log_power").toArrow(), expected, 1)
 
 
+def test_a_small_instalment_of_a_long_signal_touches_only_its_own_tiles(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "signal_samples")
+    live, n_parts = live_periodogram(spark, str(tmp_path / "job"), tile_samples=250), []
+    refresh = live._refresh
+
+    def counting(changes, batch_id):
+        n_parts.append(changes.persist().count())
+        refresh(changes, batch_id)
+
+    monkeypatch.setattr(live, "_refresh", counting)
+    settings = spark.conf.getAll
+    for ts in (range(25_000), range(25_000, 25_010)):
+        inbox.deliver(*[("r", "EEG", t, 1.0) for t in ts])
+        run_until_idle(live.writer(runs_from_samples(inbox.stream)))
+    assert n_parts == [2 * 100, 2 * 2] and live._sums.history().count() <= 2 * 3
+    assert live.table.read().first().n_samples == 25_010
+    assert spark.conf.getAll == settings
+
+
+def test_state_holds_a_version_per_stretch_and_undoes_loud_blocks_exactly():
+    assert signals._stretches(np.zeros(7500, np.int64)).tolist() == [[0], [7500]]
+    total = signals._plus((0.0, 0.0), np.array([0.1, 1e18]).tobytes())
+    assert sum(signals._plus(total, np.array([-1e18, 0.2]).tobytes())) == 0.1 + 0.2
+
+
 def test_a_corrected_block_is_undone_and_a_stale_one_ignored(spark, tmp_path, run_with_a_stop):
     inbox, headers = Inbox(spark, tmp_path, "signal_blocks"), table(spark, "channel_headers", [IDENTITY_HEADER])
     densities = live_welch_psd(spark, str(tmp_path / "densities"), tile_samples=250)
@@ -107,17 +133,22 @@ def test_a_corrected_block_is_undone_and_a_stale_one_ignored(spark, tmp_path, ru
     assert store.quarantine.read().select("block_no", "fault").collect() == [(21, "wrong_length")]
 
 
-def test_a_resent_file_wins_a_tie_even_if_it_arrives_first(spark, tmp_path, run_with_a_stop):
+def test_a_watched_folder_misses_no_file_and_a_resent_one_wins_a_tie(spark, tmp_path, run_with_a_stop):
     watched, live = tmp_path / "sleep lab", LiveRecordingSpectra(spark, str(tmp_path / "job"))
     (watched / "data/resent").mkdir(parents=True)
     (watched / "data/resent/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 1)))
     (watched / "data/v-2 (1).edf").write_bytes(b"not a recording")
-    run_with_a_stop(live.writer(watch_folder(spark, str(watched))), live.spectra)
+    (watched / "data/v-3.edf").write_bytes(b"")
+    run_with_a_stop(live.writer(watch_folder(spark, str(watched), str(tmp_path / "seen"))), live.spectra)
+    (watched / "data/_x.edf").write_bytes(edf_bytes(sleep_signals(2, 3)))
     (watched / "data/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 2)))
     shutil.copystat(watched / "data/resent/v-1.edf", watched / "data/v-1.edf")
-    run_until_idle(live.writer(watch_folder(spark, str(watched))))
-    assert live.spectra.read().select("path").collect() == [("data/resent/v-1.edf",)] * 3
-    assert live.quarantine.history().select("path", "reason").collect() == [("data/v-2 (1).edf", "bad_header")]
+    run_until_idle(live.writer(watch_folder(spark, str(watched), str(tmp_path / "seen"))))
+    assert sorted(row.path for row in live.spectra.read().collect()) == ["data/_x.edf"] * 3 + ["data/resent/v-1.edf"] * 3
+    assert sorted(live.quarantine.history().select("path", "reason").collect()) == [
+        ("data/v-2 (1).edf", "bad_header"),
+        ("data/v-3.edf", "bad_header"),
+    ]
 
 
 def test_features_and_scores_are_withdrawn_when_a_spectrum_is_cut_short(spark, tmp_path, run_with_a_stop):
