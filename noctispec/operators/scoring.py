@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from noctispec.functions import literals
 from noctispec.functions.arrays import elements
-from noctispec.functions.numbers import all_finite
 from noctispec.plans.arrow import from_matrix, to_matrix
 from noctispec.plans.session import parallelism
 
@@ -16,66 +15,71 @@ MODEL_SCHEMA = """model_id bigint, weighting string, intercept double,
 
 MAX_BROADCAST_MODELS = 256
 
+_TERMS = ("intercept", "coefficients", "means", "scales")
+
+
+def _margins(features: pa.Array, intercept: float, coefficients: list, means: list, scales: list) -> np.ndarray:
+    """One model's margins; NaN where there is none. Fails if the features are not as many as the model's."""
+    matrix = to_matrix(features, len(coefficients))
+    with np.errstate(all="ignore"):
+        # Unlike a matrix product, a row sum rounds equal rows equally, so tied scores stay tied.
+        margins = intercept + ((matrix - means) * np.divide(coefficients, scales)).sum(axis=1)
+    return np.where(np.isfinite(matrix).all(axis=1), margins, np.nan)
+
 
 class Scorer:
     """Scores feature rows with every model of a table in ``MODEL_SCHEMA``.
 
     Up to ``max_broadcast`` models are sent to the rows, which then need no shuffle. A larger table
-    is joined to the rows bucket by bucket instead.
+    is joined to the rows bucket by bucket instead. The arithmetic, and so every result, is the same.
     """
 
     def __init__(self, models: DataFrame, max_broadcast: int = MAX_BROADCAST_MODELS):
-        self._models = models.select("model_id", "intercept", "coefficients", "means", "scales")
+        self._models = models.select("model_id", F.struct(*_TERMS).alias("model"))
         fetched = self._models.take(max_broadcast + 1)
-        self._model_ids = [model.model_id for model in fetched]
+        self._model_ids = [row.model_id for row in fetched]
         self._broadcast = None
         if len(fetched) <= max_broadcast:
-            terms = [(m.intercept, np.array(m.means), np.divide(m.coefficients, m.scales)) for m in fetched]
-            self._broadcast = models.sparkSession.sparkContext.broadcast(terms)
+            self._broadcast = models.sparkSession.sparkContext.broadcast([tuple(row.model) for row in fetched])
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``model_id``, ``margin``, ``probability`` and ``prediction``.
 
-        The last three are null where the features are null or not all finite.
+        The last three are null where the features are null, not all finite, or so large that terms
+        of both signs overflow.
         """
         margins = self._joined_margins(rows) if self._broadcast is None else self._broadcast_margins(rows)
-        return margins.selectExpr("*", "1 / (1 + exp(-margin)) AS probability", "int(margin > 0) AS prediction")
+        defined = margins.selectExpr("* EXCEPT (raw_margin)", "nanvl(raw_margin, NULL) AS margin")
+        return defined.selectExpr("*", "1 / (1 + exp(-margin)) AS probability", "int(margin > 0) AS prediction")
 
     def _broadcast_margins(self, rows: DataFrame) -> DataFrame:
         models = self._broadcast
 
         @F.arrow_udf("array<double>")
         def margins(features: pa.Array) -> pa.Array:
-            result = np.full((len(features), len(models.value)), np.nan)
-            for column, (intercept, means, weights) in enumerate(models.value):
-                matrix = to_matrix(features, len(means))
-                finite = np.isfinite(matrix).all(axis=1)
-                # Unlike a matrix product, a row sum rounds equal rows equally, so tied scores stay tied.
-                result[finite, column] = intercept + ((matrix[finite] - means) * weights).sum(axis=1)
-            return from_matrix(result)
+            by_model = [_margins(features, *model) for model in models.value]
+            return from_matrix(np.reshape(by_model, (len(by_model), len(features))).T)
 
         return (
             rows.withColumn("features", margins("features"))
             .selectExpr("* EXCEPT (features)", elements("features", "model_no", "raw_margin"))
             .where("model_no IS NOT NULL")
-            .selectExpr(
-                "* EXCEPT (model_no, raw_margin)",
-                f"{literals.longs(self._model_ids)}[model_no] AS model_id",
-                "nanvl(raw_margin, NULL) AS margin",
-            )
+            .selectExpr("* EXCEPT (model_no)", f"{literals.longs(self._model_ids)}[model_no] AS model_id")
         )
 
     def _joined_margins(self, rows: DataFrame) -> DataFrame:
+        @F.arrow_udf("double")
+        def margin(features: pa.Array, models: pa.Array) -> pa.Array:
+            each = [_margins(features[i : i + 1], *model.as_py().values())[0] for i, model in enumerate(models)]
+            return pa.array(each, pa.float64())
+
         n_buckets = parallelism(rows.sparkSession)
         copies = self._models.selectExpr("*", f"explode(sequence(0L, {n_buckets - 1})) AS bucket")
-        terms = "transform(features, (x, i) -> coefficients[i] * (x - means[i]) / scales[i])"
         return (
             rows.selectExpr("*", f"pmod(xxhash64(*), {n_buckets}) AS bucket")
             .join(copies.hint("merge"), "bucket")
-            .selectExpr(
-                "* EXCEPT (bucket, features, intercept, coefficients, means, scales)",
-                f"if({all_finite('features')}, aggregate({terms}, intercept, (a, b) -> a + b), NULL) AS margin",
-            )
+            .withColumn("raw_margin", margin("features", "model"))
+            .drop("bucket", "features", "model")
         )
 
 

@@ -1,4 +1,4 @@
-"""The logistic objective, and a certificate of how far a fit is from its minimum."""
+"""The logistic objective, a certificate of how far a fit is from its minimum, and plain cross-validation."""
 
 import numpy as np
 
@@ -26,3 +26,47 @@ def assert_minimal(z, labels, fit, c, class_weights=(1, 1), objective=None):
 
     assert value - bound <= 1e-4 * value
     assert objective is None or abs(objective - value) <= 1e-8 * value
+
+
+def _conjugate_gradients(product, target):
+    """An approximate solution of ``product(x) = target``."""
+    x, residual, direction = np.zeros_like(target), target, target
+    while residual @ residual > 1e-6 * (target @ target):
+        image = product(direction)
+        length = residual @ residual / (direction @ image)
+        x, before, residual = x + length * direction, residual @ residual, residual - length * image
+        direction = residual + residual @ residual / before * direction
+    return x
+
+
+def _fit(design, labels, costs, fit):
+    """Newton's method with step halving, from the given start."""
+    penalised, signs = np.append(0, np.ones(len(fit) - 1)), 2 * labels - 1
+
+    def objective(point):
+        return point**2 @ penalised / 2 + costs @ np.logaddexp(0, -signs * (design @ point))
+
+    while True:
+        p = sigmoid(design @ fit)
+        downhill = (costs * (labels - p)) @ design - penalised * fit
+        step = _conjugate_gradients(lambda v: (costs * p * (1 - p) * (design @ v)) @ design + penalised * v, downhill)
+        if step @ downhill < 1e-11 * objective(fit):
+            return fit + step
+        while objective(fit + step) > objective(fit):
+            step = step / 2
+        fit = fit + step
+
+
+def cross_validated_margins(z, labels, folds, class_weights=(1, 1)):
+    """Everyone's margin under the mean of each fold's most accurate fit. Test members' folds are NaN."""
+    design, winners = np.c_[np.ones(len(z)), z], []
+    for fold in np.unique(folds[~np.isnan(folds)]):
+        held_out, kept = folds == fold, ~np.isnan(folds) & (folds != fold)
+        fit, best = np.zeros(design.shape[1]), (-1, None)
+        for c in np.logspace(-4, 4, 10):
+            fit = _fit(design[kept], labels[kept], c * np.asarray(class_weights)[labels[kept]], fit)
+            best = max(best, (((design[held_out] @ fit > 0) == labels[held_out]).mean(), fit), key=lambda pair: pair[0])
+            if best[0] == 1:
+                break
+        winners.append(best[1])
+    return design @ np.mean(winners, axis=0)

@@ -19,14 +19,16 @@ from noctispec.operators import logistic
 from noctispec.operators.cross_validation import C_GRID, fit_logistic
 from noctispec.operators.scaling import Scaler
 from noctispec.operators.scoring import Scorer
+from noctispec.operators.splits import stratified_folds
 from noctispec.plans.arrow import local_table
 from noctispec.queries import cohort, common, models
 from noctispec.sources.study import read_table
+from tests.builders import table
 from tests.plain import cohort as plain
 from tests.plain import recordings as plain_recordings
 from tests.plain import scores as plain_scores
-from tests.plain.logistic import assert_minimal, sigmoid, standardized
-from tests.plain.study import assert_rows, rows_of
+from tests.plain.logistic import assert_minimal, cross_validated_margins, sigmoid, standardized
+from tests.plain.study import Study, assert_rows, rows_of
 
 MEMBER = ["id", "outcome_line"]
 
@@ -47,6 +49,18 @@ def held_out_auc(scores):
     return plain_scores.auc(test.label.to_numpy(), test.probability.to_numpy())
 
 
+def folds_of(spark, scores, n_folds):
+    """The fold of each scored member in the order of their keys; NaN for the test set."""
+    train = spark.createDataFrame(scores[scores.split == "train"][[*MEMBER, "label"]])
+    return scores.merge(stratified_folds(train, n_folds).toPandas(), "left").sort_values(MEMBER).fold
+
+
+def assert_cross_validated(scores, z, folds, class_weights=(1, 1)):
+    scores = scores.sort_values(MEMBER)
+    margins = cross_validated_margins(z, scores.label.to_numpy(), folds.to_numpy(), class_weights)
+    assert scores.probability.to_numpy() == pytest.approx(sigmoid(margins), abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def sample(spark, learnable_study):
     """The sample cohort's folds table, raw features and labels, in the order of the members' keys."""
@@ -136,6 +150,22 @@ def test_fits_converge_on_all_blocks_however_poor_the_pilot(spark, monkeypatch,
             assert n_correct == ((fit[0] + x[~kept] @ fit[1:] > 0) == labels[~kept]).sum()
 
 
+def test_a_small_cohort_is_finished_by_passes_over_all_members(spark, monkeypatch):
+    one_pass, passes = logistic._one_pass, []
+    monkeypatch.setattr(logistic, "_one_pass", lambda *arguments: passes.append(one_pass(*arguments)) or passes[-1])
+    x = np.random.default_rng(6).normal(size=(40, 3))
+    fit_logistic(members_of(spark, x, np.arange(40) % 3 == 0), unscaled(3))
+    objectives = [answers[0][0, 0] for answers in passes]
+    assert objectives[-1] < objectives[0] * (1 - 1e-10)
+
+
+def test_any_number_of_distinct_features_can_be_fitted(spark):
+    x = np.random.default_rng(6).normal(size=(20, 3072))
+    labels = (x[:, 0] > 0).astype(int)
+    (fit,) = fit_logistic(members_of(spark, x, labels), unscaled(3072)).collect()
+    assert_minimal(x, labels, np.append(fit.intercept, fit.coefficients), 1, objective=fit.objective)
+
+
 def test_whole_cohort_fits_are_minimal(result_of, sample):
     _, x, labels = sample
     weights = {"None": (1, 1), "balanced": len(labels) / (2 * np.bincount(labels)), "favor_CVD": (0.25, 2.9)}
@@ -186,32 +216,42 @@ def test_the_summary_counts_the_scores(result_of):
         assert (row.n_positive, row.accuracy) == (scored.label.sum(), (scored.label == scored.prediction).mean())
 
 
-def test_weighted_models_find_more_positive_members(result_of):
+def test_weighted_models_follow_their_own_weights(result_of, sample):
+    folds, x, labels = sample
     scores = result_of(models.train_classifier_weighted)
-    assert all(held_out_auc(one) >= 0.75 for _, one in scores.groupby("weighting"))
-    flagged = scores.groupby("weighting").probability.mean()
-    assert flagged["favor_CVD"] > scores.label.mean() and flagged["balanced"] > scores.label.mean()
+    for name, weights in {"balanced": len(labels) / (2 * np.bincount(labels)), "favor_CVD": (0.25, 2.9)}.items():
+        own = scores[scores.weighting == name]
+        assert held_out_auc(own) >= 0.75 and own.probability.mean() > own.label.mean()
+        assert_cross_validated(own, standardized(x), folds.fold, weights)
 
 
-def test_each_channel_tells_something(result_of):
+def test_each_channel_s_model_knows_only_that_channel(result_of, sample):
+    folds, x, _ = sample
     scores = result_of(models.train_by_channel)
-    aucs = {channel: held_out_auc(one) for channel, one in scores.groupby("channel")}
-    assert set(aucs) == {"EEG", "ECG", "EMG"} and min(aucs.values()) >= 0.65
+    assert set(scores.channel) == {"EEG", "ECG", "EMG"}
+    for channel, z in zip(("EEG", "ECG", "EMG"), np.hsplit(standardized(x), 3)):
+        assert held_out_auc(scores[scores.channel == channel]) >= 0.65
+        assert_cross_validated(scores[scores.channel == channel], z, folds.fold)
 
 
-def test_hundred_folds_give_each_test_member_its_roc_point(result_of):
+def test_hundred_folds_give_each_test_member_its_roc_point(spark, result_of, sample):
     scores = result_of(models.train_and_evaluate_100_folds)
     test = scores[scores.split == "test"]
     assert held_out_auc(scores) >= 0.75
     assert scores[scores.split == "train"][["fpr", "tpr"]].isna().all(axis=None)
     for member in test.itertuples():
         assert [member.fpr, member.tpr] == list((test.probability >= member.probability).groupby(test.label).mean())
+    assert_cross_validated(scores, standardized(sample[1]), folds_of(spark, scores, 100))
 
 
-def test_training_by_subject_learns(result_of):
-    scores = result_of(models.train_without_leakage)
+def test_training_by_subject_takes_its_statistics_from_the_training_set(spark, result_of, sample):
+    _, x, labels = sample
+    scores = result_of(models.train_without_leakage).sort_values(MEMBER)
     assert scores.groupby("subject_id").split.nunique().max() == 1
     assert held_out_auc(scores) >= 0.75
+    train = (scores.split == "train").to_numpy()
+    weights = train.sum() / (2 * np.bincount(labels[train]))
+    assert_cross_validated(scores, standardized(x, x[train]), folds_of(spark, scores, 10), weights)
 
 
 def test_nothing_about_test_members_reaches_a_train_only_model(spark, tmp_path):
@@ -245,6 +285,13 @@ def test_both_feature_sets_from_raw_recordings_share_their_split(result_of, lear
     assert list(standard.split) == list(welch.split)
 
 
+def test_both_feature_sets_from_raw_recordings_diagnose_unseen_members(run_all, data_folder):
+    queries = [models.recordings_to_diagnosis, models.train_on_welch_features]
+    for result in run_all(queries, Study(f"{data_folder}/sf0.1")).values():
+        scores = result.result().to_pandas()
+        assert len(scores) >= 200 and held_out_auc(scores) >= 0.75
+
+
 @pytest.mark.parametrize("labels", [[], [1, 0, 0, 0, 0, 0, 0, 0]], ids=["nobody", "one positive"])
 def test_a_cohort_too_small_to_train_on_gives_empty_tables(spark, tmp_path, labels):
     prepared = prepare_cohort(members_of(spark, np.ones((len(labels), 3)), labels).drop("fold"))
@@ -277,3 +324,19 @@ def test_a_model_table_too_large_to_broadcast_gives_the_same_scores(spark, study
     score = Scorer(read_table(spark, study.folder, "saved_models"), max_broadcast=2)
     scores = score(common.features(spark, study.folder)).select("model_id", "id", "margin", "probability", "prediction")
     assert_rows(scores.toArrow(), plain.predict(study), 2)
+
+
+@pytest.mark.parametrize("n_models", [3, 300])
+def test_awkward_features_score_alike_with_any_number_of_models(spark, n_models):
+    saved = table(spark, "saved_models", [(i, "None", 1.0, [9.0, -9.0], [0.0] * 2, [1.0] * 2) for i in range(n_models)])
+    expected = {
+        (1.0, 1.0): (1, sigmoid(1), 1),
+        (1e308, 0.0): (math.inf, 1, 1),
+        (0.0, 1e308): (-math.inf, 0, 0),
+        **dict.fromkeys([(1e308, 1e308), (math.inf, 0.0), (math.nan, 0.0), (None, 0.0), None], (None, None, None)),
+    }
+    score, schema = Scorer(saved), "id bigint, features array<double>"
+    rows = [(i, model_id, *result) for i, result in enumerate(expected.values()) for model_id in range(n_models)]
+    assert_rows(score(local_table(spark, enumerate(expected), schema)).toArrow(), rows, 2)
+    with pytest.raises(Exception, match="must hold 2 numbers"):
+        score(local_table(spark, [(0, [1.0])], schema)).collect()
