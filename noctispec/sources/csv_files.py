@@ -46,7 +46,8 @@ def read_spectrum_lines(spark: SparkSession, path: str) -> DataFrame:
     schema = "channel string, value string, id string, line_no string"
     cells, files = _read_cells(spark, path, schema, pathGlobFilter="*.{csv,csv.gz}")
     placed = cells.selectExpr("*", f"_split_start + ({_ROW_IN_TASK}) AS _offset")
-    ranked = lookup_join(placed, local_table(spark, enumerate(files), "_rank bigint, _file string"), ["_file"], "_split_start")
+    ranks = local_table(spark, enumerate(files), "_rank bigint, _file string")
+    ranked = lookup_join(placed, ranks, ["_file"], "_split_start")
     line_no = f"coalesce(try_cast(line_no AS bigint), shiftleft(_rank, {_OFFSET_BITS}) + _offset) AS line_no"
     return ranked.selectExpr(line_no, "id", "channel", "value")
 

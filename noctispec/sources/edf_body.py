@@ -168,6 +168,23 @@ def decode_signals(recordings: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
     ).select("id", "channel_idx", "record_no", "channel", "first_t", "digital", "physical")
 
 
+def digital_records(recordings: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Every record of the readable ``recordings`` as a digital run with its signal's header, for ``downsample``.
+
+    Signals with equal digital bounds cannot be calibrated, and are left out.
+    """
+
+    def runs(chunk: SignalChunk) -> Iterator[Rows]:
+        numbers = chunk.first_record + np.arange(chunk.n_owned)
+        yield {**chunk.header, "start": numbers * chunk.header["samples_per_record"], "values": chunk.digital}
+
+    schema = """channel_idx int, phys_min double, phys_max double, dig_min int, dig_max int,
+                samples_per_record int, start bigint, values array<smallint>"""
+    every_signal = recordings.selectExpr("*", "signals.channel_idx AS chosen")
+    records = map_chunks(every_signal, ["id", "record_seconds"], runs, schema, chunk_bytes=chunk_bytes)
+    return records.where("dig_min <> dig_max")
+
+
 @dataclass(frozen=True)
 class EdfSignals:
     """The chosen signals of validated recordings, as input to the spectral operators.

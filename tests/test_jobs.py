@@ -11,7 +11,8 @@ from noctispec.jobs import extraction, spectra_store
 from noctispec.jobs.cohort import build_cohort
 from noctispec.jobs.evaluation import evaluate_classifier
 from noctispec.jobs.output import JobOutput
-from noctispec.operators.recordings import validate_recordings
+from noctispec.operators.calibration import calibrate, downsample
+from noctispec.operators.recordings import readable_recordings, validate_recordings
 from noctispec.operators.spectra import valid_spectra
 from noctispec.plans.arrow import local_table
 from noctispec.plans.session import parallelism
@@ -22,7 +23,7 @@ from noctispec.sources.keyed_table import KeyedTable
 from noctispec.sources.recording_files import read_archive, read_folder, unpack_archive
 from noctispec.sources.study import read_table
 from tests.awkward_study import NOON
-from tests.builders import edf_bytes, sleep_signals, spectrum_text, table
+from tests.builders import Signal, edf_bytes, sleep_signals, spectrum_text, table
 from tests.plain import cohort as plain_cohort
 from tests.plain import recordings as plain_recordings
 
@@ -107,7 +108,8 @@ def test_batches_follow_the_input_s_size_and_are_not_decoded_twice(spark, tmp_pa
     assert len(decoded) == 3 + 2 and finished.items() < files_in(tmp_path / "out/staged").items()
     assert run.n_rows == run.spectra.select("id", "channel").distinct().count() == 72
     if source == "archive":
-        assert re.search(r"FileScan.*DataFilters.*file_path", decoded[0]._jdf.queryExecution().executedPlan().toString())
+        plan = decoded[0]._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"FileScan.*DataFilters.*file_path", plan)
 
 
 def test_decoding_tasks_follow_the_input_s_size(spark, tmp_path, monkeypatch):
@@ -116,6 +118,15 @@ def test_decoding_tasks_follow_the_input_s_size(spark, tmp_path, monkeypatch):
     assert ", 1000), REPARTITION_BY_NUM" in spectra._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_recorded_signal_is_downsampled_to_its_nominal_rate(spark):
+    ramps = [Signal(label, np.arange(2 * rate), rate, (0, 2), (0, 1)) for label, rate in (("EEG", 375), ("ECG", 125))]
+    files = read_archive(table(spark, "edf_files", [("data/v-1.edf", NOON, edf_bytes(ramps))]))
+    rates = table(spark, "nominal_rates", [("EEG", 125), ("ECG", 125)])
+    samples = calibrate(downsample(edf_body.digital_records(readable_recordings(files)), rates))
+    expected = [("v-1", 0, t, 2 * (3 * t + 1)) for t in range(250)] + [("v-1", 1, t, 2 * t) for t in range(250)]
+    assert sorted(samples.collect()) == expected
+
+
 def test_overwriting_with_fewer_batches_leaves_no_stale_spectra(spark, tmp_path):
     recordings, out = write_recordings(tmp_path / "in", 6), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="no folder"):
@@ -220,7 +231,8 @@ def test_large_csv_files_are_split_and_still_ordered_by_name_and_line(spark, tmp
     for name, numbers in parts.items():
         (tmp_path / f"{name}.csv").write_text("a,b,c\n" + "".join(f'EEG,"{n}",v-1\n' for n in numbers))
     (tmp_path / "part 2.csv").write_text('a,b,c\nEEG,3000,"two\nlines"\n')
-    lines = sorted(csv_files.read_spectrum_lines(spark, str(tmp_path)).selectExpr("*", "spark_partition_id()").collect())
+    read = csv_files.read_spectrum_lines(spark, str(tmp_path))
+    lines = sorted(read.selectExpr("*", "spark_partition_id()").collect())
     assert [int(line.value) for line in lines] == list(range(3100)) and lines[3000].id == "two\nlines"
     assert len({line[-1] for line in lines[3:3000]}) >= 4
 
@@ -241,7 +253,8 @@ def test_the_cohort_job_infers_the_resolution_on_request(spark, tmp_path):
     (tmp_path / "spectra.csv").write_text("a,b,c\n" + "".join(f'{c},"{text}",v-{s}\n' for s, c, text in lines))
     (tmp_path / "outcomes.csv").write_text("nsrrid,any_cvd\n" + "".join(f"{s},{s % 2}\n" for s in range(5)))
     paths = [str(tmp_path / name) for name in ("spectra.csv", "outcomes.csv", "cohort")]
-    assert [len(row.features) for row in build_cohort(spark, *paths, infer_resolution=True).members.collect()] == [300] * 4
+    members = build_cohort(spark, *paths, infer_resolution=True).members
+    assert [len(row.features) for row in members.collect()] == [300] * 4
 
 
 def test_any_double_survives_the_hand_over_csv(spark, tmp_path):

@@ -83,7 +83,8 @@ def test_a_hot_subject_is_shared_among_all_tasks(spark, setting, monkeypatch, fi
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     features = spark.range(0, 2000, 1, 8).selectExpr("string(id) AS id", "7L AS subject_id", "array(1D) AS features")
     outcomes = spark.range(500).selectExpr("id AS line_no", "7L AS subject_id", "1 AS label")
-    members = join_outcomes(features, outcomes).selectExpr("id", "outcome_line", "spark_partition_id() AS task").toPandas()
+    joined = join_outcomes(features, outcomes)
+    members = joined.selectExpr("id", "outcome_line", "spark_partition_id() AS task").toPandas()
     assert len(members) == len(members.drop_duplicates(["id", "outcome_line"])) == 2000 * 500
     assert members.task.value_counts(normalize=True).max() < 0.3
 

@@ -144,7 +144,8 @@ def test_a_watched_folder_misses_no_file_and_a_resent_one_wins_a_tie(spark, tmp_
     (watched / "data/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 2)))
     shutil.copystat(watched / "data/resent/v-1.edf", watched / "data/v-1.edf")
     run_until_idle(live.writer(watch_folder(spark, str(watched), str(tmp_path / "seen"))))
-    assert sorted(row.path for row in live.spectra.read().collect()) == ["data/_x.edf"] * 3 + ["data/resent/v-1.edf"] * 3
+    paths = sorted(row.path for row in live.spectra.read().collect())
+    assert paths == ["data/_x.edf"] * 3 + ["data/resent/v-1.edf"] * 3
     assert sorted(live.quarantine.history().select("path", "reason").collect()) == [
         ("data/v-2 (1).edf", "bad_header"),
         ("data/v-3.edf", "bad_header"),
