@@ -24,7 +24,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False) -> DataFrame:
+def prefix_target_examples(
+    turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False
+) -> DataFrame:
     """One example for each assistant turn among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``example_no`` from 0, ``is_last``, ``n_turns``, the formatted ``text`` of the

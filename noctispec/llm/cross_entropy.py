@@ -163,7 +163,8 @@ class _Models:
                 any_word = scale * (n_counted - (n_words + 1) * was_counted)
                 probability[last] = (elsewhere + 1) / (any_word + self.vocabulary_size)[doc]
             else:
-                probability[last] = (elsewhere + self.prior * probability[last]) / (context_count[last - 1] + self.prior)
+                smoothed = elsewhere + self.prior * probability[last]
+                probability[last] = smoothed / (context_count[last - 1] + self.prior)
             context_count[last] = elsewhere
             # As many documents begin as end.
             context_count[starts[:-1]] = context_count[starts[1:] - 1]

@@ -114,7 +114,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tupl
 
 def _agreement(words: str, other_words: str) -> Column:
     """For how many leading words two arrays agree."""
-    return F.expr(f"array_position(array_append(zip_with({words}, {other_words}, (a, b) -> a <=> b), false), false) - 1")
+    equal = f"zip_with({words}, {other_words}, (a, b) -> a <=> b)"
+    return F.expr(f"array_position(array_append({equal}, false), false) - 1")
 
 
 class _Sieve:
@@ -168,5 +169,5 @@ class _Winnower:
         n_onward = np.minimum(window, words.counts[text] - position)
         before = lists(bounds_of(n_before), words.strings(-ranges(1 - word, n_before)))
         onward = lists(bounds_of(n_onward), words.strings(ranges(word, n_onward)))
-        fields = {"window": window, "fingerprint": fingerprint, "position": position, "before": before, "onward": onward}
-        return [words.counts, struct_lists(text, len(words.counts), **fields)]
+        fields = {"window": window, "fingerprint": fingerprint, "position": position}
+        return [words.counts, struct_lists(text, len(words.counts), **fields, before=before, onward=onward)]

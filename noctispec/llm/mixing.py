@@ -20,7 +20,6 @@ from noctispec.llm.words import words_of
 from noctispec.plans.partitioning import hash_stripe, lookup_join
 from noctispec.plans.session import parallelism
 
-_POINTS_PER_CELL = 4096
 _STRIPES_PER_TASK = 4
 _TICKETS = 1 << 62
 
@@ -48,7 +47,12 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 1, block_words: int = 2048, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 1,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> Mix:
     """Share ``budget`` times the corpus's words among the sources by ``weights`` (``source``, ``weight``).
 
@@ -62,20 +66,23 @@ def mix_sources(
     if budget < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the budget cannot be negative, and epochs and blocks cannot be empty")
     spark = docs.sparkSession
+    # Inside a struct, a null source joins like any other.
     origin = F.struct(F.col("source").alias("source")).alias("origin")
-    size, row_no = F.size(words_of("text")).cast("bigint"), F.monotonically_increasing_id()
-    sized = store(docs.select(origin, document_key().alias("document"), size.alias("size"), row_no.alias("row_no")), "sizes")
+    size = F.size(words_of("text")).cast("bigint").alias("size")
+    identity = document_key().alias("document"), F.monotonically_increasing_id().alias("row_no")
+    sized = store(docs.select(origin, size, *identity), "sizes")
     sources = store(_targets(sized, weights.select(origin, "weight"), budget, max_epochs, block_words), "sources")
     placed = lookup_join(sized, sources, ["origin"], hash_stripe(spark, ["row_no"]))
 
     blocks = _blocks(placed, block_words, seed).join(_schedule(sources), ["origin", "block"])
-    columns = ["slot", "offset", "document.doc_id", "origin.source", "epoch", "first_word", "n_words", "size", "document"]
-    pieces = store(blocks.select(*columns, "row_no"), "pieces")
+    columns = ["slot", "offset", "document.doc_id", "origin.source", "epoch", "first_word", "n_words", "size"]
+    pieces = store(blocks.select(*columns, "document", "row_no"), "pieces")
     taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row_no", "left").selectExpr(
         "document.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "origin.source"
     )
-    return Mix(sources.select("origin.source", "weight", "source_size", "target", "quota"), documents, pieces.drop("row_no"))
+    targets = sources.select("origin.source", "weight", "source_size", "target", "quota")
+    return Mix(targets, documents, pieces.drop("row_no"))
 
 
 def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
@@ -92,6 +99,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     """One row per source, with its target, its range of the cumulative weights in blocks, and its stripes."""
     n_stripes = _STRIPES_PER_TASK * parallelism(sized.sparkSession)
     positive = weights.where("weight > 0 AND weight < double('inf')")
+    all_words = f"{float(budget)}D * sum(source_size) OVER ()"
     # Sources reach their caps in the order of cap per weight. Supposing that just those before one have
     # done so gives a lower bound on the words per unit of weight, and the right supposition attains it.
     capped_words = "sum(cap) OVER (ORDER BY try_divide(cap, weight), origin ROWS UNBOUNDED PRECEDING) - cap"
@@ -102,7 +110,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
         .join(positive.groupBy("origin").agg(F.sum(F.col("weight").cast("double")).alias("weight")), "origin", "left")
         .fillna({"weight": 0.0})
         .selectExpr("*", f"if(weight > 0, {max_epochs} * source_size, 0) AS cap")
-        .selectExpr("*", f"try_divide({float(budget)}D * sum(source_size) OVER () - ({capped_words}), {free_weight}) AS level")
+        .selectExpr("*", f"try_divide({all_words} - ({capped_words}), {free_weight}) AS level")
         .selectExpr("*", "least(double(cap), weight * max(level) OVER ()) AS target")
         .selectExpr("*", "bigint(round(target)) AS quota")
         .selectExpr("*", f"(quota + {block_words - 1}) div {block_words} AS n_blocks")
@@ -121,15 +129,17 @@ def _schedule(sources: DataFrame) -> DataFrame:
     The first ``2 ** n_bits`` van der Corput points, counted in steps of ``2 ** -n_bits``, are every whole
     number below that once. So each source gets exactly its blocks, and the spare points stay unused.
     """
-    n_blocks = sources.agg(F.sum("n_blocks")).first()[0] or 0
-    n_bits = max(n_blocks - 1, 1).bit_length()
     spark = sources.sparkSession
+    n_sources, n_blocks = sources.selectExpr("count(*)", "coalesce(sum(n_blocks), 0)").first()
+    n_bits = max(n_blocks - 1, 1).bit_length()
+    # Points find their source by an equi-join on cells, which overlap two sources on average at most.
+    cell_size = n_blocks // max(n_sources, _STRIPES_PER_TASK * parallelism(spark)) + 1
     points = (
         spark.range(0, 1 << n_bits, numPartitions=parallelism(spark))
         .selectExpr("id AS slot", f"bigint(conv(reverse(lpad(bin(id), {n_bits}, '0')), 2, 10)) AS point")
-        .selectExpr("*", f"point div {_POINTS_PER_CELL} AS cell")
+        .selectExpr("*", f"point div {cell_size} AS cell")
     )
-    cells = f"sequence(first_point div {_POINTS_PER_CELL}, (first_point + n_blocks - 1) div {_POINTS_PER_CELL})"
+    cells = f"sequence(first_point div {cell_size}, (first_point + n_blocks - 1) div {cell_size})"
     shares = sources.where("n_blocks > 0").selectExpr("*", f"explode({cells}) AS cell")
     slots = (
         points.join(broadcast_if_small(shares), "cell")

@@ -203,10 +203,11 @@ def _seats_of_outsiders(crowds: DataFrame, components: DataFrame, block_shingles
     )
     block = "if(component = main, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer))"
     partners = "sequence(0, if(component = main, n_outer, n_outer + n_inner) - 1)"
+    tile = "xxhash64(group, least(block, other), greatest(block, other))"
     return (
         _with_group_facts(members, layout)
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
-        .selectExpr("xxhash64(group, least(block, other), greatest(block, other)) AS tile", "doc_id", "component AS node")
+        .selectExpr(f"{tile} AS tile", "doc_id", "component AS node")
     )
 
 

@@ -118,7 +118,8 @@ def _n_repeat_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         def has_twin(this: Column, place: Column) -> Column:
-            return (this["text"] == F.get(windows, place - 1)["text"]) | (this["text"] == F.get(windows, place + 1)["text"])
+            before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
+            return (this["text"] == before) | (this["text"] == after)
 
         spans = F.transform(F.filter(windows, has_twin), lambda twin: F.sequence(twin["start"], twin["start"] + 2))
         return F.size(F.array_distinct(F.flatten(spans)))

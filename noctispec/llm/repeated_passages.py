@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,11 +156,11 @@ def _spelled_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     spans = wanted.groupBy("source_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     source_ids = broadcast_if_small(wanted.select("source_id").distinct())
     sources = texts.withColumnRenamed("doc_id", "source_id").join(source_ids, "source_id", "left_semi")
-    sliced = let(
-        words_of("text"),
-        lambda words: F.transform("spans", lambda span: span.withField("words", F.slice(words, span.start + 1, span.length))),
-    )
-    phrases = sources.distinct().join(spans, "source_id").select("source_id", F.inline(sliced))
+
+    def sliced(words: Column) -> Column:
+        return F.transform("spans", lambda span: span.withField("words", F.slice(words, span.start + 1, span.length)))
+
+    phrases = sources.distinct().join(spans, "source_id").select("source_id", F.inline(let(words_of("text"), sliced)))
     whole = phrases.where("size(words) = length").selectExpr("* EXCEPT (words)", "array_join(words, ' ') AS text")
     return store(whole, "phrase-texts")
 

@@ -55,8 +55,8 @@ class Tokenizer:
         """The ids of a text's tokens."""
         if len(text) <= _LONGEST_NATIVE_SPLIT:
             return self._encoding.encode_to_numpy(text, disallowed_special=())
-        parts = regex.finditer(self._pattern, text)
-        return np.fromiter((token for part in parts for token in self._encoding._encode_single_piece(part[0])), np.uint32)
+        parts = (self._encoding._encode_single_piece(part[0]) for part in regex.finditer(self._pattern, text))
+        return np.fromiter((token for part in parts for token in part), np.uint32)
 
     def spans(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The half-open range of code points of which each of consecutive tokens holds any byte."""
@@ -69,8 +69,9 @@ def join_fields(rows: DataFrame, fields: list[str], separator: str = "\n") -> Da
     texts = [F.coalesce(rows[field], F.lit("")) for field in fields]
     sections, start = [], F.lit(0)
     for field, text in zip(fields, texts):
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), (start + F.length(text)).alias("end")))
-        start = start + F.length(text) + len(separator)
+        end = start + F.length(text)
+        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        start = end + len(separator)
     joined = F.concat_ws(separator, *texts).alias("text")
     return rows.select(*other_columns(rows, ["text", "sections"]), joined, F.array(*sections).alias("sections"))
 

@@ -56,7 +56,8 @@ def test_a_task_sends_few_parcels_however_many_groups_there_are():
 
 def test_components_of_chains_and_stars(spark):
     chain = random.Random(0).sample(range(12), 12)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 200)), (-5, 50), (50, -5), (70, 70), (71, None)]
+    star = [(999, leaf) for leaf in range(100, 200)]
+    links = [*zip(chain, chain[1:]), *star, (-5, 50), (50, -5), (70, 70), (71, None)]
     found = records(connected_components(local_table(spark, links, "a bigint, b bigint")))
     expected = {**dict.fromkeys(range(1, 12), 0), **dict.fromkeys([*range(101, 200), 999], 100), 50: -5}
     assert sorted(bag(found, "node", "component").elements()) == sorted(expected.items())
