@@ -5,23 +5,23 @@ WITH RECURSIVE split AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id,
-           list_distinct([array_to_string(words[i:i + 3], ' ')
-                          FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]) AS shingles
-    FROM split
+), windows AS (
+    SELECT doc_id, string_agg(word, ' ') OVER next_four AS shingle
+    FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split)
+    WINDOW next_four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER next_four = 4
 ), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM (SELECT DISTINCT * FROM windows)
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ), reached AS (
-    SELECT doc_id, doc_id AS other FROM sets
+    SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
-FROM sets JOIN reached USING (doc_id)
-GROUP BY doc_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
+GROUP BY doc_id, size
