@@ -8,6 +8,9 @@ URL-encoded. Both steps are reversible.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noctispec.llm.scratch import store
+from noctispec.plans.partitioning import hash_stripe, lookup_join
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 ASSISTANT = "assistant"
 
@@ -25,7 +28,7 @@ def unescape(text: Column) -> Column:
 
 
 def prefix_target_examples(
-    turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False
+    turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False, share_turns: int = 256
 ) -> DataFrame:
     """One example for each assistant turn among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -36,20 +39,30 @@ def prefix_target_examples(
     its turns and an empty mask, so that no turn is lost.
 
     Null texts and roles are empty. Rows are ordered by turn, null last, then by role and text; repeated
-    rows are turns like any other. Rows with a null ``conv_id`` are one conversation. A conversation must
-    fit in a row, as its last example holds all of it, but its examples are made one at a time.
+    rows are turns like any other. Rows with a null ``conv_id`` are one conversation.
+
+    A conversation must fit in a row, as its last example holds all of it. Its examples grow with the square
+    of its length, so they are made one at a time, and divided into ``n_shares``, one for every
+    ``share_turns`` turns. Each ``share`` of consecutive examples can go to another task.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     parts = turns.select(
-        F.col("conv_id").alias("conv_id"),
+        F.struct(F.col("conv_id").alias("id")).alias("conversation"),
         F.struct(F.isnull("turn"), F.col("turn"), role.alias("role"), text.alias("text")).alias("row"),
     )
-    conversation = Window.partitionBy("conv_id")
-    so_far = conversation.orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = parts.groupBy("conversation").agg(F.ceil(F.count("*") / share_turns).alias("n_shares"))
+    long_ones = store(sizes.where("n_shares > 1"), "long-conversations")
+    shared = (
+        lookup_join(parts, long_ones, ["conversation"], hash_stripe(turns.sparkSession, ["row"]), "left")
+        .selectExpr("conversation.id AS conv_id", "row", "coalesce(n_shares, 1) AS n_shares")
+        .selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+    )
+    keys = "conv_id", "n_shares", "share"
+    conversation = Window.partitionBy(*keys)
     closing = TURN_END + "\n"
     placed = (
-        parts.select("conv_id", "row", F.row_number().over(so_far).alias("n_turns"))
-        .select("conv_id", "n_turns", "row.role", escape(F.col("row.text")).alias("body"))
+        shared.withColumn("n_turns", F.row_number().over(conversation.orderBy("row")))
+        .select(*keys, "n_turns", "row.role", escape(F.col("row.text")).alias("body"))
         .withColumn("written", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(closing)))
         .withColumn("end", F.sum(F.length("written")).over(conversation.orderBy("n_turns")))
     )
@@ -64,10 +77,11 @@ def prefix_target_examples(
     ordered = F.sort_array(F.collect_list(F.struct(cut.alias("cut"), "written"))).alias("turns")
     wanted = f"cut -> cut.is_reply OR ({keep_unanswered} AND cut.n_turns = size(turns))"
     return (
-        placed.groupBy("conv_id")
+        placed.groupBy(*keys)
         .agg(ordered)
-        .selectExpr("conv_id", "concat_ws('', turns.written) AS whole", f"filter(turns.cut, {wanted}) AS cuts")
-        .selectExpr("conv_id", "whole", "size(cuts) AS n_examples", "posexplode(cuts) AS (example_no, cut)")
+        .selectExpr(*keys, "concat_ws('', turns.written) AS whole", f"filter(turns.cut, {wanted}) AS cuts")
+        .selectExpr(*keys, "whole", "size(cuts) AS n_examples", "posexplode(cuts) AS (example_no, cut)")
+        .where("example_no * n_shares div n_examples = share")
         .selectExpr(
             "conv_id",
             "example_no",
@@ -76,6 +90,8 @@ def prefix_target_examples(
             "left(whole, int(cut.end)) AS text",
             "cut.loss_start",
             "cut.loss_end",
+            "share",
+            "n_shares",
         )
     )
 

@@ -102,25 +102,27 @@ def audit_chat_examples(turns: DataFrame) -> DataFrame:
     """
     parsed = F.when(F.col("is_last"), parse_turns(F.col("text")))
     read_back = prefix_target_examples(turns, keep_unanswered=True).select(
-        "conv_id",
+        *["conv_id", "n_shares", "share"],
         F.transform(parsed, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))).alias("turns"),
         F.struct("example_no", trainable_text().alias("text")).alias("reply"),
         F.length("text").alias("length"),
     )
-    gathered = read_back.groupBy("conv_id").agg(
+    shares = read_back.groupBy("conv_id", "n_shares", "share").agg(
         F.flatten(F.collect_list("turns")).alias("turns"),
-        F.sort_array(F.collect_list("reply"))["text"].alias("replies"),
+        F.concat_ws("", F.sort_array(F.collect_list("reply"))["text"]).alias("replies"),
         F.sum("length").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    return gathered.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        _sha256(F.col("turns"), "").alias("turns_sha256"),
-        F.length(F.concat_ws("", "replies")).cast("bigint").alias("loss_chars"),
-        _sha256(F.col("replies"), "").alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+    # Replies are shuffled again only where a conversation has several shares.
+    digest_if_whole = F.expr("max(sha2(replies, 256)) FILTER (WHERE n_shares = 1)")
+    scattered = F.expr("sort_array(collect_list(struct(share, replies)) FILTER (WHERE n_shares > 1)).replies")
+    return shares.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.max_by(_sha256(F.col("turns"), ""), "share").alias("turns_sha256"),
+        F.sum(F.length("replies")).alias("loss_chars"),
+        F.coalesce(digest_if_whole, _sha256(scattered, "")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum("n_examples").alias("n_examples"),
     )
 
 
