@@ -22,15 +22,16 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced
     that would fill over a quarter of the sample is passed over, as are rows with a null. If
     ``balanced``, the room is shared evenly among the labels, so that rare ones are not crowded out.
     """
-    rows = labelled.where(f"label IS NOT NULL AND octet_length(text) <= {max_bytes // 4}").selectExpr(
-        "text", "label", f"{'label' if balanced else 0} AS stratum"
+    rows = labelled.where(f"label IS NOT NULL AND octet_length(text) <= {max_bytes // 4}").select("text", "label")
+    # A load is how many times over the rows would fill their room.
+    own_load = F.expr(f"greatest(count(*) / {max_rows}, sum(octet_length(text)) / {max_bytes}) AS load")
+    load = "load * count(*) OVER ()" if balanced else "sum(load) OVER ()"
+    loads = store(rows.groupBy("label").agg(own_load).selectExpr("label", f"{load} AS load"), "label-loads")
+    drawn = (
+        lookup_join(rows, loads, ["label"], hash_stripe(rows.sparkSession, ["text"]))
+        .selectExpr("text", "label", f"{ticket('text', 'label')} AS ticket", "ticket * load AS priority")
+        .where("priority < 1")
     )
-    load = F.expr(f"greatest(count(*) / {max_rows}, sum(octet_length(text)) / {max_bytes}) AS load")
-    strata = store(rows.groupBy("stratum").agg(load), "strata")
-    drawn = lookup_join(rows, strata, ["stratum"], hash_stripe(rows.sparkSession, ["text"])).selectExpr(
-        "text", "label", f"{ticket('text', 'label')} AS ticket", "load"
-    )
-    drawn = drawn.selectExpr("* EXCEPT (load)", f"ticket * load * {strata.count()} AS priority").where("priority < 1")
     candidates = store(drawn.distinct(), "sample")
 
     # The draw meets the bounds on average; this cut makes them strict.
