@@ -18,9 +18,9 @@ def ticket(*columns: str) -> str:
 def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False) -> DataFrame:
     """At most ``max_rows`` different rows of ``text`` and ``label``, with at most ``max_bytes`` of text.
 
-    Each comes with its random ``ticket``, which depends on the row alone. Texts are taken whole, so one
-    that would fill over a quarter of the sample is passed over, as are rows with a null. If
-    ``balanced``, the room is shared evenly among the labels, so that rare ones are not crowded out.
+    Each comes with a ``ticket``; ordering by it shuffles the sample, with the labels evenly mixed. Texts
+    are taken whole, so one that would fill over a quarter of the sample is passed over, as are rows with a
+    null. If ``balanced``, the room is shared evenly among the labels, so rare ones are not crowded out.
     """
     rows = labelled.where(f"label IS NOT NULL AND octet_length(text) <= {max_bytes // 4}").select("text", "label")
     # A load is how many times over the rows would fill their room.
@@ -29,7 +29,7 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced
     loads = store(rows.groupBy("label").agg(own_load).selectExpr("label", f"{load} AS load"), "label-loads")
     drawn = (
         lookup_join(rows, loads, ["label"], hash_stripe(rows.sparkSession, ["text"]))
-        .selectExpr("text", "label", f"{ticket('text', 'label')} AS ticket", "ticket * load AS priority")
+        .selectExpr("text", "label", "load", f"{ticket('text', 'label')} * load AS priority")
         .where("priority < 1")
     )
     candidates = store(drawn.distinct(), "sample")
@@ -38,4 +38,6 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced
     sizes = candidates.selectExpr("priority", "octet_length(text) AS size").orderBy("priority").limit(max_rows + 1)
     priority, size = (column.to_numpy() for column in sizes.toArrow().columns)
     n_taken = min(np.searchsorted(np.cumsum(size), max_bytes, "right"), max_rows)
-    return candidates.where(F.col("priority") < float(np.append(priority, 1)[n_taken])).drop("priority")
+    bar = float(np.append(priority, 1)[n_taken])
+    place = F.try_divide("priority", F.least("load", F.lit(bar)))
+    return candidates.where(F.col("priority") < bar).select("text", "label", place.alias("ticket"))

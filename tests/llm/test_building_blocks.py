@@ -83,3 +83,9 @@ def test_a_sample_keeps_its_bounds_and_does_not_depend_on_partitioning(samples):
 def test_a_balanced_sample_has_rare_labels_and_no_copies(samples):
     assert bag(samples["by_bytes"], "label")["rare",] >= 10
     assert set(bag(samples["by_bytes"], "text").values()) == {1}
+
+
+def test_ticket_order_mixes_labels_that_were_drawn_at_different_rates(samples):
+    """Otherwise gradient descent would see the common label only at the start, and forget it."""
+    labels = [row["label"] for row in sorted(samples["by_bytes"], key=lambda row: row["ticket"])]
+    assert labels[len(labels) // 2 :].count("common") >= labels.count("common") / 3
