@@ -11,15 +11,16 @@ Only tables with one row per source pass through a single task.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noctispec.llm.columns import document_key
+from noctispec.llm.columns import document_key, let
 from noctispec.llm.scratch import broadcast_if_small, store
 from noctispec.llm.words import words_of
 from noctispec.plans.partitioning import hash_stripe, lookup_join
 from noctispec.plans.session import parallelism
 
+_PIECE_COLUMNS = ("slot", "offset", "doc_id", "source", "epoch", "first_word", "n_words")
 _STRIPES_PER_TASK = 4
 _TICKETS = 1 << 62
 
@@ -31,7 +32,8 @@ class Mix(NamedTuple):
     ``documents``: each input row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
     ``taken``, the words that the mix takes from it, repeats counted.
     ``pieces``: the mix itself, in order of ``slot`` and ``offset``: ``n_words`` from ``first_word`` of a
-    ``document``, with its ``doc_id``, ``size``, ``source`` and ``epoch``. Slot numbers have gaps.
+    document, with its ``doc_id``, ``source`` and ``epoch``. Slot numbers have gaps. ``document`` and
+    ``row_no`` identify the input row for ``with_piece_texts``.
     """
 
     sources: DataFrame
@@ -75,24 +77,30 @@ def mix_sources(
     placed = lookup_join(sized, sources, ["origin"], hash_stripe(spark, ["row_no"]))
 
     blocks = _blocks(placed, block_words, seed).join(_schedule(sources), ["origin", "block"])
-    columns = ["slot", "offset", "document.doc_id", "origin.source", "epoch", "first_word", "n_words", "size"]
-    pieces = store(blocks.select(*columns, "document", "row_no"), "pieces")
+    named = blocks.select("*", "document.doc_id", "origin.source")
+    pieces = store(named.select(*_PIECE_COLUMNS, "document", "row_no"), "pieces")
     taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row_no", "left").selectExpr(
         "document.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "origin.source"
     )
     targets = sources.select("origin.source", "weight", "source_size", "target", "quota")
-    return Mix(targets, documents, pieces.drop("row_no"))
+    return Mix(targets, documents, pieces)
 
 
 def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     """Give the pieces their ``text``: a whole document as it is, a part of one as words joined by spaces."""
     texts = docs.select(document_key().alias("document"), F.col("text").alias("whole")).dropDuplicates(["document"])
-    words = texts.select("document", F.inline(F.array(F.struct("whole", words_of("whole").alias("words")))))
-    part = "array_join(slice(words, int(first_word) + 1, int(n_words)), ' ')"
-    return pieces.join(words, "document").selectExpr(
-        "* EXCEPT (document, size, whole, words)", f"if(n_words = size, whole, {part}) AS text"
-    )
+    # Gathering a row's pieces first has its text split into words once, and only after the shuffle.
+    gathered = pieces.groupBy("document", "row_no").agg(F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("pieces"))
+
+    def with_texts(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            part = F.array_join(F.slice(words, piece["first_word"] + 1, piece["n_words"]), " ")
+            return piece.withField("text", F.when(piece["n_words"] < F.size(words), part).otherwise(F.col("whole")))
+
+        return F.transform("pieces", with_text)
+
+    return gathered.join(texts, "document").select(F.inline(let(words_of("whole"), with_texts)))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int, block_words: int) -> DataFrame:
