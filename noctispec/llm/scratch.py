@@ -9,10 +9,13 @@ from noctispec.plans.workspace import materialize
 # Left alone, a step's shuffle files stay on the executors until the JVM next collects its garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A batch of texts is held several times over on its way to Python, all of it outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000k"}
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took."""
-    with scoped_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with scoped_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES | _SMALL_BATCHES):
         return materialize(rows, purpose)
 
 

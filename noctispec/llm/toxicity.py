@@ -153,7 +153,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         return np.empty(0, np.int64)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 4 << 20):
+        for batch in text_batches(batches):
             sentences, is_toxic = _Sentences(batch["text"]), batch["label"].to_numpy() == 1
             for sentence, hashes in sentences.cues():
                 cues, cue = np.unique(hashes, return_inverse=True)
@@ -176,7 +176,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
     )
-    return np.sort(chosen.toArrow()["cue"].to_numpy())
+    return np.sort(store(chosen, "cues").toArrow()["cue"].to_numpy())
 
 
 class _Bags(NamedTuple):
