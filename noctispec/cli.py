@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from noctispec.jobs.cohort import build_cohort, load_cohort
+from noctispec.jobs.cohort import build_cohort, build_cohorts_by_resolution, load_cohort
 from noctispec.jobs.diagnosis import recordings_to_diagnosis
 from noctispec.jobs.evaluation import Evaluation, evaluate_classifier
 from noctispec.jobs.extraction import extract_features, screen_recordings
@@ -17,7 +17,7 @@ from noctispec.operators.class_weights import WEIGHTINGS
 from noctispec.operators.recordings import validate_recordings
 from noctispec.operators.splits import SPLITS
 from noctispec.plans.session import SMALL_TASKS, scoped_defaults
-from noctispec.settings import FEATURES, FRAMING, FeatureSpec, Framing
+from noctispec.settings import FEATURES, FRAMING, NOMINAL_RATES, FeatureSpec, Framing
 from noctispec.sources.csv_files import read_outcome_lines
 from noctispec.sources.recording_files import read_folder
 
@@ -30,7 +30,7 @@ def _spec(args: argparse.Namespace) -> FeatureSpec:
 
     settings = zip(args.channels, per_channel(args.frame_length), per_channel(args.hop))
     framing = {channel: Framing(length, hop, args.taper_ratio) for channel, length, hop in settings}
-    return FeatureSpec(tuple(args.channels), framing, args.resolution)
+    return FeatureSpec(tuple(args.channels), framing, args.resolution, NOMINAL_RATES if args.downsample else None)
 
 
 def _show(evaluation: Evaluation) -> None:
@@ -58,16 +58,21 @@ def cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     build_cohort(spark, *inputs, args.output, args.mode, spec=_spec(args), infer_resolution=args.infer_resolution)
 
 
+def cohorts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build one cohort for each resolution that the spectra have."""
+    build_cohorts_by_resolution(spark, args.spectra, args.outcomes, args.output, args.mode, channels=args.channels)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a cross-validated logistic model on a stored cohort."""
-    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.weighting, args.folds))
-    train_classifier(load_cohort(spark, args.cohort), output, args.weighting, args.folds)
+    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.resolution, args.weighting, args.folds))
+    train_classifier(load_cohort(spark, args.cohort, args.resolution), output, args.weighting, args.folds)
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a trained model's confusion matrix, ROC curve and AUC on one set of a stored cohort."""
-    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.training, args.set))
-    members = load_cohort(spark, args.cohort).members
+    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.resolution, args.training, args.set))
+    members = load_cohort(spark, args.cohort, args.resolution).members
     _show(evaluate_classifier(members, load_models(spark, args.training), output, args.set))
 
 
@@ -106,7 +111,7 @@ _PATHS = {
     "recordings": "folder whose subfolder holds the .edf files",
     "spectra": "folder of spectra CSV files",
     "outcomes": "outcomes CSV",
-    "cohort": "output folder of the cohort command",
+    "cohort": "output folder of the cohort or cohorts command",
     "training": "output folder of the train command",
     "store": "folder of the stored table",
     "delivery": "a name for this delivery; repeating it changes nothing",
@@ -115,17 +120,19 @@ _PATHS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    saving, features, reading, batching, fitting = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    saving, features, reading, batching, fitting, picking = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     saving.add_argument("--mode", choices=SAVE_MODES, default=SAVE_MODES[0], help="what to do if the output exists")
     features.add_argument("--channels", nargs="+", default=FEATURES.channels, help="labels, in feature order")
     features.add_argument("--frame-length", nargs="+", type=int, default=[FRAMING.length], help="samples per frame")
     features.add_argument("--hop", nargs="+", type=int, default=[FRAMING.hop], help="samples between frames")
     features.add_argument("--taper-ratio", type=float, default=FRAMING.taper_ratio, help="tapered share of a frame")
     features.add_argument("--resolution", type=int, default=FEATURES.resolution, help="values per spectrum")
+    features.add_argument("--downsample", action="store_true", help="lower signals to their nominal rate first")
     reading.add_argument("--subfolder", default="data", help="where the files lie; '' for the folder itself")
     batching.add_argument("--batches", type=int, help="batches that a resumed run can keep; by default, by size")
     fitting.add_argument("--weighting", choices=WEIGHTINGS, default=WEIGHTINGS[0], help="class weights")
     fitting.add_argument("--folds", type=int, default=10, help="cross-validation folds")
+    picking.add_argument("--resolution", type=int, help="which of several cohorts; by default the first recording's")
 
     parser = argparse.ArgumentParser(prog="noctispec", description="Spectral features and diagnosis models.")
     commands = parser.add_subparsers(required=True)
@@ -141,8 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--single-file", action="store_true", help="deliver one CSV file")
     joining = add(cohort, "spectra outcomes output", saving, features)
     joining.add_argument("--infer-resolution", action="store_true", help="use the resolution that most spectra have")
-    add(train, "cohort output", saving, fitting)
-    evaluating = add(evaluate, "cohort training output", saving)
+    sorting = add(cohorts, "spectra outcomes output", saving)
+    sorting.add_argument("--channels", nargs="+", default=FEATURES.channels, help="labels, in feature order")
+    add(train, "cohort output", saving, fitting, picking)
+    evaluating = add(evaluate, "cohort training output", saving, picking)
     evaluating.add_argument("--set", type=str.lower, choices=SPLITS, default="test", help="members to evaluate on")
     add(diagnose, "recordings outcomes output", saving, features, reading, batching, fitting)
     add(screen, "recordings training output", saving, features, reading)

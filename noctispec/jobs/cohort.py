@@ -1,25 +1,28 @@
 """The cohort job: from spectra and outcomes to labelled, standardised members split into train and test."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.cohort import (
     MEMBER_KEYS,
     excluded_recordings,
+    first_resolution,
     gather_all_recordings,
     join_outcomes,
     parse_outcomes,
     unlabelled_subjects,
 )
-from noctispec.operators.scaling import Scaler, fit_scaler, standardize
+from noctispec.operators.scaling import Scaler, fit_scaler, standardize, standardize_within
 from noctispec.operators.spectra import complete_features, usual_resolution
-from noctispec.operators.splits import holdout_split, holdout_split_by_subject, select_split
+from noctispec.operators.splits import holdout_split, holdout_split_by_subject, holdout_split_within, select_split
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import materialize
-from noctispec.settings import FEATURES, FeatureSpec
+from noctispec.settings import CHANNELS, FEATURES, FeatureSpec
 from noctispec.sources import csv_files
 
 
@@ -77,12 +80,36 @@ def build_cohort(
     With ``infer_resolution``, spectra must have the resolution that most recordings have, not that of ``spec``.
     """
     output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, spec, infer_resolution))
-    lines = side_by_side(
+    return store_cohort(*_read_lines(spark, spectra_folder, outcomes_file), output, spec, infer_resolution)
+
+
+def _read_lines(spark: SparkSession, spectra_folder: str, outcomes_file: str) -> list[DataFrame]:
+    return side_by_side(
         spark,
         lambda: csv_files.read_spectrum_lines(spark, spectra_folder),
         lambda: csv_files.read_outcome_lines(spark, outcomes_file),
     )
-    return store_cohort(*lines, output, spec, infer_resolution)
+
+
+def _parse(spectrum_lines: DataFrame, outcome_lines: DataFrame, channels: Sequence[str]) -> list[DataFrame]:
+    return side_by_side(
+        spectrum_lines.sparkSession,
+        lambda: materialize(gather_all_recordings(spectrum_lines, channels), "recordings"),
+        lambda: materialize(parse_outcomes(outcome_lines), "outcomes"),
+    )
+
+
+def _enrol(
+    gathered: DataFrame, outcomes: DataFrame, output: JobOutput, channels: Sequence[str], resolution: int | None
+) -> list[DataFrame]:
+    """The members and the excluded recordings. The latter are stored, as are the subjects that lack a label."""
+    features = complete_features(gathered, resolution)
+    return side_by_side(
+        output.spark,
+        lambda: materialize(join_outcomes(features, outcomes), "members"),
+        lambda: output.table("excluded_recordings", excluded_recordings(gathered, outcomes, channels, resolution)),
+        lambda: output.table("unlabelled_subjects", unlabelled_subjects(features, outcomes)),
+    )[:2]
 
 
 def store_cohort(
@@ -100,22 +127,10 @@ def store_cohort(
     spark = output.spark
     if output.is_finished("members"):
         return load_cohort(spark, output.folder)
-    gathered, outcomes = side_by_side(
-        spark,
-        lambda: materialize(gather_all_recordings(spectrum_lines, spec.channels), "recordings"),
-        lambda: materialize(parse_outcomes(outcome_lines), "outcomes"),
-    )
+    gathered, outcomes = _parse(spectrum_lines, outcome_lines, spec.channels)
     if infer_resolution:
         spec = replace(spec, resolution=usual_resolution(gathered) or spec.resolution)
-    features = complete_features(gathered, spec.resolution)
-    members, _, excluded = side_by_side(
-        spark,
-        lambda: materialize(join_outcomes(features, outcomes), "members"),
-        lambda: output.table("unlabelled_subjects", unlabelled_subjects(features, outcomes)),
-        lambda: output.table(
-            "excluded_recordings", excluded_recordings(gathered, outcomes, spec.channels, spec.resolution)
-        ),
-    )
+    members, excluded = _enrol(gathered, outcomes, output, spec.channels, spec.resolution)
     divided, scaler, _ = side_by_side(
         spark,
         lambda: holdout_split(members),
@@ -125,12 +140,56 @@ def store_cohort(
     return Cohort(output.table("members", standardize(divided, scaler)), scaler)
 
 
+def build_cohorts_by_resolution(
+    spark: SparkSession,
+    spectra_folder: str,
+    outcomes_file: str,
+    output_folder: str,
+    mode: str = "errorifexists",
+    *,
+    channels: Sequence[str] = CHANNELS,
+) -> DataFrame:
+    """Build one cohort for each resolution that the spectra have, all in the same passes, and return their members.
+
+    Each is split and scaled as ``build_cohort`` would at that resolution, and the same tables are
+    written. ``members`` and ``scaler`` also have ``resolution``, and ``is_inferred``, which marks the
+    resolution of the first recording. ``load_cohort`` picks one cohort out of them.
+    """
+    output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, tuple(channels)))
+    if output.is_finished("members"):
+        return spark.read.parquet(output.path("members"))
+    spectrum_lines, outcome_lines = _read_lines(spark, spectra_folder, outcomes_file)
+    gathered, outcomes = _parse(spectrum_lines, outcome_lines, channels)
+    (enrolled, excluded), inferred = side_by_side(
+        spark,
+        lambda: _enrol(gathered, outcomes, output, channels, None),
+        lambda: first_resolution(gathered, spectrum_lines),
+    )
+    members = enrolled.selectExpr("*", f"int(size(features) DIV {len(channels)}) AS resolution")
+    is_inferred = F.col("resolution").eqNullSafe(inferred).alias("is_inferred")
+    divided, fitted, _ = side_by_side(
+        spark,
+        lambda: holdout_split_within(members, "resolution"),
+        lambda: output.table("scaler", fit_scaler(members, "resolution").select("*", is_inferred)),
+        lambda: output.report("summary", {**_head_count(members, excluded), "inferred_resolution": inferred}),
+    )
+    return output.table("members", standardize_within(divided, fitted, "resolution").select("*", is_inferred))
+
+
 def _head_count(members: DataFrame, excluded: DataFrame) -> dict[str, int]:
     """The number of members, and of recordings left out for each reason."""
     fates = members.selectExpr("'members' AS reason").unionByName(excluded.select("reason"))
     return {"members": 0, **dict(sorted(fates.groupBy("reason").count().collect()))}
 
 
-def load_cohort(spark: SparkSession, folder: str) -> Cohort:
-    """The cohort that ``build_cohort`` stored in ``folder``."""
-    return Cohort(spark.read.parquet(f"{folder}/members"), Scaler.from_table(spark.read.parquet(f"{folder}/scaler")))
+def load_cohort(spark: SparkSession, folder: str, resolution: int | None = None) -> Cohort:
+    """The cohort stored in ``folder``. Of several, the one at ``resolution``, or by default the inferred one."""
+    members, fitted = spark.read.parquet(f"{folder}/members"), spark.read.parquet(f"{folder}/scaler")
+    if "resolution" in members.columns:
+        chosen = F.col("is_inferred") if resolution is None else F.col("resolution") == resolution
+        members, fitted = members.where(chosen), fitted.where(chosen)
+        if fitted.isEmpty():
+            raise ValueError(f"{folder} holds no cohort at the resolution {resolution or 'of its first recording'}")
+    elif resolution is not None:
+        raise ValueError(f"{folder} holds a single cohort, so there is no resolution to choose")
+    return Cohort(members, Scaler.from_table(fitted))

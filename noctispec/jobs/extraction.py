@@ -10,6 +10,7 @@ from noctispec.functions.numbers import all_finite
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.periodogram import periodogram
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
+from noctispec.operators.resampling import downsampled_periodogram, downsampling_factors
 from noctispec.operators.scoring import predict
 from noctispec.operators.spectra import assemble_features, count_and_preview
 from noctispec.operators.welch import welch_psd
@@ -27,17 +28,22 @@ FILE_COLUMNS = ("id", "path", "status", "channels")
 
 @dataclass(frozen=True)
 class Extraction:
-    """What the feature job produced. ``spectra`` has ``id``, ``channel`` and ``spectrum``."""
+    """What the feature job produced. ``spectra`` has ``id``, ``channel`` and ``spectrum``.
+
+    If the job was given nominal rates, ``factors`` says by how much each signal's rate was lowered.
+    """
 
     spectra: DataFrame
     quarantine: DataFrame
     csv_folder: str
     n_rows: int
+    factors: DataFrame | None
 
 
 def spectra_of(validated: DataFrame, spec: FeatureSpec = FEATURES, carry: tuple[str, ...] = ("id",)) -> DataFrame:
     """The log spectrum of each channel of the usable recordings, after their ``carry`` columns."""
-    return periodogram(EdfSignals(validated, carry), spec.framing, spec.resolution)
+    signals = EdfSignals(validated, carry)
+    return downsampled_periodogram(signals, spec) if spec.rates else periodogram(signals, spec.framing, spec.resolution)
 
 
 def extract_features(
@@ -97,7 +103,8 @@ def extract_validated(
     )
     n_rows = shown[0].n_rows if shown else 0
     output.report("summary", {"n_rows": n_rows, "preview": [dict(zip(abridged.columns, row)) for row in shown]})
-    return Extraction(staged, quarantine, csv_folder, n_rows)
+    factors = None if spec.rates is None else output.table("factors", downsampling_factors(catalog, spec.rates))
+    return Extraction(staged, quarantine, csv_folder, n_rows, factors)
 
 
 def _planned_batches(catalog: DataFrame, output: JobOutput) -> int:

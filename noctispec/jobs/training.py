@@ -16,10 +16,10 @@ from noctispec.operators.cohort import MEMBER_KEYS
 from noctispec.operators.cross_validation import CrossValidation, cross_validate, fold_scores, fold_winners
 from noctispec.operators.scaling import Scaler
 from noctispec.operators.scoring import MODEL_SCHEMA, predict
-from noctispec.operators.splits import SPLITS
+from noctispec.operators.splits import SPLITS, select_split, stratified_folds
 from noctispec.plans.arrow import local_table
 from noctispec.plans.concurrency import side_by_side
-from noctispec.plans.partitioning import collect_at_most
+from noctispec.plans.partitioning import collect_at_most, hash_stripe, lookup_join
 from noctispec.settings import CHANNELS
 
 
@@ -108,6 +108,17 @@ def _store(
     return Training(*stored, summary)
 
 
+def scores_with_folds(trained: Training, n_folds: int = 10) -> DataFrame:
+    """The scores of a job with ``n_folds``, with each member's ``fold`` and its winner's ``c`` and ``objective``.
+
+    All three are null for test members.
+    """
+    roster = select_split(trained.scores, "train").where("model_id = 1").select(*MEMBER_KEYS, "label")
+    folded = trained.scores.join(stratified_folds(roster, n_folds).drop("label"), list(MEMBER_KEYS), "left")
+    winners = trained.fold_scores.where("is_best").select("model_id", "fold", "c", "objective")
+    return lookup_join(folded, winners, ["model_id", "fold"], hash_stripe(roster.sparkSession, MEMBER_KEYS), "left")
+
+
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
     """The models, with their scalers, that a training job stored in ``folder``."""
     return spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/models")

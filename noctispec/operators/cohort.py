@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers, literals
 from noctispec.functions.numbers import all_finite
-from noctispec.operators.spectra import gather_channels, parse_lines
+from noctispec.operators.spectra import gather_channels, parse_lines, valid_spectra
 from noctispec.plans.partitioning import hash_stripe, lookup_join
 from noctispec.plans.workspace import materialize
 from noctispec.settings import CHANNELS, RESOLUTION
@@ -70,18 +70,33 @@ def unlabelled_subjects(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def gather_all_recordings(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """``gather_channels`` for every recording that the lines name, even if none of its lines is valid."""
-    parsed = parse_lines(lines.where("id <> ''"))
-    return gather_channels(parsed.withColumn("line_no", F.expr("if(status = 'ok', line_no, NULL)")), channels)
+    """``gather_channels`` for every recording that the lines name, even if none of its lines is valid.
+
+    ``first_line`` and ``first_channel`` are those of its earliest valid line, of whatever channel.
+    """
+    parsed = parse_lines(lines.where("id <> ''")).withColumn("line_no", F.expr("if(status = 'ok', line_no, NULL)"))
+    return gather_channels(parsed, channels, first_line="min(line_no)", first_channel="min_by(channel, line_no)")
+
+
+def first_resolution(gathered: DataFrame, lines: DataFrame) -> int | None:
+    """The length of the latest spectrum of the recording and channel that the earliest valid line names."""
+    first = gathered.select("first_line", "id", "first_channel").dropna().orderBy("first_line").first()
+    if first is None:
+        return None
+    own = valid_spectra(lines.where((F.col("id") == first.id) & (F.col("channel") == first.first_channel)))
+    return own.agg(F.expr("max_by(size(spectrum), line_no)")).first()[0]
 
 
 def excluded_recordings(
-    gathered: DataFrame, outcomes: DataFrame, channels: Sequence[str] = CHANNELS, resolution: int = RESOLUTION
+    gathered: DataFrame, outcomes: DataFrame, channels: Sequence[str] = CHANNELS, resolution: int | None = RESOLUTION
 ) -> DataFrame:
-    """The gathered recordings that give no member, with the first ``reason`` and the ``channels`` at fault."""
+    """The gathered recordings that give no member, with the first ``reason`` and the ``channels`` at fault.
+
+    Without a ``resolution``, a spectrum has the wrong length if the recording's first channel has another.
+    """
     faults = {
         "missing_channel": "spectra[i] IS NULL",
-        "wrong_length": f"size(spectra[i]) <> {resolution}",
+        "wrong_length": f"size(spectra[i]) <> {resolution or 'size(spectra[0])'}",
         "not_finite": f"NOT {all_finite('spectra[i]')}",
     }
     at_fault = [

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from noctispec.functions import literals
 from noctispec.functions.arrays import elements
-from noctispec.plans.partitioning import collect_at_most
+from noctispec.plans.partitioning import collect_at_most, hash_stripe, lookup_join
+from noctispec.plans.workspace import materialize
 
 MAX_FEATURES = 100_000
 
 
-def fit_scaler(rows: DataFrame) -> DataFrame:
-    """Per feature ``pos``: the count ``n``, ``mean`` and ``scale``. A constant feature has scale 1."""
+def fit_scaler(rows: DataFrame, *groups: str) -> DataFrame:
+    """Per group, if any, and feature ``pos``: the count ``n``, ``mean`` and ``scale``, which is 1 for a constant."""
     return (
-        rows.selectExpr(elements("features", "pos", "x"))
-        .groupBy("pos")
+        rows.selectExpr(*groups, elements("features", "pos", "x"))
+        .groupBy(*groups, "pos")
         .agg(
             F.expr("count(*) AS n"),
             F.expr("if(min(x) = max(x), min(x), avg(x)) AS mean"),
@@ -45,3 +46,11 @@ def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     means, scales = literals.doubles(scaler.means), literals.doubles(scaler.scales)
     z_scores = f"transform(features, (x, i) -> (x - get({means}, i)) / get({scales}, i))"
     return rows.withColumn("standardized", F.expr(z_scores))
+
+
+def standardize_within(rows: DataFrame, fitted: DataFrame, group: str) -> DataFrame:
+    """As ``standardize``, with each group's own means and scales out of a table from ``fit_scaler``."""
+    scalers = fitted.groupBy(group).agg(F.expr("sort_array(collect_list(struct(pos, mean, scale))) AS scaler"))
+    paired = lookup_join(rows, materialize(scalers, "scalers"), [group], hash_stripe(rows.sparkSession))
+    z_scores = "zip_with(features, scaler, (x, fit) -> (x - fit.mean) / fit.scale)"
+    return paired.selectExpr("* EXCEPT (scaler)", f"{z_scores} AS standardized")

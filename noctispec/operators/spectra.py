@@ -61,24 +61,29 @@ def feature_layout(spectra: DataFrame) -> DataFrame:
     )
 
 
-def gather_channels(spectra: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def gather_channels(spectra: DataFrame, channels: Sequence[str] = CHANNELS, **aggregates: str) -> DataFrame:
     """Per recording: its ``subject_id``, and ``spectra``, each channel's latest spectrum or null.
 
     One aggregation both picks the winners and pivots them, and it also runs on a stream. Input
-    without ``line_no`` must hold at most one spectrum per recording and channel.
+    without ``line_no`` must hold at most one spectrum per recording and channel. Any ``aggregates``
+    over the recording's lines are added under their names.
     """
     order = "line_no" if "line_no" in spectra.columns else "0"
     winners = ", ".join(
         f"max_by(spectrum, if(channel = {literals.text(channel)}, {order}, NULL))" for channel in channels
     )
-    gathered = spectra.groupBy("id").agg(F.expr(f"array({winners}) AS spectra"))
-    return gathered.selectExpr("id", f"{identifiers.subject_id('id')} AS subject_id", "spectra")
+    more = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    gathered = spectra.groupBy("id").agg(F.expr(f"array({winners}) AS spectra"), *more)
+    return gathered.selectExpr("id", f"{identifiers.subject_id('id')} AS subject_id", "spectra", *aggregates)
+
+
+def _complete(gathered: DataFrame, resolution: int | None) -> DataFrame:
+    return gathered.where(f"forall(spectra, s -> s IS NOT NULL AND size(s) = {resolution or 'size(spectra[0])'})")
 
 
 def usual_resolution(gathered: DataFrame) -> int | None:
     """The resolution at which the most recordings have every channel; the higher one on a tie."""
-    complete = gathered.where("forall(spectra, s -> s IS NOT NULL AND size(s) = size(spectra[0]))")
-    return complete.agg(F.expr("-mode(-size(spectra[0]), true)")).first()[0]
+    return _complete(gathered, None).agg(F.expr("-mode(-size(spectra[0]), true)")).first()[0]
 
 
 def with_features(gathered: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
@@ -87,11 +92,12 @@ def with_features(gathered: DataFrame, resolution: int = RESOLUTION) -> DataFram
     return counted.selectExpr("* EXCEPT (spectra)", "if(n_ready = size(spectra), flatten(spectra), NULL) AS features")
 
 
-def complete_features(gathered: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
-    """``id``, ``subject_id`` and ``features`` of the gathered recordings that have every channel in full."""
-    return gathered.where(f"forall(spectra, s -> size(s) = {resolution})").selectExpr(
-        "id", "subject_id", "flatten(spectra) AS features"
-    )
+def complete_features(gathered: DataFrame, resolution: int | None = RESOLUTION) -> DataFrame:
+    """``id``, ``subject_id`` and ``features`` of the gathered recordings that have every channel in full.
+
+    Without a ``resolution``, a recording's channels need only be equally long.
+    """
+    return _complete(gathered, resolution).selectExpr("id", "subject_id", "flatten(spectra) AS features")
 
 
 def assemble_features(

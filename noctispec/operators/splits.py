@@ -11,7 +11,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from noctispec.operators.cohort import MEMBER_KEYS
-from noctispec.plans.lottery import Lottery
+from noctispec.plans.lottery import Lottery, last_tickets, ticket
+from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.workspace import materialize
 from noctispec.settings import SEED, TEST_SHARE
 
 SPLITS = ("train", "test")
@@ -29,10 +31,15 @@ def select_split(rows: DataFrame, name: str = "test") -> DataFrame:
     return rows.where(f"split = '{split_name(name)}'")
 
 
-def _split(members: DataFrame, units: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
+def _exact_share(test_share: float) -> Fraction:
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie within 0..1, got {test_share}")
-    is_test = Lottery(units, keys, seed).is_among_first(lambda n: math.ceil(n * Fraction(str(test_share))))
+    return Fraction(str(test_share))
+
+
+def _split(members: DataFrame, units: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
+    share = _exact_share(test_share)
+    is_test = Lottery(units, keys, seed).is_among_first(lambda n: math.ceil(n * share))
     return members.selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
 
 
@@ -48,6 +55,14 @@ def holdout_split_by_subject(members: DataFrame, test_share: float = TEST_SHARE,
     return _split(members, members.select("subject_id").distinct(), ["subject_id"], test_share, seed)
 
 
+def holdout_split_within(members: DataFrame, group: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The ``holdout_split`` of several cohorts at once, told apart by the column ``group``, which is never null."""
+    last = materialize(last_tickets(members, group, MEMBER_KEYS, seed, _exact_share(test_share)), "last-tickets")
+    compared = lookup_join(members, last, [group], hash_stripe(members.sparkSession, MEMBER_KEYS), "left")
+    is_test = f"{ticket(MEMBER_KEYS, seed)} <= last_ticket"
+    return compared.selectExpr("* EXCEPT (last_ticket)", f"if({is_test}, 'test', 'train') AS split")
+
+
 def stratified_folds(
     members: DataFrame, n_folds: int = 10, seed: int = SEED, keys: Sequence[str] = MEMBER_KEYS
 ) -> DataFrame:

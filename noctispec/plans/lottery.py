@@ -6,6 +6,7 @@ buckets tells where each one starts, and only the rows within a bucket are ever
 """
 
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +18,37 @@ from noctispec.plans.session import parallelism
 _MAX_BUCKET_BITS = 16
 
 
+def ticket(keys: Sequence[str], seed: int, stratum: str = "0") -> str:
+    """SQL for a row's ticket. Having no sign, tickets sort in the same order as the buckets of their leading bits."""
+    columns = ", ".join(keys)
+    leading, tiebreak = f"shiftrightunsigned(xxhash64({seed}L, {columns}), 1)", f"xxhash64({columns}, {seed}L)"
+    return f"named_struct('stratum', bigint({stratum}), 'leading', {leading}, 'tiebreak', {tiebreak})"
+
+
+def _bucket_bits(rows: DataFrame) -> int:
+    return min(_MAX_BUCKET_BITS, (16 * parallelism(rows.sparkSession)).bit_length())
+
+
+def last_tickets(rows: DataFrame, group: str, keys: Sequence[str], seed: int, share: Fraction) -> DataFrame:
+    """Per ``group``, the ``last_ticket`` among the first ``share`` of its rows, rounded up.
+
+    Each group is drawn as a ``Lottery`` of its own would draw it, but any number of them share two passes.
+    """
+    drawn = rows.selectExpr(group, f"{ticket(keys, seed)} AS ticket").selectExpr(
+        "*", f"shiftright(ticket['leading'], {63 - _bucket_bits(rows)}) AS bucket"
+    )
+    size = f"sum(count) OVER (PARTITION BY {group})"
+    wanted = f"({size} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    earlier = f"sum(count) OVER (PARTITION BY {group} ORDER BY bucket) - count"
+    buckets = drawn.groupBy(group, "bucket").count().selectExpr("*", f"{wanted} - ({earlier}) AS last_place")
+    return (
+        drawn.join(buckets.where("last_place BETWEEN 1 AND count"), [group, "bucket"])
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {group}, bucket ORDER BY ticket) AS place")
+        .where("place = last_place")
+        .selectExpr(group, "ticket AS last_ticket")
+    )
+
+
 class Lottery:
     """The shuffled order of ``rows``, which must be unique in ``keys``.
 
@@ -24,14 +56,10 @@ class Lottery:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], seed: int, stratum: str = "0", n_strata: int = 1):
-        columns = ", ".join(keys)
-        # Without a sign, tickets sort in the same order as the buckets of their leading bits.
-        leading = f"shiftrightunsigned(xxhash64({seed}L, {columns}), 1)"
-        tiebreak = f"xxhash64({columns}, {seed}L)"
-        bits = min(_MAX_BUCKET_BITS, (16 * parallelism(rows.sparkSession)).bit_length())
+        bits = _bucket_bits(rows)
         self._rows = rows
-        self._ticket = f"named_struct('stratum', bigint({stratum}), 'leading', {leading}, 'tiebreak', {tiebreak})"
-        self._bucket = f"int(shiftleft({stratum}, {bits}) + shiftright({leading}, {63 - bits}))"
+        self._ticket = ticket(keys, seed, stratum)
+        self._bucket = f"int(shiftleft({stratum}, {bits}) + shiftright({self._ticket}['leading'], {63 - bits}))"
 
         counted = rows.groupBy(F.expr(f"{self._bucket} AS bucket")).count().toArrow()
         sizes = np.zeros(n_strata << bits, dtype=np.int64)

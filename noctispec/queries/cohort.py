@@ -20,6 +20,10 @@ def _restored_outcomes(spark: SparkSession, study: str) -> str:
     return folder
 
 
+def _restored_inputs(spark: SparkSession, study: str) -> list[str]:
+    return side_by_side(spark, lambda: restored_spectra_csv(spark, study), lambda: _restored_outcomes(spark, study))
+
+
 def _roster(spark: SparkSession, study: str) -> DataFrame:
     return materialize(members(spark, study).drop("features"), "roster")
 
@@ -52,14 +56,19 @@ def excluded_recordings(spark: SparkSession, study: str) -> DataFrame:
 
 def build_cohort(spark: SparkSession, study: str) -> DataFrame:
     """The cohort job run on the restored CSV files: every stored member's standardised features."""
-    spectra_folder, outcomes_folder = side_by_side(
-        spark, lambda: restored_spectra_csv(spark, study), lambda: _restored_outcomes(spark, study)
-    )
-    built = cohort_job.build_cohort(spark, spectra_folder, outcomes_folder, fresh_folder(spark, "cohort"))
+    built = cohort_job.build_cohort(spark, *_restored_inputs(spark, study), fresh_folder(spark, "cohort"))
     values = built.members.selectExpr("*", elements("standardized", "pos", "z"))
     return values.select("id", "outcome_line", "pos", "subject_id", "label", "split", "z")
 
 
+def build_cohorts_by_resolution(spark: SparkSession, study: str) -> DataFrame:
+    """The same for every resolution found in the spectra, marking that of the first recording."""
+    inputs = _restored_inputs(spark, study)
+    built = cohort_job.build_cohorts_by_resolution(spark, *inputs, fresh_folder(spark, "cohorts"))
+    values = built.selectExpr("*", elements("standardized", "pos", "z"))
+    return values.select("id", "outcome_line", "pos", "resolution", "is_inferred", "subject_id", "label", "split", "z")
+
+
 def fit_scaler(spark: SparkSession, study: str) -> DataFrame:
     """The stored mean and scale of every feature over the whole cohort."""
     return new_output(spark, "scaler").table("scaler", scaling.fit_scaler(members(spark, study)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from noctispec.functions import literals
 from noctispec.jobs import diagnosis, evaluation, training
 from noctispec.jobs.cohort import Cohort, prepare_cohort
-from noctispec.operators import cross_validation, scoring
+from noctispec.operators import comparison, cross_validation, scoring
 from noctispec.operators.class_weights import WEIGHTINGS
 from noctispec.operators.cohort import join_outcomes
 from noctispec.operators.scaling import Scaler, fit_scaler
@@ -16,7 +16,7 @@ from noctispec.operators.splits import SPLITS, holdout_split
 from noctispec.operators.welch import log_densities, welch_psd
 from noctispec.plans.workspace import fresh_folder, materialize
 from noctispec.queries.common import features, files, members, new_output, outcomes, validated_files
-from noctispec.settings import CHANNELS, FRAMING
+from noctispec.settings import CHANNELS, FEATURES, FRAMING, FeatureSpec, Framing
 from noctispec.sources.edf_body import EdfSignals
 from noctispec.sources.study import read_table
 
@@ -108,11 +108,21 @@ def train_on_welch_features(spark: SparkSession, study: str) -> DataFrame:
     return trained.scores.select(*_SCORE_COLUMNS)
 
 
+def _train_on_recordings(spark: SparkSession, study: str, spec: FeatureSpec) -> training.Training:
+    inputs = files(spark, study), read_table(spark, study, "outcome_lines")
+    return diagnosis.recordings_to_diagnosis(*inputs, fresh_folder(spark, "diagnosis"), spec=spec).training
+
+
 def recordings_to_diagnosis(spark: SparkSession, study: str) -> DataFrame:
     """A diagnosis for every labelled raw recording, from extraction and training in one run."""
-    outcome_lines = read_table(spark, study, "outcome_lines")
-    run = diagnosis.recordings_to_diagnosis(files(spark, study), outcome_lines, fresh_folder(spark, "diagnosis"))
-    return run.training.scores.select(*_SCORE_COLUMNS)
+    return _train_on_recordings(spark, study, FEATURES).scores.select(*_SCORE_COLUMNS)
+
+
+def train_on_wide_spectra(spark: SparkSession, study: str) -> DataFrame:
+    """The same on 3,072 distinct features from finely resolved spectra, with each member's fold and its winner."""
+    spec = FeatureSpec(framing=Framing(length=2048, hop=1024), resolution=1024)
+    scores = training.scores_with_folds(_train_on_recordings(spark, study, spec))
+    return scores.select("id", "outcome_line", "label", "split", "fold", "c", "objective", "probability", "prediction")
 
 
 def predict(spark: SparkSession, study: str) -> DataFrame:
@@ -121,6 +131,11 @@ def predict(spark: SparkSession, study: str) -> DataFrame:
     return scores.select("model_id", "id", "margin", "probability", "prediction")
 
 
+def compare_models(spark: SparkSession, study: str) -> DataFrame:
+    """The AUC difference of every two saved models on the whole cohort, with its paired standard error."""
+    return comparison.compare_models(members(spark, study), read_table(spark, study, "saved_models"))
+
+
 def _evaluate_saved_models(spark: SparkSession, study: str) -> evaluation.Evaluation:
     divided = holdout_split(materialize(members(spark, study), "members"))
     models = read_table(spark, study, "saved_models")

@@ -6,9 +6,11 @@ from noctispec.functions.identifiers import is_recording_file
 from noctispec.jobs import extraction
 from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
 from noctispec.operators import periodogram, quality, recordings, welch
+from noctispec.operators.channels import listed_rates
 from noctispec.operators.spectra import count_and_preview
 from noctispec.plans.workspace import fresh_folder, materialize
 from noctispec.queries.common import by_bin, by_position, by_setting, files, new_output, validated_files
+from noctispec.settings import FeatureSpec
 from noctispec.sources import csv_files, edf_body
 from noctispec.sources.edf_header import parse_headers
 from noctispec.sources.recording_files import list_folder, unpack_archive
@@ -22,6 +24,10 @@ def _restored_folder(spark: SparkSession, study: str) -> str:
     return folder
 
 
+def _delivered(spark: SparkSession, run: extraction.Extraction) -> DataFrame:
+    return from_text(csv_files.read_spectrum_lines(spark, run.csv_folder)).fillna("", ["id"])
+
+
 def scan_recordings(spark: SparkSession, study: str) -> DataFrame:
     """The recording files found in the restored input folder, with their id, subject and size."""
     listed = list_folder(spark, _restored_folder(spark, study))
@@ -64,8 +70,15 @@ def signal_quality(spark: SparkSession, study: str) -> DataFrame:
 def extract_features(spark: SparkSession, study: str) -> DataFrame:
     """The feature job run on the restored input folder: its CSV, read back value by value."""
     run = extraction.extract_features(spark, _restored_folder(spark, study), fresh_folder(spark, "features"))
-    delivered = from_text(csv_files.read_spectrum_lines(spark, run.csv_folder)).fillna("", ["id"])
-    return by_position(delivered, "id", "channel", "pos", "log_power")
+    return by_position(_delivered(spark, run), "id", "channel", "pos", "log_power")
+
+
+def extract_downsampled_features(spark: SparkSession, study: str) -> DataFrame:
+    """The same job with over-sampled signals lowered to their nominal rate, and the ``factor`` by which."""
+    spec = FeatureSpec(rates=listed_rates(read_table(spark, study, "nominal_rates")))
+    run = extraction.extract_features(spark, _restored_folder(spark, study), fresh_folder(spark, "features"), spec=spec)
+    spectra = _delivered(spark, run).join(run.factors, ["id", "channel"])
+    return by_position(spectra, "id", "channel", "pos", "factor", "log_power")
 
 
 def spectra_preview(spark: SparkSession, study: str) -> DataFrame:

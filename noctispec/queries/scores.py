@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noctispec.operators import metrics, roc
+from noctispec.operators import metrics, roc, thresholds
 from noctispec.operators.splits import select_split
+from noctispec.plans.workspace import materialize
 from noctispec.sources.study import read_table
 
 _KEYS = ("run_id", "split")
@@ -47,6 +48,13 @@ def roc_by_class(spark: SparkSession, study: str, set_name: str = "test") -> Dat
     return roc.roc_by_class(select_split(_scores(spark, study), set_name), ["run_id"]).drop("fp", "tp")
 
 
+def choose_threshold(spark: SparkSession, study: str) -> DataFrame:
+    """Each run's best threshold on its training set, and the sensitivity and specificity it gives on both sets."""
+    scored = _scores(spark, study)
+    chosen = materialize(thresholds.best_thresholds(select_split(scored, "train"), ["run_id"]), "thresholds")
+    return thresholds.rates_at_thresholds(scored, chosen, _KEYS)
+
+
 def approx_roc_auc(spark: SparkSession, study: str) -> DataFrame:
     """The area under the ROC curve, estimated in one pass."""
     return roc.approx_roc_auc(_scores(spark, study), _KEYS)

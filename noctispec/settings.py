@@ -83,11 +83,15 @@ FRAMING = Framing()
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """What a recording's features are: which channels, framed how, and how many values of each."""
+    """What a recording's features are: which channels, framed how, and how many values of each.
+
+    With ``rates``, a signal recorded faster than its channel's rate in Hz is first lowered to that rate.
+    """
 
     channels: tuple[str, ...] = CHANNELS
     framing: Framing | Mapping[str, Framing] = FRAMING
     resolution: int = RESOLUTION
+    rates: Mapping[str, int] | None = None
 
 
 FEATURES = FeatureSpec()

@@ -214,6 +214,9 @@ class EdfSignals:
             start, values = chunk.first_record * width, chunk.physical(precision).ravel()
             return derive(Tile(series, start, start + chunk.n_owned * width, values, chunk.continues))
 
+        return map_chunks(self.reported(), self.carry, as_tile, schema, reach, self.chunk_bytes)
+
+    def reported(self) -> DataFrame:
+        """The recordings that get rows. A rejected one has no ``n_records``, so that it is not read."""
         reported = self.recordings.where("status <> 'ignored'" if "status" in self.carry else "status = 'ok'")
-        readable = reported.withColumn("n_records", F.expr("if(status = 'ok', n_records, NULL)"))
-        return map_chunks(readable, self.carry, as_tile, schema, reach, self.chunk_bytes)
+        return reported.withColumn("n_records", F.expr("if(status = 'ok', n_records, NULL)"))

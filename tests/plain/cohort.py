@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from functools import cache
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
@@ -208,3 +209,27 @@ def duplicate_features(study):
     columns = [tuple(column) for column in matrix(study)[0].T.tolist()]
     for twins in grouped(range(len(columns)), columns.__getitem__).values():
         yield from ((pos, twins[0], len(twins)) for pos in twins)
+
+
+def members_by_resolution(study):
+    parts = {name: _three(study, name) for name, _ in _latest(study)}
+    even = {name: np.ravel(three) for name, three in parts.items() if three[0] and len(set(map(len, three))) == 1}
+    return grouped(sorted(pair(study, even), key=lambda member: member[:2]), lambda member: len(member[4]) // 3)
+
+
+def first_resolution(study):
+    first = valid_lines(study)[0]
+    return len(_latest(study)[first.id, first.channel])
+
+
+def compare_models(study):
+    """From the score of every pair of a positive and a negative member."""
+    (x, labels), wins = matrix(study), {}
+    for model in rows_of(study, "saved_models"):
+        margins = ((x - model.means) / model.scales * model.coefficients).sum(axis=1)
+        wins[model.model_id] = (1 + np.sign(margins[labels == 1, None] - margins[labels == 0])) / 2
+    for a, b in combinations(sorted(wins), 2):
+        gains = wins[a] - wins[b]
+        variance = sum(d.var(ddof=1) / len(d) for d in (gains.mean(axis=0), gains.mean(axis=1)))
+        figures = wins[a].mean(), wins[b].mean(), gains.mean(), variance**0.5
+        yield a, b, *gains.shape, *(near(figure, 1e-12) for figure in figures)

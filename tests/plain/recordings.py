@@ -1,6 +1,7 @@
 """Queries over EDF files."""
 
 import re
+from fractions import Fraction
 from functools import cache
 from itertools import groupby
 from types import SimpleNamespace
@@ -152,6 +153,19 @@ def extract_features(study):
     return [(file.id, *row) for file in _usable(study) for row in _spectrum_rows(file)]
 
 
+def extract_downsampled_features(study):
+    nominal = {row.channel: row.rate_hz for row in rows_of(study, "nominal_rates")}
+    for file in _usable(study):
+        for label in CHANNELS:
+            series, factor = _series(file, label), 1
+            if (file.seconds or 0) > 0 and label in nominal:
+                factor = max(1, _first(file, label).header[5] / Fraction(str(file.seconds)) / nominal[label])
+            if factor > 1:
+                series = transforms.downsampled(series, factor)
+            values = transforms.standard_positions(transforms.allowed(transforms.log_power(series)))
+            yield from ((file.id, label, pos, float(factor), value) for pos, value in enumerate(values))
+
+
 def recording_periodogram_sweep(study):
     for file in _usable(study):
         for setting in rows_of(study, "window_settings"):

@@ -1,5 +1,7 @@
 """Queries over scored rows."""
 
+from fractions import Fraction
+
 import numpy as np
 
 from tests.plain.study import Between, grouped, near, rows_of
@@ -79,6 +81,21 @@ def roc_by_class(study):
             yield from ((run, 0, number, x and -x, *rates) for number, x, _, _, *rates in curve(1 - labels, -p))
 
 
+def choose_threshold(study):
+    best = {}
+    for (run, split), labels, p in _sets(study):
+        every = points(labels, p)
+        _, negatives, positives = every[-1]
+        if split == "train" and negatives and positives:
+            best[run] = max((Fraction(tp, positives) - Fraction(fp, negatives), x) for x, fp, tp in every)[1]
+    for (run, split), labels, p in _sets(study):
+        if run in best:
+            tn, fp, fn, tp = (cell[3] for cell in cells(labels, p >= best[run]))
+            yield run, split, best[run], tp, fn, fp, tn, _share(tp, tp + fn), _share(tn, tn + fp)
+        else:
+            yield run, split, *[None] * 7
+
+
 def approx_roc_auc(study):
     return [(*row[:3], near(row[3], 0.002)) for row in roc_auc(study)]
 

@@ -11,6 +11,16 @@ def is_finite(value):
     return value is not None and math.isfinite(value)
 
 
+def downsampled(values, factor):
+    """The series of the means of ``values``, taken as steps of width 1, over spans of the fraction ``factor``."""
+    series = {}
+    for t in range(math.ceil(len(values) / factor)):
+        low, high = t * factor, min((t + 1) * factor, len(values))
+        spanned = range(math.floor(low), math.ceil(high))
+        series[t] = sum(values[s] * ((min(s + 1, high) - max(s, low)) / (high - low)) for s in spanned)
+    return series
+
+
 def frames(series, length=250, hop=125):
     n = max(series) + 1
     count = min(-(-n // hop), 1 + -(-max(n - length, 0) // hop))

@@ -83,6 +83,30 @@ def test_queries_share_one_split_and_standardise_as_stated(spark, study):
         np.testing.assert_allclose(values.z.to_numpy().reshape(x.shape), standardized(x, basis), rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("share", [0, 0.25, 1])
+def test_several_cohorts_are_each_split_as_if_alone(spark, share):
+    members = roster(spark, 300).selectExpr("*", "int(log10(1 + 9 * outcome_line)) AS cohort")
+    alone = [splits.holdout_split(members.where(f"cohort = {number}"), share).collect() for number in range(4)]
+    assert sorted(splits.holdout_split_within(members, "cohort", share).select(*alone[0][0].asDict()).collect()) == (
+        sorted(row for rows in alone for row in rows)
+    )
+
+
+def test_each_resolution_forms_its_own_cohort(spark, study):
+    values = cohort.build_cohorts_by_resolution(spark, study.folder).toArrow().to_pandas().sort_values([*MEMBER, "pos"])
+    expected = plain.members_by_resolution(study)
+    assert set(values.resolution) == set(expected)
+    assert (values.is_inferred == (values.resolution == plain.first_resolution(study))).all()
+    for resolution, own in values.groupby("resolution"):
+        x, heads = np.array([member[4] for member in expected[resolution]]), own[own.pos == 0]
+        described = heads[[*MEMBER, "subject_id", "label"]].itertuples(index=False)
+        assert list(described) == [member[:4] for member in expected[resolution]]
+        assert (heads.split == "test").sum() == math.ceil(len(x) / 4)
+        np.testing.assert_allclose(own.z.to_numpy().reshape(x.shape), standardized(x), rtol=0, atol=1e-9)
+    standard = cohort.holdout_split(spark, study.folder).toPandas().sort_values(MEMBER)
+    assert list(values.query("resolution == 250 and pos == 0").split) == list(standard.split)
+
+
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     rows = feature_rows(spark, [[1, 0.1], [2, 0.1], [3, 0.1]])
     z = np.array([row.standardized for row in standardize(rows, Scaler.from_table(fit_scaler(rows))).collect()])

@@ -8,7 +8,7 @@ import pytest
 
 from noctispec import cli
 from noctispec.jobs import extraction, spectra_store
-from noctispec.jobs.cohort import build_cohort
+from noctispec.jobs.cohort import build_cohort, load_cohort
 from noctispec.jobs.evaluation import evaluate_classifier
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.calibration import calibrate, downsample
@@ -257,6 +257,31 @@ def test_the_cohort_job_infers_the_resolution_on_request(spark, tmp_path):
     assert [len(row.features) for row in members.collect()] == [300] * 4
 
 
+def test_the_first_valid_line_s_latest_spectrum_marks_the_inferred_cohort(spark, tmp_path):
+    sizes = {"v-1": (4, 4, 4), "v-2": (4, 4, 4), "v-3": (2, 2, 2), "v-4": (4, 2, 4), "v-5": (4, 4), "v-6": (2, 2, 2)}
+    lines = [("v-1", "EEG", "#ERR"), ("v-9", "SOUND", spectrum_text(0, 4)), ("v-9", "SOUND", spectrum_text(0, 2))]
+    for seed, (name, three) in enumerate(sizes.items()):
+        lines += [(name, channel, spectrum_text(seed, n)) for channel, n in zip(("EEG", "ECG", "EMG"), three)]
+    numbered = [(line_no, 0, channel, value, name) for line_no, (name, channel, value) in enumerate(lines)]
+    spectra, outcomes, out = (str(tmp_path / name) for name in ("spectra", "outcomes.csv", "out"))
+    csv_files.write_spectrum_lines(table(spark, "spectrum_lines", numbered), spectra)
+    (tmp_path / "outcomes.csv").write_text("nsrrid,any_cvd\n1,0\n2,1\n3,1\n4,0\n5,0\n6,NA\n")
+    cli.main(["cohorts", spectra, outcomes, out])
+
+    inferred, finer = load_cohort(spark, out), load_cohort(spark, out, resolution=4)
+    assert inferred.members.select("id", "split", "standardized").collect() == [("v-3", "test", [0] * 6)]
+    assert (finer.members.count(), len(finer.scaler.means)) == (2, 12)
+    assert sorted(spark.read.parquet(f"{out}/excluded_recordings").collect()) == [
+        ("v-4", "wrong_length", "ECG"),
+        ("v-5", "missing_channel", "EMG"),
+        ("v-6", "null_label", None),
+        ("v-9", "missing_channel", "EEG,ECG,EMG"),
+    ]
+    assert [row.subject_id for row in spark.read.parquet(f"{out}/unlabelled_subjects").collect()] == [6]
+    with pytest.raises(ValueError, match="no cohort at the resolution 3"):
+        load_cohort(spark, out, resolution=3)
+
+
 def test_any_double_survives_the_hand_over_csv(spark, tmp_path):
     any_bits = np.random.default_rng(8).integers(-(2**63), 2**63, 5000).view(np.float64).tolist()
     numbers = [*any_bits, 0.0, -0.0, 1e21, 1e-7, 100.0, 5e-324, np.inf, -np.inf, np.nan, -np.nan]

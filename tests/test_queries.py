@@ -20,6 +20,7 @@ CASES = [
     (recordings.decode_signals, plain_recordings.decode_signals, 3),
     (recordings.signal_quality, plain_recordings.signal_quality, 2),
     (recordings.extract_features, plain_recordings.extract_features, 3),
+    (recordings.extract_downsampled_features, plain_recordings.extract_downsampled_features, 3),
     (recordings.recording_periodogram_sweep, plain_recordings.recording_periodogram_sweep, 4),
     (recordings.recording_epoch_band_power, plain_recordings.recording_epoch_band_power, 3),
     (recordings.extract_welch_features, plain_recordings.extract_welch_features, 3),
@@ -67,12 +68,14 @@ CASES = [
     (cohort.approx_feature_quantiles, plain_cohort.approx_feature_quantiles, 3),
     (cohort.duplicate_features, plain_cohort.duplicate_features, 1),
     (models.predict, plain_cohort.predict, 2),
+    (models.compare_models, plain_cohort.compare_models, 2),
     (scores.class_counts, plain_scores.class_counts, 2),
     (scores.accuracy, plain_scores.accuracy, 2),
     (scores.confusion_matrix, plain_scores.confusion_matrix, 4),
     (scores.roc_curve, plain_scores.roc_curve, 3),
     (scores.roc_auc, plain_scores.roc_auc, 2),
     (scores.roc_by_class, plain_scores.roc_by_class, 3),
+    (scores.choose_threshold, plain_scores.choose_threshold, 2),
     (scores.approx_roc_auc, plain_scores.approx_roc_auc, 2),
     (scores.approx_roc_curve, plain_scores.approx_roc_curve, 3),
     (streams.stream_extract_features, plain_recordings.merge_resent_recordings, 3),
