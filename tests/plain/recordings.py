@@ -105,6 +105,13 @@ def features(study):
     }
 
 
+def wide_features(study):
+    return {
+        file.id: np.ravel([transforms.log_power(_series(file, c), 2048, 1024)[:1024] for c in CHANNELS])
+        for file in _usable(study)
+    }
+
+
 def scan_recordings(study):
     return [(file.path, file.id, cohort.subject(file.id), len(file.content)) for file in _in_data(study)]
 

@@ -27,7 +27,7 @@ from tests.builders import table
 from tests.plain import cohort as plain
 from tests.plain import recordings as plain_recordings
 from tests.plain import scores as plain_scores
-from tests.plain.logistic import assert_minimal, cross_validated_margins, sigmoid, standardized
+from tests.plain.logistic import assert_minimal, cross_validated_margins, minimum, sigmoid, standardized
 from tests.plain.study import Study, assert_rows, rows_of
 
 MEMBER = ["id", "outcome_line"]
@@ -74,6 +74,7 @@ def result_of(run_all, learnable_study):
     queries = [
         models.train_and_evaluate_100_folds,
         models.recordings_to_diagnosis,
+        models.train_on_wide_spectra,
         models.train_on_welch_features,
         models.train_classifier_weighted,
         models.train_without_leakage,
@@ -166,6 +167,30 @@ def test_any_number_of_distinct_features_can_be_fitted(spark):
     assert_minimal(x, labels, np.append(fit.intercept, fit.coefficients), 1, objective=fit.objective)
 
 
+def test_features_beyond_the_main_axes_count_in_full(spark, monkeypatch):
+    """Seven axes from a fifth of the members stand in for forty correlated features."""
+    monkeypatch.setattr(logistic, "MAIN_COLUMNS", 8)
+    rng = np.random.default_rng(7)
+    x = standardized(rng.normal(size=(150, 40)) + 3 * rng.normal(size=(150, 1)))
+    labels = (x[:, 39] > x[:, 38]).astype(int)
+    found = logistic.fit_paths(members_of(spark, x, labels), 150, unscaled(40), [logistic.Path()], [0.3], 30, 1)
+    assert_minimal(x, labels, found.coefficients[0, 0], 0.3, objective=found.objective[0, 0])
+
+
+def test_wide_spectra_are_fitted_on_every_feature(spark, result_of, learnable_study):
+    members = plain.pair(learnable_study, plain_recordings.wide_features(learnable_study))
+    z = standardized(np.array([member[4] for member in sorted(members, key=lambda member: member[:2])]))
+    scores = result_of(models.train_on_wide_spectra).sort_values(MEMBER)
+    assert z.shape == (len(scores), 3072)
+    assert np.array_equal(scores.fold, folds_of(spark, scores, 10), equal_nan=True)
+    assert scores[scores.split == "test"][["c", "objective"]].isna().all(axis=None)
+    assert_cross_validated(scores, z, scores.fold)
+    for fold, own in scores.groupby("fold"):
+        kept = (scores.fold.notna() & (scores.fold != fold)).to_numpy()
+        lowest = minimum(z[kept], scores.label.to_numpy()[kept], own.c.max())
+        assert own.objective.to_numpy() == pytest.approx(lowest, rel=1e-6)
+
+
 def test_whole_cohort_fits_are_minimal(result_of, sample):
     _, x, labels = sample
     weights = {"None": (1, 1), "balanced": len(labels) / (2 * np.bincount(labels)), "favor_CVD": (0.25, 2.9)}
