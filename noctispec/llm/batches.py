@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from noctispec.llm.arrays import bounds_of, changes, runs
 from noctispec.llm.columns import with_fields
+from noctispec.llm.memory import release_spare_memory
 
 Columns = Sequence[np.ndarray | pa.Array]
 
@@ -33,7 +34,9 @@ def equal_stretches(*columns: np.ndarray) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches cut by the size of their ``text``."""
-    return (batch[piece] for batch in batches for piece in pieces(batch["text"], piece_bytes))
+    for batch in batches:
+        yield from (batch[piece] for piece in pieces(batch["text"], piece_bytes))
+        release_spare_memory()
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[..., Columns], schema: str, *more: str) -> DataFrame:
@@ -45,6 +48,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[..., Columns], schema:
     def from_text(*inputs: pa.Array) -> pa.Array:
         computed = (compute(*(column[piece] for column in inputs)) for piece in pieces(inputs[0]))
         parts = [pa.StructArray.from_arrays(columns, added.names).cast(arrow_type) for columns in computed]
+        release_spare_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return with_fields(docs, from_text("text", *more))

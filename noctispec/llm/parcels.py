@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from noctispec.llm.arrays import changes
 from noctispec.llm.batches import equal_stretches
+from noctispec.llm.memory import release_spare_memory
 
 PARCELS = "address bigint, parcel binary"
 
@@ -63,6 +64,7 @@ class Route:
 
     def send(self, groups: np.ndarray, columns: Sequence[np.ndarray], hop: int = 1) -> pa.Table:
         """Entries as rows of ``PARCELS``."""
+        release_spare_memory()
         reach = self.fan_out**hop
         addresses = groups % reach if reach < self.n_groups else groups
         order = np.argsort(addresses, kind="stable")
@@ -91,5 +93,6 @@ class Route:
 
 def _opened(parcels: pa.Table, width: int) -> np.ndarray:
     """Parcels arrive in any order. Sorting them makes a repeated task give the same output."""
+    release_spare_memory()
     opened = [unpack(parcel, width) for parcel in sorted(parcels["parcel"].to_pylist())]
     return np.concatenate([np.empty((width, 0), np.int64), *opened], axis=1)

@@ -1,6 +1,8 @@
 """The helpers that the operators share."""
 
+import platform
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 
 from noctispec.llm.batches import pieces
 from noctispec.llm.components import connected_components
+from noctispec.llm.memory import release_spare_memory
 from noctispec.llm.parcels import Route, pack, unpack
 from noctispec.llm.sampling import training_sample
 from noctispec.llm.words import BETWEEN_PUNCTUATION, BETWEEN_SPACES, Words
@@ -89,3 +92,17 @@ def test_ticket_order_mixes_labels_that_were_drawn_at_different_rates(samples):
     """Otherwise gradient descent would see the common label only at the start, and forget it."""
     labels = [row["label"] for row in sorted(samples["by_bytes"], key=lambda row: row["ticket"])]
     assert labels[len(labels) // 2 :].count("common") >= labels.count("common") / 3
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc can be trimmed")
+def test_freed_arrays_between_live_ones_go_back_to_the_system():
+    def resident_pages():
+        return int(Path("/proc/self/statm").read_text().split()[1])
+
+    release_spare_memory()
+    before = resident_pages()
+    survivors = [np.ones(8000) for _ in range(1000)][49::50]
+    held = resident_pages() - before
+    release_spare_memory()
+    assert resident_pages() - before < held / 4
+    assert all(array.all() for array in survivors)
