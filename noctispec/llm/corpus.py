@@ -1,7 +1,7 @@
 """A corpus folder: one Parquet table per kind of input, named ``TABLE.parquet``.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``conversations`` (conv_id, turn, role, text).
+(item_id, text), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession

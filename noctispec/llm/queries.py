@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noctispec.llm.chat import parse_turns, prefix_target_examples, trainable_text
+from noctispec.llm.clustering import cluster_vectors
 from noctispec.llm.corpus import read_table
 from noctispec.llm.cross_entropy import cross_entropy_difference
 from noctispec.llm.decontamination import find_contamination
+from noctispec.llm.divergence import source_divergence
 from noctispec.llm.language_id import identify_language, train_language_model
 from noctispec.llm.mixing import Mix, cycled_weights, mix_sources
 from noctispec.llm.near_duplicates import near_duplicates
 from noctispec.llm.quality_rules import apply_quality_rules
+from noctispec.llm.repeated_bytes import remove_repeated_bytes
 from noctispec.llm.repeated_passages import remove_repeated_passages
 from noctispec.llm.scratch import broadcast_if_small
 from noctispec.llm.token_counts import Tokenizer, count_tokens
@@ -93,6 +96,34 @@ def line_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
     return count_tokens(read_table(spark, corpus, "documents").select("doc_id", "text"), Tokenizer()).drop("text")
 
 
+def divergence_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per language and source: the other sources by their distance (``pair``), and its ten most telling terms."""
+    found = source_divergence(read_table(spark, corpus, "documents"))
+    pairs = found.pairs.selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(found.terms.selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def embedding_clusters(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each 64-component embedding's cluster out of forty, with the inertias and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, corpus, "embeddings"), n_clusters=40, dimensions=64, seed=2)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.select(F.sum("inertia")).scalar().alias("inertia"),
+        _sha256(F.col("centroid").cast("array<string>"), ",").alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeated_bytes_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many bytes of each document repeat 100 earlier ones, in how many ranges, with a digest of the rest."""
+    cut = remove_repeated_bytes(read_table(spark, corpus, "documents").select("doc_id", "text"))
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
 def audit_chat_examples(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from each one's examples alone.
 

@@ -1,10 +1,13 @@
 """Direct single-machine versions of the operators, written for clarity alone."""
 
+import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import xxhash
+
 
 def words(text, lower=False, pattern=r"[^\x20\x09-\x0D]+"):
     text = text or ""
@@ -51,6 +54,84 @@ def repeated_passages(rows, window):
     return result
 
 
+def repeated_bytes(rows, length):
+    """Id, number of bytes, removed ranges and kept bytes of each row."""
+
+    def order(row):
+        return row[0], int.from_bytes(xxhash.xxh64_digest(row[1].encode(), seed=42), signed=True)
+
+    seen, covered = set(), defaultdict(set)
+    for row in sorted({row for row in rows if None not in row}, key=order):
+        data = row[1].encode()
+        for start in range(len(data) - length + 1):
+            if data[start : start + length] in seen:
+                covered[row].update(range(start, start + length))
+            seen.add(data[start : start + length])
+    encoded = [(row[0], (row[1] or "").encode(), covered[row]) for row in rows]
+    return [
+        (doc_id, len(data), as_ranges(removed), bytes(byte for i, byte in enumerate(data) if i not in removed))
+        for doc_id, data, removed in encoded
+    ]
+
+
+def terms(text):
+    return words(text, True, r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def source_divergence(rows, min_documents, smoothing, top_terms):
+    """The ranked pairs and terms of rows of text, language and source, from dense tables of shares."""
+
+    def shares(counts, vocabulary):
+        total = sum(counts[term] + smoothing for term in vocabulary)
+        return {term: 1 + 10**9 * (counts[term] + smoothing) // max(total, 1) for term in vocabulary}
+
+    def gap(p, q):
+        return (p - q) ** 2 // (p + q)
+
+    def ranked(values):
+        in_order = sorted(values, key=lambda name: (-values[name], name.encode()))
+        return [(name, values[name], rank) for rank, name in enumerate(in_order, 1)]
+
+    n_documents, counts = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter))
+    for text, lang, source in rows:
+        n_documents[lang or ""].update(set(terms(text)))
+        counts[lang or ""][source or ""].update(terms(text))
+    pairs, favoured = [], []
+    for lang, sources in counts.items():
+        vocabulary = [term for term, n in n_documents[lang].items() if n >= min_documents]
+        q = shares(sum(sources.values(), Counter()), vocabulary)
+        every = {source: shares(own, vocabulary) for source, own in sources.items()}
+        for source, p in every.items():
+            apart = {other: sum(gap(p[t], every[other][t]) for t in vocabulary) for other in every if other != source}
+            telling = {t: gap(p[t], q[t]) for t in vocabulary if sources[source][t] and p[t] > q[t]}
+            pairs += [(lang, source, *each) for each in ranked(apart)]
+            favoured += [(lang, source, *each) for each in ranked(telling)[:top_terms]]
+    return pairs, favoured
+
+
+def nearest(vector, centroids):
+    """The squared distance and the number of the nearest centroid."""
+    return min((sum((x - c) ** 2 for x, c in zip(vector, centroid)), i) for i, centroid in enumerate(centroids))
+
+
+def k_means(rows, n_clusters, dimensions, rounds, scale, seed):
+    """Id, distance and cluster of each usable row, and the centroids, from measuring every centroid."""
+    vectors = [
+        (vec_id, [math.floor(scale * x) for x in embedding])
+        for vec_id, embedding in rows
+        if len(embedding or ()) == dimensions and all(x is not None and math.isfinite(x) for x in embedding)
+    ]
+    drawn = sorted((i is None, hashlib.sha256(f"{seed}:{i}".encode()).hexdigest(), vector) for i, vector in vectors)
+    centroids = [vector for *_, vector in drawn[:n_clusters]]
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, vector in vectors:
+            members[nearest(vector, centroids)[1]].append(vector)
+        for cluster, own in members.items():
+            centroids[cluster] = [sum(component) // len(own) for component in zip(*own)]
+    return [(vec_id, *nearest(vector, centroids)) for vec_id, vector in vectors], centroids
+
+
 def contamination(rows, items, window=10):
     """Id, number of words, hit ranges and item ids of each row."""
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -10,6 +10,9 @@ REPORTS = {
     "near_duplicate_components": queries.near_duplicate_components,
     "repeated_words": queries.repeated_passage_report,
     "benchmark_words": queries.contamination_report,
+    "source_divergence": queries.divergence_report,
+    "embedding_clusters": queries.embedding_clusters,
+    "repeated_bytes": queries.repeated_bytes_report,
 }
 
 
@@ -21,7 +24,7 @@ def results(spark, compute, corpus):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_equals_its_statement(results, corpus, name):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
         stated = database.sql(queries.plain_sql(name))
         assert list(results[name][0]) == stated.columns
