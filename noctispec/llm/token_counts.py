@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ from noctispec.llm.arrays import bounds_of, changes, owners, ranges, struct_list
 from noctispec.llm.batches import Columns, with_text_columns
 from noctispec.llm.columns import other_columns
 
-# How the public byte-level BPE vocabularies expect text to be split before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the public byte-level BPE vocabularies expect text to be split before merging. White space is taken 1,024
+# characters at a time first. That changes no match, and keeps a run of millions from overflowing the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 CROSSING_RULES = ("largest_overlap", "first", "last")
@@ -30,9 +30,6 @@ _COUNTED = (
     " sections array<struct<name: string, start: bigint, end: bigint, n_tokens: bigint>>"
 )
 
-# The tokenizer's own splitter overflows its stack on a run of about a million like characters.
-_LONGEST_NATIVE_SPLIT = 500_000
-
 
 class Tokenizer:
     """A byte-level BPE vocabulary from a tiktoken rank file, by default one in the folder ``TOKENIZER_DIR``.
@@ -43,7 +40,6 @@ class Tokenizer:
     def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN):
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._pattern = pattern
         self._encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self._new_characters = np.zeros(max(ranks.values()) + 1, np.int32)
         self._starts_inside_character = np.zeros(len(self._new_characters), bool)
@@ -53,10 +49,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text's tokens."""
-        if len(text) <= _LONGEST_NATIVE_SPLIT:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
-        parts = (self._encoding._encode_single_piece(part[0]) for part in regex.finditer(self._pattern, text))
-        return np.fromiter((token for part in parts for token in part), np.uint32)
+        return self._encoding.encode_to_numpy(text, disallowed_special=())
 
     def spans(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The half-open range of code points of which each of consecutive tokens holds any byte."""
@@ -89,7 +82,8 @@ def count_tokens(
 
     A null text is empty and a null array has no sections. Sections are returned in order of start and
     end, cut to the text, and where they overlap the earlier one has the characters. One with a null
-    bound is empty. Each row is counted on its own.
+    bound is empty. Each row is counted on its own, in the same way at any length, and an empty table
+    gives no rows. Other columns are kept, unless they have one of the added names.
     """
     if crossing not in CROSSING_RULES:
         raise ValueError(f"crossing must be one of {CROSSING_RULES}")
