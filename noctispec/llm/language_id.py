@@ -27,7 +27,6 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Training cuts texts into spans of this many subwords, so that the model also knows short texts.
 _SPAN_SIZES = 32, 2048
-_MOST_EPOCHS = 50
 _CALIBRATION_SHARE = 5
 
 
@@ -63,17 +62,19 @@ def train_language_model(
     max_bytes: int = 8 << 20,
     dimensions: int = 16,
     steps: int = 20_000,
+    epochs: int = 50,
     learning_rate: float = 1.0,
     precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on a sample of at most ``max_rows`` texts and ``max_bytes``.
 
-    Four fifths of the sample train the model by stochastic gradient descent, in as many whole epochs as
-    ``steps`` updates take. The rest calibrates its probabilities, and sets the lowest threshold at which
-    the accepted texts have that ``precision``.
+    Four fifths of the sample train the model by stochastic gradient descent, in whole epochs, until
+    it has made ``steps`` updates or read them ``epochs`` times, whichever comes first. The rest calibrates
+    its probabilities, and sets the lowest threshold at which the accepted texts have that ``precision``.
 
-    Rows with a null are ignored and repeated rows count once. Without rows the model knows no language.
+    Rows with a null are ignored, as is a text that would fill over a quarter of the sample. Repeated rows
+    count once. Without rows the model knows no language. Other columns are not read.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("label")).where(F.col("text").rlike(r"\p{L}"))
     sample = training_sample(rows, max_rows, max_bytes, balanced=True).toArrow().sort_by("ticket")
@@ -85,7 +86,7 @@ def train_language_model(
 
     rng = np.random.default_rng(seed)
     output = rng.standard_normal((len(languages), dimensions), np.float32)
-    logits = _descend(texts.filter(~held_back), labels[~held_back], output, steps, learning_rate, rng)
+    logits = _descend(texts.filter(~held_back), labels[~held_back], output, steps, epochs, learning_rate, rng)
     model = LanguageModel(tuple(languages), logits)
     return _calibrated(model, texts.filter(held_back), labels[held_back], precision, rng) if held_back.any() else model
 
@@ -95,7 +96,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A rejected text keeps its best guess, which should not be trusted. A text that is null or has no
     letter is ``und``, with score 0, and rejected; so is every text if the model knows no language. Of
-    equally likely languages the first in code-point order wins. Each row is judged by its text alone.
+    equally likely languages the first in code-point order wins. Each row is judged by its text alone,
+    and an empty table gives no rows. Other columns are kept, unless they have one of the added names.
     """
 
     def identify(texts: pa.Array) -> Columns:
@@ -143,14 +145,20 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    texts: pa.Array, labels: np.ndarray, output: np.ndarray, steps: int, rate: float, rng: np.random.Generator
+    texts: pa.Array,
+    labels: np.ndarray,
+    output: np.ndarray,
+    steps: int,
+    epochs: int,
+    rate: float,
+    rng: np.random.Generator,
 ) -> np.ndarray:
     """Stochastic gradient descent on the log loss, one span at a time, at a rate that falls to zero."""
     # Embeddings start at zero, so a subword that training never sees speaks for no language.
     embeddings = np.zeros((1 << _BUCKET_BITS, output.shape[1]), np.float32)
     stretches = list(pieces(texts))
     spans_per_epoch = sum(len(_random_spans(_subwords(texts[piece])[1], rng)[1]) for piece in stretches)
-    n_epochs = min(math.ceil(steps / max(spans_per_epoch, 1)), _MOST_EPOCHS)
+    n_epochs = min(math.ceil(steps / max(spans_per_epoch, 1)), epochs)
     schedule = stretches * n_epochs
     for done, piece in enumerate(schedule):
         buckets, bounds = _subwords(texts[piece])

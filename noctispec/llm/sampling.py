@@ -23,10 +23,11 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int, balanced
     null. If ``balanced``, the room is shared evenly among the labels, so rare ones are not crowded out.
     """
     rows = labelled.where(f"label IS NOT NULL AND octet_length(text) <= {max_bytes // 4}").select("text", "label")
-    # A load is how many times over the rows would fill their room.
-    own_load = F.expr(f"greatest(count(*) / {max_rows}, sum(octet_length(text)) / {max_bytes}) AS load")
+    different = rows.selectExpr("label", "xxhash64(text)", "octet_length(text) AS size").distinct()
+    # A load is how many times over the different rows would fill their room.
+    own_load = F.expr(f"greatest(count(*) / {max_rows}, sum(size) / {max_bytes}) AS load")
     load = "load * count(*) OVER ()" if balanced else "sum(load) OVER ()"
-    loads = store(rows.groupBy("label").agg(own_load).selectExpr("label", f"{load} AS load"), "label-loads")
+    loads = store(different.groupBy("label").agg(own_load).selectExpr("label", f"{load} AS load"), "label-loads")
     drawn = (
         lookup_join(rows, loads, ["label"], hash_stripe(rows.sparkSession, ["text"]))
         .selectExpr("text", "label", "load", f"{ticket('text', 'label')} * load AS priority")

@@ -3,7 +3,9 @@
 import hashlib
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations
 
 import xxhash
@@ -210,6 +212,36 @@ def quality_counts(text):
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def folded(text):
+    """The text in lower case, with a space for whatever is neither a letter nor an accent."""
+    return "".join(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text or "")
+
+
+def language_probabilities(text, model):
+    """The probability of each of a model's languages, from one subword at a time."""
+    buckets = []
+    for word in folded(text).split():
+        points = [0, *map(ord, word), 0]
+        for subword in (each for length in range(1, 5) for each in windows(points, length) if any(each)):
+            buckets.append(reduce(lambda code, point: (code + point) * 0x9E3779B1 % 2**32, subword, 1) >> 15)
+    scale = model.sharpness / (len(buckets) + model.half_evidence)
+    logits = [scale * math.fsum(row[buckets].tolist()) for row in model.logits]
+    odds = [math.exp(logit - max(logits)) for logit in logits]
+    return {language: each / sum(odds) for language, each in zip(model.languages, odds)}
+
+
+def toxicity(text, weight_of_cue, leak):
+    """A text's noisy-or over its sentences, given the weights of cues. A space in a cue is the end of a word."""
+    clean = 1 - leak
+    for sentence in re.split("[.!?\n。！？]", text or ""):
+        weight = 0
+        for word in folded(sentence).split():
+            for start in range(len(word) if len(word) > 12 or max(word) >= "\u0e00" else 1):
+                weight += sum(each for cue, each in weight_of_cue.items() if f"{word} ".startswith(cue, start))
+        clean *= (1 + math.exp(-1.5)) / (1 + math.exp(weight - 1.5))
+    return 1 - clean
+
+
 def auc(scores_and_labels):
     """The chance that a positive example scores above a negative one."""
     positive, negative = ([s for s, label in scores_and_labels if label == side] for side in (1, 0))

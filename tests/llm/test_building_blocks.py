@@ -70,7 +70,9 @@ def test_components_of_chains_and_stars(spark):
 def samples(spark, compute):
     rows = [(prose(i, 20), "rare" if i < 30 else "common") for i in range(3000)]
     table = local_table(spark, [*rows, *rows[:500], (None, "rare"), ("a", None)], "text string, label string")
+    copies = spark.range(60_000).selectExpr(f"'{rows[0][0]}'", "'rare'")
     return compute(
+        with_copies=lambda: training_sample(table.union(copies), 1000, 10_000, balanced=True),
         by_rows=lambda: training_sample(table, 100, 1 << 20),
         reordered=lambda: training_sample(table.repartition(5), 100, 1 << 20),
         by_bytes=lambda: training_sample(table, 1000, 10_000, balanced=True),
@@ -88,6 +90,10 @@ def test_a_balanced_sample_has_rare_labels_and_no_copies(samples):
     assert set(bag(samples["by_bytes"], "text").values()) == {1}
 
 
+def test_sixty_thousand_copies_of_a_row_leave_the_sample_unchanged(samples):
+    assert bag(samples["with_copies"], "text", "ticket") == bag(samples["by_bytes"], "text", "ticket")
+
+
 def test_ticket_order_mixes_labels_that_were_drawn_at_different_rates(samples):
     """Otherwise gradient descent would see the common label only at the start, and forget it."""
     labels = [row["label"] for row in sorted(samples["by_bytes"], key=lambda row: row["ticket"])]
