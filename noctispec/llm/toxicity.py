@@ -7,6 +7,9 @@ A document is toxic if any of its sentences is (a noisy-or):
 A sentence's probability is logistic in the weights of its *cues*: whole words, and word beginnings,
 which catch a stem under endings never seen. It is shifted to be zero without cues, and no weight is
 negative, so length alone never makes a document toxic and padding never hides an insult.
+
+Where words cannot be told apart, in a script without spaces or in a run of more letters than a cue
+has, every letter begins cues. So no letter of a text goes unread.
 """
 
 from collections.abc import Iterator
@@ -18,13 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noctispec.llm.arrays import changes, distinct, mix, owners, struct_lists
+from noctispec.llm.arrays import changes, distinct, mix, owners, ranges, struct_lists
 from noctispec.llm.batches import Columns, text_batches, with_text_columns
 from noctispec.llm.letters import Letters
 from noctispec.llm.sampling import ticket, training_sample
 from noctispec.llm.scratch import broadcast_if_small, store
+from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.workspace import discard
+
+_SHORTEST_CUE, _LONGEST_INNER_CUE, _LONGEST_CUE = 3, 6, 12
+
+# Thai is the first script in Unicode that has no spaces. From the CJK blocks on, two letters make a cue.
+_FIRST_UNSPACED, _FIRST_IDEOGRAPH = 0x0E00, 0x2E80
 
-_SHORTEST_CUE, _LONGEST_CUE = 3, 12
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？"], np.uint32)
 
 # The logit of a sentence without cues. Much lower, and a weight that touches zero feels no gradient again.
@@ -49,20 +58,26 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 96 << 20, max_cues: int = 8192
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 96 << 20
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    It trains on a sample of at most ``max_rows`` texts and ``max_bytes``, with the ``max_cues`` most
-    telling cues. Null texts and labels are ignored, repeated rows count once, and a document labelled
-    both ways is toxic. Without examples of both classes no sentence scores; without any, nothing is toxic.
+    It trains on a sample of at most ``max_rows`` whole texts and ``max_bytes``, with every cue that is
+    telling there. Null texts and labels are ignored, copies of a labelled text count once, and a document
+    labelled both ways is toxic. Without examples of both classes no sentence scores; without any,
+    nothing is toxic. Other columns are not read.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = store(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label")), "labels")
-    chosen = verdicts.where(f"{ticket('doc_id')} * {verdicts.count()} < {max_rows}")
-    labelled = store(docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id"), "labelled")
+    toxic = F.col("toxic").cast("int")
+    verdicts = store(labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("label")), "labels")
+    texts = docs.where("text IS NOT NULL").selectExpr("doc_id", "text", "xxhash64(text) AS digest")
+    # Examples are first drawn by their digests, so that only the chosen texts are ever stored or shuffled.
+    known = lookup_join(texts.drop("text"), verdicts, ["doc_id"], hash_stripe(docs.sparkSession, ["digest"]))
+    examples = store(known.groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id")), "examples")
+    chosen = examples.where(f"{ticket('digest', 'label')} * {examples.count()} < {max_rows}")
+    labelled = store(texts.join(broadcast_if_small(chosen), ["doc_id", "digest"]), "labelled")
     sample = training_sample(labelled, max_rows, max_bytes)
-    cues = _telling_cues(sample, max_cues)
+    discard(labelled)
+    cues = _telling_cues(sample)
 
     def sightings(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)
@@ -82,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     ``offending`` lists the sentences that reach the threshold, and always the worst of a toxic text,
     each with its ``score`` and the half-open range of code points from its first letter to its last.
-    A null or empty text scores the model's leak. Each row is judged by its text alone.
+    A null or empty text scores the model's leak. Each row is judged by its text alone, and an empty
+    table gives no rows. Other columns are kept, unless they have one of the added names.
     """
 
     def score(texts: pa.Array) -> Columns:
@@ -122,23 +138,31 @@ class _Sentences:
         self.end = self._word_ends[np.roll(opens, -1)] - letters.text_starts[self.text]
 
     def cues(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Length by length, the sentence and hash of each word's beginning. The boundary after it counts."""
-        words = np.arange(len(self._word_starts))
-        lengths, hashes = self._word_ends - self._word_starts + 1, np.zeros(len(words), np.int64)
+        """Length by length, the sentence and hash of each beginning. The boundary after a word counts as a letter."""
+        n_letters = self._word_ends - self._word_starts
+        is_unspaced = np.maximum.reduceat(self._folded, self._word_starts) >= _FIRST_UNSPACED
+        n_beginnings = np.where(is_unspaced | (n_letters > _LONGEST_CUE), n_letters, 1)
+        word, first = owners(n_beginnings), ranges(self._word_starts, n_beginnings)
+        hashes = np.zeros(len(word), np.int64)
         for length in range(1, _LONGEST_CUE + 1):
-            hashes = mix(hashes + self._folded[self._word_starts[words] + length - 1])
+            letter = self._folded[first + length - 1]
+            hashes = mix(hashes + letter)
             if length >= _SHORTEST_CUE:
-                yield self._sentence_of_word[words], hashes
-            longer = lengths[words] > length
-            words, hashes = words[longer], hashes[longer]
+                yield self._sentence_of_word[word], hashes
+            elif length == _SHORTEST_CUE - 1:
+                yield self._sentence_of_word[word[letter >= _FIRST_IDEOGRAPH]], hashes[letter >= _FIRST_IDEOGRAPH]
+            grows = letter > 0
+            if length == _LONGEST_INNER_CUE:
+                grows &= first == self._word_starts[word]
+            word, first, hashes = word[grows], first[grows], hashes[grows]
 
     def sightings(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each occurrence of a known cue, as its sentence and the cue's number, in order of sentences."""
-        might_be_known = np.zeros(1 << 16, bool)
-        might_be_known[known & 0xFFFF] = True
+        might_be_known = np.zeros(1 << 20, bool)
+        might_be_known[known & 0xFFFFF] = True
         found = []
         for sentence, hashes in self.cues():
-            maybe = np.flatnonzero(might_be_known[hashes & 0xFFFF])
+            maybe = np.flatnonzero(might_be_known[hashes & 0xFFFFF])
             cue = np.searchsorted(known[:-1], hashes[maybe])
             found.append(np.stack([sentence[maybe], cue])[:, known[cue] == hashes[maybe]])
         sentence, cue = np.concatenate(found, axis=1)
@@ -146,8 +170,8 @@ class _Sentences:
         return sentence[order], cue[order]
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues whose presence is most surely tied to the toxic label, by a G-test over the documents."""
+def _telling_cues(sample: DataFrame) -> np.ndarray:
+    """The cues whose presence is tied to the toxic label, by a G-test over the documents. The sample bounds them."""
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not n_toxic or not n_clean:
         return np.empty(0, np.int64)
@@ -173,8 +197,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         .where(f"toxic * ({rest[0]} + {rest[1]}) > {_LEAST_LIFT} * ({rest[0]}) * (toxic + clean)")
         .selectExpr("cue", f"2 * ({fit('toxic', 'clean')} + {fit(*rest)} - ({fit(n_toxic, n_clean)})) AS evidence")
         .where(f"evidence >= {_LEAST_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
+        .select("cue")
     )
     return np.sort(store(chosen, "cues").toArrow()["cue"].to_numpy())
 

@@ -1,12 +1,15 @@
 import random
 import zlib
+from functools import reduce
 
+import numpy as np
 import pytest
 
+from noctispec.llm.arrays import mix
 from noctispec.llm.queries import toxicity_scores
-from noctispec.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from noctispec.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm import plain
-from tests.llm.made_up import CLASHING, bag, documents
+from tests.llm.made_up import CLASHING, bag, documents, records
 
 
 def sentences(seed, n):
@@ -33,11 +36,31 @@ TOXIC = [
 CLEAN = [(4, text(1004)), (5, text(1005, n=5000)), (6, None), (7, ""), (8, "?!"), (9, "agruxa")]
 
 
+def unspaced(seed, alphabet, marker, shortest):
+    """Made-up sentences without spaces. Every second text has the marker, which stands in for an insult, inside one."""
+    rng = random.Random(f"{marker}{seed}")
+    halves = [["".join(rng.choices(alphabet, k=rng.randint(shortest, 20))) for _ in range(2)] for _ in range(4)]
+    return "。".join((marker if seed % 2 and i == 2 else "").join(pair) for i, pair in enumerate(halves))
+
+
+# A short run of Latin letters is a word, so those sentences must be longer to count as unspaced.
+SCRIPTS = [("abcdefghij", "grux", 7), ([chr(0x4E00 + i) for i in range(500)], "龘靐", 1)]
+UNSPACED = [(i, unspaced(i, *SCRIPTS[i // 2 % 2])) for i in range(600)]
+
+
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 @pytest.fixture(scope="module")
-def results(spark, compute, corpus):
+def results(spark, compute, corpus, altered_corpus):
     training, labels = documents(spark, TRAINING), documents(spark, LABELS, "doc_id bigint, toxic int")
     docs, model = documents(spark, TOXIC + CLEAN), train_toxicity_model(training, labels)
+    flipped = altered_corpus("labels", lambda row: {"toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else {})
+    runs = documents(spark, UNSPACED).selectExpr("*", "doc_id % 2 AS toxic")
     return compute(
+        flipped=lambda: toxicity_scores(spark, flipped),
+        unspaced=lambda: score_toxicity(runs, train_toxicity_model(runs, runs.where("doc_id < 400"))),
         query=lambda: toxicity_scores(spark, corpus),
         no_labels=lambda: score_toxicity(docs, train_toxicity_model(training, labels.limit(0))),
         one_class=lambda: score_toxicity(docs, train_toxicity_model(training, labels.where("toxic = 0"))),
@@ -78,7 +101,34 @@ def test_nothing_is_toxic_without_toxic_examples(results):
 def test_held_out_documents_are_told_apart(results, stored):
     scored = {row["doc_id"]: row for row in results["query"]}
     assert len(scored) == len(stored("documents"))
-    assert all(row["held_out"] == (zlib.crc32(str(i).encode()) % 5 == 0) for i, row in scored.items())
+    assert all(row["held_out"] == is_held_out(i) for i, row in scored.items())
     held_out = [(scored[row["doc_id"]], row["toxic"]) for row in stored("labels") if scored[row["doc_id"]]["held_out"]]
     assert plain.auc([(row["score"], label) for row, label in held_out]) > 0.85
     assert sum(row["predicted"] == label for row, label in held_out) > 0.95 * len(held_out)
+
+
+def test_held_out_labels_change_no_score(results):
+    assert bag(results["flipped"], "doc_id", "score") == bag(results["query"], "doc_id", "score")
+
+
+def test_a_marker_inside_unseen_sentences_without_spaces_is_found(results):
+    unseen = [row for row in results["unspaced"] if row["doc_id"] >= 400]
+    assert len(unseen) == 200 and all(row["predicted"] == row["toxic"] for row in unseen)
+
+
+def test_scores_equal_a_plain_noisy_or(spark):
+    def code(cue):
+        return reduce(lambda hashes, letter: mix(hashes + ord(letter)), cue.replace(" ", "\0"), np.zeros(1, int))[0]
+
+    weights = {"gru": 1.0, "gruxa ": 2.0, "abc": 0.01, "étées ": 0.5, "龘靐": 3.0, "ja ": 0.2}
+    cues = sorted(weights, key=code)
+    model = ToxicityModel(np.array(list(map(code, cues))), np.array([weights[cue] for cue in cues]), leak=0.02)
+    scored = records(score_toxicity(documents(spark, TOXIC + CLEAN + UNSPACED), model))
+    assert [row["score"] for row in scored] == pytest.approx([plain.toxicity(row["text"], weights, 0.02) for row in scored])
+
+
+def test_copies_of_a_labelled_text_leave_the_model_unchanged(spark):
+    training = documents(spark, TRAINING).selectExpr("doc_id", "text", "int(doc_id % 4 = 0) AS toxic")
+    crowded = training.union(spark.range(1000, 61_000).selectExpr("id", f"'{TRAINING[1][1]}'", "0"))
+    before, after = (train_toxicity_model(rows, rows, max_rows=150) for rows in (training, crowded))
+    assert len(before.cues) and np.array_equal(before.cues, after.cues) and np.array_equal(before.weights, after.weights)
