@@ -8,9 +8,9 @@
 3. Groups are compared in *tiles* of bounded size: the union of two sketches estimates their similarity,
    and the full sets confirm it. A tile reports one link per document, never its pairs.
 4. A *crowd* is a group too large for a tile. It is dealt into blocks that each meet its most typical
-   member. Whoever is then still outside its main component, and shares enough shingles to have a
-   partner at all, is compared with every block. So no link is given up, and only those few cost more
-   than linear time.
+   member. A member may still have a partner in another component only if other components hold enough
+   of its shingles. Those of them outside the main component are compared with every block of the rest.
+   So no link is given up, and only those few cost more than linear time.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,8 @@ def near_duplicates(
     with at most ``miss_chance``. ``block_shingles`` bounds a task's memory and changes no result.
 
     A null or blank text is linked with nothing. So is a row with a null id, which is kept and has a
-    null component. Rows that share an id share a component, and are kept or dropped together.
+    null component. Rows that share an id, repeated ones too, share a component and are kept or dropped
+    together. Texts of any length are compared whole. An empty table gives no rows, and other columns are not read.
     """
     rule = Resemblance.missing_at_most(miss_chance, shingle_words, threshold, sketch_size)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
@@ -70,11 +71,15 @@ def near_duplicates(
     copies = indexed.select("doc_id", "original")
     crowds = members.where("n_blocks > 1").drop("n_blocks")
     if crowds.count():
-        crowds = store(_with_blocks(_hopeful(crowds, texts, rule, sizing), block_shingles), "crowds")
+        alone = crowds.withColumn("component", F.col("doc_id"))
+        crowds = store(_with_blocks(_hopeful(alone, texts, rule, sizing), block_shingles), "crowds")
         components = connected_components(copies.union(_links(seats.union(_seats_with_typical(crowds)), texts, rule)))
-        late_links = _links(_seats_of_outsiders(crowds, components, block_shingles), texts, rule)
-        if late_links.count():
-            components = connected_components(components.union(late_links))
+        divided = _in_divided_crowds(crowds, components)
+        if divided.count():
+            late_seats = _seats_of_outsiders(_hopeful(divided, texts, rule, sizing), block_shingles)
+            late_links = _links(late_seats, texts, rule)
+            if late_links.count():
+                components = connected_components(components.union(late_links))
     else:
         components = connected_components(copies.union(_links(seats, texts, rule)))
     return _with_component(indexed, components).selectExpr(
@@ -89,7 +94,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, rule: Resemblance, size: int | None, sizing: Sizing) -> DataFrame:
-    """Blocks of each set's size and digest, and of its ``size`` smallest hashes (all, if None)."""
+    """Blocks of each set's size and digest, and of its ``size`` smallest hashes (all, if None).
+
+    Any integer columns after ``doc_id`` and ``text`` follow as further arrays.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, sizing.block_bytes):
@@ -98,6 +106,7 @@ def _sketches(docs: DataFrame, rule: Resemblance, size: int | None, sizing: Sizi
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(each) for each in sets), np.int64)
             values = np.concatenate(retained)
             arrays = [np.array([len(each) for each in sets]), digests, np.array([len(r) for r in retained]), values]
+            arrays += [column.to_numpy() for column in batch.columns[2:]]
             yield block_row(batch["doc_id"], arrays, len(values) + len(digests))
 
     return store_blocks(docs.mapInArrow(sketch, BLOCKS), "sketches")
@@ -159,24 +168,34 @@ def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _hopeful(crowds: DataFrame, texts: DataFrame, rule: Resemblance, sizing: Sizing) -> DataFrame:
-    """The members that could reach the threshold despite their ``n_private`` shingles, which no other has."""
+    """The members that could reach the threshold despite ``n_private`` shingles, which no other ``component`` has."""
 
-    def shingles(block: Block) -> list[np.ndarray]:
-        return [block.arrays[-1], np.ones_like(block.arrays[-1])]
+    def holders(block: Block) -> list[np.ndarray]:
+        sizes, _, _, shingles, component = block.arrays
+        return [shingles, *[np.repeat(component, sizes)] * 2]
 
-    def count_private(block: Block, n_holders: np.ndarray) -> pa.RecordBatch:
-        n_private = part_sums(n_holders == 1, bounds_of(block.arrays[0]))
+    def count_private(block: Block, first_holder: np.ndarray, last_holder: np.ndarray) -> pa.RecordBatch:
+        n_private = part_sums(first_holder == last_holder, bounds_of(block.arrays[0]))
         return pa.record_batch({"doc_id": block.doc_ids, "n_private": n_private})
 
-    crowded = texts.join(broadcast_if_small(crowds.select("doc_id")), "doc_id", "left_semi")
-    sets = _sketches(crowded, rule, None, sizing)
-    private = with_corpus_totals(sets, shingles, [np.add], count_private, "doc_id bigint, n_private bigint", sizing)
+    crowded = texts.join(broadcast_if_small(crowds.select("doc_id", "component").distinct()), "doc_id")
+    sets, schema = _sketches(crowded, rule, None, sizing), "doc_id bigint, n_private bigint"
+    private = with_corpus_totals(sets, holders, [np.minimum, np.maximum], count_private, schema, sizing)
     described = _with_group_facts(crowds, crowds.groupBy("group").agg(F.min("n_shingles").alias("smallest"))).join(
         private.groupBy("doc_id").agg(F.min("n_private").alias("n_private")), "doc_id"
     )
     shared = F.col("n_shingles") - F.col("n_private")
     at_best = rule.is_reached(shared, F.col("n_shingles") + F.greatest("smallest", shared))
-    return store(described.where(at_best).drop("smallest"), "hopeful-members")
+    hopeful = store(described.where(at_best).drop("smallest"), "hopeful-members")
+    discard(sets)
+    return hopeful
+
+
+def _in_divided_crowds(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their ``component``, of the crowds that still have several."""
+    members = _with_component(crowds.select("group", "doc_id", "n_shingles"), components)
+    groups = members.groupBy("group").agg(F.expr("min(component) < max(component) AS is_divided"))
+    return store(_with_group_facts(members, groups.where("is_divided").select("group")), "divided-crowds")
 
 
 def _seats_with_typical(crowds: DataFrame) -> DataFrame:
@@ -187,9 +206,8 @@ def _seats_with_typical(crowds: DataFrame) -> DataFrame:
     return dealt.union(everywhere).selectExpr("xxhash64(group, block) AS tile", "doc_id", "doc_id AS node")
 
 
-def _seats_of_outsiders(crowds: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
+def _seats_of_outsiders(members: DataFrame, block_shingles: int) -> DataFrame:
     """A tile for each block of members outside a crowd's main component with each other block of the crowd."""
-    members = _with_component(crowds.select("group", "doc_id", "n_shingles"), components)
     layout = (
         members.groupBy("group", "component")
         .agg(F.expr(f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) AS weight"))

@@ -4,12 +4,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from noctispec.llm import near_duplicates as module
 from noctispec.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from noctispec.llm.sketches import Resemblance
 from tests.llm import plain
 from tests.llm.made_up import CLASHING, TINY, bag, documents, edited, odd_rows, prose
 
 
+def templated_texts(n):
+    """Pairs of near copies that all have one template, which is too short a part of them to link two pairs."""
+    template = prose("template", 140)
+    return [f"{template} {edited(prose(f'own {i // 2}', 60, 10**6), i, i % 2)}" for i in range(n)]
+
+
 def crowded_rows():
     """Families of copies on both sides of the threshold, a chain, and texts that are mostly one common passage."""
     original, passage, scroll = prose("original", 200), prose("passage", 100), prose("scroll", 400).split()
@@ -19,6 +26,7 @@ def crowded_rows():
         *(edited(cousin, 100 + i, i % 2) for i in range(14)),
         *(f"{passage} {prose(i, 6 + i)}" for i in range(50)),
         *(" ".join(scroll[start : start + 200]) for start in range(0, 200, 20)),
+        *templated_texts(40),
         *(prose(f"lone {i}", 60) for i in range(30)),
     ]
     return list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
@@ -50,6 +58,21 @@ def test_dropping_keeps_the_first_of_each_component_unchanged(results):
     assert list(results["dropped"][0]) == ["doc_id", "text", *CLASHING]
 
 
+def test_comparisons_of_templated_texts_grow_in_proportion(spark, monkeypatch):
+    links, n_seats = module._links, []
+
+    def counted(seats, *arguments):
+        n_seats[-1] += seats.count()
+        return links(seats, *arguments)
+
+    monkeypatch.setattr(module, "_links", counted)
+    for n in (2000, 4000):
+        n_seats.append(0)
+        found = near_duplicates(documents(spark, enumerate(templated_texts(n))), shingle_words=4)
+        assert dict(found.select("doc_id", "component_id").collect()) == {i: i - i % 2 for i in range(n)}
+    assert n_seats[1] <= 2.3 * n_seats[0]
+
+
 def test_an_empty_table_gives_no_rows(results):
     assert results["empty"] == []
 
