@@ -39,7 +39,8 @@ def prefix_target_examples(
     its turns and an empty mask, so that no turn is lost.
 
     Null texts and roles are empty. Rows are ordered by turn, null last, then by role and text; repeated
-    rows are turns like any other. Rows with a null ``conv_id`` are one conversation.
+    rows are turns like any other. Rows with a null ``conv_id`` are one conversation. An empty table
+    gives no examples, and other columns are not read.
 
     A conversation must fit in a row, as its last example holds all of it. Its examples grow with the square
     of its length, so they are made one at a time, and divided into ``n_shares``, one for every

@@ -53,6 +53,7 @@ def cross_entropy_difference(
 
     Every row is counted and scored, whether its id is null or repeated. A null or blank text has null
     losses and score. A null ``in_target`` is false. With no target at all, every score is zero.
+    An empty table gives no rows, and other columns are not read.
     """
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("order, min_count and prior must be positive")

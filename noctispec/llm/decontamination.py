@@ -39,6 +39,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     A null text, of a document or an item, has no words. Rows with null or repeated ids are each judged
     by their own text. A repeated item is listed once; one with a null id hits words but is not listed.
+    No documents give no rows, no items give no hits, and other columns are not read.
     """
     scanned, hits = _hits(docs, benchmark, window, gram)
     found = hits.groupBy("document").agg(

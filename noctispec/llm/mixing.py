@@ -63,7 +63,8 @@ def mix_sources(
     and its last document cut. The mix depends on the rows and the seed, not on their order or partitioning.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one listed
-    twice has the sum. A null text has no words. Repeated rows are separate documents.
+    twice has the sum. A null text has no words. Repeated rows are separate documents. An empty table
+    gives an empty mix, and other columns are not read.
     """
     if budget < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the budget cannot be negative, and epochs and blocks cannot be empty")

@@ -68,7 +68,7 @@ def apply_quality_rules(
     three consecutive words that occur more than once. Stop words default to all of ``STOP_WORDS``.
 
     A null text is empty: its counts are zero, and so is any ratio to zero. Each row is judged by its
-    whole text alone.
+    whole text alone, and an empty table gives no rows. Other columns are kept, unless they have one of the added names.
     """
     table = [Rule(*rule) for rule in rules]
     if unknown := sorted({rule.measure for rule in table} - MEASURES.keys()):

@@ -43,6 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, sizing: Sizing =
 
     Every row is returned. A null text stays null and has no words. Repeats within a document, or
     between rows with the same id, stay. A row with a null id is neither earlier nor later than any other.
+    An empty table gives no rows. Other columns are kept, unless they have one of the added names.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
