@@ -2,7 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
 the benchmark, and works on everything that the stage before it kept. All but the last return the
-columns of the documents.
+columns of the documents, also any further ones, whatever their names. Every stage reads texts whole,
+however long they are, and gives no rows for no documents.
+
+Passages are cut before documents are checked against the benchmark. So if the earliest holder of a
+passage is then dropped, no copy of that passage is left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +20,30 @@ from noctispec.llm.queries import standard_mix
 from noctispec.llm.repeated_passages import remove_repeated_passages
 from noctispec.llm.scratch import store
 from noctispec.llm.toxicity import drop_toxic, train_toxicity_model
+from noctispec.plans.workspace import discard
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the corpus's labels finds toxic. Null texts have no offending sentence."""
+    """Drop what a model trained on the corpus's labels finds toxic.
+
+    Null texts have no offending sentence. Repeated rows teach the model once, and stay or go together.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Null and blank texts stay."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts stay. Rows that share an id, repeated ones too, stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and update ``n_chars``.
 
-    A document that loses all its words goes; one that never had any stays.
+    A document that loses all its words goes; one that never had any stays. Repeated rows are cut
+    alike, as neither is earlier.
     """
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
@@ -42,12 +54,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item. Null texts share none."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null texts share none, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix as pieces of text, to be read in order of ``slot`` and ``offset``. Blank texts give none."""
+    """The standard mix as pieces of text, to be read in order of ``slot`` and ``offset``.
+
+    Null and blank texts give none, a long text gives several, and repeated rows are separate documents.
+    """
     return with_piece_texts(standard_mix(docs).pieces, docs)
 
 
@@ -61,8 +79,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the corpus's documents.
+
+    Each result is written to the shared folder and read back, and is removed once the next one is stored.
+    """
+    docs = documents = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        spent, docs = docs, store(stage(spark, docs, sf_dir), name)
+        if spent is not documents:
+            discard(spent)
     return docs
