@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from noctispec.functions import identifiers, literals
 from noctispec.functions.numbers import all_finite
 from noctispec.operators.spectra import gather_channels, parse_lines, valid_spectra
-from noctispec.plans.partitioning import hash_stripe, lookup_join
+from noctispec.plans.partitioning import hash_stripe, lookup_join, many_to_many_join
 from noctispec.plans.workspace import materialize
 from noctispec.settings import CHANNELS, RESOLUTION
 from noctispec.sources.csv_files import DIAGNOSIS_COLUMN, SUBJECT_COLUMN
@@ -37,8 +37,8 @@ def labelled(outcomes: DataFrame) -> DataFrame:
 
 
 def pair_by_subject(recordings: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each recording with each line of its subject. A subject's recordings are spread over the tasks."""
-    return lookup_join(recordings, lines, ["subject_id"], hash_stripe(recordings.sparkSession, ["id"]))
+    """Each recording with each line of its subject. A subject with many of either is spread over the tasks."""
+    return many_to_many_join(recordings, lines, ["subject_id"], hash_stripe(recordings.sparkSession, ["id"]))
 
 
 def join_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from noctispec.plans.session import parallelism
+from noctispec.plans.workspace import materialize
 
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 32 << 20
@@ -15,6 +16,7 @@ _TOO_SMALL_TO_COUNT_BYTES = 128 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 _STRIPES_PER_TASK = 8
 _STREAM_STRIPES = 32
+_MATCHES_PER_SHARE = 1000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -77,6 +79,45 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stripe
     return striped.join(copies, [*keys, "_stripe"], how).drop("_stripe")
 
 
+def many_to_many_join(facts: DataFrame, matches: DataFrame, keys: Sequence[str], stripe: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The ``matches`` of a crowded key are dealt into shares, and each of its facts is copied to every
+    share. With the facts' ``stripe`` that makes a grid, whose cells are spread over all tasks. Without
+    a crowded key this is ``lookup_join``, which need not shuffle the facts.
+    """
+    keys, n_tasks = list(keys), parallelism(facts.sparkSession)
+    n_shares = f"least(ceil(count(*) / {_MATCHES_PER_SHARE}), {_STRIPES_PER_TASK * n_tasks})"
+    crowded = matches.groupBy(keys).agg(F.expr(f"{n_shares} AS _n_shares")).where("_n_shares > 1")
+    if crowded.isEmpty():
+        return lookup_join(facts, matches, keys, stripe)
+    crowded = materialize(crowded, "crowded-keys")
+
+    def in_shares(rows: DataFrame, own_stripe: str, share: str) -> DataFrame:
+        sized = lookup_join(rows, crowded, keys, own_stripe, "left").fillna(1, "_n_shares")
+        return sized.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
+
+    share_of_match = f"pmod(xxhash64({', '.join(matches.columns)}), _n_shares)"
+    shares = materialize(in_shares(matches, hash_stripe(matches.sparkSession), share_of_match), "shares")
+    copies = in_shares(facts, stripe, "explode(sequence(0, _n_shares - 1))").withColumn("_stripe", F.expr(stripe))
+    # The number of tasks is fixed, as Spark would judge it by the join's small input and not by its output.
+    cell = [*keys, "_share", "_stripe"]
+    grid = copies.repartition(n_tasks, *cell)
+    if fits_broadcast(shares):
+        return grid.join(F.broadcast(shares), cell[:-1]).drop("_share", "_stripe")
+    per_cell = copies.select(cell).distinct().join(shares, cell[:-1]).repartition(n_tasks, *cell)
+    return grid.join(per_cell.hint("merge"), cell).drop("_share", "_stripe")
+
+
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, in partitions that every later action shares. Nothing is stored.
+
+    Spark otherwise splits files anew for each action, by the settings and the executors of that moment.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def with_computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns such that later filters test their values instead of repeating their work.
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from noctispec.plans.session import is_local
 from noctispec.sources.storage import Location
@@ -41,7 +43,21 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     # Gathering each partition's rows first keeps the files few; a large partition is still split.
     gathered = rows.hint("rebalance", partition_by) if partition_by else rows
     gathered.write.parquet(folder, partitionBy=partition_by)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    return _scratch_table(spark, folder, rows.schema)
+
+
+def materialize_pages(pages: Iterable[DataFrame], purpose: str) -> DataFrame:
+    """As ``materialize``, for a table that comes as one or more pages. Each is written before the next is asked for."""
+    pages = iter(pages)
+    table = materialize(next(pages), purpose)
+    folder = _scratch_folders.pop(table).path
+    for page in pages:
+        page.write.parquet(folder, mode="append")
+    return _scratch_table(table.sparkSession, folder, table.schema)
+
+
+def _scratch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    table = spark.read.schema(schema).parquet(folder)
     _scratch_folders[table] = Location(spark, folder)
     _scratch_folders[table].remove_at_exit()
     return table
