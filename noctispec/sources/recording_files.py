@@ -6,7 +6,6 @@ bytes of its headers. An archive row also holds the file's ``content`` and the t
 byte range they work on.
 """
 
-import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -18,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.plans.partitioning import with_computed_once
 from noctispec.plans.session import parallelism
+from noctispec.plans.workspace import materialize_pages
 from noctispec.sources.edf_header import BLOCK_BYTES, FILE_FIELDS, file_field
 from noctispec.sources.storage import Location
 
 _LISTING_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, root string"
-FOLDER_SCHEMA = f"{_LISTING_SCHEMA}, head binary"
 
-_NAMES_PER_BATCH = 10_000
+_NAMES_PER_PAGE = 10_000
 _HEADS_PER_BATCH = 256
 
 
@@ -33,46 +32,31 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
-def file_paths(root: str, subfolder: str = "", recursive: bool = False) -> Iterator[str]:
-    """The paths, relative to ``root``, of the files in a subfolder.
+def list_paths(spark: SparkSession, folder: str, subfolder: str = "", recursive: bool = False) -> DataFrame:
+    """A scratch table with the ``path``, relative to ``folder``, of each file in a subfolder.
 
-    A mounted folder is read name by name. PyArrow lists a remote store one whole directory at a time.
+    A directory has only one reader. It stores the names a page at a time and holds no others, and all
+    further work on them is Spark's.
     """
-    files, base = open_root(root)
-    directory = posixpath.join(base, subfolder)
-    if isinstance(files, fs.LocalFileSystem):
-        entries = ((entry.name, entry.is_dir()) for entry in os.scandir(directory))
-    else:
-        entries = ((info.base_name, not info.is_file) for info in files.get_file_info(fs.FileSelector(directory)))
-    for name, is_directory in entries:
-        if not is_directory:
-            yield posixpath.join(subfolder, name)
-        elif recursive:
-            yield from file_paths(root, posixpath.join(subfolder, name), recursive)
-
-
-def describe_files(root: str, paths: list[str]) -> pa.RecordBatch:
-    """The time and size of those of the paths that are regular files."""
-    files, base = open_root(root)
-    infos = files.get_file_info([posixpath.join(base, path) for path in paths])
-    found = {path: info for path, info in zip(paths, infos) if info.is_file}
-    return pa.record_batch(
-        {
-            "path": pa.array(list(found), pa.string()),
-            "modified_at": pa.array([info.mtime_ns // 1000 for info in found.values()], pa.timestamp("us", "UTC")),
-            "n_bytes": pa.array([info.size for info in found.values()], pa.int64()),
-            "root": pa.array([root] * len(found), pa.string()),
-        }
-    )
+    root = Location(spark, folder)
+    if not (root / subfolder).exists():
+        raise FileNotFoundError(f"there is no folder {posixpath.join(folder, subfolder)}")
 
+    def walk(directory: str) -> Iterator[str]:
+        for name, is_directory in (root / directory).entries():
+            if not is_directory:
+                yield posixpath.join(directory, name)
+            elif recursive:
+                yield from walk(posixpath.join(directory, name))
 
-def with_heads(root: str, described: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Described files as rows of ``FOLDER_SCHEMA``."""
-    files, base = open_root(root)
-    for offset in range(0, len(described), _HEADS_PER_BATCH):
-        some = described.slice(offset, _HEADS_PER_BATCH)
-        heads = [_read_head(files, posixpath.join(base, path)) for path in some["path"].to_pylist()]
-        yield some.append_column("head", pa.array(heads, pa.binary()))
+    def pages(paths: Iterator[str]) -> Iterator[DataFrame]:
+        while True:
+            page = pa.array(islice(paths, _NAMES_PER_PAGE), pa.string())
+            yield spark.createDataFrame(pa.table({"path": page})).coalesce(1)
+            if len(page) < _NAMES_PER_PAGE:
+                return
+
+    return materialize_pages(pages(walk(subfolder)), "listing")
 
 
 def list_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> DataFrame:
@@ -81,40 +65,52 @@ def list_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> Da
     Unlike Spark's ``binaryFile`` source, this keeps empty files and names that start with ``_`` or
     ``.``, which must be reported rather than skipped.
     """
-    root, paths = _dealt_paths(spark, folder, subfolder)
+    root = Location(spark, folder).uri()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield describe_files(root, batch["path"].to_pylist())
+            yield _describe(root, batch["path"].to_pylist())
 
-    return paths.mapInArrow(describe, _LISTING_SCHEMA)
+    return _dealt(list_paths(spark, folder, subfolder)).mapInArrow(describe, _LISTING_SCHEMA)
 
 
 def read_folder(spark: SparkSession, folder: str, subfolder: str = "data") -> DataFrame:
     """The files of ``list_folder`` with their headers. No body is read, so files may be of any size."""
-    root, paths = _dealt_paths(spark, folder, subfolder)
+    return read_paths(list_paths(spark, folder, subfolder), folder)
+
+
+def read_paths(paths: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``read_folder`` for a table of paths relative to ``folder``."""
+    root = Location(paths.sparkSession, folder).uri()
 
     def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = open_root(root)
         for batch in batches:
-            yield from with_heads(root, describe_files(root, batch["path"].to_pylist()))
+            for offset in range(0, len(batch), _HEADS_PER_BATCH):
+                described = _describe(root, batch["path"].slice(offset, _HEADS_PER_BATCH).to_pylist())
+                heads = [_read_head(files, posixpath.join(base, path)) for path in described["path"].to_pylist()]
+                yield described.append_column("head", pa.array(heads, pa.binary()))
 
-    return paths.mapInArrow(read_heads, FOLDER_SCHEMA)
+    return _dealt(paths).mapInArrow(read_heads, f"{_LISTING_SCHEMA}, head binary")
 
 
-def _dealt_paths(spark: SparkSession, folder: str, subfolder: str) -> tuple[str, DataFrame]:
-    """The folder's address and its files' paths. A directory has one reader, which only passes the names on."""
-    location = Location(spark, folder)
-    if not (location / subfolder).exists():
-        raise FileNotFoundError(f"there is no folder {posixpath.join(folder, subfolder)}")
-    root = location.uri()
+def _dealt(paths: DataFrame) -> DataFrame:
+    return paths.select("path").repartition(parallelism(paths.sparkSession), "path")
 
-    def stream_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = file_paths(root, subfolder)
-        while some := list(islice(paths, _NAMES_PER_BATCH)):
-            yield pa.record_batch({"path": some})
 
-    names = spark.range(1, numPartitions=1).mapInArrow(stream_names, "path string")
-    return root, names.repartition(parallelism(spark), "path")
+def _describe(root: str, paths: list[str]) -> pa.RecordBatch:
+    """The time and size of those of the paths that are regular files."""
+    files, base = open_root(root)
+    infos = files.get_file_info([posixpath.join(base, path) for path in paths])
+    found = {path: info for path, info in zip(paths, infos) if info.is_file}
+    return pa.record_batch(
+        {
+            "path": pa.array(list(found), pa.string()),
+            "modified_at": pa.array([info.mtime_ns // 1000 for info in found.values()], pa.timestamp("us", "UTC")),
+            "n_bytes": pa.array([info.size for info in found.values()], pa.int64()),
+            "root": pa.array([root] * len(found), pa.string()),
+        }
+    )
 
 
 def _read_head(files: fs.FileSystem, path: str) -> bytes:

@@ -1,9 +1,10 @@
 """Paths on whatever file system the cluster uses."""
 
 import copy
+import os
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,19 @@ class Location:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{prefix}")
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._new_path(f"{literal}*")) or [])
 
+    def entries(self) -> Iterator[tuple[str, bool]]:
+        """Each name in this folder and whether it is a folder, as they come. A remote store is asked page by page."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        if uri.getScheme() == "file":
+            # Hadoop would list a mounted folder whole, and hide some of its names.
+            with os.scandir(uri.getPath()) as found:
+                yield from ((entry.name, entry.is_dir()) for entry in found)
+            return
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield status.getPath().getName(), status.isDirectory()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -73,3 +87,4 @@ class Location:
     def remove(self) -> None:
         """Remove scratch data that this application wrote."""
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,92 +1,50 @@
-"""A stream of the recordings that appear in a folder.
+"""Noticing the recordings that appear in a folder.
 
-Spark's own file source skips empty files and names that start with ``_`` or ``.``, and reads every
-file whole. This source gives the rows of ``read_folder`` instead, so such files are extracted or
-quarantined like any other, and a file may be of any size.
+Spark's own file source skips empty files and names that start with ``_`` or ``.``, reads every file
+whole, and keeps every path in memory. Here the listing and the paths seen before are both tables,
+and an anti-join finds the new ones. They come as the rows of ``read_folder``, so such files are
+extracted or quarantined like any other, and a file may be of any size.
 """
 
-import json
-import posixpath
-import uuid
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from noctispec.plans.session import parallelism
-from noctispec.sources.recording_files import FOLDER_SCHEMA, describe_files, file_paths, open_root, with_heads
-from noctispec.sources.storage import Location
+from noctispec.plans.workspace import discard
+from noctispec.sources.keyed_table import KeyedTable
+from noctispec.sources.recording_files import list_paths, read_paths
 
-_PATHS_PER_PAGE = 10_000
 
-
-def watch_folder(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
-    """The ``.edf`` files that appear anywhere under ``folder``, as a stream of folder rows.
+class WatchedFolder:
+    """The ``.edf`` files that appear anywhere under ``folder``.
 
     Each path is read once, so files must be moved into place whole. ``ledger`` is a folder of this
-    stream's own, to be kept with its checkpoint, in which it notes the paths that it has seen.
+    watcher's own, to be kept with its job's checkpoint. It holds ``seen``, the table of each ``path``
+    with the ``tick`` that found it.
     """
-    spark.dataSource.register(_WatchedFolder)
-    places = {"root": Location(spark, folder).uri(), "ledger": Location(spark, ledger).uri()}
-    return spark.readStream.format(_WatchedFolder.name()).options(**places, tasks=parallelism(spark)).load()
-
-
-class _WatchedFolder(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "watched_recordings"
-
-    def schema(self) -> str:
-        return FOLDER_SCHEMA
-
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _LedgerReader(self.options["root"], self.options["ledger"], int(self.options["tasks"]))
-
-
-class _LedgerReader(DataSourceStreamReader):
-    """New paths are written to numbered pages, and offsets count pages, so a repeated batch has the same files."""
-
-    def __init__(self, root: str, ledger: str, n_tasks: int):
-        self._root, self._ledger, self._n_tasks = root, ledger, n_tasks
-        self._n_pages = 0
-        self._seen: set[str] = set()
-
-    def initialOffset(self) -> dict:
-        return {"pages": 0}
-
-    def latestOffset(self) -> dict:
-        files, base = open_root(self._ledger)
-        files.create_dir(base)
-        while files.get_file_info(posixpath.join(base, str(self._n_pages))).is_file:
-            self._note(self._page(self._n_pages))
-        listed = file_paths(self._root, recursive=True)
-        unseen = (path for path in listed if path.endswith(".edf") and path not in self._seen)
-        while page := list(islice(unseen, _PATHS_PER_PAGE)):
-            attempt = posixpath.join(base, f"_attempt-{uuid.uuid4().hex}")
-            with files.open_output_stream(attempt) as file:
-                file.write(json.dumps(page).encode())
-            files.move(attempt, posixpath.join(base, str(self._n_pages)))
-            self._note(page)
-        return {"pages": self._n_pages}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition((start["pages"], end["pages"], task)) for task in range(self._n_tasks)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        first_page, end_page, task = partition.value
-        for number in range(first_page, end_page):
-            yield from with_heads(self._root, describe_files(self._root, self._page(number)[task :: self._n_tasks]))
-
-    def commit(self, end: dict) -> None:
-        """Pages stay, as they are what a restarted stream knows the old files by."""
-
-    def _note(self, page: list[str]) -> None:
-        self._seen.update(page)
-        self._n_pages += 1
 
-    def _page(self, number: int) -> list[str]:
-        files, base = open_root(self._ledger)
-        with files.open_input_file(posixpath.join(base, str(number))) as file:
-            return json.loads(file.read())
+    def __init__(self, spark: SparkSession, folder: str, ledger: str):
+        self.seen = KeyedTable(spark, ledger, ["path"], ["tick"])
+        self._spark = spark
+        self._folder = folder
+
+    def poll(self, tick: int, ingest: Callable[[DataFrame, str], object]) -> None:
+        """Call ``ingest`` with the new files, if there are any, and a name for their delivery.
+
+        They are noted first. So a tick that is repeated after a stop delivers the same files under the
+        same name, and then those that have come since.
+        """
+        listed = list_paths(self._spark, self._folder, recursive=True)
+        try:
+            new = listed.where("endswith(path, '.edf')").selectExpr("path", f"{tick}L AS tick")
+            if self.seen.exists():
+                new = new.join(self.seen.unmerged(), "path", "left_anti")
+            for delivery in (f"{tick}.{attempt}" for attempt in count()):
+                is_repeated = self.seen.has(delivery)
+                if is_repeated or not new.isEmpty():
+                    ingest(read_paths(self.seen.upsert(new, delivery), self._folder), delivery)
+                if not is_repeated:
+                    return
+        finally:
+            discard(listed)

@@ -9,19 +9,27 @@ from noctispec.operators.calibration import RECORD_KEYS, check_blocks, to_physic
 from noctispec.plans.concurrency import side_by_side
 from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources.keyed_table import KeyedTable
+from noctispec.sources.watched_folder import WatchedFolder
 from noctispec.streaming.runtime import for_each_batch
 
 
 class LiveRecordingSpectra(RecordingSpectra):
-    """``RecordingSpectra`` fed by a stream of files, from ``watch_folder`` or ``read_archive``."""
+    """``RecordingSpectra`` fed by a stream of files from ``read_archive``, or by a watched folder."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = FEATURES):
         super().__init__(spark, folder, spec)
+        self._spark = spark
         self._folder = folder
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         return for_each_batch(files, self._folder, self.merge)
 
+    def watcher(self, recordings: str) -> DataStreamWriter:
+        """A writer that looks through the folder ``recordings`` at each trigger, and merges the new files."""
+        watched = WatchedFolder(self._spark, recordings, f"{self._folder}/seen")
+        ticks = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return for_each_batch(ticks, self._folder, lambda _, tick: watched.poll(tick, self.merge))
+
 
 class LiveBlockStore:
     """Each record's latest intact block in physical units, and a quarantine of the damaged blocks."""

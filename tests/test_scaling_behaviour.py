@@ -89,8 +89,25 @@ def test_a_hot_subject_is_shared_among_all_tasks(spark, setting, monkeypatch, fi
     assert members.task.value_counts(normalize=True).max() < 0.3
 
 
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_one_recording_with_very_many_outcome_lines_is_shared_among_all_tasks(spark, monkeypatch, fits_broadcast):
+    """Subject 0 has one recording and 100,000 lines, subject 1 many of both, and the others few or none."""
+    monkeypatch.setattr(partitioning, "fits_broadcast", lambda lookup: fits_broadcast)
+    subject_of_line = "CASE WHEN id < 100000 THEN 0 WHEN id < 102000 THEN 1 ELSE id % 7 + 3 END"
+    outcomes = spark.range(102_020).selectExpr("id AS line_no", f"{subject_of_line} AS subject_id", "id % 2 AS label")
+    features = spark.range(0, 12, 1, 1).selectExpr(
+        "string(id) AS id", "if(id > 6, 1, id) AS subject_id", "array(double(id)) AS features"
+    )
+    columns = ["id", "outcome_line", "subject_id", "label"]
+    members = join_outcomes(features, outcomes).selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    expected = features.toPandas().merge(outcomes.withColumnRenamed("line_no", "outcome_line").toArrow().to_pandas())
+    assert sorted(members[columns].itertuples(index=False)) == sorted(expected[columns].itertuples(index=False))
+    assert (members.features.str[0] == members.id.astype(int)).all()
+    assert members[members.subject_id == 0].task.value_counts(normalize=True).max() < 0.3
+
+
 def test_the_work_on_a_folder_s_files_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recording_files, "_NAMES_PER_BATCH", 7)
+    monkeypatch.setattr(recording_files, "_NAMES_PER_PAGE", 7)
     (tmp_path / "data/inner").mkdir(parents=True)
     for number in range(100):
         (tmp_path / f"data/_{number}.edf").write_bytes(b"x" * number)

@@ -8,7 +8,6 @@ import pytest
 from noctispec.queries.common import by_bin, by_position
 from noctispec.settings import FeatureSpec
 from noctispec.sources.study import SCHEMAS
-from noctispec.sources.watched_folder import watch_folder
 from noctispec.streaming import signals
 from noctispec.streaming.cohort import LiveCohort, LiveFeatures, LiveScores
 from noctispec.streaming.metrics import LiveConfusion
@@ -139,11 +138,11 @@ def test_a_watched_folder_misses_no_file_and_a_resent_one_wins_a_tie(spark, tmp_
     (watched / "data/resent/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 1)))
     (watched / "data/v-2 (1).edf").write_bytes(b"not a recording")
     (watched / "data/v-3.edf").write_bytes(b"")
-    run_with_a_stop(live.writer(watch_folder(spark, str(watched), str(tmp_path / "seen"))), live.spectra)
+    run_with_a_stop(live.watcher(str(watched)), live.spectra)
     (watched / "data/_x.edf").write_bytes(edf_bytes(sleep_signals(2, 3)))
     (watched / "data/v-1.edf").write_bytes(edf_bytes(sleep_signals(2, 2)))
     shutil.copystat(watched / "data/resent/v-1.edf", watched / "data/v-1.edf")
-    run_until_idle(live.writer(watch_folder(spark, str(watched), str(tmp_path / "seen"))))
+    run_until_idle(live.watcher(str(watched)))
     paths = sorted(row.path for row in live.spectra.read().collect())
     assert paths == ["data/_x.edf"] * 3 + ["data/resent/v-1.edf"] * 3
     assert sorted(live.quarantine.history().select("path", "reason").collect()) == [
