@@ -14,7 +14,7 @@ from noctispec.operators import metrics
 from noctispec.operators.class_weights import weight_pairs, weighting_name
 from noctispec.operators.cohort import MEMBER_KEYS
 from noctispec.operators.cross_validation import CrossValidation, cross_validate, fold_scores, fold_winners
-from noctispec.operators.scaling import Scaler
+from noctispec.operators.logistic import TOLERANCE
 from noctispec.operators.scoring import MODEL_SCHEMA, predict
 from noctispec.operators.splits import SPLITS, select_split, stratified_folds
 from noctispec.plans.arrow import local_table
@@ -38,18 +38,24 @@ class Training:
 
 
 def train_classifier(
-    cohort: Cohort, output: JobOutput, weighting: str | None | Sequence[str | None] = None, n_folds: int = 10
+    cohort: Cohort,
+    output: JobOutput,
+    weighting: str | None | Sequence[str | None] = None,
+    n_folds: int = 10,
+    tolerance: float = TOLERANCE,
 ) -> Training:
     """Train a cross-validated logistic model on the cohort's training set, and score every member.
 
     ``weighting`` is ``None``, ``'balanced'`` or ``'favor_CVD'``. Give several to train one model
-    for each in the same passes over the data.
+    for each in the same passes over the data. A fit stops when two steps in a row promise less than
+    ``tolerance`` times its objective.
     """
     weightings = [weighting] if weighting is None or isinstance(weighting, str) else weighting
     names = [weighting_name(each) for each in weightings]
 
     def validate() -> list[CrossValidation]:
-        return cross_validate(cohort.train, cohort.scaler, weight_pairs(cohort.population, names), n_folds)
+        weights = weight_pairs(cohort.population, names)
+        return cross_validate(cohort.train, cohort.scaler, weights, n_folds, tolerance=tolerance)
 
     return _store(cohort, output, names, validate)
 
@@ -64,11 +70,10 @@ def train_by_channel(
     def validate_channel(first: int) -> list[CrossValidation]:
         own = slice(first, first + width)
         train = cohort.train.withColumn("features", F.slice("features", first + 1, width))
-        scaler = Scaler(cohort.scaler.means[own], cohort.scaler.scales[own])
         other_features = np.repeat([1, 1 + width], [first, n_features - own.stop])
         return [
             replace(each, coefficients=np.insert(each.coefficients, other_features, 0, axis=-1))
-            for each in cross_validate(train, scaler, n_folds=n_folds)
+            for each in cross_validate(train, cohort.scaler[own], n_folds=n_folds)
         ]
 
     def validate() -> list[CrossValidation]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noctispec.operators.class_weights import weight_pairs, weighting_name
-from noctispec.operators.logistic import Path, fit_paths
+from noctispec.operators.logistic import TOLERANCE, Path, fit_paths
 from noctispec.operators.scaling import Scaler
 from noctispec.operators.splits import deal_folds
 from noctispec.plans.arrow import local_table
@@ -48,6 +48,7 @@ def cross_validate(
     class_weights: Sequence[tuple[float, float]] = ((1.0, 1.0),),
     n_folds: int = 10,
     cs: Sequence[float] = C_GRID,
+    tolerance: float = TOLERANCE,
 ) -> list[CrossValidation]:
     """One cross-validation per pair of class weights, all sharing their passes over ``train``.
 
@@ -60,7 +61,7 @@ def cross_validate(
     n_members, cs = sum(class_sizes), np.sort(cs)
     folds = np.arange(min(n_folds, n_members))
     paths = [Path(pair, fold) for pair in class_weights for fold in folds]
-    solution = fit_paths(folded, n_members, scaler, paths, cs)
+    solution = fit_paths(folded, n_members, scaler, paths, cs, tolerance=tolerance)
     fold_sizes = n_members // n_folds + (folds < n_members % n_folds)
     per_weighting = zip(*(np.split(array, len(class_weights)) for array in solution))
     return [CrossValidation(cs, fold_sizes, *arrays) for arrays in per_weighting]
@@ -89,7 +90,11 @@ def fold_winners(spark: SparkSession, validations: Sequence[CrossValidation]) ->
 
 
 def fit_logistic(
-    members: DataFrame, scaler: Scaler, weightings: Sequence[str | None] = (None,), cs: Sequence[float] = (1.0,)
+    members: DataFrame,
+    scaler: Scaler,
+    weightings: Sequence[str | None] = (None,),
+    cs: Sequence[float] = (1.0,),
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """One fit on all members per weighting and C, with its ``objective``. No rows unless both labels occur."""
     names, cs = [weighting_name(weighting) for weighting in weightings], sorted(cs)
@@ -97,7 +102,7 @@ def fit_logistic(
     rows = []
     if min(class_sizes):
         paths = [Path(pair) for pair in weight_pairs(members, names)]
-        coefficients, objectives, _ = fit_paths(members, sum(class_sizes), scaler, paths, cs)
+        coefficients, objectives, _ = fit_paths(members, sum(class_sizes), scaler, paths, cs, tolerance=tolerance)
         rows = [
             (name, index, c, objectives[path, index], coefficients[path, index, 0], coefficients[path, index, 1:])
             for path, name in enumerate(names)

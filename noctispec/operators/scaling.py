@@ -15,30 +15,50 @@ MAX_FEATURES = 100_000
 
 
 def fit_scaler(rows: DataFrame, *groups: str) -> DataFrame:
-    """Per group, if any, and feature ``pos``: the count ``n``, ``mean`` and ``scale``, which is 1 for a constant."""
+    """Per group, if any, and feature ``pos``: the count ``n``, ``mean`` and ``scale``, which is 1 for a constant.
+
+    The same pass takes a ``fingerprint`` of which row holds which value. Features that are equal in
+    every row have the same one, which lets training treat them as one column.
+    """
     return (
-        rows.selectExpr(*groups, elements("features", "pos", "x"))
+        rows.selectExpr(*groups, "xxhash64(features) AS row_hash", "features")
+        .selectExpr(*groups, "row_hash", elements("features", "pos", "x"))
+        .selectExpr("*", "xxhash64(row_hash, x) AS cell_hash")
         .groupBy(*groups, "pos")
         .agg(
             F.expr("count(*) AS n"),
             F.expr("if(min(x) = max(x), min(x), avg(x)) AS mean"),
             F.expr("if(min(x) = max(x) OR stddev_pop(x) = 0, 1D, stddev_pop(x)) AS scale"),
+            # Repeated rows cancel in the exclusive or, but not in the sum.
+            F.expr("xxhash64(bit_xor(cell_hash), try_sum(shiftright(cell_hash, 32)), min(x), max(x)) AS fingerprint"),
         )
     )
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Fitted means and scales in feature order; both are empty if there was nothing to fit on."""
+    """Fitted means, scales and, if known, fingerprints in feature order; empty if there was nothing to fit on."""
 
     means: np.ndarray
     scales: np.ndarray
+    fingerprints: np.ndarray | None = None
 
     @classmethod
     def from_table(cls, fitted: DataFrame) -> "Scaler":
         """The scaler in a table from ``fit_scaler``."""
-        rows = sorted(collect_at_most(fitted.select("pos", "mean", "scale"), MAX_FEATURES, "features"))
-        return cls(np.array([row.mean for row in rows]), np.array([row.scale for row in rows]))
+        names = [name for name in ("mean", "scale", "fingerprint") if name in fitted.columns]
+        rows = sorted(collect_at_most(fitted.select("pos", *names), MAX_FEATURES, "features"))
+        return cls(*(np.array([row[name] for row in rows]) for name in names))
+
+    def __getitem__(self, features: slice) -> "Scaler":
+        return Scaler(self.means[features], self.scales[features], self.first_twins()[features])
+
+    def first_twins(self) -> np.ndarray:
+        """For each feature, the first one known to equal it in every row that the scaler was fitted on."""
+        if self.fingerprints is None:
+            return np.arange(len(self.means))
+        _, firsts, kind = np.unique(self.fingerprints, return_index=True, return_inverse=True)
+        return firsts[kind]
 
 
 def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:

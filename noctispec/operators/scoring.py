@@ -1,5 +1,8 @@
 """Applying saved logistic models to raw feature rows."""
 
+import math
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,32 +18,50 @@ MODEL_SCHEMA = """model_id bigint, weighting string, intercept double,
 
 MAX_BROADCAST_MODELS = 256
 
+# Few enough rows to stay in the processor's cache while all the models pass over them.
+_ROWS_AT_ONCE = 128
 _TERMS = ("intercept", "coefficients", "means", "scales")
 
 
-def _margins(features: pa.Array, intercept: float, coefficients: list, means: list, scales: list) -> np.ndarray:
-    """One model's margins; NaN where there is none. Fails if the features are not as many as the model's."""
-    matrix = to_matrix(features, len(coefficients))
-    with np.errstate(all="ignore"):
-        # Unlike a matrix product, a row sum rounds equal rows equally, so tied scores stay tied.
-        margins = intercept + ((matrix - means) * np.divide(coefficients, scales)).sum(axis=1)
-    return np.where(np.isfinite(matrix).all(axis=1), margins, np.nan)
+def _margins(features: pa.Array, models: Sequence[tuple]) -> np.ndarray:
+    """A margin for each row and model; NaN where there is none. Fails if the features are not as many as a model's."""
+    margins = np.empty((len(features), len(models)))
+    for first in range(0, len(features), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        matrices = {width: to_matrix(features[rows], width) for width in {len(model[1]) for model in models}}
+        with np.errstate(all="ignore"):
+            for number, (intercept, coefficients, means, scales) in enumerate(models):
+                terms = matrices[len(coefficients)] - means
+                terms *= np.divide(coefficients, scales)
+                # Unlike a matrix product, a row sum rounds equal rows equally, so tied scores stay tied.
+                margins[rows, number] = intercept + terms.sum(axis=1)
+        for matrix in matrices.values():
+            margins[rows][~np.isfinite(matrix).all(axis=1)] = np.nan
+    return margins
+
+
+def _as_arrays(models: pa.StructArray) -> list[tuple]:
+    """Each model's ``_TERMS``."""
+    return [tuple(np.array(model[term], float) for term in _TERMS) for model in models.to_pylist()]
 
 
 class Scorer:
     """Scores feature rows with every model of a table in ``MODEL_SCHEMA``.
 
-    Up to ``max_broadcast`` models are sent to the rows, which then need no shuffle. A larger table
-    is joined to the rows bucket by bucket instead. The arithmetic, and so every result, is the same.
+    Up to ``max_broadcast`` models are sent to the rows, which then need no shuffle. A larger table is
+    dealt into blocks of about that many, and each task holds one block while a stripe of the rows
+    streams past it. The arithmetic, and so every result, is the same.
     """
 
     def __init__(self, models: DataFrame, max_broadcast: int = MAX_BROADCAST_MODELS):
-        self._models = models.select("model_id", F.struct(*_TERMS).alias("model"))
-        fetched = self._models.take(max_broadcast + 1)
-        self._model_ids = [row.model_id for row in fetched]
+        self._models = models.select(F.struct("model_id", *_TERMS).alias("model"))
+        fetched = self._models.limit(max_broadcast + 1).toArrow()["model"].combine_chunks()
+        self._model_ids = fetched.field("model_id").to_pylist()
         self._broadcast = None
         if len(fetched) <= max_broadcast:
-            self._broadcast = models.sparkSession.sparkContext.broadcast([tuple(row.model) for row in fetched])
+            self._broadcast = models.sparkSession.sparkContext.broadcast(_as_arrays(fetched))
+        else:
+            self._n_blocks = math.ceil(models.count() / max(max_broadcast, 1))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``model_id``, ``margin``, ``probability`` and ``prediction``.
@@ -48,7 +69,7 @@ class Scorer:
         The last three are null where the features are null, not all finite, or so large that terms
         of both signs overflow.
         """
-        margins = self._joined_margins(rows) if self._broadcast is None else self._broadcast_margins(rows)
+        margins = self._tiled_margins(rows) if self._broadcast is None else self._broadcast_margins(rows)
         defined = margins.selectExpr("* EXCEPT (raw_margin)", "nanvl(raw_margin, NULL) AS margin")
         return defined.selectExpr("*", "1 / (1 + exp(-margin)) AS probability", "int(margin > 0) AS prediction")
 
@@ -57,8 +78,7 @@ class Scorer:
 
         @F.arrow_udf("array<double>")
         def margins(features: pa.Array) -> pa.Array:
-            by_model = [_margins(features, *model) for model in models.value]
-            return from_matrix(np.reshape(by_model, (len(by_model), len(features))).T)
+            return from_matrix(_margins(features, models.value))
 
         return (
             rows.withColumn("features", margins("features"))
@@ -67,19 +87,36 @@ class Scorer:
             .selectExpr("* EXCEPT (model_no)", f"{literals.longs(self._model_ids)}[model_no] AS model_id")
         )
 
-    def _joined_margins(self, rows: DataFrame) -> DataFrame:
-        @F.arrow_udf("double")
-        def margin(features: pa.Array, models: pa.Array) -> pa.Array:
-            each = [_margins(features[i : i + 1], *model.as_py().values())[0] for i, model in enumerate(models)]
-            return pa.array(each, pa.float64())
-
-        n_buckets = parallelism(rows.sparkSession)
-        copies = self._models.selectExpr("*", f"explode(sequence(0L, {n_buckets - 1})) AS bucket")
+    def _tiled_margins(self, rows: DataFrame) -> DataFrame:
+        others = rows.drop("features")
+        kept, n_blocks = others.columns, self._n_blocks
+        n_stripes = math.ceil(parallelism(rows.sparkSession) / n_blocks)
+
+        def seated(table: DataFrame, block: str, stripe: str) -> DataFrame:
+            placed = table.selectExpr("*", f"{block} AS block", f"{stripe} AS stripe")
+            return placed.selectExpr(*table.columns, f"int(block * {n_stripes} + stripe) AS tile")
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model_ids, models = [], []
+            for batch in batches:
+                arrived, waiting = batch["model"].drop_null(), batch["row"].drop_null()
+                model_ids += arrived.field("model_id").to_pylist()
+                models += _as_arrays(arrived)
+                for first in range(0, len(waiting), _ROWS_AT_ONCE):
+                    block = pa.RecordBatch.from_struct_array(waiting.slice(first, _ROWS_AT_ONCE))
+                    scores = block.select(kept).take(np.repeat(np.arange(len(block)), len(models)))
+                    model_id = np.tile(np.array(model_ids, np.int64), len(block))
+                    margin = _margins(block["features"], models).ravel()
+                    yield pa.record_batch([*scores.columns, model_id, margin], [*kept, "model_id", "raw_margin"])
+
+        every_block, every_stripe = (f"explode(sequence(0, {n - 1}))" for n in (n_blocks, n_stripes))
+        blocks = seated(self._models, f"pmod(xxhash64(model), {n_blocks})", every_stripe)
+        stripes = seated(rows.selectExpr("struct(*) AS row"), every_block, f"pmod(xxhash64(row), {n_stripes})")
         return (
-            rows.selectExpr("*", f"pmod(xxhash64(*), {n_buckets}) AS bucket")
-            .join(copies.hint("merge"), "bucket")
-            .withColumn("raw_margin", margin("features", "model"))
-            .drop("bucket", "features", "model")
+            blocks.unionByName(stripes, allowMissingColumns=True)
+            .repartitionById(n_blocks * n_stripes, "tile")
+            .sortWithinPartitions(F.isnull("model"))
+            .mapInArrow(score, others.schema.toNullable().add("model_id", "long").add("raw_margin", "double"))
         )
 
 

@@ -71,7 +71,7 @@ def build_cohorts_by_resolution(spark: SparkSession, study: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, study: str) -> DataFrame:
     """The stored mean and scale of every feature over the whole cohort."""
-    return new_output(spark, "scaler").table("scaler", scaling.fit_scaler(members(spark, study)))
+    return new_output(spark, "scaler").table("scaler", scaling.fit_scaler(members(spark, study))).drop("fingerprint")
 
 
 def standardize_train_only(spark: SparkSession, study: str) -> DataFrame:

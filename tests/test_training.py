@@ -16,8 +16,8 @@ from noctispec.jobs.evaluation import evaluate_scores
 from noctispec.jobs.output import JobOutput
 from noctispec.jobs.training import train_by_channel, train_classifier
 from noctispec.operators import logistic
-from noctispec.operators.cross_validation import C_GRID, fit_logistic
-from noctispec.operators.scaling import Scaler
+from noctispec.operators.cross_validation import C_GRID, cross_validate, fit_logistic
+from noctispec.operators.scaling import Scaler, fit_scaler
 from noctispec.operators.scoring import Scorer
 from noctispec.operators.splits import stratified_folds
 from noctispec.plans.arrow import local_table
@@ -160,6 +160,34 @@ def test_a_small_cohort_is_finished_by_passes_over_all_members(spark, monkeypatc
     assert objectives[-1] < objectives[0] * (1 - 1e-10)
 
 
+def test_the_usual_tolerance_finds_the_winners_of_a_tight_one_in_fewer_passes(spark, monkeypatch):
+    one_pass, passes = logistic._one_pass, []
+    monkeypatch.setattr(logistic, "_one_pass", lambda *arguments: passes.append(None) or one_pass(*arguments))
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(300, 60))
+    train = members_of(spark, x, rng.random(300) < sigmoid(3 * x[:, 0] - x[:, 1])).drop("fold")
+    (usual,) = cross_validate(train, unscaled(60))
+    n_usual = len(passes)
+    (tight,) = cross_validate(train, unscaled(60), tolerance=1e-13)
+    assert list(usual.winners) == list(tight.winners) and usual.objective == pytest.approx(tight.objective, rel=1e-4)
+    assert 2 * n_usual <= len(passes) - n_usual
+    with pytest.raises(ValueError, match="tolerance"):
+        cross_validate(train, unscaled(60), tolerance=0)
+
+
+def test_the_scaler_finds_equal_features_and_training_checks_them(spark):
+    """Every row comes twice, and the last feature has the first one's values in another order."""
+    x = np.random.default_rng(11).normal(size=(30, 2))
+    x, labels = np.tile(np.c_[x, x[:, 1], x[:, 0], x[::-1, 0]], (2, 1)), np.arange(60) % 2
+    scaler = Scaler.from_table(fit_scaler(members_of(spark, x, labels)))
+    assert list(scaler.first_twins()) == [0, 1, 1, 0, 4] and list(scaler[1:4].first_twins()) == [0, 0, 2]
+    (fit,) = fit_logistic(members_of(spark, x, labels), scaler).collect()
+    assert_minimal(standardized(x), labels, np.append(fit.intercept, fit.coefficients), 1, objective=fit.objective)
+    x[7, 2] += 1
+    with pytest.raises(Exception, match="fitted on other members"):
+        fit_logistic(members_of(spark, x, labels), scaler)
+
+
 def test_any_number_of_distinct_features_can_be_fitted(spark):
     x = np.random.default_rng(6).normal(size=(20, 3072))
     labels = (x[:, 0] > 0).astype(int)
@@ -365,3 +393,15 @@ def test_awkward_features_score_alike_with_any_number_of_models(spark, n_models)
     assert_rows(score(local_table(spark, enumerate(expected), schema)).toArrow(), rows, 2)
     with pytest.raises(Exception, match="must hold 2 numbers"):
         score(local_table(spark, [(0, [1.0])], schema)).collect()
+
+
+def test_three_hundred_models_are_scored_in_blocks_with_the_very_same_margins(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    rng = np.random.default_rng(9)
+    terms = [(i, "None", rng.normal(), *rng.normal(size=(2, 40)), rng.random(40) + 0.5) for i in range(300)]
+    saved = table(spark, "saved_models", terms)
+    rows = members_of(spark, rng.normal(size=(700, 40)), np.zeros(700)).select("id", "features")
+    in_blocks, broadcast = (Scorer(saved, limit)(rows).toArrow() for limit in (256, 300))
+    order = [("id", "ascending"), ("model_id", "ascending")]
+    assert in_blocks.num_rows == 700 * 300
+    assert in_blocks.sort_by(order).to_pandas().equals(broadcast.sort_by(order).to_pandas())
