@@ -10,15 +10,16 @@ from noctispec.jobs.cohort import build_cohort, build_cohorts_by_resolution, loa
 from noctispec.jobs.diagnosis import recordings_to_diagnosis
 from noctispec.jobs.evaluation import Evaluation, evaluate_classifier
 from noctispec.jobs.extraction import extract_features, screen_recordings
+from noctispec.jobs.intake import recover_csv
 from noctispec.jobs.output import SAVE_MODES, JobOutput, log
 from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
 from noctispec.jobs.training import load_models, train_classifier
 from noctispec.operators.class_weights import WEIGHTINGS
+from noctispec.operators.logistic import TOLERANCE
 from noctispec.operators.recordings import validate_recordings
 from noctispec.operators.splits import SPLITS
 from noctispec.plans.session import SMALL_TASKS, scoped_defaults
 from noctispec.settings import FEATURES, FRAMING, NOMINAL_RATES, FeatureSpec, Framing
-from noctispec.sources.csv_files import read_outcome_lines
 from noctispec.sources.recording_files import read_folder
 
 
@@ -52,21 +53,28 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the sound records of damaged spectra and outcomes CSVs, and quarantine their broken lines."""
+    recover_csv(spark, args.spectra, args.outcomes, args.output, args.mode, strict=args.strict)
+
+
 def cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join spectra with outcomes, standardise the features, and split into train and test."""
-    inputs = args.spectra, args.outcomes
-    build_cohort(spark, *inputs, args.output, args.mode, spec=_spec(args), infer_resolution=args.infer_resolution)
+    places = args.spectra, args.outcomes, args.output, args.mode
+    build_cohort(spark, *places, spec=_spec(args), infer_resolution=args.infer_resolution, strict=args.strict)
 
 
 def cohorts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build one cohort for each resolution that the spectra have."""
-    build_cohorts_by_resolution(spark, args.spectra, args.outcomes, args.output, args.mode, channels=args.channels)
+    places = args.spectra, args.outcomes, args.output, args.mode
+    build_cohorts_by_resolution(spark, *places, channels=args.channels, strict=args.strict)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a cross-validated logistic model on a stored cohort."""
-    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.resolution, args.weighting, args.folds))
-    train_classifier(load_cohort(spark, args.cohort, args.resolution), output, args.weighting, args.folds)
+    fitting = args.weighting, args.folds, args.tolerance
+    output = JobOutput(spark, args.output, args.mode, (args.cohort, args.resolution, *fitting))
+    train_classifier(load_cohort(spark, args.cohort, args.resolution), output, *fitting)
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +88,7 @@ def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run extraction, cohort building, training and evaluation in one go."""
     run = recordings_to_diagnosis(
         read_folder(spark, args.recordings, args.subfolder),
-        read_outcome_lines(spark, args.outcomes),
+        args.outcomes,
         args.output,
         args.mode,
         subfolder=args.subfolder,
@@ -88,6 +96,8 @@ def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
         n_batches=args.batches,
         weighting=args.weighting,
         n_folds=args.folds,
+        tolerance=args.tolerance,
+        strict=args.strict,
     )
     _show(run.evaluation)
 
@@ -120,8 +130,10 @@ _PATHS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    saving, features, reading, batching, fitting, picking = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    saving, parsing, features, reading, batching, fitting, picking = groups
     saving.add_argument("--mode", choices=SAVE_MODES, default=SAVE_MODES[0], help="what to do if the output exists")
+    parsing.add_argument("--strict", action="store_true", help="fail at a broken CSV line instead of quarantining it")
     features.add_argument("--channels", nargs="+", default=FEATURES.channels, help="labels, in feature order")
     features.add_argument("--frame-length", nargs="+", type=int, default=[FRAMING.length], help="samples per frame")
     features.add_argument("--hop", nargs="+", type=int, default=[FRAMING.hop], help="samples between frames")
@@ -132,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     batching.add_argument("--batches", type=int, help="batches that a resumed run can keep; by default, by size")
     fitting.add_argument("--weighting", choices=WEIGHTINGS, default=WEIGHTINGS[0], help="class weights")
     fitting.add_argument("--folds", type=int, default=10, help="cross-validation folds")
+    fitting.add_argument("--tolerance", type=float, default=TOLERANCE, help="relative gain at which a fit stops")
     picking.add_argument("--resolution", type=int, help="which of several cohorts; by default the first recording's")
 
     parser = argparse.ArgumentParser(prog="noctispec", description="Spectral features and diagnosis models.")
@@ -146,14 +159,15 @@ def _parser() -> argparse.ArgumentParser:
 
     extracting = add(extract, "recordings output", saving, features, reading, batching)
     extracting.add_argument("--single-file", action="store_true", help="deliver one CSV file")
-    joining = add(cohort, "spectra outcomes output", saving, features)
+    add(recover, "spectra outcomes output", saving, parsing)
+    joining = add(cohort, "spectra outcomes output", saving, parsing, features)
     joining.add_argument("--infer-resolution", action="store_true", help="use the resolution that most spectra have")
-    sorting = add(cohorts, "spectra outcomes output", saving)
+    sorting = add(cohorts, "spectra outcomes output", saving, parsing)
     sorting.add_argument("--channels", nargs="+", default=FEATURES.channels, help="labels, in feature order")
     add(train, "cohort output", saving, fitting, picking)
     evaluating = add(evaluate, "cohort training output", saving, picking)
     evaluating.add_argument("--set", type=str.lower, choices=SPLITS, default="test", help="members to evaluate on")
-    add(diagnose, "recordings outcomes output", saving, features, reading, batching, fitting)
+    add(diagnose, "recordings outcomes output", saving, parsing, features, reading, batching, fitting)
     add(screen, "recordings training output", saving, features, reading)
     merging = add(merge, "recordings store delivery", features)
     merging.add_argument("--subfolder", choices=DELIVERY_FOLDERS, default="data", help="where the files lie")

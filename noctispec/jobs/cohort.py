@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noctispec.jobs.intake import take_outcome_lines, take_spectrum_lines
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.cohort import (
     MEMBER_KEYS,
@@ -21,9 +22,8 @@ from noctispec.operators.scaling import Scaler, fit_scaler, standardize, standar
 from noctispec.operators.spectra import complete_features, usual_resolution
 from noctispec.operators.splits import holdout_split, holdout_split_by_subject, holdout_split_within, select_split
 from noctispec.plans.concurrency import side_by_side
-from noctispec.plans.workspace import materialize
+from noctispec.plans.workspace import discard, materialize
 from noctispec.settings import CHANNELS, FEATURES, FeatureSpec
-from noctispec.sources import csv_files
 
 
 @dataclass(frozen=True)
@@ -74,20 +74,22 @@ def build_cohort(
     *,
     spec: FeatureSpec = FEATURES,
     infer_resolution: bool = False,
+    strict: bool = False,
 ) -> Cohort:
     """Build and store the cohort from the spectra and outcomes CSVs, with reports of who was left out.
 
     With ``infer_resolution``, spectra must have the resolution that most recordings have, not that of ``spec``.
+    Broken CSV lines are quarantined, unless ``strict`` makes them an error.
     """
     output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, spec, infer_resolution))
-    return store_cohort(*_read_lines(spark, spectra_folder, outcomes_file), output, spec, infer_resolution)
+    return store_cohort(*_read_lines(spectra_folder, outcomes_file, output, strict), output, spec, infer_resolution)
 
 
-def _read_lines(spark: SparkSession, spectra_folder: str, outcomes_file: str) -> list[DataFrame]:
+def _read_lines(spectra_folder: str, outcomes_file: str, output: JobOutput, strict: bool) -> list[DataFrame]:
     return side_by_side(
-        spark,
-        lambda: csv_files.read_spectrum_lines(spark, spectra_folder),
-        lambda: csv_files.read_outcome_lines(spark, outcomes_file),
+        output.spark,
+        lambda: take_spectrum_lines(spectra_folder, output, strict),
+        lambda: take_outcome_lines(outcomes_file, output, strict),
     )
 
 
@@ -101,15 +103,29 @@ def _parse(spectrum_lines: DataFrame, outcome_lines: DataFrame, channels: Sequen
 
 def _enrol(
     gathered: DataFrame, outcomes: DataFrame, output: JobOutput, channels: Sequence[str], resolution: int | None
-) -> list[DataFrame]:
-    """The members and the excluded recordings. The latter are stored, as are the subjects that lack a label."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members, a stored roster of them with their ``resolution``, and the stored excluded recordings.
+
+    The members are only a view, so that their features are written once as parsed and once in the result.
+    The subjects that lack a label are stored too.
+    """
     features = complete_features(gathered, resolution)
-    return side_by_side(
+
+    def enrol() -> tuple[DataFrame, DataFrame]:
+        members = join_outcomes(features, outcomes)
+        return members, materialize(members.selectExpr(*MEMBER_KEYS, _resolution(channels)), "roster")
+
+    (members, roster), excluded, _ = side_by_side(
         output.spark,
-        lambda: materialize(join_outcomes(features, outcomes), "members"),
+        enrol,
         lambda: output.table("excluded_recordings", excluded_recordings(gathered, outcomes, channels, resolution)),
         lambda: output.table("unlabelled_subjects", unlabelled_subjects(features, outcomes)),
-    )[:2]
+    )
+    return members, roster, excluded
+
+
+def _resolution(channels: Sequence[str]) -> str:
+    return f"int(size(features) DIV {len(channels)}) AS resolution"
 
 
 def store_cohort(
@@ -130,14 +146,16 @@ def store_cohort(
     gathered, outcomes = _parse(spectrum_lines, outcome_lines, spec.channels)
     if infer_resolution:
         spec = replace(spec, resolution=usual_resolution(gathered) or spec.resolution)
-    members, excluded = _enrol(gathered, outcomes, output, spec.channels, spec.resolution)
+    members, roster, excluded = _enrol(gathered, outcomes, output, spec.channels, spec.resolution)
     divided, scaler, _ = side_by_side(
         spark,
-        lambda: holdout_split(members),
+        lambda: holdout_split(members, roster=roster),
         lambda: Scaler.from_table(output.table("scaler", fit_scaler(members))),
-        lambda: output.report("summary", _head_count(members, excluded)),
+        lambda: output.report("summary", _head_count(roster, excluded)),
     )
-    return Cohort(output.table("members", standardize(divided, scaler)), scaler)
+    stored = output.table("members", standardize(divided, scaler))
+    discard(gathered)
+    return Cohort(stored, scaler)
 
 
 def build_cohorts_by_resolution(
@@ -148,6 +166,7 @@ def build_cohorts_by_resolution(
     mode: str = "errorifexists",
     *,
     channels: Sequence[str] = CHANNELS,
+    strict: bool = False,
 ) -> DataFrame:
     """Build one cohort for each resolution that the spectra have, all in the same passes, and return their members.
 
@@ -158,22 +177,24 @@ def build_cohorts_by_resolution(
     output = JobOutput(spark, output_folder, mode, (spectra_folder, outcomes_file, tuple(channels)))
     if output.is_finished("members"):
         return spark.read.parquet(output.path("members"))
-    spectrum_lines, outcome_lines = _read_lines(spark, spectra_folder, outcomes_file)
+    spectrum_lines, outcome_lines = _read_lines(spectra_folder, outcomes_file, output, strict)
     gathered, outcomes = _parse(spectrum_lines, outcome_lines, channels)
-    (enrolled, excluded), inferred = side_by_side(
+    (enrolled, roster, excluded), inferred = side_by_side(
         spark,
         lambda: _enrol(gathered, outcomes, output, channels, None),
         lambda: first_resolution(gathered, spectrum_lines),
     )
-    members = enrolled.selectExpr("*", f"int(size(features) DIV {len(channels)}) AS resolution")
+    members = enrolled.selectExpr("*", _resolution(channels))
     is_inferred = F.col("resolution").eqNullSafe(inferred).alias("is_inferred")
     divided, fitted, _ = side_by_side(
         spark,
-        lambda: holdout_split_within(members, "resolution"),
+        lambda: holdout_split_within(members, "resolution", roster=roster),
         lambda: output.table("scaler", fit_scaler(members, "resolution").select("*", is_inferred)),
-        lambda: output.report("summary", {**_head_count(members, excluded), "inferred_resolution": inferred}),
+        lambda: output.report("summary", {**_head_count(roster, excluded), "inferred_resolution": inferred}),
     )
-    return output.table("members", standardize_within(divided, fitted, "resolution").select("*", is_inferred))
+    stored = output.table("members", standardize_within(divided, fitted, "resolution").select("*", is_inferred))
+    discard(gathered)
+    return stored
 
 
 def _head_count(members: DataFrame, excluded: DataFrame) -> dict[str, int]:

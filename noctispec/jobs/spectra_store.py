@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from noctispec.functions import identifiers
 from noctispec.jobs.extraction import FILE_COLUMNS, spectra_of
+from noctispec.jobs.intake import take_spectrum_lines
 from noctispec.jobs.output import JobOutput
 from noctispec.operators.recordings import rejected_recordings, validate_recordings
 from noctispec.operators.spectra import parse_lines
 from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.workspace import materialize
 from noctispec.settings import FEATURES, FeatureSpec
-from noctispec.sources import csv_files
 from noctispec.sources.keyed_table import KeyedTable
 
 DELIVERY_FOLDERS = ("data", "data/resent")
@@ -119,8 +119,8 @@ def _report(sizes: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def import_spectra_csv(path: str, output: JobOutput) -> DataFrame:
-    """Store every line of the spectra CSV files, parsed. The malformed ones also go to a quarantine table."""
-    parsed = parse_lines(csv_files.read_spectrum_lines(output.spark, path))
+    """Store every record of the spectra CSV files, parsed. Malformed ones and broken lines are also quarantined."""
+    parsed = parse_lines(take_spectrum_lines(path, output))
     stored = output.table("lines", parsed.withColumn("value", F.expr("if(status = 'ok', NULL, value)")))
     output.table("quarantine", stored.where("status <> 'ok'").drop("spectrum"))
     return stored.drop("value")

@@ -1,7 +1,8 @@
 """Seeded train/test splits and cross-validation folds of exact sizes.
 
 Membership depends only on the keys and the seed, never on row order or cluster size. These
-operators read their input more than once, so give them a stored table.
+operators read their input more than once, so give them a stored table, or a stored ``roster`` of
+the same members to draw from.
 """
 
 import math
@@ -44,10 +45,14 @@ def _split(members: DataFrame, units: DataFrame, keys: Sequence[str], test_share
 
 
 def holdout_split(
-    members: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, keys: Sequence[str] = MEMBER_KEYS
+    members: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    keys: Sequence[str] = MEMBER_KEYS,
+    roster: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``test_share`` of the members, rounded up, and otherwise ``train``."""
-    return _split(members, members, keys, test_share, seed)
+    return _split(members, members if roster is None else roster, keys, test_share, seed)
 
 
 def holdout_split_by_subject(members: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -55,9 +60,12 @@ def holdout_split_by_subject(members: DataFrame, test_share: float = TEST_SHARE,
     return _split(members, members.select("subject_id").distinct(), ["subject_id"], test_share, seed)
 
 
-def holdout_split_within(members: DataFrame, group: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def holdout_split_within(
+    members: DataFrame, group: str, test_share: float = TEST_SHARE, seed: int = SEED, roster: DataFrame | None = None
+) -> DataFrame:
     """The ``holdout_split`` of several cohorts at once, told apart by the column ``group``, which is never null."""
-    last = materialize(last_tickets(members, group, MEMBER_KEYS, seed, _exact_share(test_share)), "last-tickets")
+    drawn = members if roster is None else roster
+    last = materialize(last_tickets(drawn, group, MEMBER_KEYS, seed, _exact_share(test_share)), "last-tickets")
     compared = lookup_join(members, last, [group], hash_stripe(members.sparkSession, MEMBER_KEYS), "left")
     is_test = f"{ticket(MEMBER_KEYS, seed)} <= last_ticket"
     return compared.selectExpr("* EXCEPT (last_ticket)", f"if({is_test}, 'test', 'train') AS split")

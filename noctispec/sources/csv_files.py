@@ -1,23 +1,24 @@
 """The two CSV inputs of the classifier: spectra and outcomes.
 
-Cells are read and written exactly: nothing is trimmed, and quotes are doubled as in RFC 4180. Large
-files are split among tasks. Only a file in which a quoted cell holds a line break must be read by
-one task, and a first pass over the lines finds those files.
+Cells are read and written exactly: nothing is trimmed, and quotes are doubled as in RFC 4180. No line
+is dropped in silence. A reader hands the broken ones (see ``csv_records``) to its ``on_broken``, which
+by default fails and names the first.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from noctispec.plans.arrow import local_table
-from noctispec.plans.partitioning import collect_at_most, lookup_join
+from pyspark.sql import DataFrame, SparkSession
+
+from noctispec.plans.session import parallelism
+from noctispec.sources.csv_records import CsvRecords, read_records, refuse
 from noctispec.sources.spectrum_text import to_text
 
-_EXACT_CELLS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+OnBroken = Callable[[DataFrame], object]
 
-# A line's place has its file's rank in the high bits, and in the low ones a number that rises through the file.
-_FILE_BITS, _OFFSET_BITS = 23, 40
-_ROW_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+_EXACT_CELLS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_OCCURRENCES_AT_ONCE = 1 << 15
 
+SPECTRA_FILES = "*.{csv,csv.gz}"
 SUBJECT_COLUMN = "nsrrid"
 DIAGNOSIS_COLUMN = "any_cvd"
 
@@ -37,57 +38,58 @@ def write_spectrum_lines(lines: DataFrame, folder: str, mode: str = "errorifexis
     write_cells(lines.selectExpr("channel AS Channel", "value", "id", "line_no"), folder, mode)
 
 
-def read_spectrum_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_spectrum_lines(spark: SparkSession, path: str, on_broken: OnBroken = refuse) -> DataFrame:
     """The ``channel``, ``value`` and ``id`` cells of every ``.csv`` file at ``path``, taken by position.
 
-    ``line_no`` is the fourth column if there is one. Otherwise it rises through the files in the
-    order of their names, and through each file.
+    An empty cell is null. ``line_no`` is the fourth column if there is one. Otherwise it rises through
+    the files in the order of their names, and through each file.
     """
-    schema = "channel string, value string, id string, line_no string"
-    cells, files = _read_cells(spark, path, schema, pathGlobFilter="*.{csv,csv.gz}")
-    placed = cells.selectExpr("*", f"_split_start + ({_ROW_IN_TASK}) AS _offset")
-    ranks = local_table(spark, enumerate(files), "_rank bigint, _file string")
-    ranked = lookup_join(placed, ranks, ["_file"], "_split_start")
-    line_no = f"coalesce(try_cast(line_no AS bigint), shiftleft(_rank, {_OFFSET_BITS}) + _offset) AS line_no"
-    return ranked.selectExpr(line_no, "id", "channel", "value")
+    records = read_records(spark, path, SPECTRA_FILES)
+    on_broken(records.broken)
+    line_no = "coalesce(try_cast(get(cells, 3) AS bigint), position) AS line_no"
+    places = {"id": 2, "channel": 0, "value": 1}
+    return records.sound.selectExpr(line_no, *(f"nullif(get(cells, {i}), '') AS {name}" for name, i in places.items()))
 
 
-def read_outcome_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The subject and diagnosis cells of the outcomes CSV, found by name among any other columns.
+def read_outcome_lines(spark: SparkSession, path: str, on_broken: OnBroken = refuse) -> DataFrame:
+    """The subject and diagnosis cells of the outcomes CSV, found by name in each file. An empty cell is null.
 
     ``line_no`` is the column of that name if there is one. Otherwise it is a hash of the two cells
     and of how many lines had them before. Splits and folds are drawn from it, so it must not depend
     on how the files are read.
     """
+    records = _outcome_records(spark, path)
+    on_broken(records.broken)
+
+    def cell(name: str) -> str:
+        return f"nullif(get(cells, int(array_position(header, '{name}')) - 1), '')"
+
     wanted = [SUBJECT_COLUMN, DIAGNOSIS_COLUMN]
-    cells, _ = _read_cells(spark, path, None, enforceSchema=False)
-    absent = [name for name in wanted if name not in cells.columns]
-    if absent:
-        raise ValueError(f"the outcomes at {path} have no column named {' or '.join(absent)}")
-    given = "try_cast(line_no AS bigint)" if "line_no" in cells.columns else "bigint(NULL)"
+    given = f"try_cast({cell('line_no')} AS bigint) AS line_no"
+    lines = _with_occurrence(records.sound.selectExpr(given, *(f"{cell(name)} AS {name}" for name in wanted)))
+    return lines.selectExpr(f"coalesce(line_no, xxhash64({', '.join(wanted)}, occurrence)) AS line_no", *wanted)
+
+
+def _outcome_records(spark: SparkSession, path: str) -> CsvRecords:
+    """The records of the outcomes CSV, which is one file or a folder of them. Each must name both needed columns."""
+    records = read_records(spark, path)
+    wanted = f"array('{SUBJECT_COLUMN}', '{DIAGNOSIS_COLUMN}')"
+    lacking = records.headers.selectExpr("file", f"array_except({wanted}, nvl(header, array())) AS absent")
+    (worst,) = lacking.selectExpr("max(struct(size(absent), file, absent))").first()
+    if worst is None:
+        raise ValueError(f"the outcomes at {path} have no header")
+    if worst.absent:
+        raise ValueError(f"the outcomes in {worst.file} have no column named {' or '.join(worst.absent)}")
+    return records
+
+
+def _with_occurrence(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 1. They are counted before the shuffle, and made again in shares dealt to all tasks."""
     return (
-        cells.groupBy(F.expr(f"{given} AS line_no"), *wanted)
+        rows.groupBy(rows.columns)
         .count()
-        .selectExpr("*", "explode(sequence(1L, count)) AS occurrence")
-        .selectExpr(f"coalesce(line_no, xxhash64({', '.join(wanted)}, occurrence)) AS line_no", *wanted)
+        .selectExpr("*", f"explode(sequence(1L, count, {_OCCURRENCES_AT_ONCE}L)) AS share")
+        .repartition(parallelism(rows.sparkSession), *rows.columns, "share")
+        .selectExpr("*", f"explode(sequence(share, least(share + {_OCCURRENCES_AT_ONCE - 1}, count))) AS occurrence")
+        .drop("count", "share")
     )
-
-
-def _read_cells(spark: SparkSession, path: str, schema: str | None, **options: object) -> tuple[DataFrame, list[str]]:
-    """The cells with their ``_file`` and the ``_split_start`` of their task's share, and the files' sorted names."""
-    # A line with an odd number of quotes ends inside a cell.
-    unbalanced = F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""")
-    lines = spark.read.options(**options).text(path).selectExpr("_metadata.file_path", "value")
-    files = sorted(collect_at_most(lines.groupBy("file_path").agg(unbalanced), 1 << _FILE_BITS, "CSV files"))
-    whole = [name for name, has_line_breaks in files if has_line_breaks]
-
-    def reader(multiline: bool) -> DataFrameReader:
-        return spark.read.options(**_EXACT_CELLS, **options, multiLine=multiline)
-
-    declared = schema or reader(bool(whole)).csv(path).schema
-
-    def read(multiline: bool) -> DataFrame:
-        cells = reader(multiline).csv(path, declared).where(F.col("_metadata.file_path").isin(whole) == multiline)
-        return cells.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split_start")
-
-    return read(False).union(read(True)) if whole else read(False), [name for name, _ in files]
