@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from noctispec.llm.parcels import Sizing
 from noctispec.llm.scratch import store
-from noctispec.llm.term_counts import TERM_SIZING, count_terms
+from noctispec.llm.term_counts import GROUP, TERM_SIZING, count_terms, with_named_groups
 from noctispec.plans.partitioning import hash_stripe, lookup_join
-from noctispec.plans.workspace import discard
 
-_GROUP = ["lang", "source"]
 _TILE = ["lang", "low_band", "high_band", "shard"]
 _WHOLE = 10**9
 
@@ -62,24 +60,19 @@ def source_divergence(
     a vocabulary all values are 0. Ties are ranked by UTF-8 bytes. An empty table gives empty rankings.
     Other columns are not read.
     """
-    named = docs.selectExpr("text", *(f"coalesce(string({name}), '') AS {name}" for name in _GROUP))
-    counts = count_terms(named, _GROUP, sizing)
-    in_language = counts.groupBy("lang", "term").agg(
-        F.sum("n_documents").alias("n_documents"), F.sum("n_occurrences").alias("lang_count")
-    )
-    vocabulary = store(in_language.where(f"n_documents >= {min_documents}").drop("n_documents"), "vocabulary")
-    kept = store(counts.drop("n_documents").join(vocabulary, ["lang", "term"]), "kept-counts")
-    discard(counts)
+    kept = count_terms(docs, min_documents, sizing)
 
     def share(count: str, total: str) -> str:
-        scaled = f"cast({count} + {smoothing} AS decimal(20)) * {_WHOLE}"
-        return f"1 + {scaled} DIV greatest({total} + {smoothing} * n_terms, 1)"
+        """In 64 bits while they suffice, as decimals are many times slower."""
+        smoothed, whole = f"{count} + {smoothing}L", f"greatest({total} + {smoothing} * n_terms, 1)"
+        wide = f"cast({smoothed} AS decimal(20)) * {_WHOLE} DIV {whole}"
+        return f"1 + coalesce(try_multiply({smoothed}, {_WHOLE}L) DIV {whole}, {wide})"
 
-    groups = store(_groups(named, vocabulary, kept, tiling), "source-groups")
-    shares = lookup_join(kept, groups, _GROUP, hash_stripe(docs.sparkSession, ["term"])).selectExpr(
+    groups = store(_groups(with_named_groups(docs), kept, tiling), "source-groups")
+    shares = lookup_join(kept, groups, GROUP, hash_stripe(docs.sparkSession, ["term"])).selectExpr(
         "*", f"{share('n_occurrences', 'total')} AS p", f"{share('lang_count', 'lang_total')} AS q"
     )
-    favoured = shares.where("p > q").selectExpr(*_GROUP, "term", "(p - q) * (p - q) DIV (p + q) AS value")
+    favoured = shares.where("p > q").selectExpr(*GROUP, "term", "(p - q) * (p - q) DIV (p + q) AS value")
     pairs = _pair_values(groups.selectExpr("*", f"{share('0', 'total')} AS unused"), shares)
     return Divergence(_ranked(pairs, "other"), _ranked(favoured, "term").where(f"rank <= {top_terms}"))
 
@@ -88,19 +81,19 @@ def _ranked(values: DataFrame, name: str) -> DataFrame:
     return values.selectExpr("*", f"row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, {name}) AS rank")
 
 
-def _groups(docs: DataFrame, vocabulary: DataFrame, kept: DataFrame, tiling: Tiling) -> DataFrame:
+def _groups(docs: DataFrame, kept: DataFrame, tiling: Tiling) -> DataFrame:
     """Every source of every language with its ``total`` and ``band``, and with the sizes of its language."""
-    languages = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_count").alias("lang_total"))
     n_sources = "count(*) OVER (PARTITION BY lang)"
     return (
-        docs.selectExpr(*_GROUP, "0L AS n_occurrences")
-        .union(kept.select(*_GROUP, "n_occurrences"))
-        .groupBy(*_GROUP)
+        docs.selectExpr(*GROUP, "0L AS n_occurrences")
+        .union(kept.select(*GROUP, "n_occurrences"))
+        .groupBy(*GROUP)
         .agg(F.sum("n_occurrences").alias("total"))
-        .join(languages, "lang", "left")
+        .join(kept.groupBy("lang").agg(F.count_distinct("term").alias("n_terms")), "lang", "left")
         .fillna(0)
         .selectExpr(
             "*",
+            "sum(total) OVER (PARTITION BY lang) AS lang_total",
             f"(row_number() OVER (PARTITION BY lang ORDER BY source) - 1) DIV {tiling.band_sources} AS band",
             f"({n_sources} - 1) DIV {tiling.band_sources} AS last_band",
             f"n_terms * least({n_sources}, {2 * tiling.band_sources}) DIV {tiling.tile_shares} + 1 AS n_shards",
@@ -123,7 +116,7 @@ def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
         .groupBy(*_TILE)
         .cogroup(used.groupBy(*_TILE))
         .applyInArrow(_compare_tile, "lang string, source string, other string, value bigint")
-        .groupBy(*_GROUP, "other")
+        .groupBy(*GROUP, "other")
         .agg(F.sum("value").alias("value"))
         .selectExpr("lang", "stack(2, source, other, other, source) AS (source, other)", "value")
     )
@@ -147,5 +140,5 @@ def _compare_tile(seats: pa.Table, used: pa.Table) -> pa.Table:
     meets = np.triu(np.outer(band == tile["low_band"], band == tile["high_band"]), 1)
     values = [(p - shares[others]) ** 2 // (p + shares[others]) @ weights for p, others in zip(shares, meets)]
     source, other = np.nonzero(meets)
-    pairs = seats.select(_GROUP).take(source).append_column("other", seats["source"].take(other))
+    pairs = seats.select(GROUP).take(source).append_column("other", seats["source"].take(other))
     return pairs.append_column("value", pa.array(np.concatenate(values)))

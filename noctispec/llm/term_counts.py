@@ -1,4 +1,4 @@
-"""Counting terms by chunk factorization.
+"""Counting each source's terms by chunk factorization.
 
 A *chunk* is the text between white space, and no term reaches beyond one. So the matrix of documents
 by terms is the product of two smaller ones: documents by chunks, and chunks by terms.
@@ -6,9 +6,10 @@ by terms is the product of two smaller ones: documents by chunks, and chunks by
 1. A block of documents counts each document's chunks, and lists its different chunks once.
 2. Those lists are dealt to shards by the chunks' hashes. A shard tokenizes each of its chunks once,
    however many blocks have it, and answers every block.
-3. A block joins the terms back to its counts, and Spark adds up the blocks' totals.
+3. A block joins the terms back to its counts. The blocks' totals are dealt out by term, and added up.
 
-Lists travel as one string with a line for each chunk, since a row for each would outweigh the text.
+A Spark row for each chunk or total would outweigh the text. So a list travels as one string with a line
+for each chunk, and totals as one small Parquet table for each shard.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,14 +17,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctispec.llm.arrays import bounds_of, changes, lists, owners, ranges, runs, stable_order
-from noctispec.llm.batches import text_batches
+from noctispec.llm.batches import equal_stretches, pieces
 from noctispec.llm.corpus_totals import store_blocks
-from noctispec.llm.memory import release_spare_memory
-from noctispec.llm.parcels import Route, Sizing, pack, unpack
+from noctispec.llm.parcels import PARCELS, Route, Sizing, pack, unpack
 from noctispec.llm.scratch import store
 from noctispec.llm.words import Words
 from noctispec.plans.workspace import discard
@@ -34,84 +35,87 @@ LETTER_RUNS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Larger blocks than usual, as a block's different chunks grow more slowly than its text.
 TERM_SIZING = Sizing(block_bytes=8 << 20)
 
+GROUP = ["lang", "source"]
+
 _LISTS = "address bigint, shard bigint, lines string"
+_TOTALS = ["n_documents", "n_occurrences"]
+
 
+def with_named_groups(docs: DataFrame) -> DataFrame:
+    """``text``, ``lang`` and ``source``, with an empty string for a null in the last two."""
+    return docs.selectExpr("text AS text", *(f"coalesce(string({name}), '') AS {name}" for name in GROUP))
 
-def count_terms(docs: DataFrame, by: Sequence[str], sizing: Sizing = TERM_SIZING) -> DataFrame:
-    """Per value of the string columns ``by`` and per ``term``: ``n_documents`` that have it, and ``n_occurrences``.
 
-    Terms are ``LETTER_RUNS`` with A to Z lower-cased. Every row is a document, also a repeated one. A
-    null text has no terms, null is a value of ``by`` like any other, and an empty table gives no rows.
-    Other columns are not read. ``sizing`` bounds memory, but for one whole text, and changes no result.
+def count_terms(docs: DataFrame, min_documents: int = 1, sizing: Sizing = TERM_SIZING) -> DataFrame:
+    """Per ``lang``, ``source`` and ``term``: ``n_documents``, ``n_occurrences`` and the language's ``lang_count``.
+
+    Terms are ``LETTER_RUNS`` with A to Z lower-cased. A language keeps those that ``min_documents`` of its
+    documents have. Every row is a document, also a repeated one. Nulls are empty strings, an empty table
+    gives no rows, and other columns are not read. ``sizing`` bounds memory, but for one whole text, and
+    changes no result.
     """
-    blocks = _chunk_counts(docs.select(F.array(*by).cast("array<string>").alias("group"), "text"), sizing)
+    blocks = _chunk_counts(with_named_groups(docs), sizing)
     route = Route.for_entries(1, blocks.agg(F.sum("n_chunks")).first()[0] or 0, sizing)
-    answers = _dealt_chunks(blocks, route).groupBy("shard").applyInArrow(_tokenize, _LISTS)
 
     def join_back(block: pa.Table, answered: pa.Table) -> pa.Table:
-        release_spare_memory()
-        terms_of_chunks = pc.split_pattern(_split_lines(answered.sort_by("shard")["lines"]).flatten(), " ")
-        terms = terms_of_chunks.flatten().dictionary_encode()
-        groups = [pc.list_element(block["groups"][0].values, column) for column in range(len(by))]
-        doc, term, *totals = _multiply(
-            unpack(block["counts"][0].as_py(), 2),
-            terms_of_chunks.offsets.to_numpy(),
-            terms.indices.to_numpy(),
-            np.unique([_codes(column) for column in groups], axis=1, return_inverse=True)[1].ravel(),
-        )
-        columns = [*(column.take(doc) for column in groups), terms.dictionary.take(term), *totals]
-        return pa.table(columns, [*by, "term", "n_documents", "n_occurrences"])
-
-    schema = ", ".join(f"{name} string" for name in [*by, "term"]) + ", n_documents bigint, n_occurrences bigint"
-    totals = (
-        blocks.select("address", "groups", "counts")
-        .groupBy("address")
-        .cogroup(answers.groupBy("address"))
-        .applyInArrow(join_back, schema)
-        .where("term <> ''")
-        .groupBy(*by, "term")
-        .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_occurrences").alias("n_occurrences"))
-    )
-    stored = store(totals, "term-counts")
-    discard(blocks)
-    return stored
-
+        totals, hashes = _block_totals(block, answered.sort_by("shard")["lines"].combine_chunks())
+        shard = route.shard(hashes)
+        parcels = pa.array([_as_parquet(totals[same]) for same in equal_stretches(shard)], pa.binary())
+        return pa.table({"address": shard[changes(shard)], "parcel": parcels})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Totals are added as they come, so a term that every block has takes no more room than any other.
+        sums: list[pa.Table] = []
+        for batch in batches:
+            sums = [_summed(pa.concat_tables([*sums, *map(_from_parquet, batch["parcel"])]), [*GROUP, "term"])]
+        languages = _summed(sums[0], ["lang", "term"]).filter(pc.field("n_documents") >= min_documents)
+        vocabulary = languages.drop_columns("n_documents").rename_columns({"n_occurrences": "lang_count"})
+        yield from sums[0].join(vocabulary, ["lang", "term"], join_type="inner", use_threads=False).to_batches()
 
-def _codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    answers = _dealt_chunks(blocks, route).groupBy("shard").applyInArrow(_tokenize, _LISTS)
+    answered_blocks = blocks.drop("chunks").groupBy("address").cogroup(answers.groupBy("address"))
+    shards = answered_blocks.applyInArrow(join_back, PARCELS).groupBy("address")
+    schema = "lang string, source string, term string, n_documents bigint, n_occurrences bigint, lang_count bigint"
+    counts = store(shards.applyInArrow(add_up, schema), "term-counts")
+    discard(blocks)
+    return counts
 
 
 def _joined(bounds: np.ndarray, strings: pa.Array, separator: str) -> pa.Array:
     return pc.binary_join(lists(bounds, strings.cast(pa.string())), separator)
 
 
-def _split_lines(lines: pa.Array | pa.ChunkedArray) -> pa.ListArray:
-    return pc.split_pattern(lines.combine_chunks() if isinstance(lines, pa.ChunkedArray) else lines, "\n")
+def _by_hash(words: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words in the order of their hashes, those hashes, and each word's place among them."""
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    hashes = Words(_joined(bounds_of([len(encoded.dictionary)]), encoded.dictionary, " ")).hashes()
+    order = np.argsort(hashes)
+    return encoded.dictionary.take(order), hashes[order], stable_order(order)[encoded.indices.to_numpy()]
 
 
 def _chunk_counts(docs: DataFrame, sizing: Sizing) -> DataFrame:
     """Stored blocks: their different ``chunks`` in order of hash, and the packed ``counts`` of documents by chunks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, sizing.block_bytes):
-            words = Words(batch["text"])
-            if not len(words):
+        for block in (batch[piece] for batch in batches for piece in pieces(batch["text"], sizing.block_bytes)):
+            split = (Words(block["text"][piece]) for piece in pieces(block["text"]))
+            strings, n_per_doc = zip(*((each.strings(), each.counts) for each in split))
+            chunks, _, cells = _by_hash(strings)
+            if not len(chunks):
                 continue
-            encoded = words.strings().dictionary_encode()
-            everything = bounds_of([len(encoded.dictionary)])
-            by_hash = np.argsort(Words(_joined(everything, encoded.dictionary, "\n")).hashes())
-            cells = np.sort(owners(words.counts) * len(by_hash) + stable_order(by_hash)[encoded.indices.to_numpy()])
+            cells += owners(np.concatenate(n_per_doc)) * len(chunks)
+            cells.sort()
             firsts, counts = runs(changes(cells))
             yield pa.record_batch(
                 {
-                    "groups": lists(bounds_of([len(batch)]), batch["group"]),
-                    "counts": [pack(np.stack([np.diff(cells[firsts], prepend=0), counts]))],
-                    "chunks": _joined(everything, encoded.dictionary.take(by_hash), "\n"),
-                    "n_chunks": [len(by_hash)],
+                    **{name: lists(bounds_of([len(block)]), block[name]) for name in GROUP},
+                    "counts": [[pack(np.diff(cells[firsts], prepend=0)), pack(counts)]],
+                    "chunks": _joined(bounds_of([len(chunks)]), chunks, "\n"),
+                    "n_chunks": [len(chunks)],
                 }
             )
 
-    schema = "groups array<array<string>>, counts binary, chunks string, n_chunks bigint"
+    schema = "lang array<string>, source array<string>, counts array<binary>, chunks string, n_chunks bigint"
     return store_blocks(docs.mapInArrow(count, schema), "chunk-counts")
 
 
@@ -134,8 +138,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of one shard by its terms. Only the different chunks are held, however many blocks ask."""
     known = terms = pa.array([], pa.string())
     for batch in batches:
-        release_spare_memory()
-        asked = _split_lines(batch["lines"])
+        asked = pc.split_pattern(batch["lines"], "\n")
         # A dictionary is in order of first appearance, so the known chunks keep their places.
         encoded = pa.concat_arrays([known, asked.flatten()]).dictionary_encode()
         new = Words(encoded.dictionary[len(known) :], LETTER_RUNS, lower=True)
@@ -145,17 +148,38 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["address", "shard"]).append_column("lines", lines)
 
 
-def _multiply(
-    counts: np.ndarray, term_bounds: np.ndarray, terms: np.ndarray, group_of_doc: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Per group and term of a block: a document of the group, the term, its documents and its occurrences."""
-    gaps, count = counts
-    doc, chunk = np.divmod(np.cumsum(gaps), len(term_bounds) - 1)
+def _block_totals(block: pa.Table, answers: pa.Array) -> tuple[pa.Table, np.ndarray]:
+    """A block's ``_TOTALS`` per group and term, and their terms' hashes, which ascend."""
+    words = Words(answers)
+    line_lengths = pc.binary_length(pc.split_pattern(answers, "\n").flatten()).to_numpy()
+    term_bounds = np.searchsorted(words.starts, words.text_starts[0] + bounds_of(line_lengths + 1))
+    terms, hashes, codes = _by_hash([words.strings()])
+    names = [block[name][0].values for name in GROUP]
+    group = np.unique([each.dictionary_encode().indices for each in names], axis=1, return_inverse=True)[1].ravel()
+
+    gaps, count = (unpack(packed)[0] for packed in block["counts"][0].as_py())
+    doc, chunk = np.divmod(np.cumsum(gaps), len(line_lengths))
     n_terms = np.diff(term_bounds)[chunk]
-    term = terms[ranges(term_bounds[chunk], n_terms)].astype(np.int64)
-    doc, count = np.repeat(doc, n_terms), np.repeat(count, n_terms)
-    order = stable_order(term * len(group_of_doc) + group_of_doc[doc])
+    doc, term, count = np.repeat(doc, n_terms), codes[ranges(term_bounds[chunk], n_terms)], np.repeat(count, n_terms)
+    order = stable_order(term * len(group) + group[doc])
     doc, term, count = doc[order], term[order], count[order]
-    firsts = np.flatnonzero(changes(term, group_of_doc[doc]))
-    n_documents = np.add.reduceat(changes(term, doc), firsts, dtype=np.int64)
-    return doc[firsts], term[firsts], n_documents, np.add.reduceat(count, firsts)
+
+    firsts = np.flatnonzero(changes(term, group[doc]))
+    sums = np.add.reduceat(changes(term, doc), firsts, dtype=np.int64), np.add.reduceat(count, firsts)
+    columns = [*(each.take(doc[firsts]) for each in names), terms.take(term[firsts]), *sums]
+    return pa.table(columns, [*GROUP, "term", *_TOTALS]), hashes[term[firsts]]
+
+
+def _as_parquet(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", write_statistics=False, store_schema=False)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_parquet(parcel: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+
+
+def _summed(totals: pa.Table, keys: list[str]) -> pa.Table:
+    sums = totals.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in _TOTALS])
+    return sums.rename_columns([*keys, *_TOTALS])

@@ -45,12 +45,17 @@ def results(spark, compute):
         roomy=lambda: both(docs),
         crowded=lambda: both(docs, sizing=TINY, tiling=Tiling(band_sources=3, tile_shares=20)),
         unsmoothed=lambda: both(docs, min_documents=1, smoothing=0, top_terms=2),
+        beyond_64_bits=lambda: both(docs, smoothing=10**10),
+        only_digits=lambda: both(docs.where("source IN ('digits', 'silent')")),
         empty=lambda: both(docs.limit(0)),
-        counts=lambda: count_terms(docs, ["source"], TINY),
+        counts=lambda: count_terms(docs, sizing=TINY),
     )
 
 
-@pytest.mark.parametrize(("case", "rule"), [("roomy", (10, 2, 10)), ("crowded", (10, 2, 10)), ("unsmoothed", (1, 0, 2))])
+@pytest.mark.parametrize(
+    ("case", "rule"),
+    [("roomy", (10, 2, 10)), ("crowded", (10, 2, 10)), ("unsmoothed", (1, 0, 2)), ("beyond_64_bits", (10, 10**10, 10))],
+)
 def test_rankings_equal_those_from_dense_tables(results, case, rule):
     for name, expected in zip(("other", "term"), plain.source_divergence(ROWS, *rule)):
         found = [row for row in results[case] if row[name] is not None]
@@ -65,14 +70,16 @@ def test_ties_are_ranked_by_bytes_and_a_language_without_vocabulary_has_no_dista
 
 
 def test_a_document_counts_once_for_a_term_that_several_of_its_chunks_have(results):
-    n_documents = Counter((source, term) for text, _, source in ROWS for term in set(plain.terms(text)))
-    n_occurrences = Counter((source, term) for text, _, source in ROWS for term in plain.terms(text))
+    split = [(lang or "", source or "", plain.terms(text)) for text, lang, source in ROWS]
+    n_documents = Counter((lang, source, term) for lang, source, terms in split for term in set(terms))
+    n_occurrences = Counter((lang, source, term) for lang, source, terms in split for term in terms)
     expected = Counter((*key, n, n_occurrences[key]) for key, n in n_documents.items())
-    assert bag(results["counts"], "source", "term", "n_documents", "n_occurrences") == expected
+    assert bag(results["counts"], "lang", "source", "term", "n_documents", "n_occurrences") == expected
 
 
-def test_an_empty_table_gives_no_rows(results):
+def test_an_empty_table_gives_no_rows_and_one_without_terms_only_pairs(results):
     assert results["empty"] == []
+    assert bag(results["only_digits"], "other", "value") == Counter([("digits", 0), ("silent", 0)])
 
 
 def test_a_shard_tokenizes_each_chunk_once_however_many_blocks_ask(monkeypatch):
