@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.plans.session import parallelism
-from noctispec.sources.csv_records import CsvRecords, read_records, refuse
+from noctispec.sources.csv_records import BrokenCsvError, CsvRecords, read_records, refuse
 from noctispec.sources.spectrum_text import to_text
 
 OnBroken = Callable[[DataFrame], object]
@@ -74,10 +74,12 @@ def _outcome_records(spark: SparkSession, path: str) -> CsvRecords:
     """The records of the outcomes CSV, which is one file or a folder of them. Each must name both needed columns."""
     records = read_records(spark, path)
     wanted = f"array('{SUBJECT_COLUMN}', '{DIAGNOSIS_COLUMN}')"
-    lacking = records.headers.selectExpr("file", f"array_except({wanted}, nvl(header, array())) AS absent")
-    (worst,) = lacking.selectExpr("max(struct(size(absent), file, absent))").first()
+    lacking = records.headers.selectExpr("file", f"array_except({wanted}, header) AS absent")
+    (worst,) = lacking.selectExpr("max(struct(absent IS NULL, size(absent), file, absent))").first()
     if worst is None:
         raise ValueError(f"the outcomes at {path} have no header")
+    if worst.absent is None:
+        raise BrokenCsvError(f"the header of {worst.file} is broken")
     if worst.absent:
         raise ValueError(f"the outcomes in {worst.file} have no column named {' or '.join(worst.absent)}")
     return records

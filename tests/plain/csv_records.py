@@ -32,7 +32,7 @@ def read_records(text):
         own = text[start : next_line - 1].removesuffix("\r")
         cells, end = _record(text, start)
         if own and header is None:
-            header = cells
+            header, next_line = cells, end
         elif own and cells and len(cells) == len(header):
             sound.append((line, cells))
             next_line = end
