@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from noctispec.jobs.cohort import Cohort
 from noctispec.jobs.output import JobOutput
 from noctispec.operators import metrics
-from noctispec.operators.class_weights import weight_pairs, weighting_name
+from noctispec.operators.class_weights import WEIGHTINGS, weight_pairs, weighting_name
 from noctispec.operators.cohort import MEMBER_KEYS
-from noctispec.operators.cross_validation import CrossValidation, cross_validate, fold_scores, fold_winners
+from noctispec.operators.cross_validation import CrossValidation, cross_validate, fold_models, fold_scores, fold_winners
 from noctispec.operators.logistic import TOLERANCE
 from noctispec.operators.scoring import MODEL_SCHEMA, predict
 from noctispec.operators.splits import SPLITS, select_split, stratified_folds
@@ -124,6 +124,29 @@ def scores_with_folds(trained: Training, n_folds: int = 10) -> DataFrame:
     return lookup_join(folded, winners, ["model_id", "fold"], hash_stripe(roster.sparkSession, MEMBER_KEYS), "left")
 
 
+def validation_curves(cohort: Cohort, weightings: Sequence[str | None] = WEIGHTINGS, n_folds: int = 10) -> DataFrame:
+    """Per weighting and C: the ``accuracy`` and mean ``log_loss`` of all its folds' fits, which show overfitting.
+
+    Every fit scores every member, who has the ``role`` of ``fitted``, ``held_out`` or ``test`` for it.
+    No rows if a class has fewer than two training members.
+    """
+    spark, names = cohort.members.sparkSession, [weighting_name(each) for each in weightings]
+    validations = cross_validate(cohort.train, cohort.scaler, weight_pairs(cohort.population, names), n_folds)
+    fits = fold_models(spark, validations, names, cohort.scaler)
+    train, test = stratified_folds(cohort.train, n_folds), select_split(cohort.members, "test")
+    scores = predict(train.unionByName(test, allowMissingColumns=True).select("label", "fold", "features"), fits)
+    role = "CASE WHEN fold IS NULL THEN 'test' WHEN fold = left_out THEN 'held_out' ELSE 'fitted' END AS role"
+    return (
+        scores.join(F.broadcast(fits.select("model_id", "weighting", "left_out", "c_index", "c")), "model_id")
+        .groupBy("weighting", "c_index", F.expr(role), "c")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(int(prediction = label)) AS accuracy"),
+            F.expr("avg(log1p(exp(-abs(margin))) + greatest(margin, 0) - label * margin) AS log_loss"),
+        )
+    )
+
+
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
     """The models, with their scalers, that a training job stored in ``folder``."""
     return spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/models")

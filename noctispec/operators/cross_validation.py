@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from noctispec.operators.class_weights import weight_pairs, weighting_name
 from noctispec.operators.logistic import TOLERANCE, Path, fit_paths
 from noctispec.operators.scaling import Scaler
+from noctispec.operators.scoring import MODEL_SCHEMA
 from noctispec.operators.splits import deal_folds
 from noctispec.plans.arrow import local_table
 
@@ -89,6 +90,20 @@ def fold_winners(spark: SparkSession, validations: Sequence[CrossValidation]) ->
     return local_table(spark, rows, "model_id bigint, fold int, c double, intercept double, coefficients array<double>")
 
 
+def fold_models(
+    spark: SparkSession, validations: Sequence[CrossValidation], weightings: Sequence[str], scaler: Scaler
+) -> DataFrame:
+    """Every fit as a saved model, followed by the fold that it ``left_out``, its ``c_index`` and its ``c``."""
+    fits = [
+        (weighting, fit[0], fit[1:], scaler.means, scaler.scales, fold, index, cv.cs[index])
+        for weighting, cv in zip(weightings, validations)
+        for fold, path in enumerate(cv.coefficients)
+        for index, fit in enumerate(path)
+    ]
+    rows = [(model_id, *fit) for model_id, fit in enumerate(fits, 1)]
+    return local_table(spark, rows, f"{MODEL_SCHEMA}, left_out int, c_index int, c double")
+
+
 def fit_logistic(
     members: DataFrame,
     scaler: Scaler,

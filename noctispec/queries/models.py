@@ -55,6 +55,11 @@ def cross_validate(spark: SparkSession, study: str) -> DataFrame:
     return cross_validation.fold_scores(spark, validations).drop("model_id")
 
 
+def validation_curves(spark: SparkSession, study: str) -> DataFrame:
+    """Where overfitting begins: how all 300 fits of three cross-validations do on fitted, held-out and test members."""
+    return training.validation_curves(_cohort(spark, study))
+
+
 def average_fold_models(spark: SparkSession, study: str) -> DataFrame:
     """The stored final model's coefficients, as fold -1, beside those of the fold winners it averages."""
     trained = training.train_classifier(_cohort(spark, study), new_output(spark, "training"))

@@ -8,14 +8,17 @@ from noctispec.jobs.spectra_store import DELIVERY_FOLDERS, RecordingSpectra
 from noctispec.operators import periodogram, quality, recordings, welch
 from noctispec.operators.channels import listed_rates
 from noctispec.operators.spectra import count_and_preview
+from noctispec.plans.arrow import local_table
 from noctispec.plans.workspace import fresh_folder, materialize
 from noctispec.queries.common import by_bin, by_position, by_setting, files, new_output, validated_files
 from noctispec.settings import FeatureSpec
 from noctispec.sources import csv_files, edf_body
 from noctispec.sources.edf_header import parse_headers
+from noctispec.sources.keyed_table import KeyedTable
 from noctispec.sources.recording_files import list_folder, unpack_archive
 from noctispec.sources.spectrum_text import from_text
 from noctispec.sources.study import read_table
+from noctispec.sources.watched_folder import WatchedFolder
 
 
 def _restored_folder(spark: SparkSession, study: str) -> str:
@@ -34,6 +37,25 @@ def scan_recordings(spark: SparkSession, study: str) -> DataFrame:
     return recordings.recording_files(listed).select("path", "id", "subject_id", "n_bytes")
 
 
+def watch_recordings(spark: SparkSession, study: str) -> DataFrame:
+    """Which look at the input folder notices each recording, when the resent files are restored after the others."""
+    archive, folder = read_table(spark, study, "edf_files"), fresh_folder(spark, "recordings")
+    watched = WatchedFolder(spark, folder, fresh_folder(spark, "seen-paths"))
+    arrivals = KeyedTable(spark, fresh_folder(spark, "arrivals"), ["path"], ["tick"])
+
+    def look(tick: int) -> None:
+        columns = "path", f"{tick} AS tick", "n_bytes"
+        watched.poll(tick, lambda new_files, delivery: arrivals.upsert(new_files.selectExpr(*columns), delivery))
+
+    resent = DELIVERY_FOLDERS[-1]
+    is_resent, within = f"startswith(path, '{resent}/')", f"substring(path, {len(resent) + 2}) AS path"
+    unpack_archive(archive.where(f"NOT {is_resent}"), folder)
+    look(0)
+    unpack_archive(archive.where(is_resent).selectExpr(within, "content"), f"{folder}/{resent}", subfolder="")
+    look(1)
+    return arrivals.history() if arrivals.exists() else local_table(spark, [], "path string, tick int, n_bytes bigint")
+
+
 def recording_catalog(spark: SparkSession, study: str) -> DataFrame:
     """Each recording's file header, and whether its body can be decoded."""
     parsed = parse_headers(recordings.recording_files(files(spark, study)))

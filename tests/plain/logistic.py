@@ -64,6 +64,15 @@ def minimum(z, labels, c):
     return fit[1:] @ fit[1:] / 2 + c * np.logaddexp(0, (1 - 2 * labels) * (design @ fit)).sum()
 
 
+def fold_margins(z, labels, folds, c, class_weights):
+    """Each fold, with everyone's margin under the fit at ``c`` that leaves it out. Test members' folds are NaN."""
+    design = np.c_[np.ones(len(z)), z]
+    for fold in np.unique(folds[~np.isnan(folds)]):
+        kept = ~np.isnan(folds) & (folds != fold)
+        costs = c * np.asarray(class_weights)[labels[kept]]
+        yield fold, design @ _fit(design[kept], labels[kept], costs, np.zeros(design.shape[1]))
+
+
 def cross_validated_margins(z, labels, folds, class_weights=(1, 1)):
     """Everyone's margin under the mean of each fold's most accurate fit. Test members' folds are NaN."""
     design, winners = np.c_[np.ones(len(z)), z], []

@@ -27,7 +27,7 @@ from tests.builders import table
 from tests.plain import cohort as plain
 from tests.plain import recordings as plain_recordings
 from tests.plain import scores as plain_scores
-from tests.plain.logistic import assert_minimal, cross_validated_margins, minimum, sigmoid, standardized
+from tests.plain.logistic import assert_minimal, cross_validated_margins, fold_margins, minimum, sigmoid, standardized
 from tests.plain.study import Study, assert_rows, rows_of
 
 MEMBER = ["id", "outcome_line"]
@@ -83,6 +83,7 @@ def result_of(run_all, learnable_study):
         models.training_summary,
         models.average_fold_models,
         models.cross_validate,
+        models.validation_curves,
         models.regularization_path,
         models.fit_logistic,
     ]
@@ -260,6 +261,21 @@ def test_the_model_is_the_mean_of_the_fold_winners(result_of, sample):
     assert held_out_auc(scores) >= 0.75
 
 
+@pytest.mark.parametrize(("weighting", "weights", "c_index"), [("None", (1, 1), 1), ("favor_CVD", (0.25, 2.9), 3)])
+def test_validation_curves_score_every_member_with_every_fit(result_of, sample, weighting, weights, c_index):
+    folds, x, labels = sample
+    curves = result_of(models.validation_curves).set_index(["weighting", "c_index", "role"])
+    signed = {"fitted": [], "held_out": [], "test": []}
+    for fold, margins in fold_margins(standardized(x), labels, folds.fold.to_numpy(), C_GRID[c_index], weights):
+        for own_fold, margin in zip(folds.fold, margins * (2 * labels - 1)):
+            signed["test" if math.isnan(own_fold) else "held_out" if own_fold == fold else "fitted"].append(margin)
+    assert len(curves) == 3 * 10 * 3
+    for role, margins in signed.items():
+        expected = len(margins), np.mean(np.array(margins) > 0), np.logaddexp(0, -np.array(margins)).mean()
+        found = curves.loc[(weighting, c_index, role), ["n", "accuracy", "log_loss"]]
+        assert tuple(found) == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_summary_counts_the_scores(result_of):
     scores, summary = result_of(models.train_classifier), result_of(models.training_summary).set_index("split")
     for split, scored in scores.groupby("split"):
