@@ -5,7 +5,9 @@ WITH RECURSIVE vectors AS (
     WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
 ),
 centroids(n_rounds, cluster, centroid) AS (
-    SELECT 0, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS cluster, vector FROM vectors QUALIFY cluster < 40
+    SELECT 0, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS cluster, vector
+    FROM vectors
+    QUALIFY cluster < 40
     UNION ALL (
         WITH nearest AS (
             SELECT vector, cluster FROM vectors, centroids
@@ -20,7 +22,8 @@ centroids(n_rounds, cluster, centroid) AS (
             GROUP BY ALL
         )
         SELECT n_rounds + 1, cluster, coalesce(moved, centroid)
-        FROM centroids LEFT JOIN (SELECT cluster, list(mean::BIGINT ORDER BY pos) AS moved FROM means GROUP BY ALL) USING (cluster)
+        FROM centroids
+        LEFT JOIN (SELECT cluster, list(mean::BIGINT ORDER BY pos) AS moved FROM means GROUP BY ALL) USING (cluster)
         WHERE n_rounds < 5
     )
 ),
@@ -32,6 +35,7 @@ members AS (
     QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
 )
 SELECT vec_id, cluster::INTEGER AS cluster, distance,
-       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia, (sum(distance) OVER ())::BIGINT AS inertia,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
        sha256(array_to_string(centroid, ',')) AS centroid_sha256
 FROM members

@@ -66,7 +66,8 @@ def test_pivots_rule_out_most_centroids_of_separate_blobs(results):
 @given(st.integers(0, 10**6), st.integers(1, 3), st.sampled_from([1, 3, 10**8]))
 def test_rounded_bounds_never_rule_out_a_tied_centroid(seed, dimensions, stretch):
     """Points of a small lattice are often in line with a pivot, where a bound equals the distance."""
-    vectors, centroids, pivots = np.split(np.random.default_rng(seed).integers(-4, 5, (70, dimensions)) * stretch, [60, 67])
+    points = np.random.default_rng(seed).integers(-4, 5, (70, dimensions)) * stretch
+    vectors, centroids, pivots = np.split(points, [60, 67])
     tables = pivot_distances(vectors, pivots), pivot_distances(centroids, pivots)
     cluster, distance, _ = nearest_centroids(vectors, tables[0], centroids, tables[1])
     assert list(zip(distance, cluster)) == [plain.nearest(vector, centroids.tolist()) for vector in vectors.tolist()]

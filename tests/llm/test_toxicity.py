@@ -124,11 +124,13 @@ def test_scores_equal_a_plain_noisy_or(spark):
     cues = sorted(weights, key=code)
     model = ToxicityModel(np.array(list(map(code, cues))), np.array([weights[cue] for cue in cues]), leak=0.02)
     scored = records(score_toxicity(documents(spark, TOXIC + CLEAN + UNSPACED), model))
-    assert [row["score"] for row in scored] == pytest.approx([plain.toxicity(row["text"], weights, 0.02) for row in scored])
+    expected = [plain.toxicity(row["text"], weights, model.leak) for row in scored]
+    assert [row["score"] for row in scored] == pytest.approx(expected)
 
 
 def test_copies_of_a_labelled_text_leave_the_model_unchanged(spark):
     training = documents(spark, TRAINING).selectExpr("doc_id", "text", "int(doc_id % 4 = 0) AS toxic")
     crowded = training.union(spark.range(1000, 61_000).selectExpr("id", f"'{TRAINING[1][1]}'", "0"))
     before, after = (train_toxicity_model(rows, rows, max_rows=150) for rows in (training, crowded))
-    assert len(before.cues) and np.array_equal(before.cues, after.cues) and np.array_equal(before.weights, after.weights)
+    assert len(before.cues) and np.array_equal(before.cues, after.cues)
+    assert np.array_equal(before.weights, after.weights)
