@@ -1,6 +1,6 @@
 """Content-defined anchors (minimizers; Roberts et al., 2004), by which equal byte strings find each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,37 +13,40 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class Anchors(NamedTuple):
-    """Each anchor's ``part`` and hash, with the ``first`` of the part's ``n_windows`` windows that choose it."""
+    """Each anchor's ``part`` and hash, with the ``first`` of the part's ``n_windows`` windows that choose it.
+
+    An anchor that ``is_new`` was not already the last one of the stretch before.
+    """
 
     part: np.ndarray
     key: np.ndarray
     first: np.ndarray
     n_windows: np.ndarray
+    is_new: np.ndarray
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray, window_bytes: int, anchor_bytes: int) -> Anchors:
-    """The anchors of the parts of ``data``, in order.
+def find_anchors(data: np.ndarray, bounds: np.ndarray, window_bytes: int, anchor_bytes: int) -> Iterator[Anchors]:
+    """The anchors of the parts of ``data`` in order, one stretch of bytes at a time.
 
     A window is ``window_bytes`` consecutive bytes of one part. It chooses the ``anchor_bytes`` in it
     that have the smallest hash, the first on a tie, so equal windows choose equal anchors.
     """
-    stretches = [np.empty((4, 0), np.int64)]
+    place_bits, last_place = np.uint64((1 << (_STRETCH_BYTES + window_bytes).bit_length()) - 1), -1
     for offset in range(0, len(data) - window_bytes + 1, _STRETCH_BYTES):
         stretch = data[offset : offset + _STRETCH_BYTES + window_bytes - 1].astype(np.uint64)
         hashes = _sliding(_joined_hash, stretch, anchor_bytes) * np.uint64(_BASE)
-        place_bits = np.uint64((1 << (_STRETCH_BYTES + window_bytes).bit_length()) - 1)
         placed = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
         smallest = _sliding(lambda left, right, _: np.minimum(left, right), placed, window_bytes - anchor_bytes + 1)
-        first, n_windows = runs(changes(smallest))
-        place = (smallest[first] & place_bits).astype(np.int64)
-        stretches.append(np.stack([offset + place, mix(hashes[place]), offset + first, offset + first + n_windows]))
-
-    place, key, first, end = np.concatenate(stretches, axis=1)
-    opens = changes(place)
-    place, key, first, end = place[opens], key[opens], first[opens], end[np.roll(opens, -1)]
-    part = np.searchsorted(bounds, place, "right") - 1
-    first, end = np.maximum(first, bounds[part]), np.minimum(end, bounds[part + 1] - window_bytes + 1)
-    return Anchors(*(column[first < end] for column in (part, key, first - bounds[part], end - first)))
+        start, n_alike = runs(changes(smallest))
+        place = offset + (smallest[start] & place_bits).astype(np.int64)
+
+        # Windows that run from one part into the next are left out.
+        part = np.searchsorted(bounds, place, "right") - 1
+        first = np.maximum(offset + start, bounds[part])
+        end = np.minimum(offset + start + n_alike, bounds[part + 1] - window_bytes + 1)
+        columns = part, mix(hashes[place - offset]), first - bounds[part], end - first, place != last_place
+        yield Anchors(*(column[first < end] for column in columns))
+        last_place = place[first < end].max(initial=-1)
 
 
 def _joined_hash(left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:

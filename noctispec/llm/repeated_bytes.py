@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noctispec.llm.anchors import find_anchors
+from noctispec.llm.anchors import Anchors, find_anchors
 from noctispec.llm.arrays import bounds_of, changes, mix, owners, runs, struct_lists
 from noctispec.llm.batches import text_batches
 from noctispec.llm.burrows_wheeler import repeated_windows
@@ -155,18 +155,18 @@ def _anchor_blocks(fragments: DataFrame, rule: _Round, sizing: Sizing) -> DataFr
     windows_per_anchor = (rule.window_bytes - rule.anchor_bytes) // 2 + 1
     block_bytes = min(sizing.block_bytes, sizing.group_entries * windows_per_anchor)
 
-    def counted(batch: pa.RecordBatch) -> list[np.ndarray]:
-        found = find_anchors(*_flat(batch["text"]), rule.window_bytes, rule.anchor_bytes)
-        start = batch["start"].to_numpy()[found.part] + found.first
-        firsts, counts = runs(changes(found.part, found.key, start // rule.home_windows))
-        n_anchors = np.bincount(found.part[firsts], minlength=len(batch))
-        return [n_anchors, np.add.reduceat(found.n_windows, firsts), found.key[firsts], counts]
+    def counted(found: Anchors, starts: np.ndarray) -> list[np.ndarray]:
+        home = (starts[found.part] + found.first) // rule.home_windows
+        firsts = np.flatnonzero(changes(found.part, found.key, home))
+        n_windows, counts = (np.add.reduceat(each, firsts, dtype=np.int64) for each in (found.n_windows, found.is_new))
+        return [found.part[firsts], n_windows, found.key[firsts], counts]
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, block_bytes):
-            arrays = list(map(np.concatenate, zip(*map(counted, text_batches([batch])))))
-            places = [batch["text_hash"].to_numpy(), batch["start"].to_numpy()]
-            yield block_row(batch["doc_id"], [*places, *arrays], len(arrays[-1]))
+            text_hashes, starts = batch["text_hash"].to_numpy(), batch["start"].to_numpy()
+            stretches = find_anchors(*_flat(batch["text"]), rule.window_bytes, rule.anchor_bytes)
+            row, *arrays = map(np.concatenate, zip(*(counted(found, starts) for found in stretches)))
+            yield block_row(batch["doc_id"], [text_hashes, starts, np.bincount(row), *arrays], len(row))
 
     return store_blocks(fragments.mapInArrow(anchor, BLOCKS), "anchors")
 

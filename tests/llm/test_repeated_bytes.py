@@ -118,9 +118,10 @@ def test_every_window_has_one_anchor_and_equal_windows_have_equal_but_separate_o
     data, length = np.frombuffer(b"".join(parts), np.uint8), anchor_bytes + slack
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(anchors, "_STRETCH_BYTES", 16)
-        found = anchors.find_anchors(data, bounds_of(list(map(len, parts))), length, anchor_bytes)
-    own = [plain.windows(parts[part], length)[first : first + n] for part, _, first, n in zip(*found)]
-    assert sum(own, []) == [window for part in parts for window in plain.windows(part, length)]
-    assert all(len(set(windows)) == len(windows) for windows in own)
-    keyed = {(window, key) for key, windows in zip(found.key, own) for window in windows}
-    assert len(keyed) == len(dict(keyed))
+        stretches = list(anchors.find_anchors(data, bounds_of(list(map(len, parts))), length, anchor_bytes))
+    found = [anchor for stretch in stretches for anchor in zip(*stretch)]
+    keyed = [(each, key) for part, key, i, n, _ in found for each in plain.windows(parts[part], length)[i : i + n]]
+    assert [window for window, _ in keyed] == [window for part in parts for window in plain.windows(part, length)]
+    assert len(set(keyed)) == len(dict(keyed))
+    n_anchors = Counter(key for _, key, _, _, is_new in found if is_new)
+    assert all(n_anchors[key] >= n for (_, key), n in Counter(keyed).items())
