@@ -8,9 +8,11 @@
 3. Groups are compared in *tiles* of bounded size: the union of two sketches estimates their similarity,
    and the full sets confirm it. A tile reports one link per document, never its pairs.
 4. A *crowd* is a group too large for a tile. It is dealt into blocks that each meet its most typical
-   member. A member may still have a partner in another component only if other components hold enough
-   of its shingles. Those of them outside the main component are compared with every block of the rest.
-   So no link is given up, and only those few cost more than linear time.
+   member. That joins a large group of near copies in linear time.
+5. A member may still have a partner in another component only if other components hold enough of its
+   shingles. Such members are grouped anew, by the rarest of all their shingles, which sets aside those
+   with only a template in common. Whoever is then outside a group's main component is compared with
+   every block of it. So no link is given up, and only those few cost more than linear time.
 """
 
 from collections.abc import Iterator
@@ -62,10 +64,8 @@ def near_duplicates(
     rule = Resemblance.missing_at_most(miss_chance, shingle_words, threshold, sketch_size)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
     indexed = _index(docs, rule, sizing)
-    entered = indexed.selectExpr("explode(array_distinct(groups)) AS group", "doc_id", "n_shingles")
-    members = store(_with_blocks(entered, block_shingles), "group-members")
-    wanted = broadcast_if_small(members.select("doc_id").distinct())
-    texts = store(docs.join(wanted, "doc_id", "left_semi").distinct(), "candidate-texts")
+    members = store(_with_blocks(_members(indexed), block_shingles), "group-members")
+    texts = store(_rows_of(members, docs).distinct(), "candidate-texts")
 
     seats = members.where("n_blocks = 1").selectExpr("xxhash64(group) AS tile", "doc_id", "doc_id AS node")
     copies = indexed.select("doc_id", "original")
@@ -74,12 +74,7 @@ def near_duplicates(
         alone = crowds.withColumn("component", F.col("doc_id"))
         crowds = store(_with_blocks(_hopeful(alone, texts, rule, sizing), block_shingles), "crowds")
         components = connected_components(copies.union(_links(seats.union(_seats_with_typical(crowds)), texts, rule)))
-        divided = _in_divided_crowds(crowds, components)
-        if divided.count():
-            late_seats = _seats_of_outsiders(_hopeful(divided, texts, rule, sizing), block_shingles)
-            late_links = _links(late_seats, texts, rule)
-            if late_links.count():
-                components = connected_components(components.union(late_links))
+        components = _with_late_links(components, crowds, texts, rule, block_shingles, sizing)
     else:
         components = connected_components(copies.union(_links(seats, texts, rule)))
     return _with_component(indexed, components).selectExpr(
@@ -93,8 +88,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _sketches(docs: DataFrame, rule: Resemblance, size: int | None, sizing: Sizing) -> DataFrame:
-    """Blocks of each set's size and digest, and of its ``size`` smallest hashes (all, if None).
+def _sketches(docs: DataFrame, rule: Resemblance, sizing: Sizing) -> DataFrame:
+    """Blocks of each set's size and digest, and of the hashes that its sketch retains.
 
     Any integer columns after ``doc_id`` and ``text`` follow as further arrays.
     """
@@ -102,7 +97,7 @@ def _sketches(docs: DataFrame, rule: Resemblance, size: int | None, sizing: Sizi
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, sizing.block_bytes):
             sets = rule.shingle_sets(batch["text"])
-            retained = [each[:size] for each in sets]
+            retained = [each[: rule.sketch_size] for each in sets]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(each) for each in sets), np.int64)
             values = np.concatenate(retained)
             arrays = [np.array([len(each) for each in sets]), digests, np.array([len(r) for r in retained]), values]
@@ -142,13 +137,21 @@ def _index(docs: DataFrame, rule: Resemblance, sizing: Sizing) -> DataFrame:
             }
         )
 
-    blocks = _sketches(docs, rule, rule.sketch_size, sizing)
+    blocks = _sketches(docs, rule, sizing)
     schema = "doc_id bigint, n_shingles bigint, original bigint, groups array<bigint>"
     indexed = store(with_corpus_totals(blocks, postings, [np.add, np.minimum], enter, schema, sizing), "indexed")
     discard(blocks)
     return indexed
 
 
+def _members(indexed: DataFrame) -> DataFrame:
+    return indexed.selectExpr("explode(array_distinct(groups)) AS group", "doc_id", "n_shingles")
+
+
+def _rows_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    return docs.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(components.withColumnRenamed("node", "doc_id")), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -179,7 +182,7 @@ def _hopeful(crowds: DataFrame, texts: DataFrame, rule: Resemblance, sizing: Siz
         return pa.record_batch({"doc_id": block.doc_ids, "n_private": n_private})
 
     crowded = texts.join(broadcast_if_small(crowds.select("doc_id", "component").distinct()), "doc_id")
-    sets, schema = _sketches(crowded, rule, None, sizing), "doc_id bigint, n_private bigint"
+    sets, schema = _sketches(crowded, rule.unabridged(), sizing), "doc_id bigint, n_private bigint"
     private = with_corpus_totals(sets, holders, [np.minimum, np.maximum], count_private, schema, sizing)
     described = _with_group_facts(crowds, crowds.groupBy("group").agg(F.min("n_shingles").alias("smallest"))).join(
         private.groupBy("doc_id").agg(F.min("n_private").alias("n_private")), "doc_id"
@@ -191,6 +194,21 @@ def _hopeful(crowds: DataFrame, texts: DataFrame, rule: Resemblance, sizing: Siz
     return hopeful
 
 
+def _with_late_links(
+    components: DataFrame, crowds: DataFrame, texts: DataFrame, rule: Resemblance, block_shingles: int, sizing: Sizing
+) -> DataFrame:
+    """The components after the links that the crowds' blocks did not reveal."""
+    divided = _in_divided_crowds(crowds, components)
+    if divided.isEmpty():
+        return components
+    hopeful = _hopeful(divided, texts, rule, sizing)
+    if hopeful.isEmpty():
+        return components
+    regrouped = _with_component(_members(_index(_rows_of(hopeful, texts), rule.unabridged(), sizing)), components)
+    late_links = _links(_seats_of_outsiders(regrouped, block_shingles), texts, rule)
+    return components if late_links.isEmpty() else connected_components(components.union(late_links))
+
+
 def _in_divided_crowds(crowds: DataFrame, components: DataFrame) -> DataFrame:
     """The members, with their ``component``, of the crowds that still have several."""
     members = _with_component(crowds.select("group", "doc_id", "n_shingles"), components)

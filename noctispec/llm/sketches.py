@@ -1,7 +1,8 @@
 """Shingle sets, their bottom-k sketches, and comparing a bounded number of them inside a task."""
 
 import math
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 
@@ -37,6 +38,10 @@ class Resemblance:
             raise ValueError(f"sketches of {k} values miss more than {chance} of the pairs at similarity {p}")
         return cls(shingle_words, Fraction(threshold).limit_denominator(10**6), sketch_size, min_agreement)
 
+    def unabridged(self) -> "Resemblance":
+        """The same resemblance for indexing, with sketches that retain every hash."""
+        return replace(self, sketch_size=sys.maxsize, min_agreement=sys.maxsize)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's different shingle hashes, ascending. A text that is too short is one shingle."""
         words = Words(texts, lower=True)

@@ -17,6 +17,13 @@ def templated_texts(n):
     return [f"{template} {edited(prose(f'own {i // 2}', 60, 10**6), i, i % 2)}" for i in range(n)]
 
 
+def chained_texts(n):
+    """The same, except that each pair shares half of its own words with the pair before and half with the next."""
+    template = prose("template", 140)
+    halves = [prose(f"half {i}", 30, 10**6) for i in range(n // 2 + 1)]
+    return [f"{template} {halves[i // 2]} {halves[i // 2 + 1]} end{i}" for i in range(n)]
+
+
 def crowded_rows():
     """Families of copies on both sides of the threshold, a chain, and texts that are mostly one common passage."""
     original, passage, scroll = prose("original", 200), prose("passage", 100), prose("scroll", 400).split()
@@ -27,6 +34,7 @@ def crowded_rows():
         *(f"{passage} {prose(i, 6 + i)}" for i in range(50)),
         *(" ".join(scroll[start : start + 200]) for start in range(0, 200, 20)),
         *templated_texts(40),
+        *chained_texts(30),
         *(prose(f"lone {i}", 60) for i in range(30)),
     ]
     return list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
@@ -58,7 +66,8 @@ def test_dropping_keeps_the_first_of_each_component_unchanged(results):
     assert list(results["dropped"][0]) == ["doc_id", "text", *CLASHING]
 
 
-def test_comparisons_of_templated_texts_grow_in_proportion(spark, monkeypatch):
+@pytest.mark.parametrize("texts", [templated_texts, chained_texts])
+def test_comparisons_of_templated_texts_grow_in_proportion(spark, monkeypatch, texts):
     links, n_seats = module._links, []
 
     def counted(seats, *arguments):
@@ -68,7 +77,7 @@ def test_comparisons_of_templated_texts_grow_in_proportion(spark, monkeypatch):
     monkeypatch.setattr(module, "_links", counted)
     for n in (2000, 4000):
         n_seats.append(0)
-        found = near_duplicates(documents(spark, enumerate(templated_texts(n))), shingle_words=4)
+        found = near_duplicates(documents(spark, enumerate(texts(n))), shingle_words=4)
         assert dict(found.select("doc_id", "component_id").collect()) == {i: i - i % 2 for i in range(n)}
     assert n_seats[1] <= 2.3 * n_seats[0]
 
