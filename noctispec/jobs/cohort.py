@@ -1,7 +1,8 @@
 """The cohort job: from spectra and outcomes to labelled, standardised members split into train and test."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -101,31 +102,25 @@ def _parse(spectrum_lines: DataFrame, outcome_lines: DataFrame, channels: Sequen
     )
 
 
-def _enrol(
+def _report_left_out(
     gathered: DataFrame, outcomes: DataFrame, output: JobOutput, channels: Sequence[str], resolution: int | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The members, a stored roster of them with their ``resolution``, and the stored excluded recordings.
-
-    The members are only a view, so that their features are written once as parsed and once in the result.
-    The subjects that lack a label are stored too.
-    """
+) -> DataFrame:
+    """Store the excluded recordings, which are returned, and the subjects that lack a label."""
     features = complete_features(gathered, resolution)
-
-    def enrol() -> tuple[DataFrame, DataFrame]:
-        members = join_outcomes(features, outcomes)
-        return members, materialize(members.selectExpr(*MEMBER_KEYS, _resolution(channels)), "roster")
-
-    (members, roster), excluded, _ = side_by_side(
+    return side_by_side(
         output.spark,
-        enrol,
         lambda: output.table("excluded_recordings", excluded_recordings(gathered, outcomes, channels, resolution)),
         lambda: output.table("unlabelled_subjects", unlabelled_subjects(features, outcomes)),
-    )
-    return members, roster, excluded
+    )[0]
+
 
+def _divide(members: DataFrame, split: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A stored roster of the members, and the members with the ``split`` drawn from it.
 
-def _resolution(channels: Sequence[str]) -> str:
-    return f"int(size(features) DIV {len(channels)}) AS resolution"
+    They stay a view, so that their features are written only as parsed and in the result.
+    """
+    roster = materialize(members.drop("features"), "roster")
+    return roster, split(members, roster=roster)
 
 
 def store_cohort(
@@ -146,13 +141,14 @@ def store_cohort(
     gathered, outcomes = _parse(spectrum_lines, outcome_lines, spec.channels)
     if infer_resolution:
         spec = replace(spec, resolution=usual_resolution(gathered) or spec.resolution)
-    members, roster, excluded = _enrol(gathered, outcomes, output, spec.channels, spec.resolution)
-    divided, scaler, _ = side_by_side(
+    members = join_outcomes(complete_features(gathered, spec.resolution), outcomes)
+    (roster, divided), scaler, excluded = side_by_side(
         spark,
-        lambda: holdout_split(members, roster=roster),
+        lambda: _divide(members, holdout_split),
         lambda: Scaler.from_table(output.table("scaler", fit_scaler(members))),
-        lambda: output.report("summary", _head_count(roster, excluded)),
+        lambda: _report_left_out(gathered, outcomes, output, spec.channels, spec.resolution),
     )
+    output.report("summary", _head_count(roster, excluded))
     stored = output.table("members", standardize(divided, scaler))
     discard(gathered)
     return Cohort(stored, scaler)
@@ -179,19 +175,18 @@ def build_cohorts_by_resolution(
         return spark.read.parquet(output.path("members"))
     spectrum_lines, outcome_lines = _read_lines(spectra_folder, outcomes_file, output, strict)
     gathered, outcomes = _parse(spectrum_lines, outcome_lines, channels)
-    (enrolled, roster, excluded), inferred = side_by_side(
-        spark,
-        lambda: _enrol(gathered, outcomes, output, channels, None),
-        lambda: first_resolution(gathered, spectrum_lines),
-    )
-    members = enrolled.selectExpr("*", _resolution(channels))
+    inferred = first_resolution(gathered, spectrum_lines)
     is_inferred = F.col("resolution").eqNullSafe(inferred).alias("is_inferred")
-    divided, fitted, _ = side_by_side(
+    members = join_outcomes(complete_features(gathered, None), outcomes).selectExpr(
+        "*", f"int(size(features) DIV {len(channels)}) AS resolution"
+    )
+    (roster, divided), fitted, excluded = side_by_side(
         spark,
-        lambda: holdout_split_within(members, "resolution", roster=roster),
+        lambda: _divide(members, partial(holdout_split_within, group="resolution")),
         lambda: output.table("scaler", fit_scaler(members, "resolution").select("*", is_inferred)),
-        lambda: output.report("summary", {**_head_count(roster, excluded), "inferred_resolution": inferred}),
+        lambda: _report_left_out(gathered, outcomes, output, channels, None),
     )
+    output.report("summary", {**_head_count(roster, excluded), "inferred_resolution": inferred})
     stored = output.table("members", standardize_within(divided, fitted, "resolution").select("*", is_inferred))
     discard(gathered)
     return stored
