@@ -18,13 +18,16 @@ from noctispec.plans.concurrency import side_by_side
 from noctispec.plans.session import parallelism
 from noctispec.settings import FEATURES, FeatureSpec
 from noctispec.sources import csv_files
-from noctispec.sources.edf_body import TASK_BYTES, EdfSignals, body_bytes
+from noctispec.sources.edf_body import EdfSignals, body_bytes
 from noctispec.sources.recording_files import read_folder
 from noctispec.sources.storage import Location
 
 # What identifies a file, and says why it was rejected if it was.
 FILE_COLUMNS = ("id", "path", "status", "channels")
 
+# Several tasks' worth, so that a batch's decoding outweighs the pause in which it is planned and committed.
+BATCH_BYTES_PER_PARTITION = 1 << 30
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -60,7 +63,7 @@ def extract_features(
     """Turn the recordings in ``input_folder/subfolder`` into log spectra, staged as Parquet and delivered as CSV.
 
     The recordings are dealt into batches, which are decoded and stored in turn, and a resumed run keeps
-    the finished ones. Unless ``n_batches`` is given, a batch is one full task for each shuffle partition.
+    the finished ones. Unless ``n_batches`` is given, a batch is a gigabyte for each shuffle partition.
     """
     validated = validate_recordings(read_folder(spark, input_folder, subfolder), spec.channels, [subfolder])
     output = JobOutput(spark, output_folder, mode, (input_folder, subfolder, spec, n_batches, single_file))
@@ -111,7 +114,8 @@ def _planned_batches(catalog: DataFrame, output: JobOutput) -> int:
     """How many batches the recordings fill. The number is stored, so a run may resume on another cluster."""
 
     def plan(path: str, mode: str) -> None:
-        n_batches = body_bytes(catalog.where("status = 'ok'")) // (TASK_BYTES * parallelism(output.spark)) + 1
+        batch_bytes = BATCH_BYTES_PER_PARTITION * parallelism(output.spark)
+        n_batches = body_bytes(catalog.where("status = 'ok'")) // batch_bytes + 1
         Location(output.spark, f"{path}/n_batches").write_text(str(n_batches), overwrite=mode == "overwrite")
 
     return int(Location(output.spark, f"{output.step('plan', plan)}/n_batches").read_text())

@@ -88,7 +88,7 @@ def test_batches_follow_the_input_s_size_and_are_not_decoded_twice(spark, tmp_pa
         table(spark, "edf_files", rows).repartition(8).write.parquet(str(tmp_path / "archive"))
         files = read_archive(spark.read.parquet(str(tmp_path / "archive")))
     # The 24 recordings hold 108,000 bytes of samples.
-    monkeypatch.setattr(extraction, "TASK_BYTES", 30_000 // parallelism(spark))
+    monkeypatch.setattr(extraction, "BATCH_BYTES_PER_PARTITION", 30_000 // parallelism(spark))
     spectra_of, decoded = extraction.spectra_of, []
 
     def stop_once_at_the_third_batch(validated, spec):
@@ -103,7 +103,7 @@ def test_batches_follow_the_input_s_size_and_are_not_decoded_twice(spark, tmp_pa
     finished = files_in(tmp_path / "out/staged")
     assert {path.parent.name for path in finished} == {"batch_no=0", "batch_no=1"}
 
-    monkeypatch.setattr(extraction, "TASK_BYTES", 1 << 30)
+    monkeypatch.setattr(extraction, "BATCH_BYTES_PER_PARTITION", 1 << 30)
     run = extraction.extract_validated(validate_recordings(files), JobOutput(spark, out, "resume"))
     assert len(decoded) == 3 + 2 and finished.items() < files_in(tmp_path / "out/staged").items()
     assert run.n_rows == run.spectra.select("id", "channel").distinct().count() == 72
