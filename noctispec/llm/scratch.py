@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 
 from noctispec.plans.partitioning import fits_broadcast
-from noctispec.plans.session import FREE_SHUFFLE_FILES, scoped_defaults
+from noctispec.plans.session import FREE_SHUFFLE_FILES, SMALL_BATCHES, scoped_defaults
 from noctispec.plans.workspace import materialize
 
-# A batch of texts is held several times over on its way to Python, all of it outside the JVM's heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000k"}
-
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took."""
-    with scoped_defaults(rows.sparkSession, FREE_SHUFFLE_FILES | _SMALL_BATCHES):
+    with scoped_defaults(rows.sparkSession, FREE_SHUFFLE_FILES | SMALL_BATCHES):
         return materialize(rows, purpose)
 
 
