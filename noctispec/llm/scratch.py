@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from noctispec.plans.partitioning import fits_broadcast
-from noctispec.plans.session import FREE_SHUFFLE_FILES, SMALL_BATCHES, scoped_defaults
+from noctispec.plans.session import FREE_SHUFFLE_FILES, scoped_defaults
 from noctispec.plans.workspace import materialize
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took."""
-    with scoped_defaults(rows.sparkSession, FREE_SHUFFLE_FILES | SMALL_BATCHES):
+    with scoped_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows, purpose)
 
 

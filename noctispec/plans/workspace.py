@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from noctispec.plans.session import is_local
+from noctispec.plans.session import SMALL_BATCHES, is_local, scoped_defaults
 from noctispec.sources.storage import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +42,8 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     folder = fresh_folder(spark, purpose)
     # Gathering each partition's rows first keeps the files few; a large partition is still split.
     gathered = rows.hint("rebalance", partition_by) if partition_by else rows
-    gathered.write.parquet(folder, partitionBy=partition_by)
+    with scoped_defaults(spark, SMALL_BATCHES):
+        gathered.write.parquet(folder, partitionBy=partition_by)
     return _scratch_table(spark, folder, rows.schema)
 
 
