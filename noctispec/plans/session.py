@@ -73,5 +73,5 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def streaming_defaults(spark: SparkSession) -> dict[str, str]:
-    """State on disk, in as many partitions as a stage should have. Streams cannot adapt that later."""
-    return {**_STATE_ON_DISK, _SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    """Small batches, and state on disk in as many partitions as a stage should have. Streams cannot adapt that later."""
+    return {**SMALL_BATCHES, **_STATE_ON_DISK, _SHUFFLE_PARTITIONS: str(parallelism(spark))}
