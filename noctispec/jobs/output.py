@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noctispec.plans.session import SMALL_BATCHES, scoped_defaults
 from noctispec.sources.storage import Location
 
 log = logging.getLogger("noctispec")
@@ -88,7 +89,8 @@ class JobOutput:
 
         def write(path: str, mode: str) -> None:
             built = rows if isinstance(rows, DataFrame) else rows()
-            built.write.mode(mode).parquet(path)
+            with scoped_defaults(self.spark, SMALL_BATCHES):
+                built.write.mode(mode).parquet(path)
             reader.schema(built.schema)
 
         return reader.parquet(self.step(name, write))
