@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from noctispec.plans.partitioning import with_computed_once
-from noctispec.plans.session import parallelism
+from noctispec.plans.session import SMALL_BATCHES, parallelism, scoped_defaults
 from noctispec.plans.workspace import materialize_pages
 from noctispec.sources.edf_header import BLOCK_BYTES, FILE_FIELDS, file_field
 from noctispec.sources.storage import Location
@@ -155,4 +155,6 @@ def unpack_archive(archive: DataFrame, folder: str, subfolder: str = "data") ->
 
     files, base = open_root(root)
     files.create_dir(posixpath.join(base, subfolder))
-    archive.select("path", "content").mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    with scoped_defaults(archive.sparkSession, SMALL_BATCHES):
+        written = archive.select("path", "content").mapInArrow(write_files, "path string")
+        written.write.format("noop").mode("append").save()
